@@ -58,8 +58,10 @@ def by_day(periods: DataFrame, start: str, end: str) -> DataFrame:
 
 
 def port_voyages(fixes: DataFrame, ports: DataFrame) -> DataFrame:
-    """The passages, with the distance sailed along continuous legs and whether the track is ``unbroken``."""
-    fixes = materialize(fixes.select(*FIX_KEY, *geo.HERE), "fixes")
+    """The passages, with the distance sailed along continuous legs and whether the track is ``unbroken``.
+
+    The fixes are read twice, so they should be a stored table.
+    """
     voyages = passages(port_calls(fixes, ports))
     legs = with_continuous_leg(fixes).withColumnRenamed("seconds", "tracked")
     sailed = legs.join(by_day(voyages, "departure", "arrival"), ["mmsi", "block"]).where(

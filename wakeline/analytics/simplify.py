@@ -110,7 +110,6 @@ def _task_sized_spans(points: DataFrame, tolerance: float) -> DataFrame:
     """Split spans until none has more than ``TASK_FIXES`` fixes."""
     columns, ready = points.columns, []
     while True:
-        points = materialize(points, "spans")
         oversized = Lookup.measured(points.groupBy(*_SPAN).count().where(f"count > {TASK_FIXES}"), _SPAN)
         if not oversized.size_bytes:
             return reduce(DataFrame.union, ready, points.select(*columns))
@@ -119,11 +118,17 @@ def _task_sized_spans(points: DataFrame, tolerance: float) -> DataFrame:
         points = marked.where("count IS NOT NULL").drop("count")
         if "x" not in points.columns:
             points = materialize(_unwrapped(points), "spans")
-        points = _split_once(points, tolerance)
+        points = materialize(_split_once(points, tolerance), "spans")
 
 
-def simplify_tracks(fixes: DataFrame, tolerance: float = TOLERANCE_DEGREES) -> DataFrame:
-    """The fixes needed to draw every segment to within ``tolerance`` degrees, with their ``segment_no``."""
-    points = with_columns(with_segment_number(fixes.select(*FIX_KEY, *geo.HERE)), span="0L", borrowed="false")
+def simplify_segments(segments: DataFrame, tolerance: float = TOLERANCE_DEGREES) -> DataFrame:
+    """Simplify a stored table of fixes that have their ``segment_no`` already."""
+    points = segments.select(*FIX_KEY, "segment_no", *geo.HERE, *named(span="0L", borrowed="false"))
     simplify = partial(_simplify_spans, tolerance=tolerance)
     return map_groups(_task_sized_spans(points, tolerance), _SPAN, ["base_date_time"], simplify, _OUTPUT)
+
+
+def simplify_tracks(fixes: DataFrame, tolerance: float = TOLERANCE_DEGREES) -> DataFrame:
+    """The fixes needed to draw every segment to within ``tolerance`` degrees, with their ``segment_no``."""
+    segments = materialize(with_segment_number(fixes.select(*FIX_KEY, *geo.HERE)), "segments")
+    return simplify_segments(segments, tolerance)

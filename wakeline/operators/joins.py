@@ -13,6 +13,8 @@ from wakeline.sources.scratch import materialize_measured
 BROADCAST_LIMIT_BYTES = 64 << 20
 SALTS = 64
 
+_SHORT_VALUE_BYTES = 32
+
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An inner or left join that spreads the rows of each key over ``SALTS`` tasks, each with its copy of the match.
@@ -32,6 +34,11 @@ class Lookup:
     keys: Sequence[str]
     size_bytes: int
 
+    @classmethod
+    def counted(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
+        """Size a stored table of numbers and short labels by counting its rows."""
+        return cls(table, keys, table.count() * _SHORT_VALUE_BYTES * len(table.columns))
+
     @classmethod
     def measured(cls, table: DataFrame, keys: Sequence[str], extra_bytes: str = "0") -> Lookup:
         """Compute a table once and measure it. ``extra_bytes`` is the size of a row's text and arrays."""

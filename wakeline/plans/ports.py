@@ -8,6 +8,7 @@ from wakeline.analytics import ports, tracks
 from wakeline.analytics.fixes import FIX_KEY
 from wakeline.operators.spatial import with_nearest_port
 from wakeline.plans.inputs import read_fixes, read_ports
+from wakeline.sources.scratch import materialize
 
 
 def nearest_port(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +24,8 @@ def port_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def port_voyages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruct each vessel's voyages from port to port, with duration and distance sailed."""
-    return ports.port_voyages(read_fixes(spark, data_dir), read_ports(spark, data_dir))
+    fixes = materialize(read_fixes(spark, data_dir).select(*FIX_KEY, "longitude", "latitude"), "fixes")
+    return ports.port_voyages(fixes, read_ports(spark, data_dir))
 
 
 def port_flows(spark: SparkSession, data_dir: str) -> DataFrame:
