@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from wakeline.functions.rules import IS_CLEAN
-from wakeline.operators.cleaning import cast_numeric, cleaning_counts, empty_to_null, removed_reports
+from wakeline.operators.cleaning import NUMERIC_FIELDS, cast_numeric, cleaning_counts, empty_to_null, removed_reports
+from wakeline.quality.reports import with_inferred_types
 from wakeline.sources.csv_archive import read_archive
 from wakeline.sources.scratch import store
 
@@ -44,10 +45,21 @@ def write_clean(reports: DataFrame, output: str) -> CleaningRun:
 
 
 def clean_archive(
-    spark: SparkSession, raw_root: str, output: str, years: Iterable[int] = DEFAULT_YEARS, multiline: bool = False
+    spark: SparkSession,
+    raw_root: str,
+    output: str,
+    years: Iterable[int] = DEFAULT_YEARS,
+    multiline: bool = False,
+    infer_types: bool = False,
 ) -> CleaningRun:
-    """Clean the CSV day files of the chosen year folders into one Parquet table."""
-    return write_clean(read_archive(spark, raw_root, years, multiline), output)
+    """Clean the CSV day files of the chosen year folders into one Parquet table.
+
+    Columns that cleaning doesn't type stay text, unless ``infer_types`` is set.
+    """
+    reports = read_archive(spark, raw_root, years, multiline)
+    if infer_types:
+        reports = with_inferred_types(reports, [name for name in reports.columns if name.lower() not in NUMERIC_FIELDS])
+    return write_clean(reports, output)
 
 
 def write_quarantine(reports: DataFrame, output: str) -> DataFrame:

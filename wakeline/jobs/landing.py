@@ -13,9 +13,8 @@ from wakeline.jobs.clean import DEFAULT_YEARS, CleaningRun, in_years, write_clea
 from wakeline.jobs.day_load import IfExists
 from wakeline.schemas import TABLE_SCHEMAS
 from wakeline.sources import raw_zone
-from wakeline.sources.day_files import read_records, unreadable_files
+from wakeline.sources.day_files import read_files, read_records, unreadable_files
 from wakeline.sources.scratch import materialize, store
-from wakeline.sources.storage import Location, literal_path
 
 logger = logging.getLogger(__name__)
 
@@ -96,16 +95,8 @@ def land_day(
     source_id: int = 0,
 ) -> DataFrame:
     """Land the file at ``download`` as the day that ``year`` and ``date`` name; returns the one outcome."""
-    request = (1, source_id, year, date, IfExists(if_exists).value, 1)
-    file = Location(spark, download)
-    if file.exists() and file.read_bytes(1):
-        content = spark.read.format("binaryFile").load(literal_path(download))
-        files = content.select(*named(file_id="1L", file_name="substring_index(path, '/', -1)", file_bytes="content"))
-    else:
-        # Spark's file scan gives no row for an empty file, which would make it look missing.
-        empty = [(1, source_id, download.rpartition("/")[2], b"")] if file.exists() else []
-        files = spark.createDataFrame(empty, TABLE_SCHEMAS["day_files"])
-    return land_files(spark.createDataFrame([request], TABLE_SCHEMAS["load_requests"]), files, zones_root)
+    request = spark.createDataFrame([(1, source_id, year, date, IfExists(if_exists).value, 0)], TABLE_SCHEMAS["load_requests"])
+    return land_files(request, read_files(spark, [download]), zones_root)
 
 
 def ingest_history(

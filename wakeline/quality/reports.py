@@ -60,6 +60,14 @@ def infer_schema(reports: DataFrame, fields: Sequence[str] = CSV_FIELDS) -> Data
     )
 
 
+def with_inferred_types(reports: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Cast text columns to the types that :func:`infer_schema` finds for them, which takes one more scan."""
+    casts = {}
+    for name, data_type in infer_schema(reports, fields).select("column_name", "data_type").collect() if fields else []:
+        casts[name] = utc_time(f"`{name}`") if data_type == "timestamp" else f"try_cast(`{name}` AS {data_type})"
+    return with_columns(reports, **casts)
+
+
 def column_profile(reports: DataFrame, fields: Sequence[str] = PROFILED_FIELDS) -> DataFrame:
     """Per numeric text column: its values by class, and the range and exact variety of the finite ones."""
     values = evaluate_once(_one_row_per_value(reports, fields), value=number("text"))

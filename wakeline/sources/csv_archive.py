@@ -9,8 +9,9 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.functions import named, with_columns
 from wakeline.schemas import CSV_SCHEMA
-from wakeline.sources.raw_zone import ARCHIVE_SUFFIX, PLAIN_SUFFIX
+from wakeline.sources.raw_zone import ARCHIVE_SUFFIX, PLAIN_SUFFIX, day_of_file
 from wakeline.sources.storage import Location, literal_path
 
 # RFC 4180 quoting. With enforceSchema off, a file whose header differs from the schema fails the read instead of
@@ -52,15 +53,30 @@ def _files_by_header(folders: Iterable[Location]) -> dict[bytes, list[str]]:
     return groups
 
 
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Put ``line_id`` and ``file_date`` first, from each line's place in its file unless the file has them."""
+    if {"line_id", "file_date"} <= set(lines.columns):
+        return with_columns(lines, line_id="bigint(line_id)", file_date="date(file_date)")
+    day = day_of_file("_metadata.file_name")
+    # From the high bits down: the day, the MiB at which the task's piece of the file starts, the row in that task.
+    place = f"shiftleft(_metadata.file_block_start DIV {1 << 20}, 29) + monotonically_increasing_id() % {1 << 29}"
+    return lines.select(*named(line_id=f"shiftleft(bigint(unix_date({day})), 46) + {place}", file_date=day), "*")
+
+
 def read_archive(
-    spark: SparkSession, raw_root: str, years: Iterable[int] | None = None, multiline: bool = False
+    spark: SparkSession,
+    raw_root: str,
+    years: Iterable[int] | None = None,
+    multiline: bool = False,
+    numbered: bool = False,
 ) -> DataFrame:
     """The day files in ``<raw_root>/<year>/`` as one table of text columns; all years unless ``years`` are given.
 
     Columns bind by each file's header, so files may order them differently or lack some. A day that is there both
     plain and compressed is read once, from the plain file, which Spark can split. A very large day may be a folder
     of headered parts under the day file's name. ``multiline`` allows line breaks within quotes, at the price of one
-    task per file.
+    task per file. ``numbered`` adds the ``line_id`` and ``file_date`` that track analysis needs; a folder of parts
+    has no line order, so it must bring these two columns itself.
     """
     root = Location(spark, raw_root)
     if years is None:
@@ -69,6 +85,8 @@ def read_archive(
     if not groups:
         raise FileNotFoundError(f"No CSV day files for the chosen years under {raw_root}")
     tables = [spark.read.options(**CSV_OPTIONS, multiLine=multiline).csv(paths) for paths in groups.values()]
+    if numbered:
+        tables = [_numbered(table) for table in tables]
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 

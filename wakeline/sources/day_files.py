@@ -4,7 +4,7 @@ Spark's CSV reader gives all files one header, and a cut archive either fails th
 file counts only if all of it can be read, and its fields bind by its own header. Tasks only decompress; lines and
 fields are split by Spark expressions.
 
-Every function takes rows with ``file_name`` and ``file_bytes`` and passes their other columns through.
+Files are rows with ``file_name`` and ``file_bytes``; their other columns are passed through.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import logging
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,7 @@ from wakeline.functions import named, with_columns
 from wakeline.functions.text import csv_fields
 from wakeline.schemas import CSV_FIELDS
 from wakeline.sources.raw_zone import ARCHIVE_SUFFIX, PLAIN_SUFFIX, day_of_file, requested_day
+from wakeline.sources.storage import Location, literal_path
 
 logger = logging.getLogger(__name__)
 
@@ -72,6 +73,22 @@ def _headed_blocks(name: str, content: pa.Buffer, max_records: int | None) -> It
             return
 
 
+def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The files at ``paths`` as rows, each with its place in the list as ``file_id``. A missing file has no row."""
+    rows = spark.createDataFrame([], "file_id BIGINT, file_name STRING, file_bytes BINARY")
+    for file_id, path in enumerate(paths):
+        file = Location(spark, path)
+        if not file.exists():
+            continue
+        # Spark's file scan gives no row for an empty file, which would make it look missing.
+        if file.read_bytes(1):
+            content = spark.read.format("binaryFile").load(literal_path(path))
+        else:
+            content = spark.sql("SELECT X'' AS content")
+        rows = rows.union(content.select(F.lit(file_id), F.lit(file.path.rpartition("/")[2]), "content"))
+    return rows
+
+
 def with_fault(files: DataFrame) -> DataFrame:
     """Add ``fault``: why the file can't be read, or null if it can."""
 

@@ -18,6 +18,8 @@ from wakeline.sources.storage import Location, OwnFolder, literal_path
 # Superseded files stay for this many further versions, so that running readers can finish.
 KEPT_VERSIONS = 20
 
+_COLUMNS_FILE = "columns.json"
+
 PartFilter = Callable[[int], bool]
 
 
@@ -45,7 +47,9 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, part: str = "0") -> None:
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
+        self._ddl = schema
         self.part = part
+        self._columns = Location(spark, f"{path}/{_COLUMNS_FILE}")
         self._data = Location(spark, f"{path}/data")
         self._versions = Location(spark, f"{path}/versions")
         self._last_used: dict[OwnFolder, int] = {}
@@ -90,6 +94,8 @@ class VersionedTable:
             raise ValueError(f"Rows belong to parts that aren't being replaced: {strays}")
         folders = {number: name for number, name in self._folders(version).items() if not parts(number)}
         folders.update(dict.fromkeys(written, folder.name))
+        if not self._columns.exists():
+            self._columns.write_json(self._ddl)
         self._manifest(version).write_json(folders)
         self._last_used[folder] = version
         self._remove_superseded(set(folders.values()), version)
@@ -140,3 +146,9 @@ class VersionedTable:
             elif version - last_used > KEPT_VERSIONS:
                 folder.remove()
                 del self._last_used[folder]
+
+
+def read_any_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows at ``path``, be it a versioned table, the output of a stream or plain Parquet."""
+    columns = Location(spark, f"{path}/{_COLUMNS_FILE}")
+    return VersionedTable(spark, path, columns.read_json()).read() if columns.exists() else spark.read.parquet(path)
