@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.schemas import TABLE_SCHEMAS
 from wakeline.sources.tables import table_path
@@ -59,8 +61,39 @@ def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(sql)
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """Assert that a result has the columns and rows of a DuckDB statement."""
+def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
+    """Assert that a result has the columns and rows of a DuckDB statement, and return how many rows that is."""
     expected = run_sql(data_dir, sql)
     assert result.columns == expected.columns
-    assert_rows(result, expected.fetchall())
+    rows = expected.fetchall()
+    assert_rows(result, rows)
+    return len(rows)
+
+
+def sql_records(data_dir: str, sql: str) -> list[dict]:
+    """The rows of a DuckDB statement as dicts."""
+    relation = run_sql(data_dir, sql)
+    return [dict(zip(relation.columns, map(_plain, row))) for row in relation.fetchall()]
+
+
+def physical_plan(result: DataFrame) -> str:
+    """A result's physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -45,14 +45,13 @@ FROM (SELECT *, {CLEAN} AS clean, {time("base_date_time")} AS moment FROM ({TYPE
 GROUP BY file_date
 """
 
-_PROFILED_VALUES = " UNION ALL ".join(
-    f"SELECT '{name}' AS column_name, nullif({name}, '') AS text, {number(name)} AS value FROM daily_reports"
+COLUMN_PROFILE = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS column_name, count(*) - count(text) AS missing, count(text) - count(value) AS unreadable,
+           count(*) FILTER (NOT isfinite(value)) AS non_finite, count(*) FILTER (isfinite(value)) AS finite,
+           count(DISTINCT value) FILTER (isfinite(value)) AS distinct_values,
+           min(value) FILTER (isfinite(value)) AS min_value, max(value) FILTER (isfinite(value)) AS max_value
+    FROM (SELECT nullif({name}, '') AS text, {number(name)} AS value FROM daily_reports)
+    """
     for name in ("mmsi", *MOTION, "heading", "length_m", "width_m", "draft_m")
 )
-COLUMN_PROFILE = f"""
-SELECT column_name, count(*) - count(text) AS missing, count(text) - count(value) AS unreadable,
-       count(*) FILTER (NOT isfinite(value)) AS non_finite, count(*) FILTER (isfinite(value)) AS finite,
-       count(DISTINCT value) FILTER (isfinite(value)) AS distinct_values,
-       min(value) FILTER (isfinite(value)) AS min_value, max(value) FILTER (isfinite(value)) AS max_value
-FROM ({_PROFILED_VALUES}) GROUP BY column_name
-"""

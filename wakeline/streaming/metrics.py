@@ -43,7 +43,8 @@ def start_window_traffic(
     timely = retained_events(messages, max_disorder)
     place = [F.window("base_date_time", WINDOW, SLIDE), *named(**geo.grid_cell())]
     events = timely.dropDuplicates().select(*place, *named(new_vessel="false", sog=KNOWN_SOG))
-    vessels = with_columns(timely.select(*place, "mmsi").dropDuplicates(), new_vessel="true", sog="double(NULL)")
+    first_seen = timely.select(*place, "mmsi").dropDuplicates().drop("mmsi")
+    vessels = with_columns(first_seen, new_vessel="true", sog="double(NULL)")
     totals = (
         events.unionByName(vessels)
         .groupBy("window", "cell_x", "cell_y")
