@@ -196,6 +196,8 @@ ODD_FRAMES = [
     *(None, "", "pong", "[]", "{", '{"error":"busy "}', '{"error":7}', '{"MessageType":7}', '{"MessageType":"Other"}', "{}"),
     *(position_frame(1, 1, 1, error=None), position_frame(1, 1, 1, MessageType="positionreport"), position_frame(1, 1, 1)[:-1]),
     *(position_frame(1, 1, 1, Message=inner) for inner in (None, [], {"PositionReport": []}, {"PositionReport": {}})),
+    *(r'{"\u0065rror":"escaped"}', f"[{position_frame(1, 1, 1)}]", position_frame([7], {"x": 1}, 2), position_frame(8, "", 2)),
+    *(position_frame(1, 1, 1, Message=inner) for inner in ("", 7, {"PositionReport": ""}, {"PositionReport": [{"Sog": 1}]})),
     *(position_frame("2", "1", 1), position_frame(2.0, 60, -10), position_frame(None, -30, 60), position_frame(3, 181, 91)),
     *(position_frame(4, 180, 90) + " tail", position_frame(5, 60.001, 0), position_frame(6, 5, 5), position_frame(6, 5, 5)),
 ]

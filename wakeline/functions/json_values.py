@@ -1,4 +1,24 @@
-"""Read JSON whose types can't be trusted, through Spark's variant type, which remembers how a value was written."""
+"""Read JSON whose shape and types can't be trusted.
+
+Known fields are read by a fixed schema, which is fast. Questions about how something was written go through Spark's
+variant type. Either way keys match by exact case, and text after the first value is ignored.
+"""
+
+# The extra field of parse_fields(), which isn't null if anything in the text didn't fit the schema.
+MISFIT = "_misfit"
+
+
+def parse_fields(text: str, schema: str) -> str:
+    """Plain JSON as a struct of ``schema`` and ``MISFIT``; null for blank text. A wrongly typed field is null."""
+    options = f"""map('mode', 'PERMISSIVE', 'columnNameOfCorruptRecord', '{MISFIT}',
+                      'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"""
+    return f"from_json({text}, '{schema}, {MISFIT} STRING', {options})"
+
+
+def is_object(text: str, parsed: str) -> str:
+    """Whether text starts with a complete JSON object. Only what :func:`parse_fields` flagged is read again."""
+    complete = f"{parse_object(text, 'MAP<STRING, VARIANT>')} IS NOT NULL"
+    return f"({parsed} IS NOT NULL AND ({parsed}.{MISFIT} IS NULL OR {complete}))"
 
 
 def parse_object(text: str, shape: str) -> str:
@@ -16,14 +36,9 @@ def is_number(value: str) -> str:
     return f"({kind(value)} IN ('BIGINT', 'DECIMAL', 'DOUBLE'))"
 
 
-def as_integer(value: str) -> str:
-    """A 64-bit integer written without quotes, fraction or exponent, else null."""
-    return f"CASE WHEN schema_of_variant({value}) = 'BIGINT' THEN CAST({value} AS BIGINT) END"
-
-
-def as_number(value: str) -> str:
-    """A JSON number as a double, else null."""
-    return f"CASE WHEN {is_number(value)} THEN CAST({value} AS DOUBLE) END"
+def member(text: str, key: str) -> str:
+    """The value of a top-level key as a variant, which is SQL null only if the key is absent."""
+    return f"try_variant_get(try_parse_json({text}), '$.{key}')"
 
 
 def as_string(value: str) -> str:

@@ -6,20 +6,13 @@ INTEGER_PATTERN = r"\A[+-]?+\d++\z"
 DATE_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
-LARGEST_BIGINT = 2**63 - 1
-
 
 def number(text: str) -> str:
     """A decimal with optional sign, fraction and exponent, or NaN or Infinity, as a double.
 
-    Spark's cast also takes Java spellings such as ``1d`` and ``0x1p3``. Nearly all values are cleared of these by a
-    few byte comparisons; only the rest pay for the pattern.
+    The pattern keeps out the Java spellings, such as ``1d`` and ``0x1p3``, that Spark's cast would also take.
     """
-    plain = (
-        f"{text} >= '+' AND substring({text}, -1) >= '0' AND substring({text}, -1) <= '9' "
-        f"AND NOT contains({text}, 'x') AND NOT contains({text}, 'X')"
-    )
-    return f"CASE WHEN {plain} OR {text} RLIKE r'{NUMBER_PATTERN}' THEN try_cast({text} AS DOUBLE) END"
+    return f"IF({text} RLIKE r'{NUMBER_PATTERN}', try_cast({text} AS DOUBLE), NULL)"
 
 
 def whole_number(text: str) -> str:
@@ -27,10 +20,10 @@ def whole_number(text: str) -> str:
 
     Written-out digits never pass through a double, which would blur ids above 2**53.
     """
-    return (
-        f"CASE WHEN {text} RLIKE r'{DECIMAL_PATTERN}' THEN try_cast(substring_index({text}, '.', 1) AS BIGINT) "
-        f"WHEN abs({number(text)}) < {LARGEST_BIGINT}D THEN CAST(CAST({text} AS DOUBLE) AS BIGINT) END"
-    )
+    written_out = f"try_cast(substring_index({text}, '.', 1) AS BIGINT)"
+    # The cast lets the double 2**63 pass as the largest bigint; adding one overflows for that value alone.
+    with_exponent = f"try_add(try_cast({number(text)} AS BIGINT), 1) - 1"
+    return f"IF({text} RLIKE r'{DECIMAL_PATTERN}', {written_out}, {with_exponent})"
 
 
 def is_finite(value: str) -> str:

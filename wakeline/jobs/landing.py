@@ -23,6 +23,8 @@ _TARGET = ["source_id", "day"]
 # The requests for one path, however many retries there are, are spread over this many tasks.
 _SHARDS = 64
 
+_TASK_BYTES = 16 << 20
+
 
 @dataclass(frozen=True)
 class HistoricalRun:
@@ -109,6 +111,9 @@ def ingest_history(
     """
     landing = land_files(requests, files, f"{root}/zones")
     landed = raw_zone.read_zones(requests.sparkSession, f"{root}/zones").where(in_years("day", years))
+    # Spark starts a task for every 32 files, however small. Packing them by size spares most of those tasks.
+    tasks = (landed.selectExpr("sum(size_bytes)").first()[0] or 0) // _TASK_BYTES
+    landed = landed.drop("size_bytes").coalesce(max(tasks, requests.sparkSession.sparkContext.defaultParallelism))
     unreadable = store(unreadable_files(landed), f"{root}/unreadable")
     logger.info("Unreadable day files, if any, are listed in %s/unreadable", root)
     return HistoricalRun(landing, unreadable, write_clean(read_records(landed), f"{root}/processed"))

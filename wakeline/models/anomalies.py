@@ -58,13 +58,9 @@ def learn_norms(moves: DataFrame, path: str) -> None:
     fleet.write.parquet(f"{path}/fleet")
 
 
-def score_segments(moves: DataFrame, path: str, voted: bool = False) -> DataFrame:
-    """Each segment's mean surprise as its ``score``, its highest, and the share of its fixes that are unusual.
-
-    Set ``voted`` if the norms were learned from these very movements, so that no vessel vouches for itself. A segment
-    without any known speed and course has no score.
-    """
-    spark = moves.sparkSession
+def _surprises(ways: DataFrame, path: str, voted: bool) -> DataFrame:
+    """Add ``bits`` to distinct combinations of area, vessel group and way of moving."""
+    spark = ways.sparkSession
     areas = Lookup.measured(spark.read.parquet(f"{path}/areas"), _AREA, extra_bytes="64 * size(ballots)")
     fleet = Lookup.counted(spark.read.parquet(f"{path}/fleet"), ["vessel_group"])
 
@@ -81,11 +77,18 @@ def score_segments(moves: DataFrame, path: str, voted: bool = False) -> DataFram
     speed_chance = f"({others('band_votes[band]')} + 1) / ({others('fleet_votes')} + {len(SPEED_BANDS) + 1})"
     anywhere = f"({speed_chance} / IF(sector = {_STILL}, 1, {SECTORS}))"
     chance = backed("b.vessel_group = vessel_group", backed("true", anywhere))
-    judged = with_columns(
-        fleet.join(areas.join(moves)),
-        bits=f"IF(sector IS NULL, NULL, -log2({chance}))",
-        judged="IF(sector IS NULL, 0, fixes)",
-    )
+    return fleet.join(areas.join(ways)).select(*ways.columns, *named(bits=f"-log2({chance})"))
+
+
+def score_segments(moves: DataFrame, path: str, voted: bool = False) -> DataFrame:
+    """Each segment's mean surprise as its ``score``, its highest, and the share of its fixes that are unusual.
+
+    Set ``voted`` if the norms were learned from these very movements, so that no vessel vouches for itself. A segment
+    without any known speed and course has no score.
+    """
+    ways = moves.where("sector IS NOT NULL").select(*_AREA, "vessel_group", *_WAY).distinct()
+    surprises = Lookup.measured(_surprises(ways, path, voted), ways.columns)
+    judged = with_columns(surprises.join(moves), judged="IF(bits IS NULL, 0, fixes)")
     return judged.groupBy("mmsi", "segment_no").agg(
         *named(
             vessel_group="max(struct(fixes, vessel_group)).vessel_group",

@@ -109,8 +109,11 @@ class StoredModel(ABC):
 
     def _fit_forest(self, forest: Estimator, rows: DataFrame, target: Column, count: int) -> None:
         """Fit a random forest to rows with ``features`` and store it in :attr:`_forest_path`."""
-        arranged = in_fixed_layout(rows.select(*self.keys, "features", target), self.keys, count)
-        forest.setLabelCol("target").setSeed(SEED).fit(arranged).write().save(self._forest_path)
+        arranged = in_fixed_layout(rows.select(*self.keys, "features", target), self.keys, count).persist()
+        try:
+            forest.setLabelCol("target").setSeed(SEED).fit(arranged).write().save(self._forest_path)
+        finally:
+            arranged.unpersist()
 
     @property
     def _forest_path(self) -> str:

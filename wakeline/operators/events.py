@@ -20,12 +20,6 @@ HAS_NO_POSITION = "(mmsi IS NULL AND latitude IS NULL AND longitude IS NULL)"
 DELAY_SECONDS = exact_seconds_between("base_date_time", "broker_time")
 MAX_DELAY_SECONDS = HOUR
 
-# Plain JSON only. A payload that doesn't fit the schema is flagged in the extra field instead of failing the job.
-_PARSE_OPTIONS = (
-    "map('mode', 'PERMISSIVE', 'columnNameOfCorruptRecord', '_malformed', "
-    "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-)
-
 
 class RejectPolicy(str, Enum):
     """Which messages become dead letters."""
@@ -72,14 +66,13 @@ def parse_payloads(messages: DataFrame, policy: RejectPolicy = RejectPolicy.STRI
     Keys match by exact case. Other keys and text after the object are ignored; absent fields are null.
     """
     text = "string(payload)"
-    event = f"from_json({text}, '{WIRE_EVENT_SCHEMA}, _malformed STRING', {_PARSE_OPTIONS})"
     if RejectPolicy(policy) is RejectPolicy.STRICT:
-        accepted, readable = "_event IS NOT NULL AND _event._malformed IS NULL", "_event._malformed IS NULL"
+        accepted = readable = f"_event IS NOT NULL AND _event.{json_values.MISFIT} IS NULL"
     else:
-        accepted = rf"({text} RLIKE r'[^ \t\r\n]') IS TRUE"
         # One wrongly typed field spoils no other, but nothing is taken from broken JSON.
-        readable = f"_event._malformed IS NULL OR try_parse_json({text}) IS NOT NULL"
-    parsed = with_columns(evaluate_once(messages, _event=event), accepted=accepted, _readable=readable)
+        accepted, readable = rf"({text} RLIKE r'[^ \t\r\n]') IS TRUE", json_values.is_object(text, "_event")
+    parsed = evaluate_once(messages, _event=json_values.parse_fields(text, WIRE_EVENT_SCHEMA))
+    parsed = with_columns(parsed, accepted=accepted, _readable=readable)
     fields = {field: f"CASE WHEN _readable THEN _event.{field} END" for field in EVENT_FIELDS}
     return with_columns(parsed, **fields).drop("_event", "_readable")
 

@@ -19,8 +19,10 @@ REPORT_KEYS = {"mmsi": "UserID", "longitude": "Longitude", "latitude": "Latitude
 
 FRAME_KINDS = ("malformed", "error", "other_type", "no_report", "position")
 
-_REPORT_SHAPE = f"STRUCT<{', '.join(f'{key}: VARIANT' for key in REPORT_KEYS.values())}>"
-_FRAME_SHAPE = f"STRUCT<error: VARIANT, MessageType: VARIANT, Message: STRUCT<{POSITION_TYPE}: {_REPORT_SHAPE}>>"
+_FRAME_SCHEMA = (
+    f"MessageType STRING, Message STRUCT<{POSITION_TYPE}: "
+    "STRUCT<UserID: BIGINT, Longitude: DOUBLE, Latitude: DOUBLE, Sog: DOUBLE, Cog: DOUBLE>>"
+)
 
 # Boxes are indexed by tiles of this many degrees.
 _TILE_DEGREES = 5
@@ -46,21 +48,18 @@ def classify_frames(frames: DataFrame) -> DataFrame:
     A wrongly typed number is null.
     """
     report = f"_frame.Message.{POSITION_TYPE}"
-    parsed = evaluate_once(frames, _frame=json_values.parse_object("frame", _FRAME_SHAPE))
-    message_type = json_values.as_string("_frame.MessageType")
-    sorted_out = evaluate_once(
-        parsed,
-        mmsi=json_values.as_integer(f"{report}.{REPORT_KEYS['mmsi']}"),
-        **{field: json_values.as_number(f"{report}.{REPORT_KEYS[field]}") for field in MOTION},
-        kind=f"""CASE WHEN _frame IS NULL THEN 'malformed'
-                      WHEN _frame.error IS NOT NULL THEN 'error'
-                      WHEN NOT {message_type} <=> '{POSITION_TYPE}' THEN 'other_type'
-                      WHEN {report} IS NULL THEN 'no_report'
-                      ELSE 'position' END""",
-    )
-    error = json_values.as_string("_frame.error")
-    detail = f"coalesce(CASE kind WHEN 'error' THEN {error} WHEN 'other_type' THEN {message_type} END, '')"
-    return with_columns(sorted_out, detail=detail).drop("_frame")
+    error, message_type = json_values.member("frame", "error"), json_values.member("frame", "MessageType")
+    # A schema can't tell a null key from an absent one. Frames that could spell the key are read again to find out.
+    has_error = rf"(contains(frame, 'error') OR contains(frame, r'\u00')) AND {error} IS NOT NULL"
+    kind = f"""CASE WHEN NOT {json_values.is_object("frame", "_frame")} THEN 'malformed'
+                    WHEN {has_error} THEN 'error'
+                    WHEN NOT _frame.MessageType <=> '{POSITION_TYPE}' THEN 'other_type'
+                    WHEN {report} IS NULL THEN 'no_report'
+                    ELSE 'position' END"""
+    detail = json_values.as_string(f"CASE kind WHEN 'error' THEN {error} WHEN 'other_type' THEN {message_type} END")
+    parsed = evaluate_once(frames, _frame=json_values.parse_fields("frame", _FRAME_SCHEMA))
+    numbers = {field: f"{report}.{key}" for field, key in REPORT_KEYS.items()}
+    return with_columns(evaluate_once(parsed, kind=kind), detail=f"coalesce({detail}, '')", **numbers).drop("_frame")
 
 
 def position_frames(classified: DataFrame) -> DataFrame:

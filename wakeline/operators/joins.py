@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wakeline.sources.scratch import materialize_measured
 
-BROADCAST_LIMIT_BYTES = 64 << 20
+BROADCAST_LIMIT_BYTES = 256 << 20
 SALTS = 64
 
 _SHORT_VALUE_BYTES = 32

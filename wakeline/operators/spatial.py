@@ -25,8 +25,9 @@ _SLACK_NM = 0.0005
 _PORT = "struct(port_id, longitude, latitude, nanvl(radius_nm, NULL) AS radius_nm)"
 _PORT_BYTES = 56
 
-# The cell sizes, in degrees, through which the nearest-port index is refined.
-_REFINEMENT = (30, 5, 1)
+# The nearest-port index has cells of a quarter degree. It is refined through squares of this many cells a side.
+_PORT_CELLS_PER_DEGREE = 4
+_REFINEMENT = (120, 8, 1)
 
 # Zone cells are wide and flat, because a position is tested against all edges that cross its cell's latitudes.
 _ZONE_CELL_WIDTH, _ZONE_CELL_HEIGHT = 2, 1 / 32
@@ -77,7 +78,7 @@ def _with_nearest_candidate(positions: DataFrame) -> DataFrame:
     """Replace the list ``_ports`` by ``_nearest``: distance, id and radius of its nearest, ties to the lowest id."""
     distance = geo.distance_nm(geo.HERE, geo.position("port."))
     ranked = f"transform(_ports, port -> struct({distance} AS distance_nm, port.port_id, port.radius_nm))"
-    return evaluate_once(positions, _nearest=f"array_min({ranked})").drop("_ports")
+    return with_columns(positions, _nearest=f"array_min({ranked})").drop("_ports")
 
 
 def with_port(positions: DataFrame, ports: DataFrame) -> DataFrame:
@@ -96,37 +97,45 @@ def with_port(positions: DataFrame, ports: DataFrame) -> DataFrame:
     return tagged.select(*positions.columns, *named(port_id=port_id))
 
 
-def _nearest_port_index(ports: DataFrame) -> Lookup:
-    """For each cell of the globe, the few ports that can be the nearest one to some point in it.
+def _nearest_port_index(ports: DataFrame, occupied: DataFrame) -> Lookup:
+    """For each ``occupied`` cell, the few ports that can be the nearest one to some point in it.
 
-    Cells are split step by step and inherit their parent's candidates. A port drops out of a cell that lies wholly on
-    the far side of the great circle halfway between it and the port nearest to the cell's centre.
+    The globe is split step by step into squares that inherit their parent's candidates. A port drops out of a square
+    that lies wholly beyond the great circle halfway between it and the port nearest to the square's centre.
     """
-    cells = usable_ports(ports).select(*named(port=_PORT, **geo.unit_vector(geo.HERE), _column="0", _row="0"))
-    columns, (width, height) = cells.columns, (360, 180)
-    for size in _REFINEMENT:
-        for key, parts in zip(_CELL, (width // size, height // size)):
-            cells = with_columns(cells, **{key: f"explode(sequence({key} * {parts}, ({key} + 1) * {parts} - 1))"})
-        centre = geo.unit_vector((f"(_column + 0.5D) * {size} - 180", f"(_row + 0.5D) * {size} - 90"))
-        cells = with_columns(cells, closeness=" + ".join(f"{axis} * {value}" for axis, value in centre.items()))
-        cells = with_columns(cells, best="max(struct(closeness, x, y, z)) OVER (PARTITION BY _column, _row)")
+    squares = usable_ports(ports).select(*named(port=_PORT, **geo.unit_vector(geo.HERE), _column="0", _row="0"))
+    columns, sides = squares.columns, (360 * _PORT_CELLS_PER_DEGREE, 180 * _PORT_CELLS_PER_DEGREE)
+    for side in _REFINEMENT:
+        for key, parts in zip(_CELL, (parent // side for parent in sides)):
+            squares = with_columns(squares, **{key: f"explode(sequence({key} * {parts}, ({key} + 1) * {parts} - 1))"})
+        wanted = occupied.select(*named(**{key: f"int({key} DIV {side})" for key in _CELL})).distinct()
+        degrees, sides = side / _PORT_CELLS_PER_DEGREE, (side, side)
+        centre = geo.unit_vector((f"(_column + 0.5D) * {degrees}D - 180", f"(_row + 0.5D) * {degrees}D - 90"))
+        closeness = " + ".join(f"{axis} * {value}" for axis, value in centre.items())
+        ranked = with_columns(
+            with_columns(squares.join(wanted, _CELL, "left_semi"), closeness=closeness),
+            best="max(struct(closeness, x, y, z)) OVER (PARTITION BY _column, _row)",
+        )
         apart = "sqrt(pow(best.x - x, 2) + pow(best.y - y, 2) + pow(best.z - z, 2))"
-        cell_reach = math.sin(math.radians(size / math.sqrt(2)))
-        cells = cells.where(f"best.closeness - closeness <= {apart} * {cell_reach}D + 1e-12").select(*columns)
-        width = height = size
-    index = cells.groupBy(*_CELL).agg(*named(_ports="collect_list(port)"))
+        to_corner = math.sin(math.radians(degrees / math.sqrt(2)))
+        squares = ranked.where(f"best.closeness - closeness <= {apart} * {to_corner}D + 1e-12").select(*columns)
+    index = squares.groupBy(*_CELL).agg(*named(_ports="collect_list(port)"))
     return Lookup.measured(index, _CELL, extra_bytes=f"{_PORT_BYTES} * size(_ports)")
 
 
 def with_nearest_port(positions: DataFrame, ports: DataFrame) -> DataFrame:
-    """Add the nearest port however far it is: ``port_id``, ``distance_nm``, and ``in_port`` if within its radius."""
-    size = _REFINEMENT[-1]
+    """Add the nearest port however far it is: ``port_id``, ``distance_nm``, and ``in_port`` if within its radius.
+
+    The positions are read twice, first for the cells that they occupy, so they should be a stored table.
+    """
+    scale = _PORT_CELLS_PER_DEGREE
     placed = with_columns(
         positions,
-        _column=f"least(CAST((longitude + 180) / {size} AS INT), {360 // size - 1})",
-        _row=f"least(CAST((latitude + 90) / {size} AS INT), {180 // size - 1})",
+        _column=f"least(int((longitude + 180) * {scale}), {360 * scale - 1})",
+        _row=f"least(int((latitude + 90) * {scale}), {180 * scale - 1})",
     )
-    tagged = _with_nearest_candidate(_nearest_port_index(ports).join(placed))
+    index = _nearest_port_index(ports, materialize(placed.select(*_CELL).distinct(), "cells"))
+    tagged = _with_nearest_candidate(index.join(placed))
     in_port = named(in_port="(_nearest.distance_nm <= _nearest.radius_nm) IS TRUE")
     return tagged.select(*positions.columns, "_nearest.port_id", "_nearest.distance_nm", *in_port)
 
@@ -153,7 +162,8 @@ class ZoneIndex:
         edge = f"""named_struct('x1', corner.longitude, 'y1', corner.latitude,
                                 'x2', {following}.longitude, 'y2', {following}.latitude)"""
         rows = f"sequence({_zone_row('least(edge.y1, edge.y2)')}, {_zone_row('greatest(edge.y1, edge.y2)')})"
-        columns = f"sequence({_zone_column('west')}, {_zone_column('greatest(edge.x1, edge.x2)')})"
+        east = "greatest(edge.x1, edge.x2)"
+        columns = f"sequence({_zone_column('west')}, {_zone_column(east)})"
         cells = (
             zones.where(f"size(ring) >= 3 AND forall(ring, corner -> {sound})")
             .select("zone_id", "ring", *named(label=label, west="array_min(ring.longitude)"))
@@ -163,9 +173,9 @@ class ZoneIndex:
             .selectExpr("*", f"explode({columns}) AS _column")
             .repartition(*_CELL)
             .groupBy(*_CELL, "zone_id")
-            .agg(*named(zone="struct(first(label) AS label, collect_list(edge) AS edges)"))
+            .agg(*named(label="first(label)", west="min(west)", east=f"max({east})", edges="collect_list(edge)"))
             .groupBy(*_CELL)
-            .agg(*named(_zones="collect_list(zone)"))
+            .agg(*named(_zones="collect_list(struct(label, west, east, edges))"))
         )
         zone_bytes = "64 + octet_length(string(zone.label)) + 48 * size(zone.edges)"
         self._cells = Lookup.measured(cells, _CELL, f"aggregate(_zones, 0L, (total, zone) -> total + {zone_bytes})")
@@ -174,7 +184,8 @@ class ZoneIndex:
         """Add ``zones``: the labels of all zones that hold the position, an empty list if none does."""
         crosses = """(edge.y1 > latitude) != (edge.y2 > latitude)
                      AND longitude < (edge.x2 - edge.x1) * (latitude - edge.y1) / (edge.y2 - edge.y1) + edge.x1"""
-        holding = f"filter(_zones, zone -> size(filter(zone.edges, edge -> {crosses})) % 2 = 1)"
+        holding = f"""filter(_zones, zone -> longitude >= zone.west AND longitude <= zone.east
+                                             AND size(filter(zone.edges, edge -> {crosses})) % 2 = 1)"""
         placed = with_columns(positions, _column=_zone_column("longitude"), _row=_zone_row("latitude"))
         located = evaluate_once(self._cells.join(placed), zones=f"coalesce({holding}.label, array())")
         return located.select(*positions.columns, "zones")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.analytics.fixes import track_fixes
+from wakeline.analytics.fixes import FIX_KEY, track_fixes
+from wakeline.sources.scratch import materialize
 from wakeline.sources.tables import read_table
 
 
@@ -18,6 +19,11 @@ def read_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return track_fixes(read_reports(spark, data_dir))
 
 
+def store_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times and positions of the fixes as a scratch table, for queries that read them more than once."""
+    return materialize(read_fixes(spark, data_dir).select(*FIX_KEY, "longitude", "latitude"), "fixes")
+
+
 def read_ports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list of ports."""
     return read_table(spark, data_dir, "ports")

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.analytics import ports, tracks
 from wakeline.analytics.fixes import FIX_KEY
 from wakeline.operators.spatial import with_nearest_port
-from wakeline.plans.inputs import read_fixes, read_ports
-from wakeline.sources.scratch import materialize
+from wakeline.plans.inputs import read_fixes, read_ports, store_positions
 
 
 def nearest_port(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag every fix with its nearest port, the distance to it and whether it lies in that port."""
-    tagged = with_nearest_port(read_fixes(spark, data_dir), read_ports(spark, data_dir))
+    tagged = with_nearest_port(store_positions(spark, data_dir), read_ports(spark, data_dir))
     return tagged.select(*FIX_KEY, "port_id", "distance_nm", "in_port")
 
 
@@ -24,8 +23,7 @@ def port_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def port_voyages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruct each vessel's voyages from port to port, with duration and distance sailed."""
-    fixes = materialize(read_fixes(spark, data_dir).select(*FIX_KEY, "longitude", "latitude"), "fixes")
-    return ports.port_voyages(fixes, read_ports(spark, data_dir))
+    return ports.port_voyages(store_positions(spark, data_dir), read_ports(spark, data_dir))
 
 
 def port_flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,8 @@ def payload_key_census(messages: DataFrame) -> DataFrame:
         f"AND from_json(text, 'MAP<STRING, STRING>')[json_key] RLIKE r'{INTEGER_PATTERN}'"
     )
     json_type = f"""CASE WHEN kind = 'VOID' THEN 'null' WHEN kind = 'BIGINT' THEN 'integer'
-                         WHEN kind NOT IN ('DECIMAL', 'DOUBLE') THEN lower(kind)
+                         WHEN kind = 'STRING' THEN 'string' WHEN kind = 'BOOLEAN' THEN 'boolean'
+                         WHEN kind = 'ARRAY' THEN 'array' WHEN kind = 'OBJECT' THEN 'object'
                          WHEN {huge_integer} THEN 'integer' ELSE 'decimal' END"""
     census = (
         with_columns(entries, kind=json_values.kind("value"))

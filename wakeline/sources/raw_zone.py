@@ -55,13 +55,13 @@ def download_status(file_name: str = "file_name", size_bytes: str = "size_bytes"
 
 
 def read_zones(spark: SparkSession, root: str) -> DataFrame:
-    """The files landed at ``<root>/<source_id>/raw``: source_id, day, file_name and file_bytes.
+    """The files landed at ``<root>/<source_id>/raw``: source_id, day, file_name, file_bytes and size_bytes.
 
     Only files whose bytes are selected get opened, so the keys alone cost no more than a listing.
     """
     if not Location(spark, root).exists():
-        nothing = named(source_id="id", day="date(NULL)", file_name="string(NULL)", file_bytes="binary(NULL)")
-        return spark.range(0).limit(0).select(*nothing)
+        schema = "source_id BIGINT, day DATE, file_name STRING, file_bytes BINARY, size_bytes BIGINT"
+        return spark.createDataFrame([], schema).limit(0)
     files = spark.read.load(
         literal_path(root), format="binaryFile", recursiveFileLookup=True, pathGlobFilter=f"ais-*{ARCHIVE_SUFFIX}"
     )
@@ -71,6 +71,7 @@ def read_zones(spark: SparkSession, root: str) -> DataFrame:
         day=day_of_file(file_name),
         file_name=file_name,
         file_bytes="content",
+        size_bytes="length",
     )
     return files.select(*landed).where("source_id IS NOT NULL AND day IS NOT NULL")
 
