@@ -119,7 +119,7 @@ def archive(*lines: str, end: str = "\n") -> bytes:
     return zstandard.compress("".join(line + end for line in lines).encode())
 
 
-def _sail(mmsi: int, route: list[tuple], step: int, rng: random.Random, **fields) -> list[dict]:
+def sail(mmsi: int, route: list[tuple], step: int, rng: random.Random, **fields) -> list[dict]:
     """Reports every ``step`` seconds along waypoints of hour, longitude and latitude, with a little noise."""
     lines = []
     for (hour0, x0, y0), (hour1, x1, y1) in pairwise(route):
@@ -137,25 +137,25 @@ def _tracks() -> list[dict]:
     west, east, north = (179.7, 10.0), (180.3, 10.0), (180.0, 10.4)
     calls = [west, east, west, north, east, north, west, east, west]
     ferry = [(-9 + 3 * i + wait, *port) for i, port in enumerate(calls) for wait in (0, 1)]
-    lines = _sail(200000001, ferry, 300, rng, vessel_name=" Ferry one", vessel_type="60", nav_status="0", length_m="80")
-    lines += _sail(200000005, [(hour + 0.5, x, y) for hour, x, y in ferry[2:]], 420, rng, vessel_type="70.0", imo=" IMO1 ")
+    lines = sail(200000001, ferry, 300, rng, vessel_name=" Ferry one", vessel_type="60", nav_status="0", length_m="80")
+    lines += sail(200000005, [(hour + 0.5, x, y) for hour, x, y in ferry[2:]], 420, rng, vessel_type="70.0", imo=" IMO1 ")
     # Three vessels anchor side by side on longitude 180 over midnight, and a fourth joins the last of them later.
     for mmsi, x, hours in ((300000001, 179.998, (-2, 2)), (300000002, 180.001, (-1, 1)), (300000003, 180.004, (-1, 6))):
-        lines += _sail(mmsi, [(hours[0], x, 11.0), (hours[1], x, 11.0)], 500, rng, vessel_type="80", nav_status="1")
-    lines += _sail(300000004, [(4, 180.006, 11.0), (6, 180.006, 11.0), (7, 180.03, 11.025), (9, 180.03, 11.025)], 600, rng)
+        lines += sail(mmsi, [(hours[0], x, 11.0), (hours[1], x, 11.0)], 500, rng, vessel_type="80", nav_status="1")
+    lines += sail(300000004, [(4, 180.006, 11.0), (6, 180.006, 11.0), (7, 180.03, 11.025), (9, 180.03, 11.025)], 600, rng)
     # Two vessels meet head-on across longitude 180, and two more do so beside the pole.
     for first, y, reach in ((400000001, -20.0, 0.2), (400000003, 89.9, 60)):
-        lines += _sail(first, [(-1.04, 180 - reach, y), (0.96, 180 + reach, y)], 120, rng, vessel_type="30", nav_status="7")
-        lines += _sail(first + 1, [(-0.88, 180 + reach, y + 0.001), (1.12, 180 - reach, y + 0.001)], 120, rng)
+        lines += sail(first, [(-1.04, 180 - reach, y), (0.96, 180 + reach, y)], 120, rng, vessel_type="30", nav_status="7")
+        lines += sail(first + 1, [(-0.88, 180 + reach, y + 0.001), (1.12, 180 - reach, y + 0.001)], 120, rng)
     # A call with a silence of days in it, a vessel that lies still for three days, and one id on three transponders.
-    lines += _sail(500000001, [(-60, *north), (-59.8, *north)], 600, rng) + _sail(500000001, [(30, *north), (31, *north)], 900, rng)
-    lines += _sail(500000002, [(-30, 0.5, 0.5), (50, 0.5, 0.5)], 1800, rng, vessel_name="Straße", vessel_type="99")
+    lines += sail(500000001, [(-60, *north), (-59.8, *north)], 600, rng) + sail(500000001, [(30, *north), (31, *north)], 900, rng)
+    lines += sail(500000002, [(-30, 0.5, 0.5), (50, 0.5, 0.5)], 1800, rng, vessel_name="Straße", vessel_type="99")
     for step, name, route in (
         (310, "alpha", [(-7, 0.0, -0.5), (7, 1.0, 1.5)]),
         (470, "ALPHA ", [(-7, 3.0, 0.5), (3, 0.8, 1.0)]),
         (190, "Gamma, \"II\" \\", [(-3, -60.0, -45.0), (8, -61.0, -45.5)]),
     ):
-        lines += _sail(111111111, route, step, rng, vessel_name=name, vessel_type="36")
+        lines += sail(111111111, route, step, rng, vessel_name=name, vessel_type="36")
     return lines
 
 

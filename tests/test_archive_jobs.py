@@ -66,6 +66,11 @@ def test_a_fake_archive_is_found_before_the_processed_table_is_touched(spark, ra
     assert spark.read.parquet(output).count() == 2
 
 
+def test_cleaning_never_replaces_the_raw_zone(spark, raw):
+    with pytest.raises(ValueError, match="folder of its own"):
+        clean_archive(spark, str(raw), str(raw))
+
+
 def test_line_ids_rise_through_days_and_through_the_pieces_of_a_file(spark, tmp_path):
     put(tmp_path, "2024-01-01", SHORT_HEADER, *(f"{i},1,1,{'x' * 1000}" for i in range(3000)))
     put(tmp_path, "2024-01-02", SHORT_HEADER, "3000,1,1,y")
@@ -146,6 +151,8 @@ def test_compaction_bounds_its_files_and_can_be_repeated(spark, odd_dir, tmp_pat
     for day, rows in compacted.groupBy("event_day").count().collect():
         assert len(list(output.glob(f"event_day={day}/*.parquet"))) == -(-rows // 300)
     assert_rows(compact_valid_table(compacted, str(tmp_path / "again")), compacted)
+    with pytest.raises(ValueError, match="also the input"):
+        compact_valid_table(compacted, str(output))
 
 
 def test_compaction_refuses_to_replace_anything_but_an_earlier_compaction(spark, odd_dir, tmp_path):

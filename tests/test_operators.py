@@ -140,7 +140,9 @@ def positions(spark, places):
     return spark.createDataFrame([(i, i % 2, *place.values()) for i, place in enumerate(places)], "id INT, mark INT, longitude DOUBLE, latitude DOUBLE")
 
 
-def test_close_pairs(spark):
+@pytest.mark.parametrize("crowd", [spatial.CROWD_ROWS, 3])
+def test_close_pairs(spark, monkeypatch, crowd):
+    monkeypatch.setattr(spatial, "CROWD_ROWS", crowd)
     places = scattered(random.Random(4), 400, 0.03)
     distances = {(a, b): brute_force.distance_nm(places[a], places[b]) for a, b in combinations(range(400), 2) if a % 2 == b % 2}
     found = spatial.close_pairs(positions(spark, places), ["mark"], "id", 0.25).select("a_id", "b_id", "distance_nm")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.jobs.day_load import IfExists
 from wakeline.sources.csv_archive import read_archive
+from wakeline.sources.tables import replace_table
 from wakeline.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Start, Topic
 
 KAFKA_PREFIX = "kafka://"
@@ -89,6 +90,6 @@ def reports_of(spark: SparkSession, args: Namespace) -> DataFrame:
 def deliver(result: DataFrame, args: Namespace) -> None:
     """Write or print a result, as the ``OUTPUT`` option says."""
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        replace_table(result, args.output)
     else:
         result.show(SHOWN_ROWS, truncate=60)

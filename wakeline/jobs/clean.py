@@ -13,7 +13,7 @@ from wakeline.functions.rules import IS_CLEAN
 from wakeline.operators.cleaning import NUMERIC_FIELDS, cast_numeric, cleaning_counts, empty_to_null, removed_reports
 from wakeline.quality.reports import with_inferred_types
 from wakeline.sources.csv_archive import read_archive
-from wakeline.sources.scratch import store
+from wakeline.sources.tables import replace_table
 
 logger = logging.getLogger(__name__)
 
@@ -39,7 +39,7 @@ def write_clean(reports: DataFrame, output: str) -> CleaningRun:
     """Replace the processed table by the clean reports. Rows are counted while they are written, in one scan."""
     logger.info("Input schema: %s", reports.schema.simpleString())
     counts = Observation()
-    table = store(cast_numeric(reports).observe(counts, *cleaning_counts()).where(IS_CLEAN), output)
+    table = replace_table(cast_numeric(reports).observe(counts, *cleaning_counts()).where(IS_CLEAN), output)
     logger.info("Wrote %s: %s", output, counts.get)
     return CleaningRun(table, reports.schema, counts.get)
 
@@ -64,4 +64,4 @@ def clean_archive(
 
 def write_quarantine(reports: DataFrame, output: str) -> DataFrame:
     """Replace the quarantine table by the removed reports, with all their fields and the rules they break."""
-    return store(removed_reports(empty_to_null(reports)), output)
+    return replace_table(removed_reports(empty_to_null(reports)), output)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from wakeline.functions import named
 from wakeline.functions.clock import utc_day
-from wakeline.sources.storage import Location, literal_path
+from wakeline.sources.tables import replace_table
 
 ROWS_PER_FILE = 5_000_000
 
@@ -21,20 +21,8 @@ def compact_valid_table(valid: DataFrame, output: str, rows_per_file: int = ROWS
     An event without a time goes to the day on which it was processed. Rebalancing gives a quiet day one file and
     splits a busy one over as many tasks as its size calls for.
     """
-    spark = valid.sparkSession
-    foreign = [
-        entry.name
-        for entry in Location(spark, output).entries()
-        if not entry.name.startswith(("event_day=", "_SUCCESS", "_temporary", "."))
-    ]
-    if foreign:
-        raise ValueError(f"{output} holds {foreign[0]}, so it isn't a compacted table; choose a folder of its own")
-
     dated = valid.select(*named(event_day=utc_day("coalesce(base_date_time, processed_at)")), *valid.drop("event_day"))
-    writer = dated.hint("rebalance", "event_day").write.partitionBy("event_day")
-    writer.mode("overwrite").options(maxRecordsPerFile=rows_per_file, partitionOverwriteMode="static").parquet(output)
-
-    compacted = spark.read.schema(dated.schema).parquet(literal_path(output)).select(*dated.columns)
+    compacted = replace_table(dated.hint("rebalance", "event_day"), output, "event_day", rows_per_file)
     expected, written = valid.count(), compacted.count()
     if written != expected:
         raise CompactionError(f"{output} holds {written} rows, but the input has {expected}")

@@ -14,7 +14,8 @@ from wakeline.jobs.day_load import IfExists
 from wakeline.schemas import TABLE_SCHEMAS
 from wakeline.sources import raw_zone
 from wakeline.sources.day_files import read_files, read_records, unreadable_files
-from wakeline.sources.scratch import materialize, store
+from wakeline.sources.scratch import materialize
+from wakeline.sources.tables import replace_table
 
 logger = logging.getLogger(__name__)
 
@@ -114,6 +115,6 @@ def ingest_history(
     # Spark starts a task for every 32 files, however small. Packing them by size spares most of those tasks.
     tasks = (landed.selectExpr("sum(size_bytes)").first()[0] or 0) // _TASK_BYTES
     landed = landed.drop("size_bytes").coalesce(max(tasks, requests.sparkSession.sparkContext.defaultParallelism))
-    unreadable = store(unreadable_files(landed), f"{root}/unreadable")
+    unreadable = replace_table(unreadable_files(landed), f"{root}/unreadable")
     logger.info("Unreadable day files, if any, are listed in %s/unreadable", root)
     return HistoricalRun(landing, unreadable, write_clean(read_records(landed), f"{root}/processed"))

@@ -14,7 +14,7 @@ from wakeline.analytics.ports import by_day
 from wakeline.analytics.simplify import simplify_segments
 from wakeline.analytics.tracks import resample, with_segment_number
 from wakeline.functions import geo, named, with_columns
-from wakeline.functions.clock import DAY, period_number
+from wakeline.functions.clock import DAY, HOUR, period_number, seconds_between
 from wakeline.operators.joins import Lookup
 from wakeline.operators.sequences import Sequence, runs, with_neighbours
 from wakeline.operators.spatial import usable_ports, with_port
@@ -29,7 +29,10 @@ MIN_VESSELS = 3
 CORNER_TOLERANCE_DEGREES = 0.01
 MIN_TURN_DEGREES = 20
 CELLS_PER_DEGREE = 50
-WAYPOINT_RADIUS_NM = 1.2
+WAYPOINT_RADIUS_NM = 2.0
+
+# A passage that is this many times as long as the straight line is an excursion, and belongs to no lane.
+MAX_DETOUR = 1.5
 
 # Tracks are sampled this often, so that even a fast ferry can't hop over a waypoint.
 STEP_SECONDS = 180
@@ -90,19 +93,30 @@ def _passages(marks: DataFrame, waypoints: DataFrame) -> DataFrame:
     return hops
 
 
-def _centre_lines(marks: DataFrame, passages: DataFrame) -> DataFrame:
-    """Measure each lane across the straight line between its waypoints, section by section."""
+def _along_lanes(marks: DataFrame, passages: DataFrame) -> DataFrame:
+    """The marks of the direct passages, by ``section`` of the straight line and distance to ``starboard_nm`` of it."""
     days = with_columns(marks, block=period_number("mark_time", DAY))
     sailed = days.join(by_day(passages, "since", "until"), ["mmsi", "segment_no", "block"])
     polar = with_columns(
         sailed.where("mark_time >= since AND mark_time <= until"),
+        sailed_nm=f"avg(sog) OVER (PARTITION BY mmsi, since) * {seconds_between('since', 'until')} / {HOUR}",
         chord_nm=geo.distance_nm(_FROM, _TO),
         out_nm=geo.distance_nm(_FROM, geo.HERE),
         swerve=f"radians({geo.bearing(_FROM, geo.HERE)} - {geo.bearing(_FROM, _TO)})",
     )
-    section = f"greatest(0, least(floor(try_divide({SECTIONS} * out_nm * cos(swerve), chord_nm)), {SECTIONS - 1}))"
-    sections = polar.groupBy(*_LANE, *_FROM, *_TO, "chord_nm", *named(section=section)).agg(
-        *named(across="percentile_approx(out_nm * sin(swerve), array(0.05, 0.5, 0.95), 1000)", sog="avg(sog)", marks="count(*)")
+    offsets = named(
+        section=f"greatest(0, least(floor(try_divide({SECTIONS} * out_nm * cos(swerve), chord_nm)), {SECTIONS - 1}))",
+        starboard_nm="out_nm * sin(swerve)",
+    )
+    direct = polar.where(f"sailed_nm < {MAX_DETOUR} * chord_nm")
+    return direct.select("mmsi", "since", "sog", *_LANE, *_FROM, *_TO, "chord_nm", *offsets)
+
+
+def _centre_lines(marks: DataFrame) -> DataFrame:
+    """Each lane's line through the median of its traffic in every section, with its mean width and speed."""
+    across = "percentile_approx(starboard_nm, array(0.05, 0.5, 0.95), 1000)"
+    sections = marks.groupBy(*_LANE, *_FROM, *_TO, "chord_nm", "section").agg(
+        *named(across=across, sog="avg(sog)", marks="count(*)")
     )
     along = f"((section + 0.5) / {SECTIONS} * chord_nm)"
     aimed = with_columns(
@@ -132,10 +146,11 @@ def lane_network(fixes: DataFrame, ports: DataFrame) -> DataFrame:
     segments = materialize(with_segment_number(in_transit), "segments")
     waypoints = materialize(find_waypoints(segments, ports), "waypoints")
     marks = materialize(resample(segments, STEP_SECONDS, carry=["segment_no", "sog"]).drop("fix_time"), "marks")
-    passages = materialize(_passages(marks, waypoints), "passages")
+    on_lanes = materialize(_along_lanes(marks, _passages(marks, waypoints)), "lanes")
 
+    passages = on_lanes.select(*_LANE, "mmsi", "since").distinct()
     traffic = passages.groupBy(*_LANE).agg(*named(passages="count(*)", vessels="count(DISTINCT mmsi)"))
-    lanes = _centre_lines(marks, passages).join(traffic.where(f"vessels >= {MIN_VESSELS}"), _LANE)
+    lanes = _centre_lines(on_lanes).join(traffic.where(f"vessels >= {MIN_VESSELS}"), _LANE)
     piece = geo.distance_nm(geo.position("centre_line[i]."), geo.position("corner."))
     pieces = f"transform(slice(centre_line, 2, {SECTIONS + 1}), (corner, i) -> {piece})"
     length = named(length_nm=f"aggregate({pieces}, 0D, (total, piece) -> total + piece)")

@@ -22,6 +22,9 @@ _CUBE = ["_cube_x", "_cube_y", "_cube_z"]
 # Cubes reach this much further than asked, about a metre, so that floating-point error loses no neighbour.
 _SLACK_NM = 0.0005
 
+# A cube with more rows than this is compared in shares of about this size.
+CROWD_ROWS = 1_000
+
 _PORT = "struct(port_id, longitude, latitude, nanvl(radius_nm, NULL) AS radius_nm)"
 _PORT_BYTES = 56
 
@@ -52,19 +55,26 @@ def close_pairs(positions: DataFrame, same: Sequence[str], identity: str, within
     """The pairs of rows that agree in ``same`` and lie at most ``within_nm`` apart, with their ``distance_nm``.
 
     Other columns are prefixed ``a_`` for the row with the lower ``identity`` and ``b_`` for the other. Only rows in
-    neighbouring cubes are ever compared, so the work follows the number of pairs that really are close.
+    neighbouring cubes are ever compared, so the work follows the number of pairs that really are close. The rows of a
+    crowded cube are dealt into shares, and each share meets the cube's neighbours in a task of its own.
     """
     positions = materialize(positions, "positions")
     reach = geo.chord(within_nm + _SLACK_NM)
-    side = 4 * reach
+    keys = [*same, *_CUBE]
+    visitors, residents = _in_nearby_cubes(positions, 4 * reach, reach), _in_own_cube(positions, 4 * reach)
+
+    shares = residents.groupBy(*keys).agg(*named(_shares=f"ceil(count(*) / {CROWD_ROWS})"))
+    crowds = Lookup.measured(shares.where("_shares > 1"), keys)
+    if crowds.size_bytes:
+        visitors = with_columns(crowds.join(visitors), _share="explode(sequence(0, coalesce(_shares, 1) - 1))")
+        residents = with_columns(crowds.join(residents), _share=f"pmod(xxhash64({identity}), coalesce(_shares, 1))")
+        keys = [*keys, "_share"]
 
     def prefixed(rows: DataFrame, prefix: str) -> DataFrame:
-        return rows.withColumnsRenamed({name: prefix + name for name in positions.columns if name not in same})
+        return rows.select(*keys, *named(**{prefix + name: name for name in positions.columns if name not in same}))
 
-    candidates = prefixed(_in_nearby_cubes(positions, side, reach), "a_").join(
-        prefixed(_in_own_cube(positions, side), "b_"), [*same, *_CUBE]
-    )
-    pairs = candidates.where(f"a_{identity} < b_{identity}").drop(*_CUBE)
+    candidates = prefixed(visitors, "a_").join(prefixed(residents, "b_"), keys)
+    pairs = candidates.where(f"a_{identity} < b_{identity}").drop(*_CUBE, "_share")
     distance = geo.distance_nm(geo.position("a_"), geo.position("b_"))
     return with_columns(pairs, distance_nm=distance).where(f"distance_nm <= {within_nm}D")
 

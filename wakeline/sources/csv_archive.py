@@ -14,9 +14,9 @@ from wakeline.schemas import CSV_SCHEMA
 from wakeline.sources.raw_zone import ARCHIVE_SUFFIX, PLAIN_SUFFIX, day_of_file
 from wakeline.sources.storage import Location, literal_path
 
-# RFC 4180 quoting. With enforceSchema off, a file whose header differs from the schema fails the read instead of
-# having its columns taken by position.
-CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False}
+# RFC 4180 quoting, in which the quote is the only escape; left unset, the second escape swallows NUL characters.
+# With enforceSchema off, a file whose header differs from the schema fails the read instead of binding by position.
+CSV_OPTIONS = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "enforceSchema": False}
 
 _HEADER_BYTES = 1 << 12
 # Enough of a Zstandard file to hold its first block, which is at most 128 KiB.

@@ -34,15 +34,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows as the Parquet table at ``path``, in place of an earlier one, and return that table."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
-
-
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into a scratch table, which cuts their lineage and gives the planner their real size."""
-    return store(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
+    path = scratch_folder(rows.sparkSession, label)
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
 def materialize_measured(rows: DataFrame, label: str, measure: str = "count(*)") -> tuple[DataFrame, int | float]:

@@ -1,11 +1,13 @@
-"""The Parquet tables of a data folder, each stored as ``<folder>/<name>.parquet``."""
+"""Plain Parquet tables. Those of a data folder are each stored as ``<folder>/<name>.parquet``."""
 
 from __future__ import annotations
 
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.schemas import TABLE_SCHEMAS
-from wakeline.sources.storage import literal_path
+from wakeline.sources.storage import Location, literal_path
 
 # Stored tables avoid the SQL keywords that jobs, like the broker, use as column names.
 LINEAGE_NAMES = {"partition_no": "partition", "offset_no": "offset"}
@@ -36,3 +38,22 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow one of the tables in ``TABLE_SCHEMAS`` as a stream."""
     return stream_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
+
+
+def _check_replaceable(rows: DataFrame, folder: Location, content_prefix: str) -> None:
+    """Refuse to overwrite a folder that isn't an earlier table of the same layout, or that the rows are read from."""
+    names = [entry.name for entry in folder.entries()]
+    if foreign := [name for name in names if not name.startswith((content_prefix, "_SUCCESS", "_temporary", "."))]:
+        raise ValueError(f"{folder.path} holds {foreign[0]}; give the table a folder of its own")
+    inside = unquote(urlsplit(folder.uri).path) + "/"
+    if names and any(unquote(urlsplit(file).path).startswith(inside) for file in rows.inputFiles()):
+        raise ValueError(f"{folder.path} is also the input; give the table a folder of its own")
+
+
+def replace_table(rows: DataFrame, path: str, partition_by: str | None = None, rows_per_file: int = 0) -> DataFrame:
+    """Write rows as the whole Parquet table at ``path``, in place of an earlier one, and return that table."""
+    spark = rows.sparkSession
+    _check_replaceable(rows, Location(spark, path), f"{partition_by}=" if partition_by else "part-")
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", maxRecordsPerFile=rows_per_file)
+    writer.parquet(path, partitionBy=partition_by)
+    return spark.read.schema(rows.schema).parquet(literal_path(path)).select(*(f"`{name}`" for name in rows.columns))
