@@ -39,7 +39,11 @@ COLUMNS = {
         "if_exists": _TEXT,
         "file_id": _LONG,
     },
-    "feed_boxes": {"box_id": _LONG, "subscription_id": _LONG, **dict.fromkeys(("south", "west", "north", "east"), _DOUBLE)},
+    "feed_boxes": {
+        "box_id": _LONG,
+        "subscription_id": _LONG,
+        **dict.fromkeys(("south", "west", "north", "east"), _DOUBLE),
+    },
     "ports": {"port_id": _LONG, "port_name": _TEXT, **_PLACE, "radius_nm": _DOUBLE},
     "sea_zones": {
         "zone_id": _LONG,
@@ -103,9 +107,13 @@ def event(mmsi, second: int, longitude, latitude, sog=10.0, cog=90.0) -> bytes:
     return json.dumps(dict(zip(_EVENT, (mmsi, str(at(second)), longitude, latitude, sog, cog)))).encode()
 
 
-def messages(arrivals: list[tuple[float, bytes | None]], first_offset: int = 0, topic: str = "ais-events") -> list[tuple]:
+def messages(
+    arrivals: list[tuple[float, bytes | None]], first_offset: int = 0, topic: str = "ais-events"
+) -> list[tuple]:
     """Topic messages from pairs of arrival second and payload, dealt over two partitions."""
-    return [(topic, i % 2, first_offset + i // 2, at(second), None, payload) for i, (second, payload) in enumerate(arrivals)]
+    return [
+        (topic, i % 2, first_offset + i // 2, at(second), None, payload) for i, (second, payload) in enumerate(arrivals)
+    ]
 
 
 def position_frame(mmsi, longitude, latitude, **extra) -> str:
@@ -124,7 +132,9 @@ def sail(mmsi: int, route: list[tuple], step: int, rng: random.Random, **fields)
     lines = []
     for (hour0, x0, y0), (hour1, x1, y1) in pairwise(route):
         east, north = (x1 - x0) * 60 * math.cos(math.radians(y0)), (y1 - y0) * 60
-        sog, cog = round(math.hypot(east, north) / (hour1 - hour0), 1), round(math.degrees(math.atan2(east, north)) % 360)
+        sog, cog = round(math.hypot(east, north) / (hour1 - hour0), 1), round(
+            math.degrees(math.atan2(east, north)) % 360
+        )
         for second in range(int(hour0 * 3600) + mmsi % 7, int(hour1 * 3600), step):
             part = (second / 3600 - hour0) / (hour1 - hour0)
             x, y = (start + part * (end - start) + rng.uniform(-2e-4, 2e-4) for start, end in ((x0, x1), (y0, y1)))
@@ -138,17 +148,25 @@ def _tracks() -> list[dict]:
     calls = [west, east, west, north, east, north, west, east, west]
     ferry = [(-9 + 3 * i + wait, *port) for i, port in enumerate(calls) for wait in (0, 1)]
     lines = sail(200000001, ferry, 300, rng, vessel_name=" Ferry one", vessel_type="60", nav_status="0", length_m="80")
-    lines += sail(200000005, [(hour + 0.5, x, y) for hour, x, y in ferry[2:]], 420, rng, vessel_type="70.0", imo=" IMO1 ")
+    lines += sail(
+        200000005, [(hour + 0.5, x, y) for hour, x, y in ferry[2:]], 420, rng, vessel_type="70.0", imo=" IMO1 "
+    )
     # Three vessels anchor side by side on longitude 180 over midnight, and a fourth joins the last of them later.
     for mmsi, x, hours in ((300000001, 179.998, (-2, 2)), (300000002, 180.001, (-1, 1)), (300000003, 180.004, (-1, 6))):
         lines += sail(mmsi, [(hours[0], x, 11.0), (hours[1], x, 11.0)], 500, rng, vessel_type="80", nav_status="1")
-    lines += sail(300000004, [(4, 180.006, 11.0), (6, 180.006, 11.0), (7, 180.03, 11.025), (9, 180.03, 11.025)], 600, rng)
+    lines += sail(
+        300000004, [(4, 180.006, 11.0), (6, 180.006, 11.0), (7, 180.03, 11.025), (9, 180.03, 11.025)], 600, rng
+    )
     # Two vessels meet head-on across longitude 180, and two more do so beside the pole.
     for first, y, reach in ((400000001, -20.0, 0.2), (400000003, 89.9, 60)):
-        lines += sail(first, [(-1.04, 180 - reach, y), (0.96, 180 + reach, y)], 120, rng, vessel_type="30", nav_status="7")
+        lines += sail(
+            first, [(-1.04, 180 - reach, y), (0.96, 180 + reach, y)], 120, rng, vessel_type="30", nav_status="7"
+        )
         lines += sail(first + 1, [(-0.88, 180 + reach, y + 0.001), (1.12, 180 - reach, y + 0.001)], 120, rng)
     # A call with a silence of days in it, a vessel that lies still for three days, and one id on three transponders.
-    lines += sail(500000001, [(-60, *north), (-59.8, *north)], 600, rng) + sail(500000001, [(30, *north), (31, *north)], 900, rng)
+    lines += sail(500000001, [(-60, *north), (-59.8, *north)], 600, rng) + sail(
+        500000001, [(30, *north), (31, *north)], 900, rng
+    )
     lines += sail(500000002, [(-30, 0.5, 0.5), (50, 0.5, 0.5)], 1800, rng, vessel_name="Straße", vessel_type="99")
     for step, name, route in (
         (310, "alpha", [(-7, 0.0, -0.5), (7, 1.0, 1.5)]),
@@ -160,8 +178,39 @@ def _tracks() -> list[dict]:
 
 
 def _odd_reports() -> list[dict]:
-    ids = [None, "", " 7 ", "7.0", "7.9", "+7", "-7.9", "7e0", "NA", "NaN", "1e30", "9007199254740993", str(2**63), "0x7"]
-    numbers = [None, "", "NaN", "nan", "-Infinity", "+inf", "12,5", "1d", "0x1p1", " 5.5\t", ".5", "5.", "1e1", "-0.0", "0"]
+    ids = [
+        None,
+        "",
+        " 7 ",
+        "7.0",
+        "7.9",
+        "+7",
+        "-7.9",
+        "7e0",
+        "NA",
+        "NaN",
+        "1e30",
+        "9007199254740993",
+        str(2**63),
+        "0x7",
+    ]
+    numbers = [
+        None,
+        "",
+        "NaN",
+        "nan",
+        "-Infinity",
+        "+inf",
+        "12,5",
+        "1d",
+        "0x1p1",
+        " 5.5\t",
+        ".5",
+        "5.",
+        "1e1",
+        "-0.0",
+        "0",
+    ]
     numbers += ["-0.1", "90", "-90", "90.001", "102.3", "180", "-180", "180.001", "360", "360.1", "511"]
     times = [None, "", "2025-01-01T00:00:00", "2025-01-01 00:00:00.5", "2025-02-30 00:00:00", "2025-1-1 00:00:00"]
     times += ["2025-01-01 24:00:00", " 2025-01-01 00:00:00", "1970-01-01 00:00:00", "2024-12-25 00:00:00"]
@@ -176,14 +225,25 @@ def _odd_reports() -> list[dict]:
     for second, name in zip(seconds, names, strict=True):
         lines.append(report(600000011, second, 30 if second in (-1, 86400) else 8, 8, 0.2, vessel_name=name))
     # A clash within one second, a repeat in a later file, the hour that St John's skips, and a file from 2023.
-    lines += [report(600000011, 600, 9, 9, vessel_name="loser"), report(600000011, -1, 30, 8, file_date=date(2025, 1, 3))]
+    lines += [
+        report(600000011, 600, 9, 9, vessel_name="loser"),
+        report(600000011, -1, 30, 8, file_date=date(2025, 1, 3)),
+    ]
     lines += [report(600000012, second, 1, 1) for second in (5797800, 5808600, -31622401)]
     return lines
 
 
 ODD_PAYLOADS = [
     *(None, b"", b" \n\t", b"null", b"42", b"ping", b"[]", b'[{"mmsi":1}]', b'"{\\"mmsi\\":1}"', b'{"mmsi":1,"sog":2'),
-    *(b"\xff\xfeabc", b"cut \xe4\xb8", b"\xef\xbb\xbf{}", b'{"mmsi":1,"note":"a\t}', b"{}", b' {"MMSI":1} ', b'{"mmsi":1} #x'),
+    *(
+        b"\xff\xfeabc",
+        b"cut \xe4\xb8",
+        b"\xef\xbb\xbf{}",
+        b'{"mmsi":1,"note":"a\t}',
+        b"{}",
+        b' {"MMSI":1} ',
+        b'{"mmsi":1} #x',
+    ),
     *(b'{"mmsi":"7","sog":1}', b'{"mmsi":7.0,"sog":" 1e1 "}', b'{"mmsi":7.5}', b'{"mmsi":"7.5"}', b'{"mmsi":7e2}'),
     *(b'{"mmsi":9223372036854775807}', b'{"mmsi":9223372036854775808,"cog":3}', b'{"mmsi":"9007199254740993"}'),
     *(b'{"mmsi":[1],"sog":2}', b'{"mmsi":{"id":1},"sog":2}', b'{"mmsi":2,"sog":""}', b'{"mmsi":2,"cog":true}'),
@@ -193,13 +253,46 @@ ODD_PAYLOADS = [
 ]
 
 ODD_FRAMES = [
-    *(None, "", "pong", "[]", "{", '{"error":"busy "}', '{"error":7}', '{"MessageType":7}', '{"MessageType":"Other"}', "{}"),
-    *(position_frame(1, 1, 1, error=None), position_frame(1, 1, 1, MessageType="positionreport"), position_frame(1, 1, 1)[:-1]),
+    *(
+        None,
+        "",
+        "pong",
+        "[]",
+        "{",
+        '{"error":"busy "}',
+        '{"error":7}',
+        '{"MessageType":7}',
+        '{"MessageType":"Other"}',
+        "{}",
+    ),
+    *(
+        position_frame(1, 1, 1, error=None),
+        position_frame(1, 1, 1, MessageType="positionreport"),
+        position_frame(1, 1, 1)[:-1],
+    ),
     *(position_frame(1, 1, 1, Message=inner) for inner in (None, [], {"PositionReport": []}, {"PositionReport": {}})),
-    *(r'{"\u0065rror":"escaped"}', f"[{position_frame(1, 1, 1)}]", position_frame([7], {"x": 1}, 2), position_frame(8, "", 2)),
-    *(position_frame(1, 1, 1, Message=inner) for inner in ("", 7, {"PositionReport": ""}, {"PositionReport": [{"Sog": 1}]})),
-    *(position_frame("2", "1", 1), position_frame(2.0, 60, -10), position_frame(None, -30, 60), position_frame(3, 181, 91)),
-    *(position_frame(4, 180, 90) + " tail", position_frame(5, 60.001, 0), position_frame(6, 5, 5), position_frame(6, 5, 5)),
+    *(
+        r'{"\u0065rror":"escaped"}',
+        f"[{position_frame(1, 1, 1)}]",
+        position_frame([7], {"x": 1}, 2),
+        position_frame(8, "", 2),
+    ),
+    *(
+        position_frame(1, 1, 1, Message=inner)
+        for inner in ("", 7, {"PositionReport": ""}, {"PositionReport": [{"Sog": 1}]})
+    ),
+    *(
+        position_frame("2", "1", 1),
+        position_frame(2.0, 60, -10),
+        position_frame(None, -30, 60),
+        position_frame(3, 181, 91),
+    ),
+    *(
+        position_frame(4, 180, 90) + " tail",
+        position_frame(5, 60.001, 0),
+        position_frame(6, 5, 5),
+        position_frame(6, 5, 5),
+    ),
 ]
 
 
@@ -226,7 +319,14 @@ def _arrivals(events: list[tuple]) -> list[tuple[float, bytes | None]]:
 
 def _day_files() -> list[tuple]:
     good = '1,2025-01-01 00:00:00,1.5,2.5,3,4,5,"Name, ""quoted""",,C\\,70,0,1,2,3,,A'
-    ragged = ["2,bad time,181,0", f"{good},surplus", "", ",,,", 'NA,,NaN,,,,,a"b,"x"y,"open, to the end', "3.0,,0,0,Inf,,,\"\",é"]
+    ragged = [
+        "2,bad time,181,0",
+        f"{good},surplus",
+        "",
+        ",,,",
+        'NA,,NaN,,,,,a"b,"x"y,"open, to the end',
+        "3.0,,0,0,Inf,,,\"\",é",
+    ]
     contents = [
         (1, "ais-2025-01-01.csv.zst", archive(HEADER, good, good, *ragged)),
         (1, "ais-2025-01-01.csv.zst", archive(HEADER, good, end="\r\n")),
@@ -250,11 +350,26 @@ def _day_files() -> list[tuple]:
 def _load_requests() -> list[tuple]:
     first, second = "2025-01-01", "2025-01-02"
     requests = [
-        *((1, 2025, first, "skip", 6), (1, 2025, first, "fail", 2), (1, None, first, None, 1), (1, 2025, None, "skip", 2)),
-        *((1, 2025, first, "fail", 2), (1, 2024, first, None, 2), (1, None, first, "append", 2), (1, None, first, None, 3)),
+        *(
+            (1, 2025, first, "skip", 6),
+            (1, 2025, first, "fail", 2),
+            (1, None, first, None, 1),
+            (1, 2025, None, "skip", 2),
+        ),
+        *(
+            (1, 2025, first, "fail", 2),
+            (1, 2024, first, None, 2),
+            (1, None, first, "append", 2),
+            (1, None, first, None, 3),
+        ),
         *((1, None, second, None, 1), (1, None, second, "overwrite", 4), (1, None, "2025-1-3", None, 1)),
         *((2, None, None, "skip", 7), (2, None, "2023-12-31", None, 9), (2, None, "2024-02-30", None, 10)),
-        *((2, 25, None, None, 7), (3, None, first, None, None), (3, None, first, None, 99), (3, None, second, None, 14)),
+        *(
+            (2, 25, None, None, 7),
+            (3, None, first, None, None),
+            (3, None, first, None, 99),
+            (3, None, second, None, 14),
+        ),
     ]
     return [(request_id, *request) for request_id, request in enumerate(requests, start=1)][::-1]
 
@@ -266,7 +381,12 @@ def _ring(*corners: tuple | None) -> list[dict | None]:
 PORTS = [
     *((1, "West", 179.7, 10.0, 2.0), (2, "East", -179.7, 10.0, 2.0), (4, "North", 180.0, 10.4, 3.0)),
     *((3, "North", 180.0, 10.4, 1.5), (5, None, 179.72, 10.02, None), (6, "Shoal", 0.52, 0.5, NAN)),
-    *((7, "Wide", 0.3, 0.5, 40.0), (8, "Pole", 0.0, 90.0, 1.0), (9, "Lost", None, 1.0, 9.0), (10, "Off", 6.0, 91.0, 9.0)),
+    *(
+        (7, "Wide", 0.3, 0.5, 40.0),
+        (8, "Pole", 0.0, 90.0, 1.0),
+        (9, "Lost", None, 1.0, 9.0),
+        (10, "Off", 6.0, 91.0, 9.0),
+    ),
     *((11, "Vague", NAN, 6.0, 9.0), (13, "Left", 4.0, 5.0, 1.0), (12, "Right", 6.0, 5.0, 1.0)),
 ]
 
@@ -283,7 +403,13 @@ SEA_ZONES = [
 
 FEED_BOXES = [
     *((1, 1, -90, -180, 90, 180), (2, 2, 0, 179, 20, 180), (3, 2, 0, -180, 20, -179), (4, 2, 0, 179, 20, 180)),
-    *((5, 3, 5, 5, 5, 5), (6, 4, 20, 0, 0, 20), (7, 4, None, 0, 20, 20), (8, 4, 0, 0, NAN, 20), (9, 5, 60, -INF, INF, INF)),
+    *(
+        (5, 3, 5, 5, 5, 5),
+        (6, 4, 20, 0, 0, 20),
+        (7, 4, None, 0, 20, 20),
+        (8, 4, 0, 0, NAN, 20),
+        (9, 5, 60, -INF, INF, INF),
+    ),
 ]
 
 
@@ -292,14 +418,27 @@ def odd_tables() -> dict[str, list]:
     tracks = _tracks()
     events = _events(tracks[::2])
     arrivals = _arrivals(events)
-    topic = [row for row in messages(arrivals, first_offset=1 << 18) if row[2] % 97] + messages(arrivals[:9], 4, "Other")
+    topic = [
+        row for row in messages(arrivals, first_offset=1 << 18) if row[2] % 97
+    ] + messages(arrivals[:9], 4, "Other")
     stored = [
-        (mmsi, at(second), *motion, "ais-events", i % 3, i + 5 * (i // 50), at(second // 900 * 900 + 600.5 + 4000 * (i % 11 == 0)))
+        (
+            mmsi,
+            at(second),
+            *motion,
+            "ais-events",
+            i % 3,
+            i + 5 * (i // 50),
+            at(second // 900 * 900 + 600.5 + 4000 * (i % 11 == 0)),
+        )
         for i, (mmsi, second, *motion) in enumerate(events)
     ]
     for i, motion in enumerate([(None,) * 4, (NAN, NAN, NAN, NAN), (181, 0, -1, 361), (0, None, INF, 360)] * 4):
         stored.append((i % 3 or None, None, *motion, ("Other", "ais-events", "é")[i % 3], 7 + i % 2, 3 * i, at(900000)))
-    frames = [(at(second + (0.25, 60.25, -59.75, 60.251)[i % 4]), position_frame(mmsi, x, y)) for i, (mmsi, second, x, y, *_) in enumerate(events[::3])]
+    frames = [
+        (at(second + (0.25, 60.25, -59.75, 60.251)[i % 4]), position_frame(mmsi, x, y))
+        for i, (mmsi, second, x, y, *_) in enumerate(events[::3])
+    ]
     frames += [(at(400000 + 120 * (i // 2) + i // 8 / 1000), frame) for i, frame in enumerate(ODD_FRAMES, start=1)]
     frames += [(at(905), position_frame(700000001, -0.0, 0))] * 2 + [(at(5808600.9), position_frame(8, 1, 1))]
     return {

@@ -82,7 +82,9 @@ def test_encounter_groups(spark, data_dir):
 
 
 def test_port_rank(spark, data_dir):
-    flows = {(flow["from_port"], flow["to_port"]): flow["voyages"] for flow in sql_records(data_dir, ports_sql.PORT_FLOWS)}
+    flows = {
+        (flow["from_port"], flow["to_port"]): flow["voyages"] for flow in sql_records(data_dir, ports_sql.PORT_FLOWS)
+    }
     expected = [
         (port, score, *(sum(voyages for route, voyages in flows.items() if route[end] == port) for end in (1, 0)))
         for port, score in brute_force.page_rank(flows).items()
@@ -92,13 +94,17 @@ def test_port_rank(spark, data_dir):
 
 def test_fastest_routes(spark, data_dir):
     flows = sql_records(data_dir, ports_sql.PORT_FLOWS)
-    expected = brute_force.shortest_routes({(flow["from_port"], flow["to_port"]): flow["median_seconds"] for flow in flows})
+    expected = brute_force.shortest_routes(
+        {(flow["from_port"], flow["to_port"]): flow["median_seconds"] for flow in flows}
+    )
     assert_rows(ports.port_fastest_routes(spark, data_dir), expected)
 
 
 def cell_fixes(data_dir):
     cells = "floor(longitude)::INT AS cell_x, floor(latitude)::INT AS cell_y, base_date_time::DATE AS day"
-    return sql_records(data_dir, f"{WITH_FIXES} SELECT {cells}, mmsi, sog, vessel_group FROM ({traffic_sql.GROUPED_FIXES})")
+    return sql_records(
+        data_dir, f"{WITH_FIXES} SELECT {cells}, mmsi, sog, vessel_group FROM ({traffic_sql.GROUPED_FIXES})"
+    )
 
 
 def test_distinct_vessel_estimates(spark, data_dir):

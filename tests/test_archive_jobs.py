@@ -92,7 +92,9 @@ def test_type_inference_takes_the_narrowest_type_that_fits_every_value(spark):
         "string_empty": [None, "", None],
     }
     rows = spark.createDataFrame(zip(*columns.values()), ", ".join(f"`{name}` STRING" for name in columns))
-    expected = [(i, name, name.split("_")[0], sum(map(bool, texts))) for i, (name, texts) in enumerate(columns.items(), 1)]
+    expected = [
+        (i, name, name.split("_")[0], sum(map(bool, texts))) for i, (name, texts) in enumerate(columns.items(), 1)
+    ]
     assert_rows(infer_schema(rows, list(columns)), expected)
 
 

@@ -39,7 +39,9 @@ def test_day_scan(spark, data_dir, files):
     expected = []
     for source, day in wanted & copies.keys():
         file = (compressed(copies[source, day]) or copies[source, day])[-1]
-        expected += [(source, day.year, day, file["file_id"], *list(record.values())[:7]) for record in file_records(file)]
+        expected += [
+            (source, day.year, day, file["file_id"], *list(record.values())[:7]) for record in file_records(file)
+        ]
     assert_rows(downloads.day_scan(spark, data_dir), expected)
 
 
@@ -72,18 +74,24 @@ def test_backfill_plan(spark, data_dir, files):
         days = dict(grouped(own, lambda file: file_day(file["file_name"])))
         for day in (min(days) + timedelta(n) for n in range((max(days) - min(days)).days + 1)):
             if not any(map(file_lines, days.get(day, []))):
-                expected.append((source, day, day.year, f"ais-{day}.csv.zst", "unreadable" if day in days else "absent"))
+                expected.append(
+                    (source, day, day.year, f"ais-{day}.csv.zst", "unreadable" if day in days else "absent")
+                )
     assert_rows(downloads.backfill_plan(spark, data_dir), expected)
 
 
 def test_history_lands_unchanged_bytes_and_cleans_what_is_readable(spark, data_dir, files, tmp_path):
     final = f"FROM ({downloads_sql.RAW_DAY_LANDING}) JOIN load_requests USING (request_id, source_id) WHERE is_final"
     by_id, landed = {file["file_id"]: file for file in files}, sql_records(data_dir, final)
-    run = landing.ingest_history(*(read_table(spark, data_dir, name) for name in ("load_requests", "day_files")), str(tmp_path))
+    run = landing.ingest_history(
+        *(read_table(spark, data_dir, name) for name in ("load_requests", "day_files")), str(tmp_path)
+    )
 
     zones = tmp_path / "zones"
     assert {path: path.read_bytes() for path in zones.rglob("*") if path.is_file()} == {
-        zones / str(request["source_id"]) / request["path"]: by_id[request["file_id"]]["file_bytes"] for request in landed
+        zones / str(request["source_id"]) / request["path"]: by_id[request["file_id"]][
+            "file_bytes"
+        ] for request in landed
     }
     broken = [(request["source_id"], request["day"]) for request in landed if not file_lines(by_id[request["file_id"]])]
     assert_rows(run.unreadable.select("source_id", "day"), broken)
@@ -92,17 +100,22 @@ def test_history_lands_unchanged_bytes_and_cleans_what_is_readable(spark, data_d
         for request in landed
         for record in file_records(by_id[request["file_id"]])
     ]
-    expected = run_sql(write_tables(tmp_path / "plain", daily_reports=records), archive_sql.PARQUET_OVERWRITE).fetchall()
+    expected = run_sql(
+        write_tables(tmp_path / "plain", daily_reports=records), archive_sql.PARQUET_OVERWRITE
+    ).fetchall()
     assert_rows(run.cleaning.table, expected)
     assert run.cleaning.counts["clean_rows"] == len(expected)
 
 
 def test_replay_brings_every_event_to_the_valid_table(spark, data_dir, files, tmp_path):
     records = [record for file in compressed(files) for record in file_records(file)]
-    timed = f"SELECT * REPLACE ({inputs_sql.time('base_date_time')} AS base_date_time) FROM ({events_sql.SKIP_EMPTY_POSITIONS})"
+    time = inputs_sql.time("base_date_time")
+    timed = f"SELECT * REPLACE ({time} AS base_date_time) FROM ({events_sql.SKIP_EMPTY_POSITIONS})"
     valid = events.replay_to_valid_table(spark, data_dir)
     assert_rows(valid.select(*EVENT_FIELDS), run_sql(write_tables(tmp_path, daily_reports=records), timed).fetchall())
-    assert valid.where("topic = 'ais-events'").select("partition", "offset").dropna().distinct().count() == valid.count()
+    assert valid.where("topic = 'ais-events'").select(
+        "partition", "offset"
+    ).dropna().distinct().count() == valid.count()
 
 
 def test_landing_respects_what_earlier_runs_left(spark, tmp_path):

@@ -24,11 +24,15 @@ codecs.register_error("each_byte", lambda error: ("�" * (error.end - error.sta
 def assert_values_are_the_fields(published):
     for message in records_of(published):
         parsed = json.loads(message.pop("value"))
-        assert [(key, repr(value)) for key, value in parsed.items()] == [(key, repr(message[key])) for key in EVENT_FIELDS]
+        assert [(key, repr(value)) for key, value in parsed.items()] == [
+            (key, repr(message[key])) for key in EVENT_FIELDS
+        ]
 
 
 def envelopes(data_dir, condition):
-    rows = sql_records(data_dir, f"SELECT payload, {inputs_sql.LINEAGE} FROM ({inputs_sql.PARSED_MESSAGES}) WHERE {condition}")
+    rows = sql_records(
+        data_dir, f"SELECT payload, {inputs_sql.LINEAGE} FROM ({inputs_sql.PARSED_MESSAGES}) WHERE {condition}"
+    )
     texts = [None if row["payload"] is None else row["payload"].decode(errors="each_byte") for row in rows]
     return [(text, *(row[name] for name in LINEAGE)) for text, row in zip(texts, rows)]
 
@@ -61,7 +65,9 @@ def test_valid_table(spark, data_dir):
 
 @pytest.mark.parametrize("query", [events.stream_ingest_rejected, events.route_rejected])
 def test_rejected_table(spark, odd_dir, query):
-    assert_rows(query(spark, odd_dir).where("rejected_at IS NOT NULL").drop("rejected_at"), envelopes(odd_dir, "NOT accepted"))
+    assert_rows(
+        query(spark, odd_dir).where("rejected_at IS NOT NULL").drop("rejected_at"), envelopes(odd_dir, "NOT accepted")
+    )
 
 
 def test_every_envelope_is_decoded_and_stamped(spark, odd_dir):
@@ -92,10 +98,18 @@ def test_the_feed_publisher_reports_frames_by_kind_and_resumes(spark, tmp_path):
         stream = stream_parquet(spark, str(tmp_path / "frames"), TABLE_SCHEMAS["feed_frames"])
         job = start_feed_publisher(stream, topic, str(tmp_path / "job"))
         job.wait()
-        return {kind: count for kind, count in job.queries[0].lastProgress.observedMetrics["frames"].asDict().items() if count}
+        return {
+            kind: count
+            for kind, count in job.queries[0].lastProgress.observedMetrics["frames"].asDict().items()
+            if count
+        }
 
     topic = FolderTopic(str(tmp_path / "topic"))
-    assert run(position_frame(1, 1, 1), '{"error":"made up for the test"}', None) == {"position": 1, "error": 1, "malformed": 1}
+    assert run(position_frame(1, 1, 1), '{"error":"made up for the test"}', None) == {
+        "position": 1,
+        "error": 1,
+        "malformed": 1,
+    }
     assert run(position_frame(2, 1, 1), '{"MessageType":"Other"}') == {"position": 1, "other_type": 1}
     assert topic.read(spark).count() == 2
 

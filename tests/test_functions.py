@@ -21,8 +21,34 @@ def value(spark, expression):
 
 
 def test_number(spark):
-    readable = {"7": 7.0, " -7.5\t": -7.5, "+.5": 0.5, "5.": 5.0, "1E3": 1000.0, "nAn": NAN, "-inf": -INF, "Infinity": INF}
-    unreadable = [None, "", " ", "NA", "12,5", "1d", "1F", "0x1p3", "1_0", "1e", ".", "-", "-NaN", "\x017", "7\x00", "٣"]
+    readable = {
+        "7": 7.0,
+        " -7.5\t": -7.5,
+        "+.5": 0.5,
+        "5.": 5.0,
+        "1E3": 1000.0,
+        "nAn": NAN,
+        "-inf": -INF,
+        "Infinity": INF,
+    }
+    unreadable = [
+        None,
+        "",
+        " ",
+        "NA",
+        "12,5",
+        "1d",
+        "1F",
+        "0x1p3",
+        "1_0",
+        "1e",
+        ".",
+        "-",
+        "-NaN",
+        "\x017",
+        "7\x00",
+        "٣",
+    ]
     check(spark, text.number, readable | dict.fromkeys(unreadable))
 
 
@@ -33,7 +59,10 @@ def test_whole_number(spark):
 
 
 def test_time_is_strict_and_in_utc(spark):
-    real = {"2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59), "2025-03-09 02:30:00": datetime(2025, 3, 9, 2, 30)}
+    real = {
+        "2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59),
+        "2025-03-09 02:30:00": datetime(2025, 3, 9, 2, 30),
+    }
     wrong = ["2024-01-01T00:10:03", "2024-01-01 00:10:03.5", "2024-02-30 00:00:00", "2024-01-01 00:10:60", "2024-01-01"]
     check(spark, text.utc_time, real | dict.fromkeys([*wrong, "2024-01-01 00:10:03\n", "0000-01-01 00:00:00", None]))
 
@@ -52,7 +81,9 @@ def test_each_invalid_byte_becomes_one_replacement_character(spark):
 
 def test_csv_fields_agree_with_the_csv_module(spark):
     rng = random.Random(1)
-    lines = ["".join(rng.choices('ab ,,""\\', k=rng.randint(1, 12))) for _ in range(500)] + ['"' + 'x""' * 20_000 + '",y']
+    lines = [
+        "".join(rng.choices('ab ,,""\\', k=rng.randint(1, 12))) for _ in range(500)
+    ] + ['"' + 'x""' * 20_000 + '",y']
     check(spark, text.csv_fields, {line: next(csv.reader([line])) for line in lines})
 
 
@@ -63,7 +94,11 @@ def test_vessel_groups(spark):
 
 @pytest.mark.parametrize(
     ("start", "end", "degrees"),
-    [(("179.5D", "0D"), ("-179.5D", "0D"), 1), (("0D", "89D"), ("180D", "89D"), 2), (("10D", "20D"), ("-170D", "-20D"), 180)],
+    [
+        (("179.5D", "0D"), ("-179.5D", "0D"), 1),
+        (("0D", "89D"), ("180D", "89D"), 2),
+        (("10D", "20D"), ("-170D", "-20D"), 180),
+    ],
 )
 def test_distance_takes_the_short_way(spark, start, end, degrees):
     assert value(spark, geo.distance_nm(start, end)) == pytest.approx(60.04046 * degrees)

@@ -26,7 +26,11 @@ def thirds(rows):
 
 def shuffled_thirds(rows):
     """The newest rows first, and then two deliveries that interleave in time."""
-    return [rows[len(rows) // 2 :: 2], rows[: len(rows) // 2 : 2], rows[1 : len(rows) // 2 : 2] + rows[len(rows) // 2 + 1 :: 2]]
+    return [
+        rows[len(rows) // 2 :: 2],
+        rows[: len(rows) // 2 : 2],
+        rows[1 : len(rows) // 2 : 2] + rows[len(rows) // 2 + 1 :: 2],
+    ]
 
 
 def start_geofence(stream, root):
@@ -90,7 +94,9 @@ def test_a_batch_that_is_replayed_after_a_crash_counts_once(spark, odd_dir, tmp_
 def test_a_straggler_joins_two_sessions_across_midnight(spark, tmp_path):
     apart = messages([(-1700, event(1, -1700, 0, 0)), (1700, event(1, 1700, 0, 0))])
     assert run_after_each(spark, tmp_path, vessels.start_sessions, [apart]).count() == 2
-    (session,) = run_after_each(spark, tmp_path, vessels.start_sessions, [messages([(3000, event(1, 50, 0, 0))], 1)]).collect()
+    (session,) = run_after_each(
+        spark, tmp_path, vessels.start_sessions, [messages([(3000, event(1, 50, 0, 0))], 1)]
+    ).collect()
     assert (session.end_time - session.start_time, session.events) == (timedelta(seconds=3400), 3)
 
 
@@ -108,12 +114,16 @@ def test_messages_from_beyond_the_kept_state_are_never_lost_silently(spark, tmp_
 @pytest.mark.parametrize("feed_leads", [True, False])
 def test_matching_doesnt_depend_on_which_stream_is_ahead(spark, odd_dir, tmp_path, feed_leads):
     frames = sorted(TABLES["feed_frames"], key=lambda frame: frame[0])
-    steps = zip([frames, [], []], thirds(IN_BROKER_ORDER)) if feed_leads else zip(thirds(frames), [IN_BROKER_ORDER, [], []])
+    steps = zip([frames, [], []], thirds(IN_BROKER_ORDER)) if feed_leads else zip(
+        thirds(frames), [IN_BROKER_ORDER, [], []]
+    )
     for new_frames, new_messages in steps:
         deliver(tmp_path / "frames", "feed_frames", new_frames)
         deliver(tmp_path / "topic", "topic_messages", new_messages)
         feed = stream_parquet(spark, str(tmp_path / "frames"), TABLE_SCHEMAS["feed_frames"])
-        matching.start_matching(feed, FolderTopic(str(tmp_path / "topic")).subscribe(spark), str(tmp_path / "job")).wait()
+        matching.start_matching(
+            feed, FolderTopic(str(tmp_path / "topic")).subscribe(spark), str(tmp_path / "job")
+        ).wait()
     assert_matches_sql(matching.read_matches(spark, str(tmp_path / "job")), odd_dir, live_sql.STREAM_FEED_TOPIC_MATCH)
 
 

@@ -58,7 +58,9 @@ def test_the_forecast_beats_dead_reckoning(spark, large_dir):
     errors, baseline_errors = [], []
     for row in tested:
         fix = fixes[row["mmsi"], row["base_date_time"]]
-        hours, course = (row["target_time"] - row["base_date_time"]).total_seconds() / 3600, math.radians(fix["cog"] or 0)
+        hours, course = (
+            row["target_time"] - row["base_date_time"]
+        ).total_seconds() / 3600, math.radians(fix["cog"] or 0)
         degrees = 0 if fix["cog"] is None else (fix["sog"] or 0) * hours / 60
         reckoned = {
             "longitude": fix["longitude"] + degrees * math.sin(course) / math.cos(math.radians(fix["latitude"])),
@@ -74,7 +76,8 @@ def test_arrival_estimates_beat_the_median(spark, sample_dir):
     predictions = models.arrival_time_estimate(spark, sample_dir)
     under_way = f"""{ports_sql.WITH_VOYAGES}
         SELECT mmsi, base_date_time, to_port, date_diff('second', base_date_time, arrival) AS remaining_seconds
-        FROM fixes JOIN voyages USING (mmsi) WHERE unbroken AND base_date_time > departure AND base_date_time < arrival"""
+        FROM fixes JOIN voyages USING (mmsi)
+        WHERE unbroken AND base_date_time > departure AND base_date_time < arrival"""
     assert_matches_sql(predictions.drop("held_out", "predicted_seconds"), sample_dir, under_way)
     training, tested = split(predictions, "remaining_seconds")
     median = statistics.median(row["remaining_seconds"] for row in training)
@@ -92,7 +95,9 @@ def test_next_ports_beat_the_popular_guess(spark, large_dir):
 
 
 def test_a_port_that_no_trained_vessel_has_left_still_gets_a_guess(spark, tmp_path):
-    voyages = spark.createDataFrame([(1, 0, 7, 8), (5, 0, 8, 9), (10, 0, 9, 7)], ["mmsi", "departure", "from_port", "to_port"])
+    voyages = spark.createDataFrame(
+        [(1, 0, 7, 8), (5, 0, 8, 9), (10, 0, 9, 7)], ["mmsi", "departure", "from_port", "to_port"]
+    )
     run = next_port.NextPortModel(str(tmp_path)).train_and_score(next_port.departure_examples(voyages))
     assert_rows(run.predictions.select("mmsi", "predicted_port"), [(1, 8), (5, 7), (10, 7)])
 
@@ -136,7 +141,9 @@ def test_held_out_labels_names_and_storage_order_change_no_prediction(spark, odd
 
 @pytest.mark.parametrize("status", ["0", None])
 def test_without_a_fishing_label_nobody_is_fishing(spark, tmp_path, status):
-    reports = table(spark, "daily_reports", numbered([report(1, 0, 0, 0, nav_status=status), report(5, 0, 0, 0, nav_status=7)]))
+    reports = table(
+        spark, "daily_reports", numbered([report(1, 0, 0, 0, nav_status=status), report(5, 0, 0, 0, nav_status=7)])
+    )
     run = fishing.FishingModel(str(tmp_path)).train_and_score(fishing.fishing_examples(reports))
     assert_rows(run.predictions.select("probability", "predicted"), [(0.0, False)] * 2)
 
@@ -146,7 +153,9 @@ def test_forecasts_aim_at_the_right_fix_and_use_nothing_after_their_own(spark, o
     predictions = model.train_and_score(forecast.forecast_examples(fixes)).predictions
 
     expected = []
-    for track in grouped(sql_records(odd_dir, f"{WITH_FIXES} FROM legs ORDER BY second"), lambda fix: fix["mmsi"]).values():
+    for track in grouped(
+        sql_records(odd_dir, f"{WITH_FIXES} FROM legs ORDER BY second"), lambda fix: fix["mmsi"]
+    ).values():
         for i, fix in enumerate(track):
             legs = takewhile(lambda leg: leg["continuous"], track[i:])
             if last := next((leg for leg in legs if leg["second"] + leg["seconds"] >= fix["second"] + 1800), None):
@@ -171,7 +180,9 @@ def convoy(route, vessels, first_id=100):
 
 def test_a_wrong_way_vessel_and_a_racer_are_the_most_unusual(spark, tmp_path):
     lines = convoy([(0, 0.01, 0.1), (4, 0.81, 0.1)], 30)
-    lines += convoy([(0, 0.81, 0.1), (4, 0.01, 0.1)], 1, first_id=1) + convoy([(0, 0.01, 0.1), (1.2, 0.81, 0.1)], 1, first_id=2)
+    lines += convoy([(0, 0.81, 0.1), (4, 0.01, 0.1)], 1, first_id=1) + convoy(
+        [(0, 0.01, 0.1), (1.2, 0.81, 0.1)], 1, first_id=2
+    )
     lines.append(report(3, 0, 0.1, 0.1, sog=None))
     scores = anomalies.anomaly_scores(grouped_fixes(table(spark, "daily_reports", numbered(lines))), str(tmp_path))
     by_vessel = {row["mmsi"]: row for row in records_of(scores)}
@@ -185,7 +196,9 @@ def test_a_wrong_way_vessel_and_a_racer_are_the_most_unusual(spark, tmp_path):
 
 
 def test_a_dog_leg_across_longitude_180_becomes_two_lanes(spark):
-    lines = convoy([(0, 179.7, 0), (2, 180.1, 0), (4, 180.1, 0.4)], 10) + convoy([(0, 180.1, 0.4), (3, 179.7, 0)], 1, first_id=1)
+    lines = convoy([(0, 179.7, 0), (2, 180.1, 0), (4, 180.1, 0.4)], 10) + convoy(
+        [(0, 180.1, 0.4), (3, 179.7, 0)], 1, first_id=1
+    )
     ports = table(spark, "ports", [(1, "A", 179.7, 0.0, 1.5), (2, "B", -179.9, 0.4, 1.5)])
     network = lanes.lane_network(track_fixes(table(spark, "daily_reports", numbered(lines))), ports)
     out, up = sorted(network.collect())

@@ -21,12 +21,17 @@ LINE = sequences.Sequence(("key",), "t", "t", 7)
 @pytest.fixture(scope="module")
 def series():
     rng = random.Random(2)
-    return {key: [(t, rng.choice([0, 0, 0, 1, None])) for t in sorted(rng.sample(range(-60, 60), size))] for key, size in enumerate((1, 2, 15, 60, 120))}
+    return {
+        key: [(t, rng.choice([0, 0, 0, 1, None])) for t in sorted(rng.sample(range(-60, 60), size))]
+        for key, size in enumerate((1, 2, 15, 60, 120))
+    }
 
 
 @pytest.fixture(scope="module")
 def rows(spark, series):
-    return spark.createDataFrame([(key, *point) for key, points in series.items() for point in points], "key INT, t BIGINT, v INT")
+    return spark.createDataFrame(
+        [(key, *point) for key, points in series.items() for point in points], "key INT, t BIGINT, v INT"
+    )
 
 
 def test_neighbours(rows, series):
@@ -40,7 +45,11 @@ def test_neighbours(rows, series):
 
 
 def test_running_total(rows, series):
-    expected = [(key, *point, total) for key, points in series.items() for point, total in zip(points, accumulate(t for t, _ in points))]
+    expected = [
+        (key, *point, total)
+        for key, points in series.items()
+        for point, total in zip(points, accumulate(t for t, _ in points))
+    ]
     assert_rows(sequences.running_total(rows, LINE, "total", "t"), expected)
 
 
@@ -53,14 +62,20 @@ def test_runs(rows, series, least):
             run = [point for point, _ in members]
             (first, value), (last, _) = run[0], run[-1]
             expected += [(key, value, first, last, len(run), last - first, run[-1] == points[-1])] * (len(run) >= least)
-    found = sequences.runs(rows, LINE, same=["v"], steps={"gap": "t - prev_t"}, linked="gap <= 9", keep=f"members >= {least}")
+    found = sequences.runs(
+        rows, LINE, same=["v"], steps={"gap": "t - prev_t"}, linked="gap <= 9", keep=f"members >= {least}"
+    )
     assert_rows(found.select("key", "v", "first_t", "last_t", "members", "gap", "is_last"), expected)
 
 
 def test_overlapping_blocks_show_each_row_all_that_is_in_reach(rows, series):
     nearby = f"count(*) {LINE.over('RANGE BETWEEN 3 PRECEDING AND 9 FOLLOWING')} AS nearby"
     found = sequences.overlapping_blocks(rows, LINE, behind=3, ahead=9).selectExpr("*", nearby).where("own")
-    expected = [(key, t, sum(t - 3 <= other <= t + 9 for other, _ in points)) for key, points in series.items() for t, _ in points]
+    expected = [
+        (key, t, sum(t - 3 <= other <= t + 9 for other, _ in points))
+        for key, points in series.items()
+        for t, _ in points
+    ]
     assert_rows(found.select("key", "t", "nearby"), expected)
 
 
@@ -68,7 +83,9 @@ def test_exact_quantiles(rows, series):
     histogram = quantiles.histogram(rows.selectExpr("key", "pmod(t * t, 11) AS x"), ["key"], "x")
     found = histogram.groupBy("key").agg(*named(median=quantiles.median("x"), p95=quantiles.percentile("x", 95)))
     values = {key: sorted(t * t % 11 for t, _ in points) for key, points in series.items()}
-    assert_rows(found, [(key, float(statistics.median(xs)), xs[-(-len(xs) * 95 // 100) - 1]) for key, xs in values.items()])
+    assert_rows(
+        found, [(key, float(statistics.median(xs)), xs[-(-len(xs) * 95 // 100) - 1]) for key, xs in values.items()]
+    )
 
 
 def test_groups_stay_whole_across_arrow_batches(spark, rows, series):
@@ -80,7 +97,9 @@ def test_groups_stay_whole_across_arrow_batches(spark, rows, series):
     assert found == [(key, len(points)) for key, points in series.items()]
 
 
-@pytest.mark.parametrize(("limit", "strategy"), [(joins.BROADCAST_LIMIT_BYTES, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+@pytest.mark.parametrize(
+    ("limit", "strategy"), [(joins.BROADCAST_LIMIT_BYTES, "BroadcastHashJoin"), (10, "SortMergeJoin")]
+)
 def test_a_lookup_is_broadcast_only_if_it_fits(spark, monkeypatch, rows, limit, strategy):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
     names = spark.createDataFrame([(0, "zero"), (5, "five")], "v INT, name STRING")
@@ -103,7 +122,9 @@ def test_connected_components(spark, monkeypatch, task_edges):
         for component in brute_force.components({node for edge in edges for node in edge}, edges)
         for node in component
     ]
-    edges = spark.createDataFrame([(scope, *edge) for scope, edges in graphs_by_scope.items() for edge in edges], ["s", "a", "b"])
+    edges = spark.createDataFrame(
+        [(scope, *edge) for scope, edges in graphs_by_scope.items() for edge in edges], ["s", "a", "b"]
+    )
     assert_rows(components.connected_components(edges, "a", "b", scope="s"), expected)
 
 
@@ -113,7 +134,9 @@ LINKS = {(1, 2): 1.0, (2, 3): 1.5, (1, 3): 2.5, (3, 4): 1.0, (1, 4): 9.0, (4, 1)
 @pytest.fixture(params=[graphs.TASK_LINKS, 0])
 def links(request, spark, monkeypatch):
     monkeypatch.setattr(graphs, "TASK_LINKS", request.param)
-    return spark.createDataFrame([(*link, weight) for link, weight in LINKS.items()], ["origin", "target", "weight"]).coalesce(1)
+    return spark.createDataFrame(
+        [(*link, weight) for link, weight in LINKS.items()], ["origin", "target", "weight"]
+    ).coalesce(1)
 
 
 def test_page_rank(links):
@@ -137,14 +160,19 @@ def scattered(rng, count, spread):
 
 
 def positions(spark, places):
-    return spark.createDataFrame([(i, i % 2, *place.values()) for i, place in enumerate(places)], "id INT, mark INT, longitude DOUBLE, latitude DOUBLE")
+    return spark.createDataFrame(
+        [(i, i % 2, *place.values()) for i, place in enumerate(places)],
+        "id INT, mark INT, longitude DOUBLE, latitude DOUBLE",
+    )
 
 
 @pytest.mark.parametrize("crowd", [spatial.CROWD_ROWS, 3])
 def test_close_pairs(spark, monkeypatch, crowd):
     monkeypatch.setattr(spatial, "CROWD_ROWS", crowd)
     places = scattered(random.Random(4), 400, 0.03)
-    distances = {(a, b): brute_force.distance_nm(places[a], places[b]) for a, b in combinations(range(400), 2) if a % 2 == b % 2}
+    distances = {
+        (a, b): brute_force.distance_nm(places[a], places[b]) for a, b in combinations(range(400), 2) if a % 2 == b % 2
+    }
     found = spatial.close_pairs(positions(spark, places), ["mark"], "id", 0.25).select("a_id", "b_id", "distance_nm")
     assert_rows(found, [(*pair, distance) for pair, distance in distances.items() if distance <= 0.25])
 
@@ -152,7 +180,10 @@ def test_close_pairs(spark, monkeypatch, crowd):
 @pytest.mark.parametrize("widest", [400.0, INF])
 def test_nearest_port_anywhere_on_the_globe(spark, widest):
     rng = random.Random(5)
-    ports = [{"port_id": i, **place, "radius_nm": rng.choice([None, 50.0, widest])} for i, place in enumerate(scattered(rng, 60, 12))]
+    ports = [
+        {"port_id": i, **place, "radius_nm": rng.choice([None, 50.0, widest])}
+        for i, place in enumerate(scattered(rng, 60, 12))
+    ]
     places = scattered(rng, 300, 15) + scattered(rng, 300, 90) + [{"longitude": 180.0, "latitude": 90.0}]
     expected = []
     for i, place in enumerate(places):
@@ -160,10 +191,15 @@ def test_nearest_port_anywhere_on_the_globe(spark, widest):
         expected.append((i, port_id, distance, distance <= (ports[port_id]["radius_nm"] or -1)))
     arguments = positions(spark, places), table(spark, "ports", ports)
     assert_rows(spatial.with_nearest_port(*arguments).select("id", "port_id", "distance_nm", "in_port"), expected)
-    assert_rows(spatial.with_port(*arguments).select("id", "port_id"), [(i, port if inside else None) for i, port, _, inside in expected])
+    assert_rows(
+        spatial.with_port(*arguments).select("id", "port_id"),
+        [(i, port if inside else None) for i, port, _, inside in expected],
+    )
 
 
 def test_without_a_usable_port_no_position_has_one(spark):
     arguments = positions(spark, [{"longitude": 1.0, "latitude": 1.0}]), table(spark, "ports", [{"port_id": 1}])
-    assert_rows(spatial.with_nearest_port(*arguments).select("port_id", "distance_nm", "in_port"), [(None, None, False)])
+    assert_rows(
+        spatial.with_nearest_port(*arguments).select("port_id", "distance_nm", "in_port"), [(None, None, False)]
+    )
     assert_rows(spatial.with_port(*arguments).select("port_id"), [(None,)])

@@ -12,7 +12,9 @@ def plan_of(spark, data_dir, name):
     return physical_plan(QUERIES[name](spark, data_dir))
 
 
-@pytest.mark.parametrize("name", ["clean_positions", "encode_event_json", "route_valid", "route_rejected", "feed_normalize"])
+@pytest.mark.parametrize(
+    "name", ["clean_positions", "encode_event_json", "route_valid", "route_rejected", "feed_normalize"]
+)
 def test_row_by_row_work_needs_no_shuffle_no_python_and_one_parse(spark, odd_dir, name):
     plan = plan_of(spark, odd_dir, name)
     assert not re.search("Exchange|Python|Arrow", plan)

@@ -54,7 +54,9 @@ def vessel_encounters(fixes: DataFrame, ports: DataFrame) -> DataFrame:
 def encounter_groups(encounters: DataFrame) -> DataFrame:
     """Each vessel that met another, with the network that chains of meetings put it in and its direct partners."""
     links = materialize(encounters.select("mmsi_a", "mmsi_b").distinct(), "links")
-    partners = links.selectExpr("explode(array(mmsi_a, mmsi_b)) AS mmsi").groupBy("mmsi").agg(*named(partners="count(*)"))
+    partners = links.selectExpr("explode(array(mmsi_a, mmsi_b)) AS mmsi").groupBy("mmsi").agg(
+        *named(partners="count(*)")
+    )
     groups = connected_components(links, "mmsi_a", "mmsi_b").select(*named(mmsi="node", group_id="component"))
     vessels = materialize(groups.join(partners, "mmsi"), "groups")
     sizes = Lookup.measured(vessels.groupBy("group_id").agg(*named(group_size="count(*)")), ["group_id"])

@@ -67,7 +67,9 @@ def port_voyages(fixes: DataFrame, ports: DataFrame) -> DataFrame:
     sailed = legs.join(by_day(voyages, "departure", "arrival"), ["mmsi", "block"]).where(
         "base_date_time >= departure AND base_date_time < arrival"
     )
-    return sailed.groupBy(*voyages.columns).agg(*named(distance_nm="sum(distance_nm)", unbroken="sum(tracked) = seconds"))
+    return sailed.groupBy(*voyages.columns).agg(
+        *named(distance_nm="sum(distance_nm)", unbroken="sum(tracked) = seconds")
+    )
 
 
 def _median_seconds(voyages: DataFrame) -> DataFrame:
@@ -128,7 +130,9 @@ def port_rank(voyages: DataFrame) -> DataFrame:
 def fastest_routes(voyages: DataFrame) -> DataFrame:
     """The quickest connection between every two ports, where each sailed route costs its median passage time."""
     routes = graphs.shortest_routes(_median_seconds(voyages).toDF("origin", "target", "weight"))
-    return routes.select(*named(from_port="origin", to_port="target", seconds="cost", hops="hops", direct_seconds="direct"))
+    return routes.select(
+        *named(from_port="origin", to_port="target", seconds="cost", hops="hops", direct_seconds="direct")
+    )
 
 
 def anchorage_clusters(stops: DataFrame, ports: DataFrame) -> DataFrame:

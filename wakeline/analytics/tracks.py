@@ -102,7 +102,8 @@ def reporting_gaps(fixes: DataFrame, ports: DataFrame, longer_than: int = GAP_SE
 def position_spikes(fixes: DataFrame) -> DataFrame:
     """The fixes that are impossibly far from both their neighbours, while those two fit each other."""
     knots_in, knots_out = implied_knots("prev_", ""), implied_knots("", "next_")
-    spike = f"{knots_in} > {MAX_KNOTS} AND {knots_out} > {MAX_KNOTS} AND {implied_knots('prev_', 'next_')} <= {MAX_KNOTS}"
+    direct = implied_knots("prev_", "next_")
+    spike = f"{knots_in} > {MAX_KNOTS} AND {knots_out} > {MAX_KNOTS} AND {direct} <= {MAX_KNOTS}"
     spikes = with_neighbours(fixes, TRACK, geo.HERE, previous=True, keep=spike)
     return spikes.select(*FIX_KEY, *geo.HERE, *named(knots_in=knots_in, knots_out=knots_out))
 

@@ -44,7 +44,9 @@ def density_grid(fixes: DataFrame, cells_per_degree: int = 10) -> DataFrame:
 
 def fleet_rollup(fixes: DataFrame) -> DataFrame:
     """Traffic by day and vessel group, from :func:`grouped_fixes`; subtotals and the total are labelled ``all``."""
-    vessels = fixes.groupBy(*named(date=utc_day("base_date_time"), fleet="vessel_group"), "mmsi").agg(*named(**_PER_VESSEL))
+    vessels = fixes.groupBy(
+        *named(date=utc_day("base_date_time"), fleet="vessel_group"), "mmsi"
+    ).agg(*named(**_PER_VESSEL))
     totals = vessels.cube("date", "fleet").agg(
         *named(fixes="sum(fixes)", vessels="count(DISTINCT mmsi)", mean_sog=_MEAN_SOG)
     )
@@ -73,7 +75,9 @@ def distinct_vessels(sketches: DataFrame) -> DataFrame:
 def speed_quantiles(fixes: DataFrame) -> DataFrame:
     """Typical and high speeds of moving vessels per one-degree cell and group, from :func:`grouped_fixes`."""
     moving = fixes.where(f"sog >= {MOVING_KNOTS}").groupBy(*named(**geo.grid_cell()), "vessel_group")
-    cells = moving.agg(*named(fixes="count(*)", sog=f"percentile_approx(sog, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"))
+    cells = moving.agg(
+        *named(fixes="count(*)", sog=f"percentile_approx(sog, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})")
+    )
     return cells.select(*CELL, "vessel_group", "fixes", *named(p50="sog[0]", p90="sog[1]", p99="sog[2]"))
 
 

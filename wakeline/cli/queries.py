@@ -41,7 +41,12 @@ def query(spark: SparkSession, args: Namespace) -> None:
     deliver(QUERIES[args.name](spark, args.data, **extra), args)
 
 
-@command(option("statement", "a SQL query"), _TABLE, option("--view", "the table's name in SQL", default=DEFAULT_VIEW), OUTPUT)
+@command(
+    option("statement", "a SQL query"),
+    _TABLE,
+    option("--view", "the table's name in SQL", default=DEFAULT_VIEW),
+    OUTPUT,
+)
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run SQL against a stored table."""
     deliver(run_sql(read_any_table(spark, args.table), args.statement, args.view), args)

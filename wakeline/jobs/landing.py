@@ -98,7 +98,9 @@ def land_day(
     source_id: int = 0,
 ) -> DataFrame:
     """Land the file at ``download`` as the day that ``year`` and ``date`` name; returns the one outcome."""
-    request = spark.createDataFrame([(1, source_id, year, date, IfExists(if_exists).value, 0)], TABLE_SCHEMAS["load_requests"])
+    request = spark.createDataFrame(
+        [(1, source_id, year, date, IfExists(if_exists).value, 0)], TABLE_SCHEMAS["load_requests"]
+    )
     return land_files(request, read_files(spark, [download]), zones_root)
 
 

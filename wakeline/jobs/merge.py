@@ -62,6 +62,8 @@ def reconcile(fixes: DataFrame, messages: DataFrame) -> DataFrame:
         "conflicting": "count_if(history != live)",
     }
     both = history.join(stream, list(FIX_KEY), "full")
-    vessels = both.groupBy(*named(day=utc_day("base_date_time")), "mmsi").agg(*named(**counts, archived="count(history)"))
+    vessels = both.groupBy(*named(day=utc_day("base_date_time")), "mmsi").agg(
+        *named(**counts, archived="count(history)")
+    )
     totals = {name: f"sum({name})" for name in counts}
     return vessels.groupBy("day").agg(*named(**totals, stream_only_vessels="count_if(archived = 0)"))

@@ -39,9 +39,10 @@ def movements(fixes: DataFrame) -> DataFrame:
     ``fixes`` need a ``vessel_group``.
     """
     numbered = with_segment_number(fixes.select(*FIX_KEY, *MOTION, "vessel_group"))
+    course_sector = f"int(cog * {SECTORS} / 360 + 0.5) % {SECTORS}"
     way = named(
         band=" + ".join(f"int(sog >= {knots})" for knots in SPEED_BANDS),
-        sector=f"CASE WHEN sog < {MOVING_KNOTS} THEN {_STILL} WHEN sog > 0 THEN int(cog * {SECTORS} / 360 + 0.5) % {SECTORS} END",
+        sector=f"CASE WHEN sog < {MOVING_KNOTS} THEN {_STILL} WHEN sog IS NOT NULL THEN {course_sector} END",
     )
     grouped = numbered.groupBy("mmsi", "segment_no", *named(**geo.grid_cell(AREAS_PER_DEGREE)), "vessel_group", *way)
     return grouped.agg(*named(fixes="count(*)", start_time="min(base_date_time)", end_time="max(base_date_time)"))

@@ -45,7 +45,9 @@ def arrival_examples(fixes: DataFrame, ports: DataFrame) -> DataFrame:
         winding=mean_around("turn", HOUR),
     )
     under_way = with_columns(
-        recent.where("own").join(voyages, ["mmsi", "block"]).where("base_date_time > departure AND base_date_time < arrival"),
+        recent.where("own").join(voyages, ["mmsi", "block"]).where(
+            "base_date_time > departure AND base_date_time < arrival"
+        ),
         distance_nm=f"greatest({geo.distance_nm(geo.HERE, geo.position('port_'))} - radius_nm, 0)",
         port_bearing=geo.bearing(geo.HERE, geo.position("port_")),
     )
@@ -78,5 +80,7 @@ class ArrivalModel(StoredModel):
         if learned is None:
             return with_columns(examples, predicted_seconds="double(NULL)", baseline_seconds="double(NULL)")
         voted = RandomForestRegressionModel.load(self._forest_path).transform(with_features(examples, list(FEATURES)))
-        answers = named(predicted_seconds="direct_seconds * exp(prediction)", baseline_seconds=f"{learned['median_seconds']}D")
+        answers = named(
+            predicted_seconds="direct_seconds * exp(prediction)", baseline_seconds=f"{learned['median_seconds']}D"
+        )
         return voted.select(*examples.columns, *answers)

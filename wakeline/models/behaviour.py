@@ -43,7 +43,9 @@ def _centres(points: DataFrame, variance: float) -> list[list[float]]:
 
 def fit_clusters(profiles: DataFrame, path: str) -> None:
     """Store each feature's mean and deviation, and the cluster centres in that scale, slowest first."""
-    moments = {name: f"array(avg({name}), IF(max({name}) - min({name}) > 1e-12, stddev_pop({name}), 0))" for name in FEATURES}
+    moments = {
+        name: f"array(avg({name}), IF(max({name}) - min({name}) > 1e-12, stddev_pop({name}), 0))" for name in FEATURES
+    }
     scaling = profiles.select(*named(**moments, vessels="count(*)")).first().asDict()
     vessels = scaling.pop("vessels")
     centres = [[0.0] * len(FEATURES)]
@@ -57,9 +59,13 @@ def assign_clusters(profiles: DataFrame, path: str) -> DataFrame:
     """Add the ``cluster`` whose stored centre is nearest."""
     model = Location(profiles.sparkSession, f"{path}/model.json").read_json()
     point = _standardised(model["scaling"])
-    distances = ", ".join(" + ".join(f"pow({x} - {c}D, 2)" for x, c in zip(point, centre)) for centre in model["centres"])
+    distances = ", ".join(
+        " + ".join(f"pow({x} - {c}D, 2)" for x, c in zip(point, centre)) for centre in model["centres"]
+    )
     measured = with_columns(profiles, distances=f"array({distances})")
-    return measured.select(*profiles.columns, *named(cluster="int(array_position(distances, array_min(distances))) - 1"))
+    return measured.select(
+        *profiles.columns, *named(cluster="int(array_position(distances, array_min(distances))) - 1")
+    )
 
 
 def cluster_vessels(fixes: DataFrame, path: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from wakeline.analytics.fixes import FIX_KEY, MOVING_KNOTS, track_fixes
-from wakeline.functions import named, with_columns
+from wakeline.functions import with_columns
 from wakeline.functions.text import whole_number
 from wakeline.models.motion import mean_around, with_motion
 from wakeline.models.training import StoredModel, class_number, with_features
@@ -23,7 +23,9 @@ FEATURES = {
     "speed": "coalesce(sog, leg_knots)",
     "made_good": "leg_knots",
     "last_turn": "turn",
-    "nearby_speed": mean_around(f"IF(sog >= {MOVING_KNOTS} AND leg_seconds > 0, sog, NULL)", _REACH_SECONDS, _REACH_SECONDS),
+    "nearby_speed": mean_around(
+        f"IF(sog >= {MOVING_KNOTS} AND leg_seconds > 0, sog, NULL)", _REACH_SECONDS, _REACH_SECONDS
+    ),
     "nearby_turn": mean_around("turn", _REACH_SECONDS, _REACH_SECONDS),
     "nearby_speed_change": mean_around("speed_change", _REACH_SECONDS, _REACH_SECONDS),
 }

@@ -52,8 +52,12 @@ def forecast_examples(fixes: DataFrame) -> DataFrame:
     # Read backward in time, the target is simply the last row of a growing frame.
     later = TRACK.over(f"RANGE BETWEEN UNBOUNDED PRECEDING AND {HORIZON_SECONDS} PRECEDING", order="second DESC")
     aimed = with_columns(known, target=f"last(struct(segment, base_date_time, longitude, latitude)) {later}")
-    target = named(target_time="target.base_date_time", target_longitude="target.longitude", target_latitude="target.latitude")
-    return aimed.where("own AND target.segment = segment").select(*FIX_KEY, *MOTION, "speed", "course", "winding", *target)
+    target = named(
+        target_time="target.base_date_time", target_longitude="target.longitude", target_latitude="target.latitude"
+    )
+    return aimed.where("own AND target.segment = segment").select(
+        *FIX_KEY, *MOTION, "speed", "course", "winding", *target
+    )
 
 
 def _situated(examples: DataFrame) -> DataFrame:

@@ -49,7 +49,9 @@ def _turns(segments: DataFrame, ports: DataFrame) -> DataFrame:
     corners = simplify_segments(segments, CORNER_TOLERANCE_DEGREES)
     beside = with_neighbours(corners, Sequence.in_time("mmsi", "segment_no"), geo.HERE, previous=True)
     courses = with_columns(
-        beside, inbound=geo.bearing(geo.position("prev_"), geo.HERE), outbound=geo.bearing(geo.HERE, geo.position("next_"))
+        beside, inbound=geo.bearing(geo.position("prev_"), geo.HERE), outbound=geo.bearing(
+            geo.HERE, geo.position("next_")
+        )
     )
     turns = courses.where(f"abs({geo.angle_between('inbound', 'outbound')}) >= {MIN_TURN_DEGREES}")
     return with_port(turns.select("mmsi", *geo.HERE), ports).where("port_id IS NULL")
@@ -60,7 +62,10 @@ def _spread(cells: DataFrame, reach: int) -> DataFrame:
     steps = f"explode(sequence(-{reach}, {reach}))"
     copies = cells.selectExpr("*", f"{steps} AS east").selectExpr("*", f"{steps} AS north")
     return with_columns(
-        copies, cell_x=f"pmod(cell_x + east, {360 * CELLS_PER_DEGREE})", cell_y="cell_y + north", home="east = 0 AND north = 0"
+        copies,
+        cell_x=f"pmod(cell_x + east, {360 * CELLS_PER_DEGREE})",
+        cell_y="cell_y + north",
+        home="east = 0 AND north = 0",
     )
 
 
@@ -72,7 +77,9 @@ def find_waypoints(segments: DataFrame, ports: DataFrame) -> DataFrame:
     by_vessel = _spread(turns, 1).groupBy("cell_x", "cell_y", "mmsi").agg(*named(**means))
     density = by_vessel.groupBy("cell_x", "cell_y").agg(*named(vessels="count(*)", **means))
     busy = with_columns(density.where(f"vessels >= {MIN_VESSELS}"), waypoint="concat_ws(':', 'turn', cell_x, cell_y)")
-    best = _spread(busy, 2).groupBy("cell_x", "cell_y").agg(*named(best="max(struct(vessels, waypoint, home, x, y, z))"))
+    best = _spread(busy, 2).groupBy("cell_x", "cell_y").agg(
+        *named(best="max(struct(vessels, waypoint, home, x, y, z))")
+    )
     peaks = best.select("best.*").where("home")
     centre = named(longitude="degrees(atan2(y, x))", latitude="degrees(atan2(z, hypot(x, y)))")
     harbours = usable_ports(ports).select(*named(waypoint="concat('port:', port_id)"), *geo.HERE, "radius_nm")
@@ -84,9 +91,13 @@ def _passages(marks: DataFrame, waypoints: DataFrame) -> DataFrame:
     at_waypoints = with_port(marks, waypoints.withColumnRenamed("waypoint", "port_id"))
     line = Sequence.in_time("mmsi", "segment_no", order="mark_time")
     stays = runs(at_waypoints, line, same=["port_id"], keep="port_id IS NOT NULL")
-    stays = with_columns(stays, mark_time="timestamp_seconds((unix_seconds(first_mark_time) + unix_seconds(last_mark_time)) DIV 2)")
+    stays = with_columns(
+        stays, mark_time="timestamp_seconds((unix_seconds(first_mark_time) + unix_seconds(last_mark_time)) DIV 2)"
+    )
     hops = with_neighbours(stays, line, ["port_id"], keep="next_port_id != port_id").select(
-        *line.keys, *named(from_waypoint="port_id", to_waypoint="next_port_id", since="mark_time", until="next_mark_time")
+        *line.keys, *named(
+            from_waypoint="port_id", to_waypoint="next_port_id", since="mark_time", until="next_mark_time"
+        )
     )
     for end, place in zip(_LANE, (_FROM, _TO)):
         hops = Lookup.counted(waypoints.select("waypoint", *geo.HERE).toDF(end, *place), [end]).join(hops)
@@ -120,7 +131,9 @@ def _centre_lines(marks: DataFrame) -> DataFrame:
     )
     along = f"((section + 0.5) / {SECTIONS} * chord_nm)"
     aimed = with_columns(
-        sections, course=f"{geo.bearing(_FROM, _TO)} + degrees(atan2(across[1], {along}))", run_nm=f"hypot(across[1], {along})"
+        sections,
+        course=f"{geo.bearing(_FROM, _TO)} + degrees(atan2(across[1], {along}))",
+        run_nm=f"hypot(across[1], {along})",
     )
 
     def point(place: geo.Position) -> str:

@@ -43,7 +43,9 @@ class NextPortModel(StoredModel):
 
     def _fit(self, training: DataFrame, count: int) -> dict[str, Any]:
         # A vessel's popular guess comes from the other folds, or it would look better in training than it is.
-        traffic = training.selectExpr("*", f"explode(sequence(0L, {FOLDS - 1})) AS fold").where(f"fold != pmod(mmsi, {FOLDS})")
+        traffic = training.selectExpr("*", f"explode(sequence(0L, {FOLDS - 1})) AS fold").where(
+            f"fold != pmod(mmsi, {FOLDS})"
+        )
         routes = traffic.groupBy("fold", "from_port", "to_port").count()
         popular = routes.groupBy("fold", "from_port").agg(*named(popular="min(struct(-count, to_port)).to_port"))
         popular.write.parquet(f"{self.path}/popular")
@@ -61,7 +63,9 @@ class NextPortModel(StoredModel):
         chosen = f"CASE trusted {' '.join(f'WHEN {guess!r} THEN {guess}' for guess in GUESSES)} END"
         fallbacks = [*GUESSES, *(f"nullif({port}L, from_port)" for port in learned["busiest"])]
         rows = self._stored(examples, "trusted", ["situation"]).join(self._situated(examples))
-        return rows.select(*examples.columns, "popular", *named(predicted_port=f"coalesce({chosen}, {', '.join(fallbacks)})"))
+        return rows.select(
+            *examples.columns, "popular", *named(predicted_port=f"coalesce({chosen}, {', '.join(fallbacks)})")
+        )
 
     def _stored(self, rows: DataFrame, name: str, keys: list[str]) -> Lookup:
         return Lookup.counted(rows.sparkSession.read.parquet(f"{self.path}/{name}"), keys)

@@ -43,7 +43,9 @@ def with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def class_number(expression: str, classes: int) -> Column:
     """The column ``target`` of a classifier, which knows the number of classes even if some have no example."""
-    return F.expr(f"double({expression})").alias("target", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}})
+    return F.expr(f"double({expression})").alias(
+        "target", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}}
+    )
 
 
 @dataclass(frozen=True)
@@ -78,7 +80,7 @@ class StoredModel(ABC):
 
     @abstractmethod
     def _predict(self, examples: DataFrame, learned: dict[str, Any] | None) -> DataFrame:
-        """Add the predictions. ``learned`` is what :meth:`_fit` returned, or None if there was nothing to learn from."""
+        """Add the predictions. ``learned`` is what :meth:`_fit` returned, or None if there were no examples."""
 
     def train(self, training: DataFrame, count: int | None = None) -> None:
         """Learn from labelled examples and store the model."""

@@ -38,7 +38,10 @@ FEATURES = {
     "report_interval": "avg(leg_seconds)",
     # How high the sun stands, on average, while the vessel is under way: pleasure craft sail by day.
     "daylight": f"avg({_while_moving(f'-cos(2 * pi() * second / {DAY} + radians(longitude))')})",
-    **{f"share_from_{low}": f"avg({_while_moving(f'sog >= {low} AND sog < {high}')})" for low, high in pairwise(_SPEED_BANDS)},
+    **{
+        f"share_from_{low}": f"avg({_while_moving(f'sog >= {low} AND sog < {high}')})"
+        for low, high in pairwise(_SPEED_BANDS)
+    },
 }
 
 
@@ -68,6 +71,8 @@ class VesselTypeModel(StoredModel):
     def _predict(self, examples: DataFrame, learned: dict[str, Any] | None) -> DataFrame:
         if learned is None:
             return with_columns(examples, predicted="string(NULL)", baseline="string(NULL)")
-        voted = RandomForestClassificationModel.load(self._forest_path).transform(with_features(examples, list(FEATURES)))
+        voted = RandomForestClassificationModel.load(self._forest_path).transform(
+            with_features(examples, list(FEATURES))
+        )
         answers = named(predicted=f"{_LABELS}[int(prediction)]", baseline=repr(learned["commonest"]))
         return voted.select(*examples.columns, *answers)

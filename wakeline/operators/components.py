@@ -74,6 +74,8 @@ def connected_components(edges: DataFrame, a: str, b: str, scope: str = "0") ->
     # Both sides of these joins are stored tables, so adaptive execution splits the partitions of a giant component.
     for parents in reversed(steps):
         inherited = parents.join(labels.withColumnRenamed("node", "parent"), ["scope", "parent"], "left")
-        labels = materialize(inherited.selectExpr("scope", "node", "coalesce(component, parent) AS component"), "labels")
+        labels = materialize(
+            inherited.selectExpr("scope", "node", "coalesce(component, parent) AS component"), "labels"
+        )
     lowest = materialize(labels.groupBy("scope", "component").agg(*named(lowest="min(node)")), "lowest")
     return labels.join(lowest, ["scope", "component"]).selectExpr("scope", "node", "lowest AS component")

@@ -91,7 +91,9 @@ def running_total(rows: DataFrame, sequence: Sequence, name: str, amount: str =
     seams = with_columns(inside, block="IF(_closes, NULL, block)")
     seams = with_columns(seams, _before=f"IF(_closes, sum(_inside) {over(SO_FAR)} - _inside, NULL)")
     whole_block = over("ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
-    totals = with_columns(with_columns(seams, block=sequence.block()), **{name: f"_inside + max(_before) {whole_block}"})
+    totals = with_columns(
+        with_columns(seams, block=sequence.block()), **{name: f"_inside + max(_before) {whole_block}"}
+    )
     return totals.drop("block", "_inside", "_closes", "_before")
 
 
@@ -141,4 +143,6 @@ def runs(
     seams = with_columns(pieces.where(f"_opens OR _closes OR ({keep})"), block="IF(_opens OR _closes, NULL, block)")
     seams = seams.withColumnsRenamed({f"first_{c}": c for c in ends})
     whole = join_adjacent(seams, "last_", "_opens", {name: name for name in ("members", *steps)})
-    return with_columns(whole.where(keep), is_last="_closes AND block IS NULL").drop("block", "_run", "_opens", "_closes")
+    return with_columns(whole.where(keep), is_last="_closes AND block IS NULL").drop(
+        "block", "_run", "_opens", "_closes"
+    )

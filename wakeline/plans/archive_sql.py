@@ -28,7 +28,8 @@ FROM ({TYPED_REPORTS}) WHERE year(file_date) IN (2024, 2025)
 CLEAN_QUARANTINE = f"""
 SELECT line_id, file_date, {", ".join(f"nullif({name}, '') AS {name}" for name in EVENT_FIELDS)}, reasons
 FROM daily_reports
-JOIN (SELECT line_id, concat_ws(',', {", ".join(f"if({rule}, '{name}', NULL)" for name, rule in RULES.items())}) AS reasons
+JOIN (SELECT line_id,
+             concat_ws(',', {", ".join(f"if({rule}, '{name}', NULL)" for name, rule in RULES.items())}) AS reasons
       FROM ({TYPED_REPORTS}) WHERE NOT {CLEAN}) USING (line_id)
 """
 

@@ -2,8 +2,10 @@
 
 RAW_DAY_LANDING = r"""
 WITH configured AS (
-    SELECT *, coalesce(if_exists, 'overwrite') AS mode, coalesce(run_date, coalesce(run_year, 2024) || '-01-01') AS text,
-           CASE WHEN regexp_full_match(text, '\d{4}-\d\d-\d\d') AND text > '0001' THEN TRY_CAST(text AS DATE) END AS asked,
+    SELECT *, coalesce(if_exists, 'overwrite') AS mode,
+           coalesce(run_date, coalesce(run_year, 2024) || '-01-01') AS text,
+           CASE WHEN regexp_full_match(text, '\d{4}-\d\d-\d\d') AND text > '0001'
+                THEN TRY_CAST(text AS DATE) END AS asked,
            CASE WHEN mode IN ('overwrite', 'fail', 'skip') AND year(asked) = coalesce(run_year, year(asked))
                 THEN asked END AS day
     FROM load_requests
@@ -16,7 +18,8 @@ WITH configured AS (
 ), decided AS (
     SELECT *, CASE WHEN refusal IS NOT NULL THEN refusal
                    WHEN row_number() OVER (PARTITION BY source_id, day, refusal ORDER BY request_id) = 1 THEN 'landed'
-                   WHEN mode = 'overwrite' THEN 'replaced' WHEN mode = 'fail' THEN 'failed' ELSE 'skipped' END AS outcome
+                   WHEN mode = 'overwrite' THEN 'replaced' WHEN mode = 'fail' THEN 'failed'
+                   ELSE 'skipped' END AS outcome
     FROM checked
 )
 SELECT request_id, source_id, day, 'raw/' || year(day) || '/ais-' || day || '.csv.zst' AS path, outcome,

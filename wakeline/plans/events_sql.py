@@ -42,6 +42,7 @@ SELECT {LINEAGE}, repaired, if(repaired, id, NULL) AS mmsi, if(repaired, base_da
 FROM (
     SELECT *, {whole_number("mmsi_text")} AS id,
            coalesce(doc IS NOT NULL AND (mmsi_text IS NULL OR mmsi_value = id)
-               AND {" AND ".join(f"({name}_text IS NULL OR isfinite({name}_value))" for name in MOTION)}, false) AS repaired
+               AND {" AND ".join(f"({name}_text IS NULL OR isfinite({name}_value))" for name in MOTION)},
+               false) AS repaired
     FROM (SELECT *, {_READ_LENIENTLY} FROM ({PARSED_MESSAGES}) WHERE NOT accepted))
 """

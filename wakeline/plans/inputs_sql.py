@@ -16,7 +16,7 @@ def whole_number(text: str) -> str:
 def time(text: str) -> str:
     """Text read as a time."""
     pattern = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND {text} > '0001' THEN TRY_CAST({text} AS TIMESTAMP) END"
+    return f"if(regexp_full_match({text}, '{pattern}') AND {text} > '0001', TRY_CAST({text} AS TIMESTAMP), NULL)"
 
 
 def utc(instant: str) -> str:
@@ -137,7 +137,7 @@ WITH RECURSIVE fixes AS (
            base_date_time AS fix_time, sog, cog
     FROM (
         SELECT *, next_longitude - longitude AS east, (mark - second) / seconds AS part,
-               longitude + part * CASE WHEN east > 180 THEN east - 360 WHEN east < -180 THEN east + 360 ELSE east END AS x,
+               longitude + part * if(abs(east) > 180, east - 360 * sign(east)::INT, east) AS x,
                latitude + part * (next_latitude - latitude) AS y
         FROM (SELECT *, unnest(range(ceil(second / 600)::BIGINT * 600, second + seconds, 600)) AS mark
               FROM legs WHERE continuous))

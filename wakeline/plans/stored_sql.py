@@ -5,7 +5,9 @@ from wakeline.schemas import EVENT_FIELDS
 
 PARQUET_SCAN = STORED_EVENTS
 
-LATEST_EVENTS = f"""SELECT * FROM ({STORED_EVENTS}) ORDER BY processed_at DESC, topic, "partition", "offset" DESC LIMIT 10"""
+LATEST_EVENTS = f"""
+SELECT * FROM ({STORED_EVENTS}) ORDER BY processed_at DESC, topic, "partition", "offset" DESC LIMIT 10
+"""
 
 SQL_VIEW = f"""
 SELECT topic, "partition", count(*) AS events, count(DISTINCT mmsi) AS vessels, min("offset") AS first_offset,
@@ -36,7 +38,8 @@ TOPIC_OFFSET_GAPS = """
 SELECT topic, partition_no AS "partition", offset_no + 1 AS first_missing, following_no - 1 AS last_missing,
        following_no - offset_no - 1 AS missing,
        NOT EXISTS (FROM topic_messages m
-                   WHERE m.topic = k.topic AND m.partition_no = k.partition_no AND m.offset_no <= k.offset_no) AS expired
+                   WHERE m.topic = k.topic AND m.partition_no = k.partition_no AND m.offset_no <= k.offset_no)
+           AS expired
 FROM (SELECT *, lead(offset_no) OVER (PARTITION BY topic, partition_no ORDER BY offset_no) AS following_no
       FROM (SELECT topic, partition_no, offset_no FROM stored_events
             UNION SELECT topic, partition_no, offset_no FROM topic_messages)) k
@@ -45,7 +48,8 @@ WHERE following_no > offset_no + 1
 
 PAYLOAD_KEY_CENSUS = rf"""
 SELECT entry.key AS json_key,
-       CASE WHEN regexp_full_match(entry.value::VARCHAR, '-?\d+') THEN 'integer' WHEN entry.type = 'DOUBLE' THEN 'decimal'
+       CASE WHEN regexp_full_match(entry.value::VARCHAR, '-?\d+') THEN 'integer'
+            WHEN entry.type = 'DOUBLE' THEN 'decimal'
             WHEN entry.type = 'VARCHAR' THEN 'string' ELSE lower(entry.type) END AS json_type,
        count(*) AS messages, min(broker_time) AS first_seen, max(broker_time) AS last_seen,
        json_key IN {EVENT_FIELDS} AS expected

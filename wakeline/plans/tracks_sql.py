@@ -27,7 +27,8 @@ SELECT mmsi, segment_no, min(base_date_time) AS start_time, max(base_date_time)
        arg_max(longitude, second) AS end_longitude, arg_max(latitude, second) AS end_latitude,
        count(*) AS fixes, sum(if(continuous, distance_nm, 0)) AS distance_nm
 FROM (SELECT *, 1 + count(*) FILTER (NOT continuous)
-                 OVER (PARTITION BY mmsi ORDER BY second ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)::INT AS segment_no
+                 OVER (PARTITION BY mmsi ORDER BY second ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)::INT
+                 AS segment_no
       FROM legs)
 GROUP BY mmsi, segment_no
 """
