@@ -5,10 +5,11 @@ import shlex
 import pytest
 
 from tests.odd_data import HEADER, archive
-from tests.support import rows_of
+from tests.support import rows_of, settings
 from wakeline.cli import main
 from wakeline.cli.queries import QUERIES
 from wakeline.cli.streams import LIVE_JOBS
+from wakeline.session import PREFERRED_SETTINGS
 from wakeline.sources.versioned import read_any_table
 
 # Two reports and one with an impossible latitude, all made up for the test.
@@ -29,7 +30,8 @@ def run(spark, tmp_path, odd_dir, capsys):
         return capsys.readouterr().out
 
     (tmp_path / "day.csv.zst").write_bytes(DAY)
-    return run_command
+    with settings(spark, PREFERRED_SETTINGS):
+        yield run_command
 
 
 @pytest.fixture
@@ -58,6 +60,8 @@ def test_from_a_download_to_analysis(run, read):
     run(f"fixes {raw} --output ~/fixes")
     run(f"merge-reports {raw} --table ~/merged")
     assert read("merged", "mmsi", "longitude") == read("fixes", "mmsi", "longitude") == [(7, 1.0), (7, 1.01)]
+    run(f"sketches {raw} --output ~/sketches")
+    assert read("sketches", "cell_x", "fixes") == [(1, 2)]
     run(f"import-archive {raw} --data ~/data")
     run("query track_legs --data ~/data --output ~/legs")
     assert read("legs", "seconds", "continuous") == [(600, True)]

@@ -15,7 +15,7 @@ from wakeline.schemas import EVENT_FIELDS, LINEAGE, TABLE_SCHEMAS
 from wakeline.sources.tables import stream_parquet
 from wakeline.sources.topics import FolderTopic, KafkaTopic
 from wakeline.streaming import ingest
-from wakeline.streaming.feed import start_feed_publisher
+from wakeline.streaming.feed import read_skipped, start_feed_publisher
 from wakeline.streaming.runtime import StreamJob, read_appended
 
 codecs.register_error("each_byte", lambda error: ("�" * (error.end - error.start), error.end))
@@ -112,6 +112,8 @@ def test_the_feed_publisher_reports_frames_by_kind_and_resumes(spark, tmp_path):
     }
     assert run(position_frame(2, 1, 1), '{"MessageType":"Other"}') == {"position": 1, "other_type": 1}
     assert topic.read(spark).count() == 2
+    skipped = read_skipped(spark, str(tmp_path / "job")).select("kind", "detail")
+    assert_rows(skipped, [("error", "made up for the test"), ("malformed", ""), ("other_type", "Other")])
 
 
 def test_restarts_lose_and_repeat_nothing(spark, tmp_path):

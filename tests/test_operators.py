@@ -15,7 +15,7 @@ from wakeline.operators import components, graphs, joins, quantiles, sequences,
 from wakeline.operators.groups import map_groups
 
 # Blocks of seven put a seam next to most rows, and leave many blocks empty or with a single row.
-LINE = sequences.Sequence(("key",), "t", "t", 7)
+LINE = sequences.SequenceSpec(("key",), "t", "t", 7)
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +44,11 @@ def test_neighbours(rows, series):
     assert_rows(sequences.with_neighbours(rows, LINE, ["v"], keep="next_t - t > 2"), kept)
 
 
+def test_repeated_rows_hide_no_step_to_the_next_block(rows, series):
+    steps = sequences.with_neighbours(rows.union(rows), LINE, keep="next_t > t").select("key", "t", "next_t")
+    assert_rows(steps, [(key, a[0], b[0]) for key, points in series.items() for a, b in pairwise(points)])
+
+
 def test_running_total(rows, series):
     expected = [
         (key, *point, total)

@@ -1,7 +1,5 @@
 """Scratch folders and versioned tables."""
 
-from pathlib import Path
-
 import pytest
 
 from tests.support import rows_of
@@ -71,10 +69,12 @@ def test_a_failed_change_leaves_the_table_as_it_was(spark, counters):
 
 
 def test_only_folders_of_the_same_run_are_ever_removed(spark, counters, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "KEPT_VERSIONS", 1)
+    monkeypatch.setattr(versioned, "KEPT_VERSIONS", 2)
     VersionedTable(spark, str(tmp_path), "key BIGINT, total BIGINT").replace(ones(spark, 1))
     counters.upsert(ones(spark, 1, 11), add_up)
-    for _ in range(3):
-        counters.upsert(ones(spark, 1), add_up)
-    assert sorted(int(folder.name[:9]) for folder in Path(tmp_path, "data").iterdir()) == [0, 1, 3, 4]
+    for version in (2, 3, 100):
+        counters.upsert(ones(spark, 1), add_up, version)
+    assert sorted(int(folder.name[:9]) for folder in tmp_path.glob("data/*")) == [0, 1, 3, 100]
+    assert sorted(int(file.stem) for file in tmp_path.glob("versions/*.json")) == [0, 3, 100]
+    assert rows_of(counters.read(before=100)) == [(1, 4), (11, 1)]
     assert rows_of(counters.read()) == [(1, 5), (11, 1)]

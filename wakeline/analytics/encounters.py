@@ -10,7 +10,7 @@ from wakeline.functions import geo, named, with_columns
 from wakeline.functions.clock import seconds_between
 from wakeline.operators.components import connected_components
 from wakeline.operators.joins import Lookup
-from wakeline.operators.sequences import Sequence, runs
+from wakeline.operators.sequences import SequenceSpec, runs
 from wakeline.operators.spatial import close_pairs, with_port
 from wakeline.sources.scratch import materialize
 
@@ -33,7 +33,7 @@ def vessel_encounters(fixes: DataFrame, ports: DataFrame) -> DataFrame:
     at_sea = marks.where("port_id IS NULL").select("mmsi", "mark_time", *geo.HERE)
     together = runs(
         close_pairs(at_sea, ["mark_time"], "mmsi", ENCOUNTER_NM),
-        Sequence.in_time(*_PAIR, order="mark_time"),
+        SequenceSpec.in_time(*_PAIR, order="mark_time"),
         linked=f"{seconds_between('prev_mark_time', 'mark_time')} = {MARK_SECONDS}",
         ends=["distance_nm"],
         steps={"later_distances": "distance_nm"},
@@ -54,9 +54,8 @@ def vessel_encounters(fixes: DataFrame, ports: DataFrame) -> DataFrame:
 def encounter_groups(encounters: DataFrame) -> DataFrame:
     """Each vessel that met another, with the network that chains of meetings put it in and its direct partners."""
     links = materialize(encounters.select("mmsi_a", "mmsi_b").distinct(), "links")
-    partners = links.selectExpr("explode(array(mmsi_a, mmsi_b)) AS mmsi").groupBy("mmsi").agg(
-        *named(partners="count(*)")
-    )
+    ends = links.selectExpr("explode(array(mmsi_a, mmsi_b)) AS mmsi")
+    partners = ends.groupBy("mmsi").agg(*named(partners="count(*)"))
     groups = connected_components(links, "mmsi_a", "mmsi_b").select(*named(mmsi="node", group_id="component"))
     vessels = materialize(groups.join(partners, "mmsi"), "groups")
     sizes = Lookup.measured(vessels.groupBy("group_id").agg(*named(group_size="count(*)")), ["group_id"])

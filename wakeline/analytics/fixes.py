@@ -12,11 +12,11 @@ from wakeline.functions.clock import HOUR, seconds_between, utc_day
 from wakeline.functions.rules import IS_CLEAN, KNOWN_COG, KNOWN_HEADING, KNOWN_SOG
 from wakeline.functions.text import utc_time
 from wakeline.operators.cleaning import numeric_readers
-from wakeline.operators.sequences import Sequence, overlapping_blocks
+from wakeline.operators.sequences import SequenceSpec, overlapping_blocks
 from wakeline.schemas import MOTION
 
 FIX_KEY = ("mmsi", "base_date_time")
-TRACK = Sequence.in_time("mmsi")
+TRACK = SequenceSpec.in_time("mmsi")
 
 # A report dated further than this from its file's day comes from a bad clock.
 MAX_CLOCK_ERROR_DAYS = 7

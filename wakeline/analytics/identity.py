@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence as Names
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 
@@ -11,7 +11,7 @@ from wakeline.functions import geo, named, with_columns
 from wakeline.functions.clock import utc_day
 from wakeline.functions.rules import comparable_name
 from wakeline.functions.text import finite, number, trimmed, whole_number
-from wakeline.operators.sequences import Sequence, running_total, runs, with_neighbours
+from wakeline.operators.sequences import SequenceSpec, running_total, runs, with_neighbours
 
 # How each particular is read from a report. Null means that the report doesn't give it.
 PARTICULARS = {
@@ -34,7 +34,7 @@ def as_records(fixes: DataFrame) -> DataFrame:
     return fixes.select("mmsi", *PARTICULARS, *seen)
 
 
-def fold_records(records: DataFrame, keys: Names[str | Column] = ("mmsi",)) -> DataFrame:
+def fold_records(records: DataFrame, keys: Iterable[str | Column] = ("mmsi",)) -> DataFrame:
     """Merge registry records that cover different fixes. Each particular comes from the latest that has it."""
     return records.groupBy(*keys).agg(
         *named(
@@ -66,7 +66,7 @@ def name_history(fixes: DataFrame) -> DataFrame:
     """The periods in which each vessel used each name, from :func:`named_fixes`. A returning name is a new version."""
     periods = runs(fixes.where("vessel_name IS NOT NULL"), TRACK, same=["vessel_name"])
     periods = periods.select("mmsi", "vessel_name", *named(valid_from="first_base_date_time", fixes="members"))
-    in_order = Sequence.in_time("mmsi", order="valid_from")
+    in_order = SequenceSpec.in_time("mmsi", order="valid_from")
     versions = with_neighbours(running_total(periods, in_order, "version"), in_order)
     return versions.selectExpr(
         "mmsi", "int(version) AS version", "vessel_name", "valid_from", "next_valid_from AS valid_to", "fixes"

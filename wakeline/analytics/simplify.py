@@ -17,7 +17,7 @@ from wakeline.analytics.tracks import with_segment_number
 from wakeline.functions import geo, named, with_columns
 from wakeline.operators.groups import map_groups
 from wakeline.operators.joins import Lookup
-from wakeline.operators.sequences import Sequence, running_total, with_neighbours
+from wakeline.operators.sequences import SequenceSpec, running_total, with_neighbours
 from wakeline.sources.scratch import materialize
 
 TOLERANCE_DEGREES = 0.002
@@ -69,7 +69,7 @@ def _simplify_spans(fixes: pa.Table, spans: np.ndarray, tolerance: float) -> pa.
 
 def _unwrapped(points: DataFrame) -> DataFrame:
     """Add ``x``: the longitude, continued past 180 degrees along each span."""
-    line = Sequence.in_time(*_SPAN)
+    line = SequenceSpec.in_time(*_SPAN)
     steps = with_neighbours(points, line, ["longitude"], previous=True)
     turned = running_total(steps, line, "turns", geo.border_turns("prev_longitude", "longitude"))
     return turned.select(*points.columns, *named(x="longitude + 360 * turns"))

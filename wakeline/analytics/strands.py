@@ -17,7 +17,7 @@ from wakeline.functions.clock import HOUR
 from wakeline.functions.geo import EARTH_RADIUS_NM
 from wakeline.operators.components import connected_components, merge_roots
 from wakeline.operators.groups import map_groups
-from wakeline.operators.sequences import Sequence, overlapping_blocks
+from wakeline.operators.sequences import SequenceSpec, overlapping_blocks
 from wakeline.sources.scratch import materialize
 
 BLOCK_SECONDS = 6 * HOUR
@@ -76,7 +76,9 @@ def _strands_in_blocks(fixes: pa.Table, blocks: np.ndarray) -> pa.Table:
 def split_strands(fixes: DataFrame) -> DataFrame:
     """One row per fix, with the time at which its strand starts and the number of fixes in that strand."""
     points = fixes.select("mmsi", *named(second="unix_seconds(base_date_time)"), *geo.HERE)
-    blocks = overlapping_blocks(points, Sequence(("mmsi",), "second", "second", BLOCK_SECONDS), behind=MAX_LEG_SECONDS)
+    blocks = overlapping_blocks(
+        points, SequenceSpec(("mmsi",), "second", "second", BLOCK_SECONDS), behind=MAX_LEG_SECONDS
+    )
     schema = "mmsi BIGINT, second BIGINT, own BOOLEAN, local_start BIGINT"
     local = materialize(map_groups(blocks, ["mmsi", "block"], [], _strands_in_blocks, schema), "strands")
 

@@ -20,7 +20,7 @@ from wakeline.analytics.fixes import (
 )
 from wakeline.functions import geo, named, with_columns
 from wakeline.functions.clock import HOUR, seconds_between
-from wakeline.operators.sequences import Sequence, running_total, runs, with_neighbours
+from wakeline.operators.sequences import SequenceSpec, running_total, runs, with_neighbours
 from wakeline.operators.spatial import with_port
 
 GAP_SECONDS = 2 * HOUR
@@ -63,7 +63,7 @@ def daily_summary(fixes: DataFrame) -> DataFrame:
 def track_segments(fixes: DataFrame) -> DataFrame:
     """Cut each track at silences and jumps into unbroken lines, numbered from 1. A lone fix is a segment too."""
     lines = runs(fixes, TRACK, ends=geo.HERE, steps=leg("prev_", ""), linked=IS_CONTINUOUS)
-    numbered = running_total(lines, Sequence.in_time("mmsi", order="first_base_date_time"), "segment_no")
+    numbered = running_total(lines, SequenceSpec.in_time("mmsi", order="first_base_date_time"), "segment_no")
     return numbered.select(
         "mmsi",
         *named(

@@ -44,9 +44,8 @@ def density_grid(fixes: DataFrame, cells_per_degree: int = 10) -> DataFrame:
 
 def fleet_rollup(fixes: DataFrame) -> DataFrame:
     """Traffic by day and vessel group, from :func:`grouped_fixes`; subtotals and the total are labelled ``all``."""
-    vessels = fixes.groupBy(
-        *named(date=utc_day("base_date_time"), fleet="vessel_group"), "mmsi"
-    ).agg(*named(**_PER_VESSEL))
+    dated = with_columns(fixes, date=utc_day("base_date_time"), fleet="vessel_group")
+    vessels = dated.groupBy("date", "fleet", "mmsi").agg(*named(**_PER_VESSEL))
     totals = vessels.cube("date", "fleet").agg(
         *named(fixes="sum(fixes)", vessels="count(DISTINCT mmsi)", mean_sog=_MEAN_SOG)
     )

@@ -9,7 +9,7 @@ from wakeline.analytics.tracks import RUN_SECONDS
 from wakeline.functions import geo, named, with_columns
 from wakeline.functions.clock import seconds_between
 from wakeline.functions.text import is_finite
-from wakeline.operators.sequences import Sequence, overlapping_blocks, runs
+from wakeline.operators.sequences import SequenceSpec, overlapping_blocks, runs
 from wakeline.operators.spatial import ZoneIndex
 
 
@@ -20,7 +20,7 @@ def zone_visits(fixes: DataFrame, zones: DataFrame) -> DataFrame:
     inside = with_columns(days, follows=f"lag(base_date_time) {TRACK.over()}").where("own")
     visits = runs(
         inside.selectExpr(*FIX_KEY, "block", "follows", "inline(zones)"),
-        Sequence.in_time("mmsi", "zone_id"),
+        SequenceSpec.in_time("mmsi", "zone_id"),
         same=["zone_kind"],
         ends=["follows"],
         linked=f"follows = prev_base_date_time AND {seconds_between('follows', 'base_date_time')} <= {MAX_LEG_SECONDS}",

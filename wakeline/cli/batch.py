@@ -8,6 +8,7 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from wakeline.analytics.fixes import track_fixes
+from wakeline.analytics.traffic import vessel_sketches
 from wakeline.cli.options import IF_EXISTS, OUTPUT, REPORTS, TOPIC, command, deliver, option, reports_of, topic_of
 from wakeline.jobs import day_load, landing
 from wakeline.jobs.clean import DEFAULT_YEARS, clean_archive, write_quarantine
@@ -123,6 +124,12 @@ def fixes(spark: SparkSession, args: Namespace) -> None:
     deliver(track_fixes(reports_of(spark, args)), args)
 
 
+@command(*REPORTS, OUTPUT)
+def sketches(spark: SparkSession, args: Namespace) -> None:
+    """Summarise the vessels per cell and day in sketches that can be merged over any period."""
+    deliver(vessel_sketches(track_fixes(reports_of(spark, args))), args)
+
+
 @command(*REPORTS, option("--table", "the stored registry"), OUTPUT)
 def registry(spark: SparkSession, args: Namespace) -> None:
     """Merge day files into the vessel registry."""

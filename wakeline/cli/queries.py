@@ -37,8 +37,10 @@ def queries(spark: SparkSession, args: Namespace) -> None:
 )
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a data folder."""
-    extra = {"model_dir": args.model_dir} if args.model_dir else {}
-    deliver(QUERIES[args.name](spark, args.data, **extra), args)
+    run, extra = QUERIES[args.name], {"model_dir": args.model_dir} if args.model_dir else {}
+    if extra.keys() - inspect.signature(run).parameters.keys():
+        raise SystemExit(f"{args.name} trains no model, so --model-dir doesn't apply")
+    deliver(run(spark, args.data, **extra), args)
 
 
 @command(

@@ -44,10 +44,9 @@ def arrival_examples(fixes: DataFrame, ports: DataFrame) -> DataFrame:
         cruise=mean_around(f"IF(sog >= {MOVING_KNOTS}, sog, NULL)", HOUR),
         winding=mean_around("turn", HOUR),
     )
+    same_day = recent.where("own").join(voyages, ["mmsi", "block"])
     under_way = with_columns(
-        recent.where("own").join(voyages, ["mmsi", "block"]).where(
-            "base_date_time > departure AND base_date_time < arrival"
-        ),
+        same_day.where("base_date_time > departure AND base_date_time < arrival"),
         distance_nm=f"greatest({geo.distance_nm(geo.HERE, geo.position('port_'))} - radius_nm, 0)",
         port_bearing=geo.bearing(geo.HERE, geo.position("port_")),
     )

@@ -16,7 +16,7 @@ from wakeline.analytics.tracks import resample, with_segment_number
 from wakeline.functions import geo, named, with_columns
 from wakeline.functions.clock import DAY, HOUR, period_number, seconds_between
 from wakeline.operators.joins import Lookup
-from wakeline.operators.sequences import Sequence, runs, with_neighbours
+from wakeline.operators.sequences import SequenceSpec, runs, with_neighbours
 from wakeline.operators.spatial import usable_ports, with_port
 from wakeline.sources.scratch import materialize
 
@@ -47,12 +47,9 @@ _FROM, _TO = geo.position("from_"), geo.position("to_")
 def _turns(segments: DataFrame, ports: DataFrame) -> DataFrame:
     """The corners of the simplified tracks that lie outside ports and really change the course."""
     corners = simplify_segments(segments, CORNER_TOLERANCE_DEGREES)
-    beside = with_neighbours(corners, Sequence.in_time("mmsi", "segment_no"), geo.HERE, previous=True)
-    courses = with_columns(
-        beside, inbound=geo.bearing(geo.position("prev_"), geo.HERE), outbound=geo.bearing(
-            geo.HERE, geo.position("next_")
-        )
-    )
+    beside = with_neighbours(corners, SequenceSpec.in_time("mmsi", "segment_no"), geo.HERE, previous=True)
+    inbound, outbound = geo.bearing(geo.position("prev_"), geo.HERE), geo.bearing(geo.HERE, geo.position("next_"))
+    courses = with_columns(beside, inbound=inbound, outbound=outbound)
     turns = courses.where(f"abs({geo.angle_between('inbound', 'outbound')}) >= {MIN_TURN_DEGREES}")
     return with_port(turns.select("mmsi", *geo.HERE), ports).where("port_id IS NULL")
 
@@ -89,15 +86,14 @@ def find_waypoints(segments: DataFrame, ports: DataFrame) -> DataFrame:
 def _passages(marks: DataFrame, waypoints: DataFrame) -> DataFrame:
     """Each piece of track from the middle of its stay at one waypoint to the middle of its stay at the next."""
     at_waypoints = with_port(marks, waypoints.withColumnRenamed("waypoint", "port_id"))
-    line = Sequence.in_time("mmsi", "segment_no", order="mark_time")
+    line = SequenceSpec.in_time("mmsi", "segment_no", order="mark_time")
     stays = runs(at_waypoints, line, same=["port_id"], keep="port_id IS NOT NULL")
     stays = with_columns(
         stays, mark_time="timestamp_seconds((unix_seconds(first_mark_time) + unix_seconds(last_mark_time)) DIV 2)"
     )
     hops = with_neighbours(stays, line, ["port_id"], keep="next_port_id != port_id").select(
-        *line.keys, *named(
-            from_waypoint="port_id", to_waypoint="next_port_id", since="mark_time", until="next_mark_time"
-        )
+        *line.keys,
+        *named(from_waypoint="port_id", to_waypoint="next_port_id", since="mark_time", until="next_mark_time"),
     )
     for end, place in zip(_LANE, (_FROM, _TO)):
         hops = Lookup.counted(waypoints.select("waypoint", *geo.HERE).toDF(end, *place), [end]).join(hops)

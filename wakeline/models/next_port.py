@@ -43,10 +43,8 @@ class NextPortModel(StoredModel):
 
     def _fit(self, training: DataFrame, count: int) -> dict[str, Any]:
         # A vessel's popular guess comes from the other folds, or it would look better in training than it is.
-        traffic = training.selectExpr("*", f"explode(sequence(0L, {FOLDS - 1})) AS fold").where(
-            f"fold != pmod(mmsi, {FOLDS})"
-        )
-        routes = traffic.groupBy("fold", "from_port", "to_port").count()
+        traffic = training.selectExpr("*", f"explode(sequence(0L, {FOLDS - 1})) AS fold")
+        routes = traffic.where(f"fold != pmod(mmsi, {FOLDS})").groupBy("fold", "from_port", "to_port").count()
         popular = routes.groupBy("fold", "from_port").agg(*named(popular="min(struct(-count, to_port)).to_port"))
         popular.write.parquet(f"{self.path}/popular")
 

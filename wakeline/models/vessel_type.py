@@ -71,8 +71,7 @@ class VesselTypeModel(StoredModel):
     def _predict(self, examples: DataFrame, learned: dict[str, Any] | None) -> DataFrame:
         if learned is None:
             return with_columns(examples, predicted="string(NULL)", baseline="string(NULL)")
-        voted = RandomForestClassificationModel.load(self._forest_path).transform(
-            with_features(examples, list(FEATURES))
-        )
+        forest = RandomForestClassificationModel.load(self._forest_path)
+        voted = forest.transform(with_features(examples, list(FEATURES)))
         answers = named(predicted=f"{_LABELS}[int(prediction)]", baseline=repr(learned["commonest"]))
         return voted.select(*examples.columns, *answers)

@@ -40,8 +40,7 @@ def _largest_scope(edges: DataFrame) -> int:
 
 def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one among itself and its neighbours that comes first in a random order."""
-    sees = "inline(array(struct(a AS node, a AS other), struct(a AS node, b AS other), "
-    sees += "struct(b AS node, b AS other), struct(b AS node, a AS other)))"
+    sees = "stack(4, a, a, a, b, b, b, b, a) AS (node, other)"
     parent = f"min_by(other, xxhash64({seed}, other))"
     return edges.selectExpr("scope", sees).groupBy("scope", "node").agg(*named(parent=parent))
 
@@ -74,8 +73,7 @@ def connected_components(edges: DataFrame, a: str, b: str, scope: str = "0") ->
     # Both sides of these joins are stored tables, so adaptive execution splits the partitions of a giant component.
     for parents in reversed(steps):
         inherited = parents.join(labels.withColumnRenamed("node", "parent"), ["scope", "parent"], "left")
-        labels = materialize(
-            inherited.selectExpr("scope", "node", "coalesce(component, parent) AS component"), "labels"
-        )
+        labels = inherited.selectExpr("scope", "node", "coalesce(component, parent) AS component")
+        labels = materialize(labels, "labels")
     lowest = materialize(labels.groupBy("scope", "component").agg(*named(lowest="min(node)")), "lowest")
     return labels.join(lowest, ["scope", "component"]).selectExpr("scope", "node", "lowest AS component")

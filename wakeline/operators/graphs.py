@@ -98,9 +98,8 @@ def _routes_from_broadcast(links: DataFrame) -> DataFrame:
             columns = [np.full(reached.sum(), start), nodes[reached], cost[reached], hops[reached]]
             yield pa.record_batch(columns, ["origin", "target", "cost", "hops"])
 
-    origins = links.select("origin").repartition(
-        links.sparkSession.sparkContext.defaultParallelism, "origin"
-    ).distinct()
+    tasks = links.sparkSession.sparkContext.defaultParallelism
+    origins = links.select("origin").repartition(tasks, "origin").distinct()
     return origins.mapInArrow(search, "origin BIGINT, target BIGINT, cost DOUBLE, hops INT")
 
 

@@ -17,10 +17,11 @@ from wakeline.functions import named, with_columns
 from wakeline.functions.clock import DAY
 
 SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 @dataclass(frozen=True)
-class Sequence:
+class SequenceSpec:
     """Rows with equal ``keys``, in the order of one non-null column, cut into blocks by an integer ``position``."""
 
     keys: tuple[str, ...]
@@ -29,9 +30,9 @@ class Sequence:
     block_size: int
 
     @classmethod
-    def in_time(cls, *keys: str, order: str = "base_date_time", block_size: int = DAY) -> Sequence:
-        """A sequence in time, cut into blocks of ``block_size`` seconds."""
-        return cls(keys, order, f"unix_seconds({order})", block_size)
+    def in_time(cls, *keys: str, order: str = "base_date_time") -> SequenceSpec:
+        """A sequence in time, cut into UTC days."""
+        return cls(keys, order, f"unix_seconds({order})", DAY)
 
     def block(self, shift: int = 0) -> str:
         """The number of the block that holds a row's position plus ``shift``."""
@@ -43,12 +44,17 @@ class Sequence:
         return f"OVER (PARTITION BY {', '.join((*self.keys, 'block'))} ORDER BY {order or self.order} {frame})"
 
 
-def _in_blocks(rows: DataFrame, sequence: Sequence) -> DataFrame:
+def _in_blocks(rows: DataFrame, sequence: SequenceSpec) -> DataFrame:
     """Add ``block``. Rows that have it already keep it, and with it the partitioning they may have."""
     return rows if "block" in rows.columns else with_columns(rows, block=sequence.block())
 
 
-def overlapping_blocks(rows: DataFrame, sequence: Sequence, behind: int = 0, ahead: int = 0) -> DataFrame:
+def _at_seams(rows: DataFrame, keep: str) -> DataFrame:
+    """Move the rows that open or close a block to their key's null block, and drop the unwanted among the rest."""
+    return with_columns(rows.where(f"_opens OR _closes OR ({keep})"), block="IF(_opens OR _closes, NULL, block)")
+
+
+def overlapping_blocks(rows: DataFrame, sequence: SequenceSpec, behind: int = 0, ahead: int = 0) -> DataFrame:
     """Add ``block``, and lend each block the rows within ``behind`` before and ``ahead`` after it.
 
     A window over a block then sees everything in reach of the block's ``own`` rows, with a single shuffle.
@@ -58,7 +64,7 @@ def overlapping_blocks(rows: DataFrame, sequence: Sequence, behind: int = 0, ahe
 
 
 def with_neighbours(
-    rows: DataFrame, sequence: Sequence, columns: Iterable[str] = (), previous: bool = False, keep: str = "true"
+    rows: DataFrame, sequence: SequenceSpec, columns: Iterable[str] = (), previous: bool = False, keep: str = "true"
 ) -> DataFrame:
     """Add ``next_<column>``, and ``prev_<column>`` if asked, from the adjacent rows, however far away they are.
 
@@ -67,39 +73,40 @@ def with_neighbours(
     """
     order, over = sequence.order, sequence.over()
     sides = [("next", "lead", "_closes"), *([("prev", "lag", "_opens")] if previous else [])]
-    fetched = [(f"{side}_{c}", f"{shift}({c}) {over}", edge) for side, shift, edge in sides for c in (order, *columns)]
-
+    wanted = [(f"{side}_{c}", f"{shift}({c})", edge) for side, shift, edge in sides for c in (order, *columns)]
     inside = with_columns(
         _in_blocks(rows, sequence),
         _opens=f"lag({order}) {over} IS NULL",
         _closes=f"lead({order}) {over} IS NULL",
-        **{name: value for name, value, _ in fetched},
+        **{name: f"{value} {over}" for name, value, _ in wanted},
     )
-    seams = with_columns(inside.where(f"_opens OR _closes OR ({keep})"), block="IF(_opens OR _closes, NULL, block)")
-    mended = with_columns(seams, **{name: f"IF({edge}, {value}, {name})" for name, value, edge in fetched})
-    return mended.where(keep).drop("block", "_opens", "_closes")
+
+    # Should a block's first and last rows tie in order, the last must still come second.
+    across = sequence.over(order=f"{order}, _closes")
+    mended = {name: f"IF({edge}, {value} {across}, {name})" for name, value, edge in wanted}
+    return with_columns(_at_seams(inside, keep), **mended).where(keep).drop("block", "_opens", "_closes")
 
 
-def running_total(rows: DataFrame, sequence: Sequence, name: str, amount: str = "1") -> DataFrame:
+def running_total(rows: DataFrame, sequence: SequenceSpec, name: str, amount: str = "1") -> DataFrame:
     """Add the sum of an integer ``amount`` from the start of the sequence; by default the row's number, from 1."""
-    over = sequence.over
+    so_far = sequence.over(SO_FAR)
     inside = with_columns(
         _in_blocks(rows, sequence),
-        _inside=f"sum({amount}) {over(SO_FAR)}",
-        _closes=f"lead({sequence.order}) {over()} IS NULL",
+        _inside=f"sum({amount}) {so_far}",
+        _closes=f"lead({sequence.order}) {sequence.over()} IS NULL",
     )
+
+    # Each block's last row knows the block's total. It learns the total of all earlier blocks and takes that home.
     seams = with_columns(inside, block="IF(_closes, NULL, block)")
-    seams = with_columns(seams, _before=f"IF(_closes, sum(_inside) {over(SO_FAR)} - _inside, NULL)")
-    whole_block = over("ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
-    totals = with_columns(
-        with_columns(seams, block=sequence.block()), **{name: f"_inside + max(_before) {whole_block}"}
-    )
+    informed = with_columns(seams, _before=f"IF(_closes, sum(_inside) {so_far} - _inside, NULL)")
+    home = with_columns(informed, block=sequence.block())
+    totals = with_columns(home, **{name: f"_inside + max(_before) {sequence.over(_WHOLE)}"})
     return totals.drop("block", "_inside", "_closes", "_before")
 
 
 def runs(
     rows: DataFrame,
-    sequence: Sequence,
+    sequence: SequenceSpec,
     *,
     same: Iterable[str] = (),
     linked: str = "true",
@@ -139,10 +146,8 @@ def runs(
             )
         )
 
+    # Inside a block every row is a piece. Across blocks, only a piece that opens its block can continue another.
     pieces = join_adjacent(_in_blocks(rows, sequence), "", "true", {"members": "1", **dict.fromkeys(steps, "0")})
-    seams = with_columns(pieces.where(f"_opens OR _closes OR ({keep})"), block="IF(_opens OR _closes, NULL, block)")
-    seams = seams.withColumnsRenamed({f"first_{c}": c for c in ends})
-    whole = join_adjacent(seams, "last_", "_opens", {name: name for name in ("members", *steps)})
-    return with_columns(whole.where(keep), is_last="_closes AND block IS NULL").drop(
-        "block", "_run", "_opens", "_closes"
-    )
+    seams = _at_seams(pieces, keep).withColumnsRenamed({f"first_{c}": c for c in ends})
+    whole = join_adjacent(seams, "last_", "_opens", {name: name for name in ("members", *steps)}).where(keep)
+    return with_columns(whole, is_last="_closes AND block IS NULL").drop("block", "_run", "_opens", "_closes")

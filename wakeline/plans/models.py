@@ -41,9 +41,8 @@ def arrival_time_estimate(spark: SparkSession, data_dir: str, model_dir: str | N
 
 def next_port_prediction(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Predict at each departure which port the vessel will call at next."""
-    examples = next_port.departure_examples(
-        passages(port_calls(read_fixes(spark, data_dir), read_ports(spark, data_dir)))
-    )
+    calls = port_calls(read_fixes(spark, data_dir), read_ports(spark, data_dir))
+    examples = next_port.departure_examples(passages(calls))
     return next_port.NextPortModel(_folder(spark, model_dir)).train_and_score(examples).predictions
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from wakeline.functions import named
 from wakeline.functions.clock import exact_seconds_between, period_number, utc_day
 from wakeline.operators.feed import classify_frames
-from wakeline.operators.sequences import Sequence, with_neighbours
+from wakeline.operators.sequences import SequenceSpec, with_neighbours
 
 SILENCE_SECONDS = 120
 
@@ -27,5 +27,5 @@ def silences(frames: DataFrame, longer_than: int = SILENCE_SECONDS) -> DataFrame
         *named(earliest="min(received_at)", latest="max(received_at)")
     )
     seconds = exact_seconds_between("latest", "next_earliest")
-    silent = with_neighbours(slots, Sequence.in_time(order="earliest"), keep=f"{seconds} > {longer_than}")
+    silent = with_neighbours(slots, SequenceSpec.in_time(order="earliest"), keep=f"{seconds} > {longer_than}")
     return silent.select(*named(silent_from="latest", silent_until="next_earliest", seconds=seconds))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wakeline.functions import evaluate_once, named, with_columns
 from wakeline.functions.clock import utc_day
@@ -16,69 +17,63 @@ from wakeline.schemas import CSV_FIELDS, MOTION
 PROFILED_FIELDS = ("mmsi", *MOTION, "heading", "length_m", "width_m", "draft_m")
 VALUE_CLASSES = ("missing", "unreadable", "non_finite", "finite")
 
-# From narrowest to widest. Each numeric type holds those before it; a time mixes with no number.
-_TYPES = ("int", "bigint", "double", "timestamp", "string")
-_INT, _BIGINT, _DOUBLE, _TIMESTAMP, _STRING = range(len(_TYPES))
+# One bit per type. A value has the bits of all types that it fits, and a column those that all its values share.
+_INT, _BIGINT, _DOUBLE, _TIMESTAMP = 1, 2, 4, 8
+_NARROWEST_FIRST = {"int": _INT, "bigint": _BIGINT, "double": _DOUBLE, "timestamp": _TIMESTAMP}
 
 
-def _text_array(names: Sequence[str]) -> str:
-    return f"array({', '.join(map(repr, names))})"
-
-
-def _one_row_per_value(reports: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Each field's ``text`` beside the field's ``place`` in ``fields``, from 0."""
-    return reports.selectExpr(f"posexplode(array({', '.join(f'`{field}`' for field in fields)})) AS (place, text)")
-
-
-def _for_every_field(summary: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Name the rows of a summary by ``place``, and add those that it lacks because the input is empty."""
-    names = summary.sparkSession.sql(f"SELECT posexplode({_text_array(fields)}) AS (place, column_name)")
-    return names.join(summary, "place", "left")
+def _fitting_types(text: str) -> str:
+    return f"""CASE WHEN {text} RLIKE r'{INTEGER_PATTERN}' THEN
+                        CASE WHEN octet_length({text}) < 10 OR try_cast({text} AS INT) IS NOT NULL
+                             THEN {_INT | _BIGINT | _DOUBLE}
+                             WHEN try_cast({text} AS BIGINT) IS NOT NULL THEN {_BIGINT | _DOUBLE}
+                             ELSE {_DOUBLE} END
+                    WHEN {text} RLIKE r'{NUMBER_PATTERN}' THEN {_DOUBLE}
+                    WHEN {utc_time(text)} IS NOT NULL THEN {_TIMESTAMP}
+                    WHEN {text} != '' THEN 0 END"""
 
 
 def infer_schema(reports: DataFrame, fields: Sequence[str] = CSV_FIELDS) -> DataFrame:
     """The narrowest type that fits every value of each text column, and how many values it has. Nothing is sampled."""
-    narrowest = f"""CASE WHEN text RLIKE r'{INTEGER_PATTERN}' THEN
-                             CASE WHEN octet_length(text) < 10 OR try_cast(text AS INT) IS NOT NULL THEN {_INT}
-                                  WHEN try_cast(text AS BIGINT) IS NOT NULL THEN {_BIGINT}
-                                  ELSE {_DOUBLE} END
-                         WHEN text RLIKE r'{NUMBER_PATTERN}' THEN {_DOUBLE}
-                         WHEN {utc_time("text")} IS NOT NULL THEN {_TIMESTAMP}
-                         ELSE {_STRING} END"""
-    values = _one_row_per_value(reports, fields).where("text != ''")
-    seen = values.groupBy("place").agg(*named(types=f"bit_or(shiftleft(1, {narrowest}))", filled="count(*)"))
-    widest = f"""CASE WHEN types < {1 << _BIGINT} THEN {_INT} WHEN types < {1 << _DOUBLE} THEN {_BIGINT}
-                      WHEN types < {1 << _TIMESTAMP} THEN {_DOUBLE} WHEN types = {1 << _TIMESTAMP} THEN {_TIMESTAMP}
-                      ELSE {_STRING} END"""
-    return _for_every_field(seen, fields).select(
-        *named(
-            position="place + 1",
-            column_name="column_name",
-            data_type=f"{_text_array(_TYPES)}[{widest}]",
-            filled="coalesce(filled, 0)",
+    summaries = [
+        F.struct(
+            F.lit(field).alias("column_name"),
+            *named(types=f"bit_and({_fitting_types(f'`{field}`')})", filled=f"count_if(`{field}` != '')"),
         )
+        for field in fields
+    ]
+    narrowest = " ".join(f"WHEN field.types & {bit} > 0 THEN '{name}'" for name, bit in _NARROWEST_FIRST.items())
+    columns = reports.agg(F.array(*summaries).alias("fields")).selectExpr("posexplode(fields) AS (place, field)")
+    return columns.selectExpr(
+        "place + 1 AS position", "field.column_name", f"CASE {narrowest} ELSE 'string' END AS data_type", "field.filled"
     )
 
 
 def with_inferred_types(reports: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Cast text columns to the types that :func:`infer_schema` finds for them, which takes one more scan."""
-    casts = {}
-    for name, data_type in infer_schema(reports, fields).select("column_name", "data_type").collect() if fields else []:
-        casts[name] = utc_time(f"`{name}`") if data_type == "timestamp" else f"try_cast(`{name}` AS {data_type})"
+    if not fields:
+        return reports
+    casts = {
+        name: utc_time(f"`{name}`") if data_type == "timestamp" else f"try_cast(`{name}` AS {data_type})"
+        for name, data_type in infer_schema(reports, fields).select("column_name", "data_type").collect()
+    }
     return with_columns(reports, **casts)
 
 
 def column_profile(reports: DataFrame, fields: Sequence[str] = PROFILED_FIELDS) -> DataFrame:
     """Per numeric text column: its values by class, and the range and exact variety of the finite ones."""
-    values = evaluate_once(_one_row_per_value(reports, fields), value=number("text"))
+    texts = reports.select(F.posexplode(F.array(*fields)).alias("place", "text"))
+    values = evaluate_once(texts, value=number("text"))
     value_class = f"""CASE WHEN text IS NULL OR text = '' THEN 'missing' WHEN value IS NULL THEN 'unreadable'
                            WHEN {is_finite("value")} THEN 'finite' ELSE 'non_finite' END"""
     distinct = values.groupBy("place", *named(value_class=value_class, value=finite("value"))).count()
     counts = {name: f"sum(IF(value_class = '{name}', count, 0))" for name in VALUE_CLASSES}
     counts["distinct_values"] = "count(value)"
     profile = distinct.groupBy("place").agg(*named(**counts, min_value="min(value)", max_value="max(value)"))
+    # Every column gets its row, even if there are no reports.
+    names = reports.sparkSession.sql("SELECT posexplode(:fields) AS (place, column_name)", {"fields": list(fields)})
     filled = named(**{name: f"coalesce({name}, 0)" for name in counts})
-    return _for_every_field(profile, fields).select("column_name", *filled, "min_value", "max_value")
+    return names.join(profile, "place", "left").select("column_name", *filled, "min_value", "max_value")
 
 
 def daily_quality(reports: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from wakeline.functions.clock import HOUR, period_start, seconds_between, utc_da
 from wakeline.functions.rules import IS_CLEAN, rule_counts
 from wakeline.functions.text import INTEGER_PATTERN
 from wakeline.operators import quantiles
-from wakeline.operators.sequences import Sequence, with_neighbours
+from wakeline.operators.sequences import SequenceSpec, with_neighbours
 from wakeline.schemas import EVENT_FIELDS
 
 _PARTITION = ("topic", "partition")
@@ -58,7 +58,7 @@ def offset_gaps(valid: DataFrame, messages: DataFrame) -> DataFrame:
     A gap has ``expired`` if it lies below everything that the broker still holds of its partition.
     """
     known = valid.select(*_PARTITION, "offset").union(messages.select(*_PARTITION, "offset"))
-    offsets = Sequence(_PARTITION, "offset", "offset", _OFFSETS_PER_BLOCK)
+    offsets = SequenceSpec(_PARTITION, "offset", "offset", _OFFSETS_PER_BLOCK)
     gaps = with_neighbours(known, offsets, keep="next_offset > offset AND next_offset - 1 > offset")
     retained = messages.groupBy(*_PARTITION).agg(*named(oldest="min(offset)"))
     return gaps.join(retained, list(_PARTITION), "left").select(

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -75,18 +76,13 @@ def _headed_blocks(name: str, content: pa.Buffer, max_records: int | None) -> It
 
 def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The files at ``paths`` as rows, each with its place in the list as ``file_id``. A missing file has no row."""
-    rows = spark.createDataFrame([], "file_id BIGINT, file_name STRING, file_bytes BINARY")
-    for file_id, path in enumerate(paths):
-        file = Location(spark, path)
-        if not file.exists():
-            continue
-        # Spark's file scan gives no row for an empty file, which would make it look missing.
-        if file.read_bytes(1):
-            content = spark.read.format("binaryFile").load(literal_path(path))
-        else:
-            content = spark.sql("SELECT X'' AS content")
-        rows = rows.union(content.select(F.lit(file_id), F.lit(file.path.rpartition("/")[2]), "content"))
-    return rows
+    present = {file_id: file for file_id, path in enumerate(paths) if (file := Location(spark, path)).exists()}
+    listed = [(file_id, file.name, unquote(file.uri), not file.read_bytes(1)) for file_id, file in present.items()]
+    names = spark.createDataFrame(listed, "file_id BIGINT, file_name STRING, path STRING, is_empty BOOLEAN")
+    contents = spark.read.format("binaryFile").load(list({literal_path(file.path) for file in present.values()}))
+    filled = contents.join(F.broadcast(names), "path").selectExpr("file_id", "file_name", "content AS file_bytes")
+    # Spark's file scan gives no row for an empty file, which would make it look missing.
+    return filled.union(names.where("is_empty").selectExpr("file_id", "file_name", "X''"))
 
 
 def with_fault(files: DataFrame) -> DataFrame:

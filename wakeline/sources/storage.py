@@ -34,6 +34,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last step of the path."""
+        return self.path.rpartition("/")[2]
+
     @property
     def uri(self) -> str:
         """The absolute address, with its scheme, which means the same on every machine."""
@@ -62,10 +67,10 @@ class Location:
         """The value that :meth:`write_json` stored here."""
         return json.loads(self.read_bytes())
 
-    def write_json(self, value: Any) -> None:
+    def write_json(self, value: Any) -> Created:
         """Create a JSON file that readers see either whole or not at all."""
-        folder, _, name = self.path.rpartition("/")
-        draft = Location(self.spark, f"{folder or '.'}/.{name}.{uuid.uuid4().hex}")
+        folder, slash, name = self.path.rpartition("/")
+        draft = Location(self.spark, f"{folder}{slash}.{name}.{uuid.uuid4().hex}")
         stream = self._files.create(draft._path, False)
         try:
             stream.write(bytearray(json.dumps(value).encode()))
@@ -73,24 +78,22 @@ class Location:
             stream.close()
         if self.exists() or not self._files.rename(draft._path, self._path):
             raise FileExistsError(f"{self.path} was written by another job")
+        return Created(self.spark, self.path)
 
-    def new_folder(self, label: str) -> OwnFolder:
+    def new_folder(self, label: str) -> Created:
         """Create a folder below this one under a name that nothing else uses."""
-        return OwnFolder(self.spark, self.path, label)
-
+        folder = Created(self.spark, f"{self.path}/{label}-{uuid.uuid4().hex}")
+        self._files.mkdirs(folder._path)
+        return folder
 
-class OwnFolder(Location):
-    """A folder that this run created under a fresh name. Only such folders can be removed."""
 
-    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        self.name = f"{label}-{uuid.uuid4().hex}"
-        super().__init__(spark, f"{parent}/{self.name}")
-        self._files.mkdirs(self._path)
+class Created(Location):
+    """A file or folder that this run has just made. Nothing else can be removed through this module."""
 
     def remove(self) -> None:
-        """Remove the folder with everything in it."""
+        """Remove it with everything in it."""
         self._files.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
-        """Remove the folder when the Spark application ends."""
+        """Remove it when the Spark application ends."""
         self._files.deleteOnExit(self._path)

@@ -26,6 +26,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a Parquet file, or a growing folder of them, as a stream."""
+    if not Location(spark, path).exists():
+        raise FileNotFoundError(f"There is nothing to follow at {path}")
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -7,15 +7,16 @@ that dies midway leaves the table as it was. There is one writer at a time.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wakeline.functions import named
-from wakeline.sources.storage import Location, OwnFolder, literal_path
+from wakeline.sources.storage import Created, Location, literal_path
 
-# Superseded files stay for this many further versions, so that running readers can finish.
+# This many versions stay readable, so that running readers can finish.
 KEPT_VERSIONS = 20
 
 _COLUMNS_FILE = "columns.json"
@@ -52,7 +53,8 @@ class VersionedTable:
         self._columns = Location(spark, f"{path}/{_COLUMNS_FILE}")
         self._data = Location(spark, f"{path}/data")
         self._versions = Location(spark, f"{path}/versions")
-        self._last_used: dict[OwnFolder, int] = {}
+        self._own_folders: dict[str, Created] = {}
+        self._own_versions: deque[tuple[Created, set[str]]] = deque()
 
     def latest_version(self, before: int | None = None) -> int:
         """The newest version, or the newest below ``before``; -1 if there is none."""
@@ -96,9 +98,9 @@ class VersionedTable:
         folders.update(dict.fromkeys(written, folder.name))
         if not self._columns.exists():
             self._columns.write_json(self._ddl)
-        self._manifest(version).write_json(folders)
-        self._last_used[folder] = version
-        self._remove_superseded(set(folders.values()), version)
+        self._own_versions.append((self._manifest(version).write_json(folders), set(folders.values())))
+        self._own_folders[folder.name] = folder
+        self._remove_superseded()
 
     def upsert(
         self,
@@ -138,14 +140,14 @@ class VersionedTable:
             return {}
         return {int(part): folder for part, folder in self._manifest(version).read_json().items()}
 
-    def _remove_superseded(self, in_use: set[str], version: int) -> None:
-        """Remove the folders that this object wrote and that no recent version uses."""
-        for folder, last_used in list(self._last_used.items()):
-            if folder.name in in_use:
-                self._last_used[folder] = version
-            elif version - last_used > KEPT_VERSIONS:
-                folder.remove()
-                del self._last_used[folder]
+    def _remove_superseded(self) -> None:
+        """Of what this object wrote, remove the old versions and the folders that no kept version uses."""
+        while len(self._own_versions) > KEPT_VERSIONS:
+            manifest, _ = self._own_versions.popleft()
+            manifest.remove()
+        in_use = set().union(*(folders for _, folders in self._own_versions))
+        for name in self._own_folders.keys() - in_use:
+            self._own_folders.pop(name).remove()
 
 
 def read_any_table(spark: SparkSession, path: str) -> DataFrame:

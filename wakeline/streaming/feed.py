@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions import named
 from wakeline.operators import feed
 from wakeline.operators.events import encode_events
 from wakeline.sources.topics import Topic
-from wakeline.streaming.runtime import StreamJob
+from wakeline.streaming.runtime import StreamJob, read_appended
 
 
 def start_feed_publisher(
@@ -18,10 +18,13 @@ def start_feed_publisher(
 ) -> StreamJob:
     """Send each position frame, or each one inside ``box``, as a JSON event.
 
-    All other frames are skipped. Every batch reports its frames by kind as the observed metric ``frames``.
+    Errors, other message types and broken frames are listed in a table that :func:`read_skipped` returns. Every batch
+    also reports its frames by kind as the observed metric ``frames``.
     """
+    classified = feed.classify_frames(frames)
+    skipped = classified.where("kind != 'position'").select("received_at", "kind", "detail")
     by_kind = named(**{kind: f"count_if(kind = '{kind}')" for kind in feed.FRAME_KINDS})
-    positions = feed.position_frames(feed.classify_frames(frames).observe("frames", *by_kind))
+    positions = feed.position_frames(classified.observe("frames", *by_kind))
     if box is not None:
         positions = feed.within_box(positions, box)
     publisher = uuid.uuid5(uuid.NAMESPACE_URL, root).hex
@@ -29,4 +32,10 @@ def start_feed_publisher(
     def send(messages: DataFrame, batch_id: int) -> None:
         topic.publish(messages, token=f"{publisher}-{batch_id}")
 
-    return StreamJob(every).each_batch(encode_events(feed.frame_events(positions)).select("value"), root, send)
+    values = encode_events(feed.frame_events(positions)).select("value")
+    return StreamJob(every).each_batch(values, f"{root}/sent", send).append(skipped, f"{root}/skipped")
+
+
+def read_skipped(spark: SparkSession, root: str) -> DataFrame:
+    """The frames that the publisher under ``root`` didn't send: arrival, kind, and error text or message type."""
+    return read_appended(spark, f"{root}/skipped")

@@ -39,9 +39,8 @@ def start_matching(
     slots = f"explode(array({_slot('received_at', -MATCH_SECONDS)}, {_slot('received_at', MATCH_SECONDS)})) AS slot"
     same = [f"heard.{key} = sent.{key}" for key in ("mmsi", "longitude", "latitude", "slot")]
     near = [f"broker_time {side} INTERVAL {MATCH_SECONDS} SECONDS" for side in (">= received_at -", "<= received_at +")]
-    matches = sightings.selectExpr("*", slots).alias("heard").join(
-        sent.alias("sent"), F.expr(" AND ".join(same + near))
-    )
+    probes = sightings.selectExpr("*", slots).alias("heard")
+    matches = probes.join(sent.alias("sent"), F.expr(" AND ".join(same + near)))
     matches = matches.select(*(f"heard.{name}" for name in _SIGHTING), *LINEAGE, "broker_time")
     return StreamJob(every).append(matches.unionByName(sightings, allowMissingColumns=True), root)
 
