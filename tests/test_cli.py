@@ -69,6 +69,7 @@ def test_from_a_download_to_analysis(run, read):
 
 def test_from_a_download_through_the_topic_to_sql(run, read):
     assert run("load-day ~/day.csv.zst --table ~/days --date 2025-01-02") == "loaded\n"
+    run("load-day ~/day.csv.zst --table ~/days --date 2025-01-02 --if-exists fail", status=1)
     run("replay ~/day.csv.zst --broker ~/topic --max-records 1")
     run("publish --input ~/days --format parquet --broker ~/topic")
     run("ingest --broker ~/topic --root ~/ingest --start earliest")

@@ -2,6 +2,7 @@
 
 import codecs
 import json
+import signal
 import threading
 
 import pytest
@@ -152,6 +153,15 @@ def test_when_one_output_ends_the_other_is_stopped(spark, tmp_path):
     assert not any(query.isActive for query in job.queries)
 
 
+def test_an_interrupt_stops_both_outputs(spark, tmp_path):
+    deliver(tmp_path / "topic", "topic_messages", [])
+    job = ingest.start_ingest(spark, FolderTopic(str(tmp_path / "topic")), str(tmp_path / "job"), every="1 second")
+    with pytest.raises(KeyboardInterrupt):
+        threading.Timer(1, signal.raise_signal, [signal.SIGINT]).start()
+        job.wait()
+    assert not any(query.isActive for query in job.queries)
+
+
 def test_a_failing_output_stops_the_others_and_is_raised(spark, tmp_path):
     deliver(tmp_path / "topic", "topic_messages", messages([(0, b"")]))
     stream = FolderTopic(str(tmp_path / "topic")).subscribe(spark)

@@ -10,6 +10,8 @@ from wakeline.cli import batch, queries, streams
 from wakeline.cli.options import Command
 from wakeline.session import build_session
 
+logger = logging.getLogger(__name__)
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all subcommands."""
@@ -27,4 +29,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("wakeline").setLevel(logging.INFO)
-    return args.run(build_session(f"wakeline {args.command}"), args) or 0
+    try:
+        return args.run(build_session(f"wakeline {args.command}"), args) or 0
+    except (FileExistsError, FileNotFoundError) as error:
+        logger.error("%s", error)
+        return 1
+    except KeyboardInterrupt:
+        logger.info("Interrupted")
+        return 130

@@ -7,6 +7,8 @@ and Bryan, "Vessel Pattern Knowledge Discovery from AIS Data" (2013), with grid
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from wakeline.analytics.fixes import FIX_KEY
@@ -18,13 +20,15 @@ from wakeline.functions.clock import DAY, HOUR, period_number, seconds_between
 from wakeline.operators.joins import Lookup
 from wakeline.operators.sequences import SequenceSpec, runs, with_neighbours
 from wakeline.operators.spatial import usable_ports, with_port
-from wakeline.sources.scratch import materialize
+from wakeline.sources.scratch import materialize, materialize_measured
 
 # Slower vessels are fishing, drifting or manoeuvring rather than following a lane.
 TRANSIT_KNOTS = 5
 
-# It takes this many vessels to make a waypoint or a lane.
+# It takes at least this many vessels to make a waypoint or a lane. In a large fleet that many turn together anywhere
+# by chance, so the bar rises with the square root of its size.
 MIN_VESSELS = 3
+VESSELS_PER_ROOT_OF_FLEET = 0.1
 
 CORNER_TOLERANCE_DEGREES = 0.01
 MIN_TURN_DEGREES = 20
@@ -66,14 +70,14 @@ def _spread(cells: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def find_waypoints(segments: DataFrame, ports: DataFrame) -> DataFrame:
+def find_waypoints(segments: DataFrame, ports: DataFrame, min_vessels: int) -> DataFrame:
     """The ports, and the peaks in the density of turning vessels: ``waypoint``, position and ``radius_nm``."""
     axes = geo.unit_vector(geo.HERE)
     turns = with_columns(_turns(segments, ports), **geo.grid_cell(CELLS_PER_DEGREE), **axes)
     means = {axis: f"avg({axis})" for axis in axes}
     by_vessel = _spread(turns, 1).groupBy("cell_x", "cell_y", "mmsi").agg(*named(**means))
     density = by_vessel.groupBy("cell_x", "cell_y").agg(*named(vessels="count(*)", **means))
-    busy = with_columns(density.where(f"vessels >= {MIN_VESSELS}"), waypoint="concat_ws(':', 'turn', cell_x, cell_y)")
+    busy = with_columns(density.where(f"vessels >= {min_vessels}"), waypoint="concat_ws(':', 'turn', cell_x, cell_y)")
     best = _spread(busy, 2).groupBy("cell_x", "cell_y").agg(
         *named(best="max(struct(vessels, waypoint, home, x, y, z))")
     )
@@ -152,14 +156,15 @@ def _centre_lines(marks: DataFrame) -> DataFrame:
 def lane_network(fixes: DataFrame, ports: DataFrame) -> DataFrame:
     """One row per directed lane: its two waypoints with their positions, centre line, length, width and traffic."""
     in_transit = fixes.where(f"sog >= {TRANSIT_KNOTS}").select(*FIX_KEY, *geo.HERE, "sog")
-    segments = materialize(with_segment_number(in_transit), "segments")
-    waypoints = materialize(find_waypoints(segments, ports), "waypoints")
+    segments, fleet = materialize_measured(with_segment_number(in_transit), "segments", "approx_count_distinct(mmsi)")
+    min_vessels = max(MIN_VESSELS, int(VESSELS_PER_ROOT_OF_FLEET * math.sqrt(fleet)))
+    waypoints = materialize(find_waypoints(segments, ports, min_vessels), "waypoints")
     marks = materialize(resample(segments, STEP_SECONDS, carry=["segment_no", "sog"]).drop("fix_time"), "marks")
     on_lanes = materialize(_along_lanes(marks, _passages(marks, waypoints)), "lanes")
 
     passages = on_lanes.select(*_LANE, "mmsi", "since").distinct()
     traffic = passages.groupBy(*_LANE).agg(*named(passages="count(*)", vessels="count(DISTINCT mmsi)"))
-    lanes = _centre_lines(on_lanes).join(traffic.where(f"vessels >= {MIN_VESSELS}"), _LANE)
+    lanes = _centre_lines(on_lanes).join(traffic.where(f"vessels >= {min_vessels}"), _LANE)
     piece = geo.distance_nm(geo.position("centre_line[i]."), geo.position("corner."))
     pieces = f"transform(slice(centre_line, 2, {SECTIONS + 1}), (corner, i) -> {piece})"
     length = named(length_nm=f"aggregate({pieces}, 0D, (total, piece) -> total + piece)")

@@ -8,6 +8,7 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wakeline.functions import named, with_columns
 from wakeline.schemas import CSV_SCHEMA
@@ -35,8 +36,8 @@ def _first_line(file: Location) -> bytes:
     return next(filter(None, text.splitlines()), b"")
 
 
-def _files_by_header(folders: Iterable[Location]) -> dict[bytes, list[str]]:
-    """One copy of each day file, grouped by header line. A year folder holds a few hundred at most."""
+def _files_by_header(folders: Iterable[Location]) -> dict[tuple[bytes, bool], list[str]]:
+    """One copy of each day file, by header line and by whether it is compressed. A year has a few hundred at most."""
     groups = defaultdict(list)
     for folder in folders:
         entries = {entry.name: entry for entry in folder.entries() if not entry.name.startswith(("_", "."))}
@@ -49,7 +50,7 @@ def _files_by_header(folders: Iterable[Location]) -> dict[bytes, list[str]]:
             if entry.is_folder:
                 parts = (day / part.name for part in day.entries() if not part.name.startswith(("_", ".")))
             if header := next(filter(None, map(_first_line, parts)), None):
-                groups[header].append(literal_path(day.path))
+                groups[header, only_compressed].append(literal_path(day.path))
     return groups
 
 
@@ -84,9 +85,12 @@ def read_archive(
     groups = _files_by_header(root / year for year in sorted(set(map(str, years))))
     if not groups:
         raise FileNotFoundError(f"No CSV day files for the chosen years under {raw_root}")
-    tables = [spark.read.options(**CSV_OPTIONS, multiLine=multiline).csv(paths) for paths in groups.values()]
-    if numbered:
-        tables = [_numbered(table) for table in tables]
+    tables, cores = [], spark.sparkContext.defaultParallelism
+    for (_, compressed), paths in groups.items():
+        lines = spark.read.options(**CSV_OPTIONS, multiLine=multiline).csv(paths)
+        lines = _numbered(lines) if numbered else lines
+        # A compressed file is read by one task. If that would leave most cores idle, they share the later work.
+        tables.append(lines.repartition(cores, F.xxhash64(*lines)) if compressed and 2 * len(paths) < cores else lines)
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Sequence
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -77,7 +76,7 @@ def _headed_blocks(name: str, content: pa.Buffer, max_records: int | None) -> It
 def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The files at ``paths`` as rows, each with its place in the list as ``file_id``. A missing file has no row."""
     present = {file_id: file for file_id, path in enumerate(paths) if (file := Location(spark, path)).exists()}
-    listed = [(file_id, file.name, unquote(file.uri), not file.read_bytes(1)) for file_id, file in present.items()]
+    listed = [(file_id, file.name, file.qualified, not file.read_bytes(1)) for file_id, file in present.items()]
     names = spark.createDataFrame(listed, "file_id BIGINT, file_name STRING, path STRING, is_empty BOOLEAN")
     contents = spark.read.format("binaryFile").load(list({literal_path(file.path) for file in present.values()}))
     filled = contents.join(F.broadcast(names), "path").selectExpr("file_id", "file_name", "content AS file_bytes")
@@ -105,7 +104,8 @@ def unreadable_files(files: DataFrame) -> DataFrame:
 def text_blocks(files: DataFrame, max_records: int | None = None) -> DataFrame:
     """Blocks of ``lines`` from each readable file, at least one per file, beside the field names in its ``header``.
 
-    Unreadable files are named in the executors' logs and left out.
+    One task has to decompress a whole file, but that is quick. The blocks are then dealt out again, so the parsing of
+    even a single large file is shared. Unreadable files are named in the executors' logs and left out.
     """
     passed = [field for field in files.schema if field.name not in _CONTENT]
     passed_names = [field.name for field in passed]
@@ -133,7 +133,7 @@ def text_blocks(files: DataFrame, max_records: int | None = None) -> DataFrame:
                 yield as_batch(batch, blocks)
 
     blocks = files.mapInArrow(decompress, StructType(passed).add("header", "string").add("lines", "string"))
-    return with_columns(blocks, header=csv_fields("header"))
+    return with_columns(blocks.hint("rebalance"), header=csv_fields("header"))
 
 
 def read_records(files: DataFrame, fields: Sequence[str] = CSV_FIELDS, max_records: int | None = None) -> DataFrame:

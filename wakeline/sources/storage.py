@@ -39,9 +39,14 @@ class Location:
         """The last step of the path."""
         return self.path.rpartition("/")[2]
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path with its scheme, as Spark's file listings spell it."""
+        return self._files.makeQualified(self._path).toString()
+
     @property
     def uri(self) -> str:
-        """The absolute address, with its scheme, which means the same on every machine."""
+        """The absolute path as an escaped URI, for libraries other than Hadoop."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
     def exists(self) -> bool:

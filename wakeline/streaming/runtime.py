@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import signal
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -58,6 +60,21 @@ def _start_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+@contextmanager
+def _deferred_interrupts() -> Iterator[threading.Event]:
+    """Note a Ctrl-C, and raise it only after the block. In mid-call it would break the link to Spark."""
+    interrupted = threading.Event()
+    gets_signals = threading.current_thread() is threading.main_thread()
+    handler = signal.signal(signal.SIGINT, lambda *_: interrupted.set()) if gets_signals else None
+    try:
+        yield interrupted
+    finally:
+        if handler is not None:
+            signal.signal(signal.SIGINT, handler)
+    if interrupted.is_set():
+        raise KeyboardInterrupt
+
+
 class StreamJob:
     """Streaming queries that run and stop together. ``every`` is the time between micro-batches, if it runs on."""
 
@@ -89,12 +106,14 @@ class StreamJob:
         However the wait ends, by a failure or an interrupt too, all queries are stopped.
         """
         finished = all if self.every is None else any
-        try:
-            while not finished([query.awaitTermination(_POLL_SECONDS) for query in self.queries]):
-                self._check_progress()
-            self._check_progress()
-        finally:
-            self.stop()
+        with _deferred_interrupts() as interrupted:
+            try:
+                done = False
+                while not (done or interrupted.is_set()):
+                    done = finished([query.awaitTermination(_POLL_SECONDS) for query in self.queries])
+                    self._check_progress()
+            finally:
+                self.stop()
 
     def stop(self) -> None:
         """Stop all queries. Their checkpoints let a new job resume."""
