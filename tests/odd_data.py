@@ -6,7 +6,7 @@ import json
 import math
 import random
 from datetime import date, datetime, timedelta, timezone
-from itertools import pairwise
+from itertools import cycle, pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -132,9 +132,8 @@ def sail(mmsi: int, route: list[tuple], step: int, rng: random.Random, **fields)
     lines = []
     for (hour0, x0, y0), (hour1, x1, y1) in pairwise(route):
         east, north = (x1 - x0) * 60 * math.cos(math.radians(y0)), (y1 - y0) * 60
-        sog, cog = round(math.hypot(east, north) / (hour1 - hour0), 1), round(
-            math.degrees(math.atan2(east, north)) % 360
-        )
+        sog = round(math.hypot(east, north) / (hour1 - hour0), 1)
+        cog = round(math.degrees(math.atan2(east, north)) % 360)
         for second in range(int(hour0 * 3600) + mmsi % 7, int(hour1 * 3600), step):
             part = (second / 3600 - hour0) / (hour1 - hour0)
             x, y = (start + part * (end - start) + rng.uniform(-2e-4, 2e-4) for start, end in ((x0, x1), (y0, y1)))
@@ -164,9 +163,8 @@ def _tracks() -> list[dict]:
         )
         lines += sail(first + 1, [(-0.88, 180 + reach, y + 0.001), (1.12, 180 - reach, y + 0.001)], 120, rng)
     # A call with a silence of days in it, a vessel that lies still for three days, and one id on three transponders.
-    lines += sail(500000001, [(-60, *north), (-59.8, *north)], 600, rng) + sail(
-        500000001, [(30, *north), (31, *north)], 900, rng
-    )
+    lines += sail(500000001, [(-60, *north), (-59.8, *north)], 600, rng)
+    lines += sail(500000001, [(30, *north), (31, *north)], 900, rng)
     lines += sail(500000002, [(-30, 0.5, 0.5), (50, 0.5, 0.5)], 1800, rng, vessel_name="Straße", vessel_type="99")
     for step, name, route in (
         (310, "alpha", [(-7, 0.0, -0.5), (7, 1.0, 1.5)]),
@@ -178,40 +176,10 @@ def _tracks() -> list[dict]:
 
 
 def _odd_reports() -> list[dict]:
-    ids = [
-        None,
-        "",
-        " 7 ",
-        "7.0",
-        "7.9",
-        "+7",
-        "-7.9",
-        "7e0",
-        "NA",
-        "NaN",
-        "1e30",
-        "9007199254740993",
-        str(2**63),
-        "0x7",
-    ]
-    numbers = [
-        None,
-        "",
-        "NaN",
-        "nan",
-        "-Infinity",
-        "+inf",
-        "12,5",
-        "1d",
-        "0x1p1",
-        " 5.5\t",
-        ".5",
-        "5.",
-        "1e1",
-        "-0.0",
-        "0",
-    ]
-    numbers += ["-0.1", "90", "-90", "90.001", "102.3", "180", "-180", "180.001", "360", "360.1", "511"]
+    ids = [None, "", " 7 ", "7.0", "7.9", "+7", "-7.9", "7e0", "NA", "NaN"]
+    ids += ["1e30", "9007199254740993", str(2**63), "0x7"]
+    numbers = [None, "", "NaN", "nan", "-Infinity", "+inf", "12,5", "1d", "0x1p1", " 5.5\t", ".5", "5.", "1e1", "-0.0"]
+    numbers += ["0", "-0.1", "90", "-90", "90.001", "102.3", "180", "-180", "180.001", "360", "360.1", "511"]
     times = [None, "", "2025-01-01T00:00:00", "2025-01-01 00:00:00.5", "2025-02-30 00:00:00", "2025-1-1 00:00:00"]
     times += ["2025-01-01 24:00:00", " 2025-01-01 00:00:00", "1970-01-01 00:00:00", "2024-12-25 00:00:00"]
     times += ["2024-12-24 23:59:59", "2025-01-08 23:59:59", "2025-01-09 00:00:00"]
@@ -234,65 +202,84 @@ def _odd_reports() -> list[dict]:
 
 
 ODD_PAYLOADS = [
-    *(None, b"", b" \n\t", b"null", b"42", b"ping", b"[]", b'[{"mmsi":1}]', b'"{\\"mmsi\\":1}"', b'{"mmsi":1,"sog":2'),
-    *(
-        b"\xff\xfeabc",
-        b"cut \xe4\xb8",
-        b"\xef\xbb\xbf{}",
-        b'{"mmsi":1,"note":"a\t}',
-        b"{}",
-        b' {"MMSI":1} ',
-        b'{"mmsi":1} #x',
-    ),
-    *(b'{"mmsi":"7","sog":1}', b'{"mmsi":7.0,"sog":" 1e1 "}', b'{"mmsi":7.5}', b'{"mmsi":"7.5"}', b'{"mmsi":7e2}'),
-    *(b'{"mmsi":9223372036854775807}', b'{"mmsi":9223372036854775808,"cog":3}', b'{"mmsi":"9007199254740993"}'),
-    *(b'{"mmsi":[1],"sog":2}', b'{"mmsi":{"id":1},"sog":2}', b'{"mmsi":2,"sog":""}', b'{"mmsi":2,"cog":true}'),
-    *(b'{"mmsi":"3","sog":"slow"}', b'{"mmsi":null,"base_date_time":17,"longitude":181,"latitude":-91,"sog":-1}'),
-    *(b'{"site":{"mmsi":"x"},"mmsi":4,"a\\u00e9 b":[1,{}],"":false}', b'{"mmsi":5,"longitude":1,"latitude":2}'),
+    # Blank, or no JSON object.
+    None,
+    b"",
+    b" \n\t",
+    b"null",
+    b"42",
+    b"ping",
+    b"[]",
+    b'[{"mmsi":1}]',
+    b'"{\\"mmsi\\":1}"',
+    b'{"mmsi":1,"sog":2',
+    b"\xff\xfeabc",
+    b"cut \xe4\xb8",
+    b"\xef\xbb\xbf{}",
+    b'{"mmsi":1,"note":"a\t}',
+    # Well-formed, however odd.
+    b"{}",
+    b' {"MMSI":1} ',
+    b'{"mmsi":1} #x',
+    b'{"mmsi":9223372036854775807}',
+    b'{"mmsi":null,"base_date_time":17,"longitude":181,"latitude":-91,"sog":-1}',
+    b'{"site":{"mmsi":"x"},"mmsi":4,"a\\u00e9 b":[1,{}],"":false}',
+    b'{"mmsi":5,"longitude":1,"latitude":2,"site":"\xff"}',
+    # Wrongly typed, but repairable.
+    b'{"mmsi":"7","sog":1}',
+    b'{"mmsi":7.0,"sog":" 1e1 "}',
+    b'{"mmsi":700.00}',
+    b'{"mmsi":7e2}',
+    b'{"mmsi":"9007199254740993"}',
     b'{"mmsi":"6","base_date_time":"2025-03-09 02:30:00","longitude":"1.5","latitude":null}',
+    # Wrongly typed beyond repair.
+    b'{"mmsi":7.5}',
+    b'{"mmsi":"7.5"}',
+    b'{"mmsi":9223372036854775808,"cog":3}',
+    b'{"mmsi":[1],"sog":2}',
+    b'{"mmsi":{"id":1},"sog":2}',
+    b'{"mmsi":2,"sog":""}',
+    b'{"mmsi":2,"cog":true}',
+    b'{"mmsi":"3","sog":"slow"}',
 ]
 
 ODD_FRAMES = [
+    # No JSON object.
+    None,
+    "",
+    "pong",
+    "[]",
+    "{",
+    position_frame(1, 1, 1)[:-1],
+    f"[{position_frame(1, 1, 1)}]",
+    # Errors.
+    '{"error":"busy "}',
+    '{"error":7}',
+    r'{"error":"escaped"}',
+    position_frame(1, 1, 1, error=None),
+    # Other types.
+    "{}",
+    '{"MessageType":7}',
+    '{"MessageType":"Other"}',
+    position_frame(1, 1, 1, MessageType="positionreport"),
+    # No report where one is announced, before or after the announcement.
+    *(position_frame(1, 1, 1, Message=inner) for inner in (None, [], "", 7)),
     *(
-        None,
-        "",
-        "pong",
-        "[]",
-        "{",
-        '{"error":"busy "}',
-        '{"error":7}',
-        '{"MessageType":7}',
-        '{"MessageType":"Other"}',
-        "{}",
-    ),
-    *(
-        position_frame(1, 1, 1, error=None),
-        position_frame(1, 1, 1, MessageType="positionreport"),
-        position_frame(1, 1, 1)[:-1],
-    ),
-    *(position_frame(1, 1, 1, Message=inner) for inner in (None, [], {"PositionReport": []}, {"PositionReport": {}})),
-    *(
-        r'{"\u0065rror":"escaped"}',
-        f"[{position_frame(1, 1, 1)}]",
-        position_frame([7], {"x": 1}, 2),
-        position_frame(8, "", 2),
-    ),
-    *(
-        position_frame(1, 1, 1, Message=inner)
-        for inner in ("", 7, {"PositionReport": ""}, {"PositionReport": [{"Sog": 1}]})
-    ),
-    *(
-        position_frame("2", "1", 1),
-        position_frame(2.0, 60, -10),
-        position_frame(None, -30, 60),
-        position_frame(3, 181, 91),
-    ),
-    *(
-        position_frame(4, 180, 90) + " tail",
-        position_frame(5, 60.001, 0),
-        position_frame(6, 5, 5),
-        position_frame(6, 5, 5),
+        json.dumps({"Message": {"PositionReport": inner}, "MessageType": "PositionReport"})
+        for inner in (None, [], "", [{"Sog": 1}])
     ),
+    # Positions.
+    position_frame(1, 1, 1, Message={"PositionReport": {}}),
+    position_frame([7], {"x": 1}, 2),
+    position_frame(2**63, "", 2),
+    position_frame("2", "1", 1),
+    position_frame(2.0, 60, -10),
+    position_frame(None, -30, 60),
+    position_frame(3, 181, 91),
+    position_frame(4, 180, 90) + " tail",
+    position_frame(5, 60.001, 0),
+    position_frame(6, 5, 5),
+    position_frame(6, 5, 5),
 ]
 
 
@@ -350,26 +337,24 @@ def _day_files() -> list[tuple]:
 def _load_requests() -> list[tuple]:
     first, second = "2025-01-01", "2025-01-02"
     requests = [
-        *(
-            (1, 2025, first, "skip", 6),
-            (1, 2025, first, "fail", 2),
-            (1, None, first, None, 1),
-            (1, 2025, None, "skip", 2),
-        ),
-        *(
-            (1, 2025, first, "fail", 2),
-            (1, 2024, first, None, 2),
-            (1, None, first, "append", 2),
-            (1, None, first, None, 3),
-        ),
-        *((1, None, second, None, 1), (1, None, second, "overwrite", 4), (1, None, "2025-1-3", None, 1)),
-        *((2, None, None, "skip", 7), (2, None, "2023-12-31", None, 9), (2, None, "2024-02-30", None, 10)),
-        *(
-            (2, 25, None, None, 7),
-            (3, None, first, None, None),
-            (3, None, first, None, 99),
-            (3, None, second, None, 14),
-        ),
+        (1, 2025, first, "skip", 6),
+        (1, 2025, first, "fail", 2),
+        (1, None, first, None, 1),
+        (1, 2025, None, "skip", 2),
+        (1, 2025, first, "fail", 2),
+        (1, 2024, first, None, 2),
+        (1, None, first, "append", 2),
+        (1, None, first, None, 3),
+        (1, None, second, None, 1),
+        (1, None, second, "overwrite", 4),
+        (1, None, "2025-1-3", None, 1),
+        (2, None, None, "skip", 7),
+        (2, None, "2023-12-31", None, 9),
+        (2, None, "2024-02-30", None, 10),
+        (2, 25, None, None, 7),
+        (3, None, first, None, None),
+        (3, None, first, None, 99),
+        (3, None, second, None, 14),
     ]
     return [(request_id, *request) for request_id, request in enumerate(requests, start=1)][::-1]
 
@@ -379,15 +364,19 @@ def _ring(*corners: tuple | None) -> list[dict | None]:
 
 
 PORTS = [
-    *((1, "West", 179.7, 10.0, 2.0), (2, "East", -179.7, 10.0, 2.0), (4, "North", 180.0, 10.4, 3.0)),
-    *((3, "North", 180.0, 10.4, 1.5), (5, None, 179.72, 10.02, None), (6, "Shoal", 0.52, 0.5, NAN)),
-    *(
-        (7, "Wide", 0.3, 0.5, 40.0),
-        (8, "Pole", 0.0, 90.0, 1.0),
-        (9, "Lost", None, 1.0, 9.0),
-        (10, "Off", 6.0, 91.0, 9.0),
-    ),
-    *((11, "Vague", NAN, 6.0, 9.0), (13, "Left", 4.0, 5.0, 1.0), (12, "Right", 6.0, 5.0, 1.0)),
+    (1, "West", 179.7, 10.0, 2.0),
+    (2, "East", -179.7, 10.0, 2.0),
+    (4, "North", 180.0, 10.4, 3.0),
+    (3, "North", 180.0, 10.4, 1.5),
+    (5, None, 179.72, 10.02, None),
+    (6, "Shoal", 0.52, 0.5, NAN),
+    (7, "Wide", 0.3, 0.5, 40.0),
+    (8, "Pole", 0.0, 90.0, 1.0),
+    (9, "Lost", None, 1.0, 9.0),
+    (10, "Off", 6.0, 91.0, 9.0),
+    (11, "Vague", NAN, 6.0, 9.0),
+    (13, "Left", 4.0, 5.0, 1.0),
+    (12, "Right", 6.0, 5.0, 1.0),
 ]
 
 SEA_ZONES = [
@@ -402,50 +391,48 @@ SEA_ZONES = [
 ]
 
 FEED_BOXES = [
-    *((1, 1, -90, -180, 90, 180), (2, 2, 0, 179, 20, 180), (3, 2, 0, -180, 20, -179), (4, 2, 0, 179, 20, 180)),
-    *(
-        (5, 3, 5, 5, 5, 5),
-        (6, 4, 20, 0, 0, 20),
-        (7, 4, None, 0, 20, 20),
-        (8, 4, 0, 0, NAN, 20),
-        (9, 5, 60, -INF, INF, INF),
-    ),
+    (1, 1, -90, -180, 90, 180),
+    (2, 2, 0, 179, 20, 180),
+    (3, 2, 0, -180, 20, -179),
+    (4, 2, 0, 179, 20, 180),
+    (5, 3, 5, 5, 5, 5),
+    (6, 4, 20, 0, 0, 20),
+    (7, 4, None, 0, 20, 20),
+    (8, 4, 0, 0, NAN, 20),
+    (9, 5, 60, -INF, INF, INF),
 ]
 
 
+def _stored_events(events: list[tuple]) -> list[tuple]:
+    """Events in batches of a quarter of an hour, some of them late, with offset holes; then broken ones."""
+    stored = []
+    for i, (mmsi, second, *motion) in enumerate(events):
+        processed = second // 900 * 900 + 600.5 + (4000 if i % 11 == 0 else 0)
+        stored.append((mmsi, at(second), *motion, "ais-events", i % 3, i + 5 * (i // 50), at(processed)))
+    for i, motion in enumerate([(None,) * 4, (NAN,) * 4, (181, 0, -1, 361), (0, None, INF, 360)] * 4):
+        stored.append((i % 3 or None, None, *motion, ("Other", "ais-events", "é")[i % 3], 7 + i % 2, 3 * i, at(900000)))
+    return stored
+
+
+def _feed_frames(events: list[tuple]) -> list[tuple]:
+    """Frames at the edges of the minute in which a message matches; then odd ones about two minutes apart."""
+    shifts = cycle((0.25, 60.25, -59.75, 60.251))
+    frames = [(at(second + next(shifts)), position_frame(mmsi, x, y)) for mmsi, second, x, y, *_ in events[::3]]
+    frames += [(at(400000 + 120 * (i // 2) + i // 8 / 1000), frame) for i, frame in enumerate(ODD_FRAMES)]
+    return frames + [(at(905), position_frame(700000001, -0.0, 0))] * 2 + [(at(5808600.9), position_frame(8, 1, 1))]
+
+
 def odd_tables() -> dict[str, list]:
     """A world around the turn of the year, on longitude 180 and at the pole, with every kind of dirt in it."""
     tracks = _tracks()
     events = _events(tracks[::2])
     arrivals = _arrivals(events)
-    topic = [
-        row for row in messages(arrivals, first_offset=1 << 18) if row[2] % 97
-    ] + messages(arrivals[:9], 4, "Other")
-    stored = [
-        (
-            mmsi,
-            at(second),
-            *motion,
-            "ais-events",
-            i % 3,
-            i + 5 * (i // 50),
-            at(second // 900 * 900 + 600.5 + 4000 * (i % 11 == 0)),
-        )
-        for i, (mmsi, second, *motion) in enumerate(events)
-    ]
-    for i, motion in enumerate([(None,) * 4, (NAN, NAN, NAN, NAN), (181, 0, -1, 361), (0, None, INF, 360)] * 4):
-        stored.append((i % 3 or None, None, *motion, ("Other", "ais-events", "é")[i % 3], 7 + i % 2, 3 * i, at(900000)))
-    frames = [
-        (at(second + (0.25, 60.25, -59.75, 60.251)[i % 4]), position_frame(mmsi, x, y))
-        for i, (mmsi, second, x, y, *_) in enumerate(events[::3])
-    ]
-    frames += [(at(400000 + 120 * (i // 2) + i // 8 / 1000), frame) for i, frame in enumerate(ODD_FRAMES, start=1)]
-    frames += [(at(905), position_frame(700000001, -0.0, 0))] * 2 + [(at(5808600.9), position_frame(8, 1, 1))]
+    with_holes = [message for message in messages(arrivals, first_offset=1 << 18) if message[2] % 97]
     return {
         "daily_reports": numbered(tracks + _odd_reports() + tracks[::40])[::-1],
-        "topic_messages": topic,
-        "stored_events": stored,
-        "feed_frames": frames,
+        "topic_messages": with_holes + messages(arrivals[:9], 4, "Other"),
+        "stored_events": _stored_events(events),
+        "feed_frames": _feed_frames(events),
         "day_files": _day_files(),
         "load_requests": _load_requests(),
         "feed_boxes": FEED_BOXES,

@@ -7,6 +7,7 @@ import threading
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamReader
 
 from tests.odd_data import at, aware, deliver, event, messages, position_frame
 from tests.support import assert_matches_sql, assert_rows, records_of, rows_of, sql_records
@@ -14,7 +15,7 @@ from wakeline.jobs.publish import publish_reports
 from wakeline.plans import events, events_sql, feed, feed_sql, inputs_sql
 from wakeline.schemas import EVENT_FIELDS, LINEAGE, TABLE_SCHEMAS
 from wakeline.sources.tables import stream_parquet
-from wakeline.sources.topics import FolderTopic, KafkaTopic
+from wakeline.sources.topics import MESSAGE_COLUMNS, FolderTopic, KafkaTopic
 from wakeline.streaming import ingest
 from wakeline.streaming.feed import read_skipped, start_feed_publisher
 from wakeline.streaming.runtime import StreamJob, read_appended
@@ -188,3 +189,13 @@ def test_kafka_options():
     assert topic.source_options("earliest") == shared | {"subscribe": "ais-events", "startingOffsets": "earliest"}
     assert json.loads(topic.source_options({0: 42})["startingOffsets"]) == {"ais-events": {"0": 42}}
     assert topic.source_options(aware(1))["startingTimestamp"] == "1735689601000"
+
+
+def test_kafka_records_become_the_same_messages_as_a_folder_gives(spark, monkeypatch):
+    # A record with the columns of Spark's Kafka source, made up for the test.
+    record = (None, event(1, 0, 2, 3), "ais-events", 4, 5, aware(6))
+    columns = "key BINARY, value BINARY, topic STRING, partition INT, offset LONG, timestamp TIMESTAMP"
+    monkeypatch.setattr(DataStreamReader, "load", lambda _: spark.createDataFrame([record], columns))
+    subscribed = KafkaTopic("broker.invalid:9092").subscribe(spark)
+    assert subscribed.columns == list(MESSAGE_COLUMNS)
+    assert_rows(subscribed, [("ais-events", 4, 5, at(6), event(1, 0, 2, 3))])

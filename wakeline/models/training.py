@@ -69,7 +69,7 @@ class StoredModel(ABC):
     """Which examples have an answer to learn from or be tested on."""
 
     metrics: dict[str, str]
-    """Aggregates that judge the predictions of the rows for which ``tested`` is true."""
+    """Aggregates that rate the predictions of the rows for which ``tested`` is true."""
 
     def __init__(self, path: str) -> None:
         self.path = path
