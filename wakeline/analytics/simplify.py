@@ -21,7 +21,9 @@ from wakeline.operators.sequences import SequenceSpec, running_total, with_neigh
 from wakeline.sources.scratch import materialize
 
 TOLERANCE_DEGREES = 0.002
-TASK_FIXES = 500_000
+
+# The longest line that one task simplifies, which takes about 300 MB.
+TASK_FIXES = 1_500_000
 
 # Distances this close count as equal, so that floating-point noise doesn't choose between fixes.
 _TIE = 1e-12
