@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+from functools import cache
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from wakeline.functions import named
-from wakeline.sources.storage import Location, literal_path
+from wakeline.sources.storage import Created, Location, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -17,32 +18,68 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="wakeline-")
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
     if not runs_on_one_machine(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wakeline-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _local_root()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+def _new_folder(spark: SparkSession, label: str) -> Created:
     folder = Location(spark, _shared_root(spark)).new_folder(f"wakeline-{label}")
     folder.remove_at_exit()
-    return folder.path
+    return folder
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once into a scratch table, which cuts their lineage and gives the planner their real size."""
-    path = scratch_folder(rows.sparkSession, label)
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    return _new_folder(spark, label).path
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("append").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
-def materialize_measured(rows: DataFrame, label: str, measure: str = "count(*)") -> tuple[DataFrame, int | float]:
-    """:func:`materialize` rows and take one aggregate of them in the same pass; 0 if there are none."""
+def _store_measured(rows: DataFrame, path: str, measure: str) -> tuple[DataFrame, int | float]:
     observation = Observation()
-    stored = materialize(rows.observe(observation, *named(measure=f"coalesce({measure}, 0)")), label)
+    stored = _store(rows.observe(observation, *named(measure=f"coalesce({measure}, 0)")), path)
     return stored, observation.get["measure"]
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute rows once into a scratch table, which cuts their lineage and gives the planner their real size."""
+    return _store(rows, scratch_folder(rows.sparkSession, label))
+
+
+def materialize_measured(rows: DataFrame, label: str, measure: str = "count(*)") -> tuple[DataFrame, int | float]:
+    """:func:`materialize` rows and take one aggregate of them in the same pass; 0 if there are none."""
+    return _store_measured(rows, scratch_folder(rows.sparkSession, label), measure)
+
+
+class Workspace:
+    """Scratch tables that are removed at the end of a ``with`` block, so no result may still depend on them."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._folder = _new_folder(spark, label)
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._folder.remove()
+
+    def store(self, rows: DataFrame, label: str) -> DataFrame:
+        """Like :func:`materialize`."""
+        return _store(rows, self._folder.new_folder(label).path)
+
+    def store_measured(self, rows: DataFrame, label: str, measure: str = "count(*)") -> tuple[DataFrame, int | float]:
+        """Like :func:`materialize_measured`."""
+        return _store_measured(rows, self._folder.new_folder(label).path, measure)
