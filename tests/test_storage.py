@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import rows_of
+from tests.support import rows_of, settings
 from wakeline.sources import scratch, versioned
 from wakeline.sources.storage import Location
 from wakeline.sources.versioned import VersionedTable, these_parts
@@ -21,10 +21,24 @@ def add_up(rows):
     return rows.groupBy("key").sum("total").toDF("key", "total")
 
 
-def test_scratch_lies_in_the_shared_checkpoint_folder(spark):
-    folder = scratch.scratch_folder(spark, "test")
-    assert folder.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
-    assert folder != scratch.scratch_folder(spark, "test")
+def test_scratch_lies_in_the_shared_checkpoint_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.wakeline.test.shared")
+    with settings(spark, {"spark.wakeline.test.shared": str(tmp_path)}):
+        folder = scratch.scratch_folder(spark, "test")
+        assert folder.startswith(str(tmp_path)) and folder != scratch.scratch_folder(spark, "test")
+
+
+def test_local_scratch_leaves_the_session_as_it_is(spark):
+    scratch.scratch_folder(spark, "test")
+    assert spark.sparkContext.getCheckpointDir() is None
+
+
+def test_a_workspace_removes_its_tables(spark):
+    with scratch.Workspace(spark, "test") as workspace:
+        stored, total = workspace.store_measured(spark.range(5), "numbers", "sum(id)")
+        files = stored.inputFiles()
+        assert (stored.count(), total) == (5, 10)
+    assert files and not any(Location(spark, file).exists() for file in files)
 
 
 def test_a_cluster_without_a_shared_folder_is_an_error(spark, monkeypatch):
