@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wakeline.functions import evaluate_once, named, with_columns
 from wakeline.llm.quality_views import VIEWS, describe
@@ -101,22 +102,28 @@ def _has_both_classes(rows: pa.Table) -> bool:
 def _fit_view(view: str, training: pa.Table, calibration: pa.Table, penalty: float) -> Linear:
     """Fit a view, then rescale its log-odds on true labels that it hasn't seen, by Platt's method."""
     raw = fit_logistic(_matrix(training, view), training["label"].to_numpy(), penalty)
-    good = calibration["label"].to_numpy() == 1
-    softened = np.where(good, (good.sum() + 1) / (good.sum() + 2), 1 / ((~good).sum() + 2))
-    (slope,), bias = fit_logistic(raw.of(_matrix(calibration, view))[:, None], softened, penalty=0.1)
+    odds = raw.of(_matrix(calibration, view))
+    (slope,), bias = fit_logistic(odds[:, None], calibration["label"].to_numpy(), penalty=0.1)
     return Linear(tuple(slope * weight for weight in raw.weights), slope * raw.bias + bias)
 
 
 def _pseudo_labels(unlabelled: DataFrame, model: QualityModel, count: int, confidence: float) -> pa.Table:
-    """The ``count`` documents that each ``teacher`` view is surest of, in the proportions of the classes."""
-    good_share = 1 / (1 + np.exp(-model.prior))
+    """The ``count`` documents that each ``teacher`` view is surest of, in the proportions of the classes.
+
+    A document on which the views are sure of opposite labels teaches nothing, as one of them must be wrong.
+    """
+    good_share, sure = 1 / (1 + np.exp(-model.prior)), np.log(confidence / (1 - confidence))
+    high, low = max(sure, model.prior + np.log(2)), min(-sure, model.prior - np.log(2))
+    odds = evaluate_once(unlabelled, **{f"{view}_odds": model.views[view].expression(view) for view in VIEWS})
+    both = ", ".join(f"{view}_odds" for view in VIEWS)
+    undisputed = odds.where(f"greatest({both}) < {high}D OR least({both}) > {low}D")
     choices = []
-    for view, linear in model.views.items():
-        for label, sign, share in ((1, 1, good_share), (0, -1, 1 - good_share)):
-            needed = max(np.log(confidence / (1 - confidence)), sign * model.prior + np.log(2))
-            sure = evaluate_once(unlabelled, doubt=f"{-sign} * {linear.expression(view)}").where(f"doubt <= {-needed}D")
-            surest = sure.orderBy("doubt", "doc_id").limit(round(count * share))
-            choices.append(surest.selectExpr("doc_id", *VIEWS, f"{label} AS label", f"'{view}' AS teacher"))
+    for view in VIEWS:
+        good = undisputed.where(f"{view}_odds >= {high}D").orderBy(F.desc(f"{view}_odds"), "doc_id")
+        bad = undisputed.where(f"{view}_odds <= {low}D").orderBy(f"{view}_odds", "doc_id")
+        for label, surest, share in ((1, good, good_share), (0, bad, 1 - good_share)):
+            lesson = named(label=str(label), teacher=f"'{view}'")
+            choices.append(surest.limit(round(count * share)).select("doc_id", *VIEWS, *lesson))
     return reduce(DataFrame.unionByName, choices).toArrow()
 
 
