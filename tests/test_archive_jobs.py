@@ -1,5 +1,6 @@
 """Batch cleaning from CSV files, type inference, day loads and compaction."""
 
+import random
 from datetime import date, datetime
 
 import pytest
@@ -13,10 +14,9 @@ from wakeline.jobs.day_load import DayExistsError, load_day, load_days
 from wakeline.operators.cleaning import clean_positions
 from wakeline.operators.explore import REPLAY_ROWS, head_rows
 from wakeline.quality.reports import infer_schema
-from wakeline.sources.csv_archive import read_archive, stream_archive
-from wakeline.sources.tables import read_table
-from wakeline.streaming.files import start_file_cleaning
-from wakeline.streaming.runtime import read_appended
+from wakeline.sources.csv_archive import read_archive
+from wakeline.sources.tables import read_table, replace_table
+from wakeline.streaming.files import read_cleaned, start_file_cleaning
 
 SHORT_HEADER = "mmsi,latitude,longitude,vessel_name"
 SHORT_SCHEMA = "mmsi STRING, latitude STRING, longitude STRING, vessel_name STRING"
@@ -46,7 +46,7 @@ def test_cleaning_binds_columns_by_name_and_reads_each_day_once(spark, raw, tmp_
         run.table.select("mmsi", "longitude", "latitude", "sog", "vessel_name"),
         [(1, -180.0, 90.0, None, ' A, "B" \\'), (3, 120.0, 10.0, None, None)],
     )
-    assert run.input_schema.names == SHORT_HEADER.split(",")
+    assert run.input_schema.names == ["line_id", "file_date", *SHORT_HEADER.split(",")]
     assert [run.counts[name] for name in ("input_rows", "clean_rows", "removed_rows")] == [4, 2, 2]
     assert_rows(clean_positions(run.table), run.table)
 
@@ -66,6 +66,53 @@ def test_a_fake_archive_is_found_before_the_processed_table_is_touched(spark, ra
     assert spark.read.parquet(output).count() == 2
 
 
+def test_a_cut_archive_among_many_leaves_the_processed_table_readable(spark, raw, tmp_path):
+    output, rng = str(tmp_path / "processed"), random.Random(1)
+    clean_archive(spark, str(raw), output)
+    content = archive(SHORT_HEADER, *(f"{i},1,1,{rng.randbytes(50).hex()}" for i in range(20_000)))
+    for day in range(2, 12):
+        put(raw, f"2025-01-{day:02}", SHORT_HEADER, "4,4,4,whole", suffix=".csv.zst")
+    # Cut short on purpose, far behind its header.
+    (raw / "2025" / "ais-2025-01-12.csv.zst").write_bytes(content[:-1000])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        clean_archive(spark, str(raw), output)
+    assert spark.read.parquet(output).count() == 2
+
+
+def test_a_failed_check_replaces_nothing(spark, tmp_path):
+    def refuse(rows):
+        raise ValueError(f"{rows.count()} rows are too few")
+
+    replace_table(spark.range(5), str(tmp_path))
+    with pytest.raises(ValueError, match="2 rows"):
+        replace_table(spark.range(2), str(tmp_path), check=refuse)
+    assert spark.read.parquet(str(tmp_path)).count() == 5
+
+
+@pytest.mark.parametrize("suffix", [".csv", ".csv.zst"])
+def test_headers_are_read_to_their_real_end(spark, tmp_path, suffix):
+    wide = "x" * 9000
+    put(tmp_path, "2024-01-01", *[""] * 9000, "mmsi,sog", "1,2", suffix=suffix)
+    put(tmp_path, "2024-01-02", f"{wide},mmsi,sog", ",3,4", suffix=suffix)
+    put(tmp_path, "2024-01-03", f"{wide},sog,mmsi", ",6,5", suffix=suffix)
+    assert_rows(read_archive(spark, str(tmp_path)).select("mmsi", "sog"), ["12", "34", "56"])
+
+
+def test_the_file_stream_takes_one_copy_of_each_day_like_the_batch_job(spark, tmp_path):
+    def run():
+        start_file_cleaning(spark, str(raw), str(tmp_path / "job"), SHORT_SCHEMA, files_per_batch=1).wait()
+        return read_cleaned(spark, str(tmp_path / "job"))
+
+    raw = tmp_path / "raw zone"
+    put(raw, "2025-01-01", SHORT_HEADER, "1,1,1,compressed twin", suffix=".csv.zst")
+    put(raw, "2025-01-01", SHORT_HEADER, "1,1,1,plain twin")
+    put(raw, "2025-01-02", SHORT_HEADER, "2,1,1,compressed", suffix=".csv.zst")
+    processed = clean_archive(spark, str(raw), str(tmp_path / "processed")).table
+    assert_rows(run(), processed)
+    put(raw, "2025-01-02", SHORT_HEADER, "2,1,1,unpacked later")
+    assert_rows(run(), processed)
+
+
 def test_cleaning_never_replaces_the_raw_zone(spark, raw):
     with pytest.raises(ValueError, match="folder of its own"):
         clean_archive(spark, str(raw), str(raw))
@@ -106,8 +153,8 @@ def test_cleaning_can_type_the_other_columns_too(spark, tmp_path):
 
 def test_the_file_stream_cleans_each_file_once_and_refuses_swapped_columns(spark, tmp_path):
     def run():
-        start_file_cleaning(stream_archive(spark, str(tmp_path / "raw"), SHORT_SCHEMA), str(tmp_path / "job")).wait()
-        return read_appended(spark, str(tmp_path / "job")).select("mmsi", "vessel_name")
+        start_file_cleaning(spark, str(tmp_path / "raw"), str(tmp_path / "job"), SHORT_SCHEMA).wait()
+        return read_cleaned(spark, str(tmp_path / "job")).select("mmsi", "vessel_name")
 
     put(tmp_path / "raw", "2025-01-01", SHORT_HEADER, "1,1,1,a", "2,91,1,b")
     assert_rows(run(), [(1, "a")])

@@ -51,8 +51,8 @@ def test_from_a_download_to_analysis(run, read):
     assert "bad_config" in run("land ~/day.csv.zst --zones ~/zones --year 2024 --date 2025-01-02", status=1)
     raw = "--input ~/zones/0/raw"
     run(f"clean {raw} --output ~/processed --years 2025")
-    run(f"clean-stream {raw} --suffix .csv.zst --root ~/incremental")
-    assert read("processed", "*") == read("incremental/table", "*")
+    run(f"clean-stream {raw} --root ~/incremental --batch-size 1")
+    assert read("processed", "*") == [row[:-1] for row in read("incremental/table", "*")]
     assert read("processed", "mmsi", "vessel_name") == [(7, "Alpha"), (7, "Beta")]
     run(f"quarantine {raw} --output ~/quarantine")
     assert read("quarantine", "mmsi", "reasons") == [("8", "bad_coordinates")]

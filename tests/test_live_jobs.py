@@ -1,5 +1,7 @@
 """Live tables and stored merges end up the same however their input is batched, ordered and repeated."""
 
+import os
+import time
 from datetime import timedelta
 
 import pytest
@@ -14,7 +16,7 @@ from wakeline.sources.tables import read_table, stream_parquet
 from wakeline.sources.topics import FolderTopic
 from wakeline.sources.versioned import VersionedTable, read_any_table
 from wakeline.streaming import geofence, live, matching, metrics, vessels
-from wakeline.streaming.runtime import LateMessagesError, table_path
+from wakeline.streaming.runtime import StreamJob, read_appended, table_path
 
 TABLES = odd_tables()
 IN_BROKER_ORDER = sorted(TABLES["topic_messages"], key=lambda message: message[3])
@@ -33,6 +35,12 @@ def shuffled_thirds(rows):
     ]
 
 
+def newest_first(rows):
+    """Four deliveries that go back in time, the last with retries of the first."""
+    quarters = [rows[len(rows) * i // 4 : len(rows) * (i + 1) // 4] for i in reversed(range(4))]
+    return [*quarters[:3], quarters[3] + quarters[0][::5]]
+
+
 def start_geofence(stream, root):
     return geofence.start_geofence(stream, table(stream.sparkSession, "sea_zones", TABLES["sea_zones"]), root)
 
@@ -50,6 +58,9 @@ def run_after_each(spark, folder, start, deliveries):
         pytest.param(live.start_live_events, thirds, live_sql.STREAM_DEDUPE_EVENTS, id="live events"),
         pytest.param(vessels.start_sessions, thirds, live_sql.STREAM_VESSEL_SESSIONS, id="sessions"),
         pytest.param(metrics.start_window_traffic, thirds, live_sql.STREAM_WINDOW_TRAFFIC, id="windows"),
+        pytest.param(live.start_live_events, newest_first, live_sql.STREAM_DEDUPE_EVENTS, id="live events backward"),
+        pytest.param(vessels.start_sessions, newest_first, live_sql.STREAM_VESSEL_SESSIONS, id="sessions backward"),
+        pytest.param(metrics.start_window_traffic, newest_first, live_sql.STREAM_WINDOW_TRAFFIC, id="windows backward"),
         pytest.param(start_geofence, thirds, live_sql.STREAM_GEOFENCE_ALERTS, id="geofence"),
         pytest.param(start_geofence, shuffled_thirds, live_sql.STREAM_GEOFENCE_ALERTS, id="geofence in any order"),
         pytest.param(vessels.start_latest_positions, shuffled_thirds, live_sql.STREAM_LATEST_POSITION, id="positions"),
@@ -63,20 +74,21 @@ def test_batches_and_restarts_dont_change_the_result(spark, odd_dir, tmp_path, s
 @pytest.fixture
 def crash_after_commit(monkeypatch):
     """Make the next change of any versioned table die right after it has been committed."""
-    replace = VersionedTable.replace
+    commit = VersionedTable._commit
 
-    def replace_and_die(*args, **kwargs):
-        monkeypatch.setattr(VersionedTable, "replace", replace)
-        replace(*args, **kwargs)
+    def commit_and_die(*args):
+        monkeypatch.setattr(VersionedTable, "_commit", commit)
+        commit(*args)
         raise OSError("crash made up for the test")
 
-    return lambda: monkeypatch.setattr(VersionedTable, "replace", replace_and_die)
+    return lambda: monkeypatch.setattr(VersionedTable, "_commit", commit_and_die)
 
 
 @pytest.mark.parametrize(
     ("start", "sql"),
     [
         pytest.param(vessels.start_sessions, live_sql.STREAM_VESSEL_SESSIONS, id="sessions"),
+        pytest.param(metrics.start_window_traffic, live_sql.STREAM_WINDOW_TRAFFIC, id="windows"),
         pytest.param(metrics.start_reject_rate, live_sql.STREAM_REJECT_RATE, id="reject rate"),
         pytest.param(start_geofence, live_sql.STREAM_GEOFENCE_ALERTS, id="geofence"),
     ],
@@ -100,23 +112,38 @@ def test_a_straggler_joins_two_sessions_across_midnight(spark, tmp_path):
     assert (session.end_time - session.start_time, session.events) == (timedelta(seconds=3400), 3)
 
 
-def test_messages_from_beyond_the_kept_state_are_never_lost_silently(spark, tmp_path):
-    deliveries = [messages([(second, event(1, second, 0, 0))], i) for i, second in enumerate((500_000, 500_001, 0))]
-    with pytest.raises(LateMessagesError):
-        run_after_each(spark, tmp_path / "bounded", live.start_live_events, deliveries)
+def test_messages_from_weeks_back_still_count_once(spark, tmp_path):
+    seconds = (5_000_000, 500_000, 0, 5_000_000)
+    deliveries = [messages([(second, event(1, second, 0, 0))], i) for i, second in enumerate(seconds)]
+    assert run_after_each(spark, tmp_path, live.start_live_events, deliveries).count() == 3
+
+
+@pytest.mark.parametrize("name", ["topic_messages", "feed_frames"])
+def test_a_file_that_is_a_month_old_is_still_read(spark, tmp_path, name):
+    for number, age_days in enumerate((0, 30)):
+        deliver(tmp_path / "input", name, TABLES[name][:2])
+        modified = time.time() - age_days * 86_400
+        os.utime(tmp_path / "input" / f"{number:03d}.parquet", (modified, modified))
+        stream = stream_parquet(spark, str(tmp_path / "input"), TABLE_SCHEMAS[name])
+        StreamJob().append(stream, str(tmp_path / "job")).wait()
+    assert read_appended(spark, str(tmp_path / "job")).count() == 4
 
-    def start_unbounded(stream, root):
-        return live.start_live_events(stream, root, max_disorder=None)
 
-    assert run_after_each(spark, tmp_path / "unbounded", start_unbounded, deliveries).count() == 3
+def test_a_small_delivery_writes_only_its_own_positions(spark, tmp_path):
+    before = set(run_after_each(spark, tmp_path, vessels.start_latest_positions, [IN_BROKER_ORDER]).inputFiles())
+    after = run_after_each(spark, tmp_path, vessels.start_latest_positions, [messages([(0, event(1, 0, 0, 0))], 9)])
+    assert before < set(after.inputFiles())
+    assert spark.read.parquet(*set(after.inputFiles()) - before).count() == 1
 
 
-@pytest.mark.parametrize("feed_leads", [True, False])
-def test_matching_doesnt_depend_on_which_stream_is_ahead(spark, odd_dir, tmp_path, feed_leads):
+@pytest.mark.parametrize("order", ["feed leads", "topic leads", "opposite directions"])
+def test_matching_doesnt_depend_on_which_stream_is_ahead(spark, odd_dir, tmp_path, order):
     frames = sorted(TABLES["feed_frames"], key=lambda frame: frame[0])
-    steps = zip([frames, [], []], thirds(IN_BROKER_ORDER)) if feed_leads else zip(
-        thirds(frames), [IN_BROKER_ORDER, [], []]
-    )
+    steps = {
+        "feed leads": zip([frames, [], []], thirds(IN_BROKER_ORDER)),
+        "topic leads": zip(thirds(frames), [IN_BROKER_ORDER, [], []]),
+        "opposite directions": zip(newest_first(frames), [*thirds(IN_BROKER_ORDER), []]),
+    }[order]
     for new_frames, new_messages in steps:
         deliver(tmp_path / "frames", "feed_frames", new_frames)
         deliver(tmp_path / "topic", "topic_messages", new_messages)
@@ -124,7 +151,8 @@ def test_matching_doesnt_depend_on_which_stream_is_ahead(spark, odd_dir, tmp_pat
         matching.start_matching(
             feed, FolderTopic(str(tmp_path / "topic")).subscribe(spark), str(tmp_path / "job")
         ).wait()
-    assert_matches_sql(matching.read_matches(spark, str(tmp_path / "job")), odd_dir, live_sql.STREAM_FEED_TOPIC_MATCH)
+    stored = read_any_table(spark, table_path(str(tmp_path / "job")))
+    assert_matches_sql(stored, odd_dir, live_sql.STREAM_FEED_TOPIC_MATCH)
 
 
 def test_merged_positions_dont_depend_on_the_order_of_deliveries(spark, odd_dir, tmp_path):

@@ -92,3 +92,20 @@ def test_only_folders_of_the_same_run_are_ever_removed(spark, counters, tmp_path
     assert sorted(int(file.stem) for file in tmp_path.glob("versions/*.json")) == [0, 3, 100]
     assert rows_of(counters.read(before=100)) == [(1, 4), (11, 1)]
     assert rows_of(counters.read()) == [(1, 5), (11, 1)]
+
+
+def test_appends_are_compacted_and_remember_what_they_added(spark, counters, monkeypatch):
+    monkeypatch.setattr(versioned, "FOLDERS_PER_PART", 2)
+    for version in (0, 1, 2, 2, 3):
+        assert rows_of(counters.append(ones(spark, version), version)) == [(version, 1)]
+    assert rows_of(counters.read()) == [(key, 1) for key in range(4)]
+    assert len(counters.read().inputFiles()) == 2
+
+
+def test_what_earlier_runs_have_superseded_is_listed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "KEPT_VERSIONS", 2)
+    for key in range(5):
+        VersionedTable(spark, str(tmp_path), "key BIGINT, total BIGINT").replace(ones(spark, key))
+    listed = versioned.open_table(spark, str(tmp_path)).superseded_paths()
+    needed = [path for path in tmp_path.glob("*/0*") if str(path) not in listed]
+    assert len(listed) == 6 and sorted(int(path.name[:9]) for path in needed) == [3, 3, 4, 4]

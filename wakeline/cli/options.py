@@ -70,16 +70,19 @@ TOPIC = (
 STREAM = (
     option("--root", "folder for the job's tables and checkpoints; use the same one to resume"),
     option("--every", "run on with this interval, such as '30 seconds', instead of ending when idle", default=None),
+    option("--batch-size", "the most files, or Kafka messages, in one micro-batch", type=int, default=None),
 )
 START = option("--start", 'latest, earliest, or offsets by partition as {"0": 42}', type=_start, default="latest")
 
 
-def topic_of(args: Namespace) -> Topic:
-    """The topic that the ``TOPIC`` options name."""
+def topic_of(args: Namespace, batch_size: int | None = None) -> Topic:
+    """The topic that the ``TOPIC`` options name, to be read in micro-batches of at most ``batch_size``."""
     if args.broker.startswith(KAFKA_PREFIX):
         settings = dict(pair.split("=", 1) for pair in args.kafka_option)
+        if batch_size is not None:
+            settings["maxOffsetsPerTrigger"] = str(batch_size)
         return KafkaTopic(args.broker.removeprefix(KAFKA_PREFIX), args.topic, settings)
-    return FolderTopic(args.broker, args.topic)
+    return FolderTopic(args.broker, args.topic, batch_size)
 
 
 def reports_of(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -11,8 +11,6 @@ from wakeline.jobs.registry import VesselRegistry
 from wakeline.operators.events import RejectPolicy
 from wakeline.operators.feed import BoundingBox
 from wakeline.schemas import CSV_SCHEMA, TABLE_SCHEMAS
-from wakeline.sources.csv_archive import stream_archive
-from wakeline.sources.raw_zone import ARCHIVE_SUFFIX, PLAIN_SUFFIX
 from wakeline.sources.tables import stream_parquet
 from wakeline.streaming.feed import start_feed_publisher
 from wakeline.streaming.files import start_file_cleaning
@@ -37,11 +35,11 @@ _FRAMES = option("--frames", "Parquet folder to which the feed's receiver adds r
 
 
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
-    return topic_of(args).subscribe(spark, pin_start(spark, args.root, args.start))
+    return topic_of(args, args.batch_size).subscribe(spark, pin_start(spark, args.root, args.start))
 
 
 def _frames(spark: SparkSession, args: Namespace) -> DataFrame:
-    return stream_parquet(spark, args.frames, TABLE_SCHEMAS["feed_frames"])
+    return stream_parquet(spark, args.frames, TABLE_SCHEMAS["feed_frames"], args.batch_size)
 
 
 @command(
@@ -50,7 +48,7 @@ def _frames(spark: SparkSession, args: Namespace) -> DataFrame:
 )
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Consume the event topic into a valid and a rejected table."""
-    start_ingest(spark, topic_of(args), args.root, args.start, args.policy, args.every).wait()
+    start_ingest(spark, topic_of(args, args.batch_size), args.root, args.start, args.policy, args.every).wait()
 
 
 @command(option("--ingest-root", "root of the ingest job"), *STREAM)
@@ -73,13 +71,13 @@ def feed(spark: SparkSession, args: Namespace) -> None:
 
 @command(
     option("--input", "raw zone with a folder of CSV day files per year"),
-    option("--suffix", "which form of the day files to follow", choices=[PLAIN_SUFFIX, ARCHIVE_SUFFIX], default=".csv"),
     option("--schema", "the files' columns as DDL, if they aren't the usual 17", default=CSV_SCHEMA),
+    option("--multiline", "allow line breaks within quoted values", action="store_true"),
     *STREAM,
 )
 def clean_stream(spark: SparkSession, args: Namespace) -> None:
     """Clean day files as they land."""
-    start_file_cleaning(stream_archive(spark, args.input, args.schema, args.suffix), args.root, args.every).wait()
+    start_file_cleaning(spark, args.input, args.root, args.schema, args.multiline, args.every, args.batch_size).wait()
 
 
 @command(option("job", "the table to keep", choices=list(LIVE_JOBS)), *_SUBSCRIBER)

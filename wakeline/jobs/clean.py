@@ -54,11 +54,13 @@ def clean_archive(
 ) -> CleaningRun:
     """Clean the CSV day files of the chosen year folders into one Parquet table.
 
-    Columns that cleaning doesn't type stay text, unless ``infer_types`` is set.
+    Rows keep their ``line_id`` and ``file_date``, so track analysis can start from the table. Columns that cleaning
+    doesn't type stay text, unless ``infer_types`` is set.
     """
-    reports = read_archive(spark, raw_root, years, multiline)
+    reports = read_archive(spark, raw_root, years, multiline, numbered=True)
     if infer_types:
-        reports = with_inferred_types(reports, [name for name in reports.columns if name.lower() not in NUMERIC_FIELDS])
+        texts = [name for name, kind in reports.dtypes if kind == "string" and name.lower() not in NUMERIC_FIELDS]
+        reports = with_inferred_types(reports, texts)
     return write_clean(reports, output)
 
 

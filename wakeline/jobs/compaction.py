@@ -19,11 +19,13 @@ def compact_valid_table(valid: DataFrame, output: str, rows_per_file: int = ROWS
     """Replace ``output`` by the valid events, partitioned by ``event_day``, and return it. The input isn't touched.
 
     An event without a time goes to the day on which it was processed. Rebalancing gives a quiet day one file and
-    splits a busy one over as many tasks as its size calls for.
+    splits a busy one over as many tasks as its size calls for. The rows are counted before they replace anything.
     """
+
+    def check(compacted: DataFrame) -> None:
+        expected, written = valid.count(), compacted.count()
+        if written != expected:
+            raise CompactionError(f"Compaction gave {written} rows for {output}, but the input has {expected}")
+
     dated = valid.select(*named(event_day=utc_day("coalesce(base_date_time, processed_at)")), *valid.drop("event_day"))
-    compacted = replace_table(dated.hint("rebalance", "event_day"), output, "event_day", rows_per_file)
-    expected, written = valid.count(), compacted.count()
-    if written != expected:
-        raise CompactionError(f"{output} holds {written} rows, but the input has {expected}")
-    return compacted
+    return replace_table(dated.hint("rebalance", "event_day"), output, "event_day", rows_per_file, check)

@@ -28,7 +28,8 @@ def load_days(reports: DataFrame, table: str) -> None:
 
     The old files of a day stay in place until the new ones are complete.
     """
-    writer = reports.withColumn("year", F.year("file_date")).write.partitionBy("year", "file_date")
+    days = reports.withColumn("year", F.year("file_date")).hint("rebalance", "file_date")
+    writer = days.write.partitionBy("year", "file_date")
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
 
 

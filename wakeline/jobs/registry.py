@@ -21,7 +21,8 @@ class VesselRegistry:
 
     A report can come again in another day's file, so adding up deliveries would count it twice. The registry
     therefore rests on the fixes it has seen and on one record per vessel and day. A delivery rewrites only the days
-    it has reports for, and the result is the same in whatever order, and however often, files are merged.
+    it has reports for, and folds only the vessels of those days again. The result is the same in whatever order, and
+    however often, files are merged.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -36,7 +37,11 @@ class VesselRegistry:
         stale = self._fixes.changed_since(self._days.latest_version())
         records = fold_records(as_records(self._fixes.read(stale)), ["mmsi", *named(day=self._days.part)])
         self._days.replace(records, stale, version)
-        self._vessels.replace(without_dates(fold_records(self._days.read())), version=version)
+
+        touched = self._days.read(self._days.changed_since(self._vessels.latest_version())).select("mmsi")
+        refolded = without_dates(fold_records(self._days.read().join(touched, "mmsi", "left_semi")))
+        others = self._vessels.read().join(touched, "mmsi", "left_anti")
+        self._vessels.replace(others.unionByName(refolded), version=version)
 
     def read(self) -> DataFrame:
         """The registry as of the last finished merge."""

@@ -22,7 +22,7 @@ def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the raw topic into a table of clean, timely events without producer retries."""
     root = scratch_folder(spark, "live")
     live.start_live_events(_subscribe(spark, data_dir), root).wait()
-    return read_appended(spark, root)
+    return live.read_live_events(spark, root)
 
 
 def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def stream_feed_topic_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the feed's positions against the topic, to see which of them never reach it."""
     root = scratch_folder(spark, "matches")
     matching.start_matching(stream_table(spark, data_dir, "feed_frames"), _subscribe(spark, data_dir), root).wait()
-    return matching.read_matches(spark, root)
+    return matching.feed_matches(spark, root).read()
 
 
 def history_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Stream state grows with hours of traffic, so it is kept off the heap and saved as a change log.
-PREFERRED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+PREFERRED_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
 
 
 def build_session(name: str = "wakeline") -> SparkSession:

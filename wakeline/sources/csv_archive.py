@@ -8,32 +8,33 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wakeline.functions import named, with_columns
-from wakeline.schemas import CSV_SCHEMA
 from wakeline.sources.raw_zone import ARCHIVE_SUFFIX, PLAIN_SUFFIX, day_of_file
 from wakeline.sources.storage import Location, literal_path
+from wakeline.sources.tables import file_stream
 
 # RFC 4180 quoting, in which the quote is the only escape; left unset, the second escape swallows NUL characters.
 # With enforceSchema off, a file whose header differs from the schema fails the read instead of binding by position.
 CSV_OPTIONS = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "enforceSchema": False}
 
-_HEADER_BYTES = 1 << 12
-# Enough of a Zstandard file to hold its first block, which is at most 128 KiB.
-_FIRST_BLOCK_BYTES = 1 << 18
+_CHUNK_BYTES = 1 << 12
+_LISTING_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 def _first_line(file: Location) -> bytes:
-    if file.path.endswith(".zst"):
-        start = pa.py_buffer(file.read_bytes(_FIRST_BLOCK_BYTES))
+    """The first line that isn't blank, however long it is and however far down; empty if there is none."""
+    with file.open() as stored:
+        stream = pa.input_stream(stored, compression="zstd") if file.path.endswith(".zst") else stored
+        unfinished = b""
         try:
-            text = pa.input_stream(start, compression="zstd").read(_HEADER_BYTES)
+            while chunk := stream.read(_CHUNK_BYTES):
+                *lines, unfinished = (unfinished + chunk).replace(b"\r", b"\n").split(b"\n")
+                if header := next(filter(bytes.strip, lines), None):
+                    return header
         except OSError as error:
             raise ValueError(f"{file.path} is not Zstandard data") from error
-    else:
-        text = file.read_bytes(_HEADER_BYTES)
-    return next(filter(None, text.splitlines()), b"")
+    return unfinished if unfinished.strip() else b""
 
 
 def _files_by_header(folders: Iterable[Location]) -> dict[tuple[bytes, bool], list[str]]:
@@ -54,7 +55,7 @@ def _files_by_header(folders: Iterable[Location]) -> dict[tuple[bytes, bool], li
     return groups
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
+def with_line_numbers(lines: DataFrame) -> DataFrame:
     """Put ``line_id`` and ``file_date`` first, from each line's place in its file unless the file has them."""
     if {"line_id", "file_date"} <= set(lines.columns):
         return with_columns(lines, line_id="bigint(line_id)", file_date="date(file_date)")
@@ -85,26 +86,16 @@ def read_archive(
     groups = _files_by_header(root / year for year in sorted(set(map(str, years))))
     if not groups:
         raise FileNotFoundError(f"No CSV day files for the chosen years under {raw_root}")
-    tables, cores = [], spark.sparkContext.defaultParallelism
-    for (_, compressed), paths in groups.items():
-        lines = spark.read.options(**CSV_OPTIONS, multiLine=multiline).csv(paths)
-        lines = _numbered(lines) if numbered else lines
-        # A compressed file is read by one task. If that would leave most cores idle, they share the later work.
-        tables.append(lines.repartition(cores, F.xxhash64(*lines)) if compressed and 2 * len(paths) < cores else lines)
+    tables = [spark.read.options(**CSV_OPTIONS, multiLine=multiline).csv(paths) for paths in groups.values()]
+    tables = map(with_line_numbers, tables) if numbered else tables
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
-def stream_archive(
-    spark: SparkSession,
-    raw_root: str,
-    schema: str = CSV_SCHEMA,
-    suffix: str = PLAIN_SUFFIX,
-    multiline: bool = False,
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """Follow the day files with one ``suffix`` as they land. A file with another header stops the stream."""
-    reader = spark.readStream.schema(schema).options(**CSV_OPTIONS, multiLine=multiline)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark ignores files a week older than the newest, which would lose days copied in later.
-    return reader.option("maxFileAge", "36500d").csv(f"{literal_path(raw_root)}/*/*{suffix}")
+def follow_day_files(spark: SparkSession, raw_root: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the ``path`` of each plain or compressed file that lands, without opening it.
+
+    ``day_file`` is the same path, or that of the folder if the day comes in parts.
+    """
+    pattern = f"{literal_path(raw_root)}/*/*{{{PLAIN_SUFFIX},{ARCHIVE_SUFFIX}}}"
+    files = file_stream(spark, _LISTING_SCHEMA, files_per_batch).format("binaryFile").load(pattern)
+    return files.selectExpr("path", r"regexp_replace(path, r'(\.csv(?:\.zst)?)/[^/]+\z', '$1') AS day_file")

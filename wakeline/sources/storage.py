@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import json
 import re
 import uuid
@@ -22,6 +23,24 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
 
 
+class _InputStream(io.RawIOBase):
+    """A Hadoop input stream as a Python file."""
+
+    def __init__(self, stream: Any) -> None:
+        self._stream = stream
+
+    def readable(self) -> bool:
+        return True
+
+    def read(self, size: int = -1) -> bytes:
+        return bytes(self._stream.readAllBytes() if size < 0 else self._stream.readNBytes(size))
+
+    def close(self) -> None:
+        if not self.closed:
+            self._stream.close()
+        super().close()
+
+
 class Location:
     """A path on HDFS, an object store or a local disk, reached with the session's Hadoop settings."""
 
@@ -60,13 +79,14 @@ class Location:
         children = self._files.listStatus(self._path)
         return sorted(Entry(child.getPath().getName(), child.isDirectory()) for child in children)
 
-    def read_bytes(self, limit: int | None = None) -> bytes:
+    def open(self) -> io.RawIOBase:
+        """This file, for reading from its start."""
+        return _InputStream(self._files.open(self._path))
+
+    def read_bytes(self, limit: int = -1) -> bytes:
         """The content of a small file, or the first ``limit`` bytes of any file."""
-        stream = self._files.open(self._path)
-        try:
-            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
-        finally:
-            stream.close()
+        with self.open() as stream:
+            return stream.read(limit)
 
     def read_json(self) -> Any:
         """The value that :meth:`write_json` stored here."""

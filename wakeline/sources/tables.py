@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from wakeline.schemas import TABLE_SCHEMAS
+from wakeline.sources.scratch import Workspace
 from wakeline.sources.storage import Location, literal_path
 
 # Stored tables avoid the SQL keywords that jobs, like the broker, use as column names.
 LINEAGE_NAMES = {"partition_no": "partition", "offset_no": "offset"}
 
+# Unless a number of files is asked for, a backlog is worked off in micro-batches of this size.
+BATCH_BYTES = 64 << 30
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies: one Parquet file, or a folder of them."""
@@ -24,13 +31,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table.withColumnsRenamed(LINEAGE_NAMES)
 
 
+def file_stream(spark: SparkSession, schema: str | StructType, files_per_batch: int | None = None) -> DataStreamReader:
+    """The reader of all file streams. It takes every new file, however old it is, in batches of bounded size."""
+    size = {"maxBytesPerTrigger": BATCH_BYTES} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    # By default Spark ignores files a week older than the newest, which would lose exports that are copied in later.
+    return spark.readStream.schema(schema).options(maxFileAge="36500d", **size)
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a Parquet file, or a growing folder of them, as a stream."""
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"There is nothing to follow at {path}")
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, schema, files_per_batch).option("recursiveFileLookup", True)
     # The file source takes a lone file only when it is named by a pattern.
     folder, slash, name = literal_path(path.rstrip("/")).rpartition("/")
     pattern = "{" + name.replace(",", r"\,") + "}"
@@ -52,10 +64,31 @@ def _check_replaceable(rows: DataFrame, folder: Location, content_prefix: str) -
         raise ValueError(f"{folder.path} is also the input; give the table a folder of its own")
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: str | None = None, rows_per_file: int = 0) -> DataFrame:
-    """Write rows as the whole Parquet table at ``path``, in place of an earlier one, and return that table."""
-    spark = rows.sparkSession
-    _check_replaceable(rows, Location(spark, path), f"{partition_by}=" if partition_by else "part-")
-    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", maxRecordsPerFile=rows_per_file)
-    writer.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(literal_path(path)).select(*(f"`{name}`" for name in rows.columns))
+def replace_table(
+    rows: DataFrame,
+    path: str,
+    partition_by: str | None = None,
+    rows_per_file: int = 0,
+    check: Callable[[DataFrame], None] = lambda _: None,
+) -> DataFrame:
+    """Write rows as the whole Parquet table at ``path``, and return that table.
+
+    An earlier table stays as it is until all new rows are stored in the shared folder and ``check`` has raised no
+    error on them, so bad input can't destroy it.
+    """
+    spark, folder = rows.sparkSession, Location(rows.sparkSession, path)
+    _check_replaceable(rows, folder, f"{partition_by}=" if partition_by else "part-")
+
+    def write(final: DataFrame) -> DataFrame:
+        writer = final.write.mode("overwrite").options(partitionOverwriteMode="static", maxRecordsPerFile=rows_per_file)
+        writer.parquet(path, partitionBy=partition_by)
+        return spark.read.schema(rows.schema).parquet(literal_path(path)).select(*(f"`{c}`" for c in rows.columns))
+
+    if not folder.entries():
+        table = write(rows)
+        check(table)
+        return table
+    with Workspace(spark, "replacement") as workspace:
+        staged = workspace.store(rows, "rows")
+        check(staged)
+        return write(staged)

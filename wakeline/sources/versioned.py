@@ -1,14 +1,15 @@
 """Upserts on plain Parquet.
 
 A table is divided into numbered parts, such as days. A change writes only the parts it touches into a new folder and
-then records, in one small file, which folder holds each part. Readers therefore never see half a change, and a job
+then records, in one small file, which folders hold each part. Readers therefore never see half a change, and a job
 that dies midway leaves the table as it was. There is one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Callable
+from collections import Counter, deque
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,6 +20,9 @@ from wakeline.sources.storage import Created, Location, literal_path
 # This many versions stay readable, so that running readers can finish.
 KEPT_VERSIONS = 20
 
+# A part that appends have spread over this many folders is rewritten into one.
+FOLDERS_PER_PART = 32
+
 _COLUMNS_FILE = "columns.json"
 
 PartFilter = Callable[[int], bool]
@@ -39,17 +43,28 @@ def parts_from(first: int) -> PartFilter:
     return lambda part: part >= first
 
 
+class _Piece(NamedTuple):
+    """The rows of one part that one change wrote."""
+
+    part: int
+    folder: str
+
+
 class VersionedTable:
     """A Parquet table whose parts are replaced atomically. ``part`` is the expression that numbers a row's part.
 
-    Streams pass their batch id as the ``version`` of a change, so that a repeated batch changes nothing.
+    Streams pass their batch id as the ``version`` of a change, so that a repeated batch changes nothing. If
+    ``newest`` names columns, the others are a key, and of a key's rows only the greatest by those columns is read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, part: str = "0") -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, part: str = "0", newest: Sequence[str] = ()
+    ) -> None:
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
-        self._ddl = schema
         self.part = part
+        self._ddl = schema
+        self._newest = list(newest)
         self._columns = Location(spark, f"{path}/{_COLUMNS_FILE}")
         self._data = Location(spark, f"{path}/data")
         self._versions = Location(spark, f"{path}/versions")
@@ -60,24 +75,20 @@ class VersionedTable:
         """The newest version, or the newest below ``before``; -1 if there is none."""
         if before and self._manifest(before - 1).exists():
             return before - 1
-        names = [entry.name for entry in self._versions.entries() if not entry.name.startswith(".")]
-        numbers = [int(name.removesuffix(".json")) for name in names]
-        return max((number for number in numbers if before is None or number < before), default=-1)
+        return max((number for number in self._numbers() if before is None or number < before), default=-1)
 
     def read(self, parts: PartFilter = every_part, before: int | None = None) -> DataFrame:
         """The chosen parts as they are now, or as they were before the version ``before``."""
-        paths = [
-            literal_path(f"{self._data.path}/{folder}/part={part}")
-            for part, folder in self._folders(before).items()
-            if parts(part)
-        ]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        rows = self._scan(piece for piece in self._pieces(before) if parts(piece.part))
+        if not self._newest:
+            return rows
+        key = [name for name in self.schema.names if name not in self._newest]
+        greatest = rows.groupBy(*key).agg(*named(newest=f"max(struct({', '.join(self._newest)}))"))
+        return greatest.select(*key, "newest.*").select(*self.schema.names)
 
     def changed_since(self, version: int) -> PartFilter:
         """The filter for the parts that were written or emptied after a version."""
-        return these_parts({part for part, _ in self._folders(version + 1).items() ^ self._folders().items()})
+        return these_parts({piece.part for piece in self._pieces(version + 1) ^ self._pieces()})
 
     def replace(
         self, rows: DataFrame, parts: PartFilter = every_part, version: int | None = None, part: str | None = None
@@ -87,20 +98,22 @@ class VersionedTable:
             version = self.latest_version() + 1
         elif self._manifest(version).exists():
             return
-        folder = self._data.new_folder(f"{version:09d}")
-        arranged = rows.select(*self.schema.names, *named(part=part or self.part)).hint("rebalance", "part")
-        arranged.write.mode("append").partitionBy("part").parquet(folder.path)
-
-        written = [int(entry.name.removeprefix("part=")) for entry in folder.entries() if entry.is_folder]
-        if strays := [number for number in written if not parts(number)]:
+        written = self._write(rows, f"{version:09d}", part)
+        if strays := [piece.part for piece in written if not parts(piece.part)]:
             raise ValueError(f"Rows belong to parts that aren't being replaced: {strays}")
-        folders = {number: name for number, name in self._folders(version).items() if not parts(number)}
-        folders.update(dict.fromkeys(written, folder.name))
-        if not self._columns.exists():
-            self._columns.write_json(self._ddl)
-        self._own_versions.append((self._manifest(version).write_json(folders), set(folders.values())))
-        self._own_folders[folder.name] = folder
-        self._remove_superseded()
+        self._commit(version, {piece for piece in self._pieces(version) if not parts(piece.part)} | written)
+
+    def append(self, rows: DataFrame, version: int) -> DataFrame:
+        """Add rows beside the stored ones, and return what this version added, even if it did so in an earlier run."""
+        label = f"{version:09d}-added"
+        if not self._manifest(version).exists():
+            pieces = self._pieces(version)
+            folders = Counter(piece.part for piece in pieces)
+            if scattered := {part for part, count in folders.items() if count >= FOLDERS_PER_PART}:
+                compacted = self._write(self.read(these_parts(scattered), version), f"{version:09d}")
+                pieces = {piece for piece in pieces if piece.part not in scattered} | compacted
+            self._commit(version, pieces | self._write(rows, label))
+        return self._scan(piece for piece in self._pieces(version + 1) if piece.folder.startswith(label))
 
     def upsert(
         self,
@@ -130,15 +143,47 @@ class VersionedTable:
         finally:
             delivery.unpersist()
 
+    def superseded_paths(self) -> list[str]:
+        """The files and folders that none of the last ``KEPT_VERSIONS`` needs, whichever run wrote them."""
+        numbers = self._numbers()
+        expired, kept = numbers[:-KEPT_VERSIONS], numbers[-KEPT_VERSIONS:]
+        in_use = {piece.folder for number in kept for piece in self._pieces(number + 1)}
+        # A folder beyond the newest version may belong to a change that is still being written.
+        finished = [entry.name for entry in self._data.entries() if kept and int(entry.name[:9]) <= kept[-1]]
+        unused = [f"{self._data.path}/{name}" for name in finished if name not in in_use]
+        return [self._manifest(number).path for number in expired] + unused
+
     def _manifest(self, version: int) -> Location:
         return self._versions / f"{version:09d}.json"
 
-    def _folders(self, before: int | None = None) -> dict[int, str]:
-        """The folder that holds each part."""
+    def _numbers(self) -> list[int]:
+        names = [entry.name for entry in self._versions.entries() if not entry.name.startswith(".")]
+        return sorted(int(name.removesuffix(".json")) for name in names)
+
+    def _pieces(self, before: int | None = None) -> set[_Piece]:
         version = self.latest_version(before)
-        if version < 0:
-            return {}
-        return {int(part): folder for part, folder in self._manifest(version).read_json().items()}
+        return {_Piece(*piece) for piece in self._manifest(version).read_json()} if version >= 0 else set()
+
+    def _scan(self, pieces: Iterable[_Piece]) -> DataFrame:
+        paths = [literal_path(f"{self._data.path}/{folder}/part={part}") for part, folder in sorted(pieces)]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame, label: str, part: str | None = None) -> set[_Piece]:
+        folder = self._data.new_folder(label)
+        self._own_folders[folder.name] = folder
+        arranged = rows.select(*self.schema.names, *named(part=part or self.part)).hint("rebalance", "part")
+        arranged.write.mode("append").partitionBy("part").parquet(folder.path)
+        parts = [entry.name.removeprefix("part=") for entry in folder.entries() if entry.is_folder]
+        return {_Piece(int(number), folder.name) for number in parts}
+
+    def _commit(self, version: int, pieces: set[_Piece]) -> None:
+        if not self._columns.exists():
+            self._columns.write_json({"schema": self._ddl, "newest": self._newest})
+        manifest = self._manifest(version).write_json(sorted(pieces))
+        self._own_versions.append((manifest, {piece.folder for piece in pieces}))
+        self._remove_superseded()
 
     def _remove_superseded(self) -> None:
         """Of what this object wrote, remove the old versions and the folders that no kept version uses."""
@@ -150,7 +195,13 @@ class VersionedTable:
             self._own_folders.pop(name).remove()
 
 
+def open_table(spark: SparkSession, path: str) -> VersionedTable | None:
+    """The versioned table at ``path``, for reading; None if there is none."""
+    columns = Location(spark, f"{path}/{_COLUMNS_FILE}")
+    return VersionedTable(spark, path, **columns.read_json()) if columns.exists() else None
+
+
 def read_any_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows at ``path``, be it a versioned table, the output of a stream or plain Parquet."""
-    columns = Location(spark, f"{path}/{_COLUMNS_FILE}")
-    return VersionedTable(spark, path, columns.read_json()).read() if columns.exists() else spark.read.parquet(path)
+    table = open_table(spark, path)
+    return table.read() if table else spark.read.parquet(path)

@@ -2,16 +2,69 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from wakeline.functions.rules import IS_CLEAN
 from wakeline.operators.cleaning import cast_numeric, cleaning_counts
-from wakeline.streaming.runtime import StreamJob
+from wakeline.schemas import CSV_SCHEMA
+from wakeline.sources.csv_archive import CSV_OPTIONS, follow_day_files, with_line_numbers
+from wakeline.sources.storage import Location, literal_path
+from wakeline.streaming.runtime import StreamJob, table_path
+
+logger = logging.getLogger(__name__)
 
+_COMPRESSED = ".zst"
 
-def start_file_cleaning(reports: DataFrame, root: str, every: str | None = None) -> StreamJob:
-    """Append the clean rows of a stream of raw reports, with all their columns, by the rules of the batch job.
 
-    Every batch reports its row counts as the observed metric ``cleaning``.
+def _one_copy_per_day(spark: SparkSession, files: dict[str, str], root: str, batch_id: int) -> list[str]:
+    """Of a batch's paths, each with its day file, those of the copy that counts.
+
+    The plain copy does, as in the batch job, unless the compressed one was taken before the plain one landed. Each
+    batch first records the compressed copies taken so far, so that a repeat of it chooses alike.
     """
-    return StreamJob(every).append(cast_numeric(reports).observe("cleaning", *cleaning_counts()).where(IS_CLEAN), root)
+    record = Location(spark, f"{root}/compressed/{batch_id}.json")
+    if not record.exists():
+        earlier = Location(spark, f"{root}/compressed/{batch_id - 1}.json").read_json() if batch_id else []
+        archives = {day for day in files.values() if day.endswith(_COMPRESSED)}
+        alone = {day for day in archives if not Location(spark, day.removesuffix(_COMPRESSED)).exists()}
+        record.write_json(sorted(alone.union(earlier)))
+    taken = set(record.read_json())
+
+    def counts(day: str) -> bool:
+        return day in taken if day.endswith(_COMPRESSED) else day + _COMPRESSED not in taken
+
+    return [literal_path(path) for path, day in files.items() if counts(day)]
+
+
+def start_file_cleaning(
+    spark: SparkSession,
+    raw_root: str,
+    root: str,
+    schema: str = CSV_SCHEMA,
+    multiline: bool = False,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+) -> StreamJob:
+    """Append the clean rows of each day that lands, plain or compressed, to a Parquet table, as the batch job would.
+
+    The table has a partition per ``batch``, which a repeated batch writes anew. A file whose header differs from
+    ``schema`` stops the job.
+    """
+
+    def clean(files: DataFrame, batch_id: int) -> None:
+        # One row per file, which is no more than the file source itself has listed.
+        if paths := _one_copy_per_day(spark, dict(files.collect()), root, batch_id):
+            reports = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=multiline).csv(paths)
+            counts = Observation()
+            kept = cast_numeric(with_line_numbers(reports)).observe(counts, *cleaning_counts()).where(IS_CLEAN)
+            kept.write.mode("overwrite").parquet(f"{table_path(root)}/batch={batch_id}")
+            logger.info("Batch %d: %s", batch_id, counts.get)
+
+    return StreamJob(every).each_batch(follow_day_files(spark, raw_root, files_per_batch), root, clean)
+
+
+def read_cleaned(spark: SparkSession, root: str) -> DataFrame:
+    """The table that :func:`start_file_cleaning` keeps under ``root``, once a file has landed."""
+    return spark.read.parquet(literal_path(table_path(root))).drop("batch")

@@ -1,47 +1,33 @@
 """Live events: the clean, timely, distinct events on the topic, from which the live jobs start.
 
-Jobs that must recognise an event they have seen before keep it in Spark's state for a while. How long follows from
-the time rule, plus ``max_disorder``: the seconds by which a message's broker time may lag behind the newest one read
-in an earlier batch, as when one partition stalls. A message from further back stops the job with an error instead of
-vanishing. With ``max_disorder=None`` state is kept for ever and any order will do.
+Only the time rule keeps an event out. Retries are recognised by the stored events of their hour, not by a watermark,
+so messages may be delivered in any order, as when one partition stalls for days.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.functions import named
-from wakeline.functions.clock import DAY
 from wakeline.operators.events import DELAY_SECONDS, MAX_DELAY_SECONDS, accepted_events, clean_events
 from wakeline.operators.joins import Lookup
-from wakeline.schemas import EVENT_FIELDS, LINEAGE, MOTION
-from wakeline.streaming.runtime import StreamJob
-
-MAX_DISORDER = DAY
+from wakeline.schemas import EVENT_FIELDS, EVENT_SCHEMA, LINEAGE, MOTION
+from wakeline.streaming.history import History
+from wakeline.streaming.runtime import StreamJob, table_path
 
 IS_TIMELY = f"(abs({DELAY_SECONDS}) <= {MAX_DELAY_SECONDS})"
 
 
 def timely_events(messages: DataFrame) -> DataFrame:
     """The six fields of the clean events that are timed within an hour of their arrival, retries still included."""
-    # State keys compare by their bytes; adding zero turns -0.0 into 0.0 and changes nothing else.
+    # Adding zero turns -0.0 into 0.0 and changes nothing else, so it doesn't matter which of two equal events stays.
     motion = named(**{field: f"{field} + 0D" for field in MOTION})
     return clean_events(messages).where(IS_TIMELY).select("mmsi", "base_date_time", *motion)
 
 
-def with_retention(rows: DataFrame, time: str, max_disorder: int | None, spread: int = 0) -> DataFrame:
-    """Let Spark forget state once it is older than any row still to come. ``time`` is within ``spread`` of arrival."""
-    return rows if max_disorder is None else rows.withWatermark(time, f"{max_disorder + 2 * spread + 1} seconds")
-
-
-def retained_events(messages: DataFrame, max_disorder: int | None) -> DataFrame:
-    """The timely events, ready for operators with state."""
-    return with_retention(timely_events(messages), "base_date_time", max_disorder, MAX_DELAY_SECONDS)
-
-
-def live_events(messages: DataFrame, max_disorder: int | None = MAX_DISORDER) -> DataFrame:
-    """The timely events without producer retries. Events that differ in any field both stay."""
-    return retained_events(messages, max_disorder).dropDuplicates()
+def event_history(spark: SparkSession, path: str) -> History:
+    """Stored live events. Events that differ in any field both stay."""
+    return History(spark, path, EVENT_SCHEMA, "base_date_time")
 
 
 def untimely_events(messages: DataFrame) -> DataFrame:
@@ -60,11 +46,15 @@ def enriched_events(messages: DataFrame, registry: DataFrame) -> DataFrame:
     return enriched.select(*LINEAGE, *EVENT_FIELDS, *named(known="known IS TRUE"), *particulars)
 
 
-def start_live_events(
-    messages: DataFrame, root: str, every: str | None = None, max_disorder: int | None = MAX_DISORDER
-) -> StreamJob:
+def start_live_events(messages: DataFrame, root: str, every: str | None = None) -> StreamJob:
     """Append each live event to a table once."""
-    return StreamJob(every).append(live_events(messages, max_disorder), root)
+    history = event_history(messages.sparkSession, table_path(root))
+    return StreamJob(every).each_batch(timely_events(messages), root, history.add_unseen)
+
+
+def read_live_events(spark: SparkSession, root: str) -> DataFrame:
+    """The table that :func:`start_live_events` keeps under ``root``."""
+    return event_history(spark, table_path(root)).table.read()
 
 
 def start_untimely_events(messages: DataFrame, root: str, every: str | None = None) -> StreamJob:

@@ -3,51 +3,60 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wakeline.functions import named
+from wakeline.functions.clock import HOUR, exact_seconds_between, period_number
 from wakeline.operators.events import accepted_events
 from wakeline.operators.feed import classify_frames, position_frames
-from wakeline.schemas import LINEAGE
-from wakeline.streaming.live import MAX_DISORDER, with_retention
-from wakeline.streaming.runtime import StreamJob, read_appended
+from wakeline.schemas import LINEAGE, LINEAGE_SCHEMA
+from wakeline.sources.versioned import VersionedTable, these_parts
+from wakeline.streaming.history import History, hours_near
+from wakeline.streaming.runtime import StreamJob, table_path
 
 MATCH_SECONDS = 60
 
-_SIGHTING = ["received_at", "mmsi", "longitude", "latitude"]
+_POSITION = ["mmsi", "longitude", "latitude"]
+_SIGHTING = ["received_at", *_POSITION]
+_COLUMNS = f"mmsi BIGINT, longitude DOUBLE, latitude DOUBLE, {LINEAGE_SCHEMA}"
+
+
+def feed_matches(spark: SparkSession, root: str) -> VersionedTable:
+    """The table that :func:`start_matching` keeps under ``root``."""
+    schema = f"received_at TIMESTAMP, {_COLUMNS}, broker_time TIMESTAMP"
+    return VersionedTable(spark, table_path(root), schema, part=period_number("received_at", HOUR))
 
 
 def _slot(time: str, shift: int = 0) -> str:
     return f"floor((unix_seconds({time}) + {shift}) / {2 * MATCH_SECONDS})"
 
 
-def start_matching(
-    frames: DataFrame, messages: DataFrame, root: str, every: str | None = None, max_disorder: int | None = MAX_DISORDER
-) -> StreamJob:
-    """Log every distinct sighting on the feed, and every message that reports the same position within a minute.
+def _match(sightings: DataFrame, messages: DataFrame) -> DataFrame:
+    """The join key includes a time slot, so a moored vessel that repeats one position for days is no hot key."""
+    slots = f"explode(array({_slot('received_at', -MATCH_SECONDS)}, {_slot('received_at', MATCH_SECONDS)})) AS slot"
+    sent = messages.selectExpr("*", f"{_slot('broker_time')} AS slot")
+    near = f"abs({exact_seconds_between('received_at', 'broker_time')}) <= {MATCH_SECONDS}"
+    matches = sightings.selectExpr("*", slots).join(sent, [*_POSITION, "slot"]).where(near)
+    return sightings.join(matches, _SIGHTING, "left")
 
-    The join key includes a time slot, so a moored vessel that repeats one position for days is no hot key. State is
-    dropped by the clock of the slower stream, so one may run any distance ahead of the other.
-    """
-    # State keys compare by their bytes; adding zero turns -0.0 into 0.0 and changes nothing else.
-    place = named(longitude="longitude + 0D", latitude="latitude + 0D")
-    heard = position_frames(classify_frames(frames)).select("received_at", "mmsi", *place).dropna()
-    sightings = with_retention(heard, "received_at", max_disorder).dropDuplicates()
-    sent = accepted_events(messages).select("mmsi", *place, *LINEAGE, "broker_time").dropna()
-    sent = with_retention(sent, "broker_time", max_disorder).selectExpr("*", f"{_slot('broker_time')} AS slot")
 
-    slots = f"explode(array({_slot('received_at', -MATCH_SECONDS)}, {_slot('received_at', MATCH_SECONDS)})) AS slot"
-    same = [f"heard.{key} = sent.{key}" for key in ("mmsi", "longitude", "latitude", "slot")]
-    near = [f"broker_time {side} INTERVAL {MATCH_SECONDS} SECONDS" for side in (">= received_at -", "<= received_at +")]
-    probes = sightings.selectExpr("*", slots).alias("heard")
-    matches = probes.join(sent.alias("sent"), F.expr(" AND ".join(same + near)))
-    matches = matches.select(*(f"heard.{name}" for name in _SIGHTING), *LINEAGE, "broker_time")
-    return StreamJob(every).append(matches.unionByName(sightings, allowMissingColumns=True), root)
-
-
-def read_matches(spark: SparkSession, root: str) -> DataFrame:
-    """One row per sighting and matching message, and one with null lineage for each sighting without a match so far."""
-    log = read_appended(spark, root)
-    matches = log.where("topic IS NOT NULL")
-    unmatched = log.where("topic IS NULL").join(matches.select(*_SIGHTING).distinct(), _SIGHTING, "left_anti")
-    return matches.unionByName(unmatched)
+def start_matching(frames: DataFrame, messages: DataFrame, root: str, every: str | None = None) -> StreamJob:
+    """Keep a row for every distinct sighting on the feed and every message with the same position within a minute.
+
+    A sighting has one row with null lineage for as long as it has no match. Both sides are stored, and each batch
+    matches the hours that it touches again, so either stream may run any distance ahead of the other.
+    """
+    table = feed_matches(frames.sparkSession, root)
+    arrivals = History(frames.sparkSession, f"{root}/arrivals", f"at TIMESTAMP, on_feed BOOLEAN, {_COLUMNS}", "at")
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        hours = hours_near(arrivals.add(batch, batch_id), "at", MATCH_SECONDS, MATCH_SECONDS)
+        sightings = arrivals.during(hours, batch_id).where("on_feed").selectExpr("at AS received_at", *_POSITION)
+        around = arrivals.during({hour + step for hour in hours for step in (-1, 0, 1)}, batch_id)
+        candidates = around.where("NOT on_feed").selectExpr("at AS broker_time", *_POSITION, *LINEAGE)
+        table.replace(_match(sightings.distinct(), candidates), these_parts(hours), batch_id)
+
+    heard = position_frames(classify_frames(frames)).select(*_POSITION, *named(at="received_at", on_feed="true"))
+    sent = accepted_events(messages).select(*_POSITION, *LINEAGE, *named(at="broker_time", on_feed="false"))
+    both = heard.unionByName(sent, allowMissingColumns=True)
+    complete = both.where(" AND ".join(f"{name} IS NOT NULL" for name in ("at", *_POSITION)))
+    return StreamJob(every).each_batch(complete, root, revise)

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wakeline.functions import geo, named, with_columns
 from wakeline.functions.clock import DAY, HOUR, period_number, period_start
 from wakeline.functions.rules import KNOWN_SOG
 from wakeline.operators.events import parse_payloads
 from wakeline.sources.versioned import VersionedTable
-from wakeline.streaming.live import MAX_DISORDER, retained_events
+from wakeline.streaming.history import hours_near, in_hours
+from wakeline.streaming.live import event_history, timely_events
 from wakeline.streaming.runtime import StreamJob, table_path
 
-WINDOW, SLIDE = "60 minutes", "15 minutes"
+# Windows last an hour and start this often.
+SLIDE_SECONDS = 900
 
 # An hour raises an alert if more than one in this many messages is rejected.
 ALERT_ONE_IN = 10
@@ -32,31 +33,32 @@ def _fullest(totals: DataFrame) -> DataFrame:
     )
 
 
-def start_window_traffic(
-    messages: DataFrame, root: str, every: str | None = None, max_disorder: int | None = MAX_DISORDER
-) -> StreamJob:
+def _window_totals(events: DataFrame) -> DataFrame:
+    """Sum each vessel's events per cell and slide first, so that only those sums are copied into their windows."""
+    slides = events.groupBy("mmsi", *named(**geo.grid_cell(), slide=period_number("base_date_time", SLIDE_SECONDS)))
+    sums = slides.agg(*named(events="count(*)", speeds=f"count({KNOWN_SOG})", speed_sum=f"sum({KNOWN_SOG})"))
+    windows = sums.selectExpr("*", f"explode(sequence(slide - {HOUR // SLIDE_SECONDS - 1}, slide)) AS start")
+    totals = named(
+        events="sum(events)", vessels="count(DISTINCT mmsi)", mean_sog="try_divide(sum(speed_sum), sum(speeds))"
+    )
+    start = named(window_start=f"timestamp_seconds(start * {SLIDE_SECONDS})")
+    return windows.groupBy(*start, "cell_x", "cell_y").agg(*totals)
+
+
+def start_window_traffic(messages: DataFrame, root: str, every: str | None = None) -> StreamJob:
     """Keep the live events, distinct vessels and mean speed per one-degree cell and sliding hour.
 
-    A vessel is counted when it first shows up in a window and cell. The count is exact, and no state row has to hold
-    all the vessels of a busy cell.
+    The windows that a batch touches are worked out again from the stored events, so the counts are exact.
     """
-    timely = retained_events(messages, max_disorder)
-    place = [F.window("base_date_time", WINDOW, SLIDE), *named(**geo.grid_cell())]
-    events = timely.dropDuplicates().select(*place, *named(new_vessel="false", sog=KNOWN_SOG))
-    first_seen = timely.select(*place, "mmsi").dropDuplicates().drop("mmsi")
-    vessels = with_columns(first_seen, new_vessel="true", sog="double(NULL)")
-    totals = (
-        events.unionByName(vessels)
-        .groupBy("window", "cell_x", "cell_y")
-        .agg(*named(events="count_if(NOT new_vessel)", vessels="count_if(new_vessel)", mean_sog="avg(sog)"))
-    )
     table = window_traffic(messages.sparkSession, root)
-    return StreamJob(every).each_batch(
-        with_columns(totals, window_start="window.start").drop("window"),
-        root,
-        lambda changed, batch_id: table.upsert(changed, _fullest, batch_id),
-        mode="update",
-    )
+    history = event_history(messages.sparkSession, f"{root}/events")
+
+    def recount(events: DataFrame, batch_id: int) -> None:
+        starts = hours_near(history.add_unseen(events, batch_id), "base_date_time", before=HOUR - SLIDE_SECONDS)
+        covered = history.during(starts | {hour + 1 for hour in starts}, batch_id)
+        table.upsert(_window_totals(covered).where(in_hours("window_start", starts)), _fullest, batch_id)
+
+    return StreamJob(every).each_batch(timely_events(messages), root, recount)
 
 
 def reject_rates(spark: SparkSession, root: str) -> VersionedTable:

@@ -14,16 +14,13 @@ from pyspark.sql.types import StructType
 
 from wakeline.sources.scratch import runs_on_one_machine
 from wakeline.sources.storage import Location
+from wakeline.sources.tables import file_stream
 
 logger = logging.getLogger(__name__)
 
 _POLL_SECONDS = 1
 
 
-class LateMessagesError(RuntimeError):
-    """Messages came further out of broker order than the job keeps state for, so its result lacks them."""
-
-
 def table_path(root: str) -> str:
     """Where the job under ``root`` keeps its table."""
     return f"{root}/table"
@@ -40,24 +37,21 @@ def read_appended(spark: SparkSession, root: str) -> DataFrame:
 
 def follow_appended(spark: SparkSession, root: str) -> DataFrame:
     """The rows of a table that a stream appends to, as the input of another stream."""
-    return spark.readStream.schema(_stored_schema(spark, root)).parquet(table_path(root))
+    return file_stream(spark, _stored_schema(spark, root)).parquet(table_path(root))
 
 
 @contextmanager
 def _start_settings(spark: SparkSession) -> Iterator[None]:
-    """Defaults that a query copies as it starts. They don't override the deployment's or stay in the session."""
-    # No job here waits for a watermark to emit, so old state can be dropped by the next batch that has data.
-    defaults = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    if runs_on_one_machine(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    """Give a query that starts on one machine a shuffle partition per core, unless the deployment has set a number."""
+    setting = "spark.sql.shuffle.partitions"
+    applies = runs_on_one_machine(spark) and spark.conf.get(setting, None) is None
+    if applies:
+        spark.conf.set(setting, str(spark.sparkContext.defaultParallelism))
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        if applies:
+            spark.conf.unset(setting)
 
 
 @contextmanager
@@ -81,7 +75,7 @@ class StreamJob:
     def __init__(self, every: str | None = None) -> None:
         self.every = every
         self.queries: list[StreamingQuery] = []
-        self._checked_batch: dict[str, int] = {}
+        self._logged_batch: dict[str, int] = {}
 
     def append(self, rows: DataFrame, root: str) -> StreamJob:
         """Append a stream to the Parquet table under ``root``, each row exactly once."""
@@ -92,12 +86,10 @@ class StreamJob:
             self._start(rows.sparkSession, rows.writeStream.format("parquet").option("path", table_path(root)), root)
         return self
 
-    def each_batch(
-        self, rows: DataFrame, root: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> StreamJob:
+    def each_batch(self, rows: DataFrame, root: str, handle: Callable[[DataFrame, int], object]) -> StreamJob:
         """Hand each micro-batch and its id to ``handle``. After a crash it may get the last one again."""
         with self._stopping_on_error():
-            self._start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(handle), root)
+            self._start(rows.sparkSession, rows.writeStream.foreachBatch(handle), root)
         return self
 
     def wait(self) -> None:
@@ -111,7 +103,7 @@ class StreamJob:
                 done = False
                 while not (done or interrupted.is_set()):
                     done = finished([query.awaitTermination(_POLL_SECONDS) for query in self.queries])
-                    self._check_progress()
+                    self._log_progress()
             finally:
                 self.stop()
 
@@ -137,20 +129,14 @@ class StreamJob:
         with _start_settings(spark):
             self.queries.append(writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start())
 
-    def _check_progress(self) -> None:
-        """Log each finished batch, and fail rather than let a watermark drop rows unnoticed."""
+    def _log_progress(self) -> None:
         for query in self.queries:
-            latest, checked = query.lastProgress, self._checked_batch.get(query.id, -1)
-            if latest is None or latest.batchId <= checked:
+            latest, logged = query.lastProgress, self._logged_batch.get(query.id, -1)
+            if latest is None or latest.batchId <= logged:
                 continue
             for progress in query.recentProgress:
-                if progress.batchId <= checked or not progress.numInputRows:
+                if progress.batchId <= logged or not progress.numInputRows:
                     continue
-                self._checked_batch[query.id] = progress.batchId
+                self._logged_batch[query.id] = progress.batchId
                 observed = {name: row.asDict() for name, row in progress.observedMetrics.items()}
                 logger.info("Batch %d read %d rows %s", progress.batchId, progress.numInputRows, observed or "")
-                if dropped := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
-                    raise LateMessagesError(
-                        f"Batch {progress.batchId} got {dropped} rows from further back than the job keeps state for; "
-                        "run it under a new root with a larger max_disorder"
-                    )

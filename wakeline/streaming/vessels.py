@@ -9,29 +9,32 @@ from wakeline.functions.clock import DAY, period_number, seconds_between
 from wakeline.functions.rules import KNOWN_SOG
 from wakeline.schemas import EVENT_SCHEMA
 from wakeline.sources.versioned import VersionedTable, parts_from
-from wakeline.streaming.live import MAX_DISORDER, live_events, timely_events
+from wakeline.streaming.live import event_history, timely_events
 from wakeline.streaming.runtime import StreamJob, table_path
 
-POSITION_BUCKETS = 8
 SESSION_GAP_SECONDS = 1_800
 
+# A vessel's newest event is the greatest by these columns.
+_NEWEST = ("base_date_time", "latitude", "longitude", "sog", "cog")
+
 
 def latest_positions(spark: SparkSession, root: str) -> VersionedTable:
     """The table that :func:`start_latest_positions` keeps under ``root``."""
-    return VersionedTable(spark, table_path(root), EVENT_SCHEMA, part=f"pmod(hash(mmsi), {POSITION_BUCKETS})")
-
-
-def _newest(events: DataFrame) -> DataFrame:
-    newest = named(newest="max(struct(base_date_time, latitude, longitude, sog, cog))")
-    return events.groupBy("mmsi").agg(*newest).select("mmsi", "newest.*")
+    return VersionedTable(spark, table_path(root), EVENT_SCHEMA, newest=_NEWEST)
 
 
 def start_latest_positions(messages: DataFrame, root: str, every: str | None = None) -> StreamJob:
-    """Keep each vessel's newest live event. Retries and stragglers can't change a maximum, so no state is needed."""
+    """Keep each vessel's newest live event. A batch writes one row for each vessel that it has heard.
+
+    Retries and stragglers can't change a maximum, so the batch needn't even read the table.
+    """
     table = latest_positions(messages.sparkSession, root)
-    return StreamJob(every).each_batch(
-        timely_events(messages), root, lambda events, batch_id: table.upsert(events, _newest, batch_id)
-    )
+
+    def update(events: DataFrame, batch_id: int) -> None:
+        heard = events.groupBy("mmsi").agg(*named(newest=f"max(struct({', '.join(_NEWEST)}))"))
+        table.append(heard.select("mmsi", "newest.*"), batch_id)
+
+    return StreamJob(every).each_batch(timely_events(messages), root, update)
 
 
 def vessel_sessions(spark: SparkSession, root: str) -> VersionedTable:
@@ -60,17 +63,17 @@ def _join_sessions(sessions: DataFrame) -> DataFrame:
     )
 
 
-def start_sessions(
-    messages: DataFrame, root: str, every: str | None = None, max_disorder: int | None = MAX_DISORDER
-) -> StreamJob:
+def start_sessions(messages: DataFrame, root: str, every: str | None = None) -> StreamJob:
     """Keep the periods in which each vessel is heard without a pause of over half an hour.
 
     Sessions are in the table while they are still open, and a straggler can join two of them into one.
     """
     table = vessel_sessions(messages.sparkSession, root)
+    history = event_history(messages.sparkSession, f"{root}/events")
 
     def extend(events: DataFrame, batch_id: int) -> None:
+        sessions = _short_sessions(history.add_unseen(events, batch_id))
         # An event just after midnight can continue a session that had ended the day before.
-        table.upsert(_short_sessions(events), _join_sessions, batch_id, affected=lambda days: parts_from(min(days) - 1))
+        table.upsert(sessions, _join_sessions, batch_id, affected=lambda days: parts_from(min(days) - 1))
 
-    return StreamJob(every).each_batch(live_events(messages, max_disorder), root, extend)
+    return StreamJob(every).each_batch(timely_events(messages), root, extend)
