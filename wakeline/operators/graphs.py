@@ -1,34 +1,25 @@
-"""PageRank and shortest routes over ``links``: distinct pairs of ``origin`` and ``target`` with a positive ``weight``.
+"""PageRank and shortest routes as joins.
 
-A network between ports stays small however many reports it sums up. While its counted links fit in a task they are
-iterated there, which saves a Spark job per step. Beyond that the same iterations run as joins.
+``links`` are distinct pairs of ``origin`` and ``target`` with a positive ``weight``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wakeline.functions import named
-from wakeline.sources.scratch import materialize_measured
+from wakeline.operators.joins import Lookup
+from wakeline.sources.scratch import materialize, materialize_measured
 
-TASK_LINKS = 500_000
 DAMPING = 0.85
+STEPS_PER_WRITE = 10
 
 
-def _indexed(links: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The node ids, and each link's origin, target and weight, with nodes as positions in those ids."""
-    ends = np.concatenate([links["origin"].to_numpy(), links["target"].to_numpy()])
-    nodes, index = np.unique(ends, return_inverse=True)
-    return nodes, index[: links.num_rows], index[links.num_rows :], links["weight"].to_numpy()
-
-
-def _stored_links(links: DataFrame) -> tuple[DataFrame, int]:
+def _stored_links(links: DataFrame) -> DataFrame:
     typed = named(origin="bigint(origin)", target="bigint(target)", weight="double(weight)")
-    return materialize_measured(links.select(*typed), "links")
+    return materialize(links.select(*typed), "links")
 
 
 def _node_weights(links: DataFrame) -> DataFrame:
@@ -39,81 +30,44 @@ def _node_weights(links: DataFrame) -> DataFrame:
 def page_rank(links: DataFrame, tolerance: float = 1e-12) -> DataFrame:
     """Each ``node`` with its weighted PageRank ``score``, ``weight_in`` and ``weight_out``.
 
-    Nodes without a way out share their score among all. Steps repeat until the scores change by less than
-    ``tolerance`` in total.
+    Nodes without a way out share their score among all. That only scales the fixed point, so the steps leave it out
+    and need no global sum; several run in one plan, and the scores are scaled to 1 at the end. Steps repeat until the
+    scores change by less than ``tolerance`` in total.
     """
-
-    def iterate(table: pa.Table) -> pa.Table:
-        nodes, origin, target, weight = _indexed(table)
-        count = len(nodes)
-        weight_in, weight_out = np.bincount(target, weight, count), np.bincount(origin, weight, count)
-        score, change = np.full(count, 1 / count), np.inf
-        while change >= tolerance:
-            received = np.bincount(target, score[origin] * weight / weight_out[origin], count)
-            updated = (1 - DAMPING + DAMPING * score[weight_out == 0].sum()) / count + DAMPING * received
-            score, change = updated, np.abs(updated - score).sum()
-        return pa.table({"node": nodes, "score": score, "weight_in": weight_in, "weight_out": weight_out})
-
-    links, size = _stored_links(links)
-    if size > TASK_LINKS:
-        return _page_rank_by_joins(links, tolerance)
-    return links.groupBy().applyInArrow(iterate, "node BIGINT, score DOUBLE, weight_in DOUBLE, weight_out DOUBLE")
-
-
-def _page_rank_by_joins(links: DataFrame, tolerance: float) -> DataFrame:
-    nodes, count = materialize_measured(_node_weights(links), "nodes")
-    scores, change = nodes.selectExpr("*", f"1 / {count} AS score"), np.inf
+    links = _stored_links(links)
+    nodes = materialize(_node_weights(links), "nodes")
+    leaving = links.withColumnRenamed("origin", "node").join(nodes, "node")
+    shares = leaving.selectExpr("node", "target", f"{DAMPING}D * weight / weight_out AS share")
+    # A link of no weight to itself keeps every node in the result, and shows it its own earlier score.
+    flows = Lookup.measured(shares.union(nodes.selectExpr("node", "node AS target", "0D AS share")), ["node"])
+    step = named(score="1 + sum(score * share)", earlier="max(IF(is_own, score, NULL))")
+
+    scores, change = nodes.selectExpr("node", f"{1 / (1 - DAMPING)}D AS score"), math.inf
     while change >= tolerance:
-        stranded = scores.selectExpr("sum(IF(weight_out = 0, score, 0))").first()[0]
-        sent = links.join(scores.withColumnRenamed("node", "origin"), "origin")
-        received = sent.groupBy(*named(node="target")).agg(*named(received="sum(score * weight / weight_out)"))
-        score = f"{(1 - DAMPING + DAMPING * stranded) / count}D + {DAMPING}D * coalesce(received, 0)"
-        updated = scores.join(received, "node", "left").select(*nodes.columns, *named(earlier="score", score=score))
-        scores, change = materialize_measured(updated, "scores", "sum(abs(score - earlier))")
-    return scores.select("node", "score", "weight_in", "weight_out")
+        for _ in range(STEPS_PER_WRITE):
+            sent = flows.join(scores, "inner").selectExpr("target", "score", "share", "node = target AS is_own")
+            scores = sent.groupBy(*named(node="target")).agg(*step)
+        scores, change = materialize_measured(scores, "scores", "sum(abs(score - earlier)) / sum(score)")
+    total = scores.selectExpr("coalesce(sum(score), 1D)").first()[0]
+    return scores.selectExpr("node", f"score / {total!r}D AS score").join(nodes, "node")
 
 
 def shortest_routes(links: DataFrame) -> DataFrame:
-    """For every two connected nodes: the least ``cost``, the fewest ``hops`` at that cost, and the ``direct`` cost."""
-    links, size = _stored_links(links)
-    routes = _routes_by_joins(links) if size > TASK_LINKS else _routes_from_broadcast(links)
-    return routes.join(links.withColumnRenamed("weight", "direct"), ["origin", "target"], "left")
-
-
-def _routes_from_broadcast(links: DataFrame) -> DataFrame:
-    """Bellman-Ford from each origin, with the origins spread over tasks."""
-    network = links.sparkSession.sparkContext.broadcast(_indexed(links.toArrow()))
+    """For every two connected nodes: the least ``cost``, the fewest ``hops`` at that cost, and the ``direct`` cost.
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, origin, target, weight = network.value
-        for start in (node for batch in batches for node in batch["origin"].to_pylist()):
-            cost, hops = np.where(nodes == start, 0, np.inf), np.zeros(len(nodes), dtype=np.int32)
-            for step in range(1, len(nodes)):
-                improved = cost.copy()
-                np.minimum.at(improved, target, cost[origin] + weight)
-                if not (improved < cost).any():
-                    break
-                hops[improved < cost], cost = step, improved
-            reached = hops > 0
-            columns = [np.full(reached.sum(), start), nodes[reached], cost[reached], hops[reached]]
-            yield pa.record_batch(columns, ["origin", "target", "cost", "hops"])
-
-    tasks = links.sparkSession.sparkContext.defaultParallelism
-    origins = links.select("origin").repartition(tasks, "origin").distinct()
-    return origins.mapInArrow(search, "origin BIGINT, target BIGINT, cost DOUBLE, hops INT")
-
-
-def _routes_by_joins(links: DataFrame) -> DataFrame:
-    """Extend the routes that the last step improved by one link, until none improves."""
+    Each step doubles the length up to which routes are final: a longer best route starts with a best route of exactly
+    that length, and goes on by another. The number of steps is therefore logarithmic.
+    """
+    links = _stored_links(links)
     routes = links.where("origin != target").selectExpr("origin", "target", "weight AS cost", "1 AS hops")
-    onward = links.selectExpr("origin AS target", "target AS beyond", "weight")
-    hops, improved = 1, True
-    while improved:
+    hops, extendable = 1, True
+    while extendable:
+        onward = routes.toDF("target", "beyond", "more_cost", "more_hops")
         longer = routes.where(f"hops = {hops}").join(onward, "target").where("beyond != origin")
-        longer = longer.selectExpr("origin", "beyond AS target", "cost + weight AS cost", "hops + 1 AS hops")
+        longer = longer.selectExpr("origin", "beyond", "cost + more_cost", "hops + more_hops")
         best = routes.union(longer).groupBy("origin", "target").agg(*named(best="min(struct(cost, hops))"))
-        hops += 1
-        routes, improved = materialize_measured(
+        hops *= 2
+        routes, extendable = materialize_measured(
             best.select("origin", "target", "best.*"), "routes", f"count_if(hops = {hops})"
         )
-    return routes
+    return routes.join(links.withColumnRenamed("weight", "direct"), ["origin", "target"], "left")
