@@ -17,6 +17,7 @@ from wakeline.analytics.tracks import with_segment_number
 from wakeline.functions import geo, named, with_columns
 from wakeline.operators.groups import map_groups
 from wakeline.operators.joins import Lookup
+from wakeline.operators.polylines import TIE, kept_points
 from wakeline.operators.sequences import SequenceSpec, running_total, with_neighbours
 from wakeline.sources.scratch import materialize
 
@@ -25,39 +26,11 @@ TOLERANCE_DEGREES = 0.002
 # The longest line that one task simplifies, which takes about 300 MB.
 TASK_FIXES = 1_500_000
 
-# Distances this close count as equal, so that floating-point noise doesn't choose between fixes.
-_TIE = 1e-12
-
 # A span is the part of a segment between two kept fixes. Where two spans meet, the later one has borrowed the fix.
 _SPAN = ["mmsi", "segment_no", "span"]
 _OUTPUT = "mmsi BIGINT, segment_no INT, base_date_time TIMESTAMP, longitude DOUBLE, latitude DOUBLE"
 
 
-def kept_points(x: np.ndarray, y: np.ndarray, first: np.ndarray, last: np.ndarray, tolerance: float) -> np.ndarray:
-    """Which points the rule keeps, for all the lines from ``first`` to ``last`` at once, one depth at a time."""
-    kept = np.zeros(len(x), dtype=bool)
-    kept[first] = kept[last] = True
-    while (unsettled := last - first > 1).any():
-        first, last = first[unsettled], last[unsettled]
-        sizes = last - first - 1
-        offsets, slots = np.cumsum(sizes) - sizes, np.arange(sizes.sum())
-        start, end = np.repeat(first, sizes), np.repeat(last, sizes)
-        inner = start + 1 + slots - np.repeat(offsets, sizes)
-
-        run, rise, right, up = x[end] - x[start], y[end] - y[start], x[inner] - x[start], y[inner] - y[start]
-        length = run * run + rise * rise
-        along = np.clip((right * run + up * rise) / np.where(length > 0, length, 1), 0, 1)
-        distance = np.hypot(right - along * run, up - along * rise)
-
-        tied = distance >= np.repeat(np.maximum.reduceat(distance, offsets), sizes) - _TIE
-        farthest = np.minimum.reduceat(np.where(tied, slots, len(slots)), offsets)
-        split = distance[farthest] - tolerance > _TIE
-        corner = inner[farthest[split]]
-        kept[corner] = True
-        first, last = np.concatenate([first[split], corner]), np.concatenate([corner, last[split]])
-    return kept
-
-
 def _simplify_spans(fixes: pa.Table, spans: np.ndarray, tolerance: float) -> pa.Table:
     lon = fixes["longitude"].to_numpy()
     first = np.flatnonzero(np.diff(spans, prepend=-1))
@@ -95,8 +68,8 @@ def _split_once(points: DataFrame, tolerance: float) -> DataFrame:
     placed = with_columns(placed, distance=f"hypot(rightward - {along} * run, up - {along} * rise)")
 
     inner = "base_date_time > head.time AND base_date_time < tail.time"
-    tied = per_span(placed, farthest="max(distance)").join(placed).where(f"{inner} AND distance >= farthest - {_TIE}")
-    corner = f"IF(min_by(distance, base_date_time) - {tolerance}D > {_TIE}, min(base_date_time), NULL)"
+    tied = per_span(placed, farthest="max(distance)").join(placed).where(f"{inner} AND distance >= farthest - {TIE}")
+    corner = f"IF(min_by(distance, base_date_time) - {tolerance}D > {TIE}, min(base_date_time), NULL)"
     sides = f"""CASE WHEN corner IS NULL THEN IF({inner}, array(), array(false))
                      WHEN base_date_time = corner THEN array(false, true)
                      ELSE array(base_date_time > corner) END"""
@@ -132,5 +105,4 @@ def simplify_segments(segments: DataFrame, tolerance: float = TOLERANCE_DEGREES)
 
 def simplify_tracks(fixes: DataFrame, tolerance: float = TOLERANCE_DEGREES) -> DataFrame:
     """The fixes needed to draw every segment to within ``tolerance`` degrees, with their ``segment_no``."""
-    segments = materialize(with_segment_number(fixes.select(*FIX_KEY, *geo.HERE)), "segments")
-    return simplify_segments(segments, tolerance)
+    return simplify_segments(with_segment_number(fixes.select(*FIX_KEY, *geo.HERE)), tolerance)
