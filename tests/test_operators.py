@@ -136,9 +136,8 @@ def test_connected_components(spark, monkeypatch, task_edges):
 LINKS = {(1, 2): 1.0, (2, 3): 1.5, (1, 3): 2.5, (3, 4): 1.0, (1, 4): 9.0, (4, 1): 2.0, (4, 5): 3.0, (6, 5): 1.0}
 
 
-@pytest.fixture(params=[graphs.TASK_LINKS, 0])
-def links(request, spark, monkeypatch):
-    monkeypatch.setattr(graphs, "TASK_LINKS", request.param)
+@pytest.fixture
+def links(spark):
     return spark.createDataFrame(
         [(*link, weight) for link, weight in LINKS.items()], ["origin", "target", "weight"]
     ).coalesce(1)
@@ -154,6 +153,14 @@ def test_shortest_routes(links):
     assert_rows(graphs.shortest_routes(links), brute_force.shortest_routes(LINKS))
 
 
+def test_long_routes_with_shortcuts_and_ties(spark):
+    rng = random.Random(6)
+    weights = {(node, node + 1): 1.0 for node in range(20)}
+    weights |= {(a, b): float(abs(a - b) + rng.randint(0, 1)) for a, b in (rng.sample(range(21), 2) for _ in range(6))}
+    links = spark.createDataFrame([(*link, cost) for link, cost in weights.items()], ["origin", "target", "weight"])
+    assert_rows(graphs.shortest_routes(links), brute_force.shortest_routes(weights))
+
+
 def scattered(rng, count, spread):
     """Positions around longitude 180, the origin and both poles."""
     centres = [(180, 0, 1), (180, 70, 3), (0, 0, 1), (0, 90, 180 / spread), (0, -90, 180 / spread)]
@@ -171,14 +178,15 @@ def positions(spark, places):
     )
 
 
-@pytest.mark.parametrize("crowd", [spatial.CROWD_ROWS, 3])
-def test_close_pairs(spark, monkeypatch, crowd):
+@pytest.mark.parametrize(("crowd", "cube_nm"), [(spatial.CROWD_ROWS, 1), (3, 1), (spatial.CROWD_ROWS, 0.3)])
+def test_close_pairs(spark, monkeypatch, crowd, cube_nm):
     monkeypatch.setattr(spatial, "CROWD_ROWS", crowd)
     places = scattered(random.Random(4), 400, 0.03)
     distances = {
         (a, b): brute_force.distance_nm(places[a], places[b]) for a, b in combinations(range(400), 2) if a % 2 == b % 2
     }
-    found = spatial.close_pairs(positions(spark, places), ["mark"], "id", 0.25).select("a_id", "b_id", "distance_nm")
+    pairs = spatial.close_pairs(positions(spark, places), ["mark"], "id", 0.25, cube_nm)
+    found = pairs.select("a_id", "b_id", "distance_nm")
     assert_rows(found, [(*pair, distance) for pair, distance in distances.items() if distance <= 0.25])
 
 

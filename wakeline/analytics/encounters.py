@@ -32,7 +32,7 @@ def vessel_encounters(fixes: DataFrame, ports: DataFrame) -> DataFrame:
     marks = resample(with_port(fixes.select(*FIX_KEY, *geo.HERE), ports), carry=["port_id"])
     at_sea = marks.where("port_id IS NULL").select("mmsi", "mark_time", *geo.HERE)
     together = runs(
-        close_pairs(at_sea, ["mark_time"], "mmsi", ENCOUNTER_NM),
+        close_pairs(at_sea, ["mark_time"], "mmsi", ENCOUNTER_NM, cube_nm=4 * ENCOUNTER_NM),
         SequenceSpec.in_time(*_PAIR, order="mark_time"),
         linked=f"{seconds_between('prev_mark_time', 'mark_time')} = {MARK_SECONDS}",
         ends=["distance_nm"],
@@ -66,10 +66,10 @@ def collision_risk(fixes: DataFrame) -> DataFrame:
     """The marks at which two vessels, holding speed and course, were about to pass dangerously close."""
     under_way = resample(fixes).where(f"sog >= {UNDER_WAY_KNOTS} AND cog IS NOT NULL")
     velocity = named(east="sog * sin(radians(cog))", north="sog * cos(radians(cog))")
-    # The range is measured on a local plane. Even at a pole the great circle is under 1.5 times as long.
-    pairs = close_pairs(
-        under_way.select("mmsi", "mark_time", *geo.HERE, *velocity), ["mark_time"], "mmsi", 1.5 * RISK_RANGE_NM
-    )
+    # The range is measured on a local plane. The great circle is hardly longer, and under 1.5 times as long at a pole.
+    reach = f"{RISK_RANGE_NM} * IF(abs(latitude) < 89, 1.01D, 1.5D)"
+    marks = under_way.select("mmsi", "mark_time", *geo.HERE, *velocity)
+    pairs = close_pairs(marks, ["mark_time"], "mmsi", reach, cube_nm=2 * RISK_RANGE_NM)
     eastward = geo.angle_between("a_longitude", "b_longitude")
     relative = with_columns(
         pairs,

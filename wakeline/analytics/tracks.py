@@ -33,7 +33,7 @@ RUN_SECONDS = seconds_between("first_base_date_time", "last_base_date_time")
 
 def track_legs(fixes: DataFrame) -> DataFrame:
     """Time, distance and implied speed between every two consecutive fixes of a vessel."""
-    pairs = with_neighbours(fixes, TRACK, geo.HERE, keep="next_base_date_time IS NOT NULL")
+    pairs = with_neighbours(fixes, TRACK, geo.HERE).where("next_base_date_time IS NOT NULL")
     legs = pairs.select("mmsi", *named(start_time="base_date_time", end_time="next_base_date_time", **leg()))
     return with_columns(legs, knots=KNOTS, continuous=IS_CONTINUOUS)
 

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 
 from wakeline.functions import named, with_columns
 from wakeline.functions.clock import DAY
+from wakeline.sources.scratch import materialize
 
 SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 @dataclass(frozen=True)
@@ -64,12 +64,12 @@ def overlapping_blocks(rows: DataFrame, sequence: SequenceSpec, behind: int = 0,
 
 
 def with_neighbours(
-    rows: DataFrame, sequence: SequenceSpec, columns: Iterable[str] = (), previous: bool = False, keep: str = "true"
+    rows: DataFrame, sequence: SequenceSpec, columns: Iterable[str] = (), previous: bool = False, keep: str = ""
 ) -> DataFrame:
     """Add ``next_<column>``, and ``prev_<column>`` if asked, from the adjacent rows, however far away they are.
 
-    The order column is always included. Only rows that satisfy ``keep`` are returned; a selective condition also
-    spares most rows the second shuffle.
+    The order column is always included. Only the edge rows of blocks are shuffled a second time, at the price of
+    reading the first shuffle twice. If few rows are wanted, a condition to ``keep`` them spares that second reading.
     """
     order, over = sequence.order, sequence.over()
     sides = [("next", "lead", "_closes"), *([("prev", "lag", "_opens")] if previous else [])]
@@ -84,24 +84,24 @@ def with_neighbours(
     # Should a block's first and last rows tie in order, the last must still come second.
     across = sequence.over(order=f"{order}, _closes")
     mended = {name: f"IF({edge}, {value} {across}, {name})" for name, value, edge in wanted}
-    return with_columns(_at_seams(inside, keep), **mended).where(keep).drop("block", "_opens", "_closes")
+    if keep:
+        whole = with_columns(_at_seams(inside, keep), **mended).where(keep)
+    else:
+        whole = with_columns(_at_seams(inside, "false"), **mended).unionByName(inside.where("NOT (_opens OR _closes)"))
+    return whole.drop("block", "_opens", "_closes")
 
 
 def running_total(rows: DataFrame, sequence: SequenceSpec, name: str, amount: str = "1") -> DataFrame:
-    """Add the sum of an integer ``amount`` from the start of the sequence; by default the row's number, from 1."""
-    so_far = sequence.over(SO_FAR)
-    inside = with_columns(
-        _in_blocks(rows, sequence),
-        _inside=f"sum({amount}) {so_far}",
-        _closes=f"lead({sequence.order}) {sequence.over()} IS NULL",
-    )
+    """Add the sum of an integer ``amount`` from the start of the sequence; by default the row's number, from 1.
 
-    # Each block's last row knows the block's total. It learns the total of all earlier blocks and takes that home.
-    seams = with_columns(inside, block="IF(_closes, NULL, block)")
-    informed = with_columns(seams, _before=f"IF(_closes, sum(_inside) {so_far} - _inside, NULL)")
-    home = with_columns(informed, block=sequence.block())
-    totals = with_columns(home, **{name: f"_inside + max(_before) {sequence.over(_WHOLE)}"})
-    return totals.drop("block", "_inside", "_closes", "_before")
+    The rows are stored with their sums inside blocks. One total per block then moves, and comes back as an offset.
+    """
+    sums = {"_amount": amount, "_inside": f"sum({amount}) {sequence.over(SO_FAR)}"}
+    inside = materialize(with_columns(_in_blocks(rows, sequence), **sums), "blocks")
+    block = [*sequence.keys, "block"]
+    earlier = f"sum(_total) OVER (PARTITION BY {', '.join(sequence.keys)} ORDER BY block) - _total"
+    offsets = inside.groupBy(*block).agg(*named(_total="sum(_amount)")).select(*block, *named(_before=earlier))
+    return inside.join(offsets, block).select(*rows.drop("block").columns, *named(**{name: "_before + _inside"}))
 
 
 def runs(

@@ -42,26 +42,29 @@ def _in_own_cube(rows: DataFrame, side: float) -> DataFrame:
     return with_columns(rows, **{key: f"CAST(floor({axis} / {side}D) AS INT)" for key, axis in zip(_CUBE, axes)})
 
 
-def _in_nearby_cubes(rows: DataFrame, side: float, reach: float) -> DataFrame:
+def _in_nearby_cubes(rows: DataFrame, side: float, reach: float | str) -> DataFrame:
     """Copy each row into the cubes within ``reach`` of it: at most eight, as long as ``side`` is twice that."""
     rows = with_columns(rows, **{f"{key}_at": axis for key, axis in zip(_CUBE, geo.unit_vector(geo.HERE).values())})
     for key in _CUBE:
-        low, high = (f"CAST(floor(({key}_at {sign} {reach}D) / {side}D) AS INT)" for sign in "-+")
+        low, high = (f"CAST(floor(({key}_at {sign} double({reach})) / {side}D) AS INT)" for sign in "-+")
         rows = rows.selectExpr("*", f"explode(sequence({low}, {high})) AS {key}")
     return rows.drop(*(f"{key}_at" for key in _CUBE))
 
 
-def close_pairs(positions: DataFrame, same: Sequence[str], identity: str, within_nm: float) -> DataFrame:
+def close_pairs(
+    positions: DataFrame, same: Sequence[str], identity: str, within_nm: float | str, cube_nm: float
+) -> DataFrame:
     """The pairs of rows that agree in ``same`` and lie at most ``within_nm`` apart, with their ``distance_nm``.
 
-    Other columns are prefixed ``a_`` for the row with the lower ``identity`` and ``b_`` for the other. Only rows in
-    neighbouring cubes are ever compared, so the work follows the number of pairs that really are close. The rows of a
-    crowded cube are dealt into shares, and each share meets the cube's neighbours in a task of its own.
+    Other columns are prefixed ``a_`` for the row with the lower ``identity`` and ``b_`` for the other; ``within_nm``
+    may be an expression over the former. Only rows in neighbouring cubes with a side of ``cube_nm`` are compared:
+    smaller cubes mean fewer comparisons and more copies of each row. The rows of a crowded cube are dealt into
+    shares, and each share meets the cube's neighbours in a task of its own.
     """
-    positions = materialize(positions, "positions")
-    reach = geo.chord(within_nm + _SLACK_NM)
+    positions = with_columns(materialize(positions, "positions"), _limit=f"double({within_nm})")
+    side, reach = geo.chord(cube_nm), f"(_limit + {_SLACK_NM}D) * {geo.chord(1)}D"
     keys = [*same, *_CUBE]
-    visitors, residents = _in_nearby_cubes(positions, 4 * reach, reach), _in_own_cube(positions, 4 * reach)
+    visitors, residents = _in_nearby_cubes(positions, side, reach), _in_own_cube(positions, side)
 
     shares = residents.groupBy(*keys).agg(*named(_shares=f"ceil(count(*) / {CROWD_ROWS})"))
     crowds = Lookup.measured(shares.where("_shares > 1"), keys)
@@ -76,7 +79,7 @@ def close_pairs(positions: DataFrame, same: Sequence[str], identity: str, within
     candidates = prefixed(visitors, "a_").join(prefixed(residents, "b_"), keys)
     pairs = candidates.where(f"a_{identity} < b_{identity}").drop(*_CUBE, "_share")
     distance = geo.distance_nm(geo.position("a_"), geo.position("b_"))
-    return with_columns(pairs, distance_nm=distance).where(f"distance_nm <= {within_nm}D")
+    return with_columns(pairs, distance_nm=distance).where("distance_nm <= a__limit").drop("a__limit", "b__limit")
 
 
 def usable_ports(ports: DataFrame) -> DataFrame:
