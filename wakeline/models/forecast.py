@@ -31,9 +31,6 @@ MIN_PLACE_EXAMPLES = 4
 _MOTION_KIND = ["speed_band", "turn_band"]
 _PLACE = ["cell_x", "cell_y", "sector", "pace"]
 
-# Corrections are kept in whole percent of the reckoned distance, up to this many.
-_MAX_PERCENT = 300
-
 _TARGET, _PREDICTED = geo.position("target_"), geo.position("predicted_")
 _HOURS = f"({seconds_between('base_date_time', 'target_time')} / {HOUR})"
 _DEAD_RECKONING = geo.destination(geo.HERE, "coalesce(cog, 0)", f"IF(cog IS NULL, 0, coalesce(sog, 0)) * {_HOURS}")
@@ -94,7 +91,7 @@ class ForecastModel(StoredModel):
     def _fit(self, training: DataFrame, count: int) -> dict[str, Any]:
         moved = with_columns(
             _situated(training).where("reckoned_nm > 0"),
-            reach=f"least(100 * {geo.distance_nm(geo.HERE, _TARGET)} / reckoned_nm, {_MAX_PERCENT})",
+            reach=f"100 * {geo.distance_nm(geo.HERE, _TARGET)} / reckoned_nm",
             swerve=f"radians({geo.bearing(geo.HERE, _TARGET)} - course)",
         )
         axes = "posexplode(array(int(rint(reach * cos(swerve))), int(rint(reach * sin(swerve))))) AS (axis, percent)"

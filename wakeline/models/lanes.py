@@ -7,8 +7,6 @@ and Bryan, "Vessel Pattern Knowledge Discovery from AIS Data" (2013), with grid
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 
 from wakeline.analytics.fixes import FIX_KEY
@@ -20,15 +18,15 @@ from wakeline.functions.clock import DAY, HOUR, period_number, seconds_between
 from wakeline.operators.joins import Lookup
 from wakeline.operators.sequences import SequenceSpec, runs, with_neighbours
 from wakeline.operators.spatial import usable_ports, with_port
-from wakeline.sources.scratch import materialize, materialize_measured
+from wakeline.sources.scratch import materialize
 
 # Slower vessels are fishing, drifting or manoeuvring rather than following a lane.
 TRANSIT_KNOTS = 5
 
-# It takes at least this many vessels to make a waypoint or a lane. In a large fleet that many turn together anywhere
-# by chance, so the bar rises with the square root of its size.
+# It takes at least this many vessels to make a waypoint or a lane. In dense traffic that many turn anywhere by
+# chance, so a waypoint also needs this share of the vessels that pass it.
 MIN_VESSELS = 3
-VESSELS_PER_ROOT_OF_FLEET = 0.1
+MIN_TURNING_SHARE = 0.2
 
 CORNER_TOLERANCE_DEGREES = 0.01
 MIN_TURN_DEGREES = 20
@@ -70,7 +68,16 @@ def _spread(cells: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def find_waypoints(segments: DataFrame, ports: DataFrame, min_vessels: int) -> DataFrame:
+def _beyond_chance(cells: DataFrame, marks: DataFrame) -> DataFrame:
+    """The cells around which the ``vessels`` that turn are a fair share of all that pass."""
+    visits = marks.select("mmsi", *named(**geo.grid_cell(CELLS_PER_DEGREE)))
+    visits = with_columns(visits, cell_x=f"pmod(cell_x, {360 * CELLS_PER_DEGREE})").distinct()
+    nearby = visits.join(_spread(cells.select("cell_x", "cell_y", "waypoint"), 1), ["cell_x", "cell_y"])
+    traffic = nearby.groupBy("waypoint").agg(*named(passing="count(DISTINCT mmsi)"))
+    return cells.join(traffic, "waypoint").where(f"vessels >= {MIN_TURNING_SHARE} * passing")
+
+
+def find_waypoints(segments: DataFrame, marks: DataFrame, ports: DataFrame, min_vessels: int) -> DataFrame:
     """The ports, and the peaks in the density of turning vessels: ``waypoint``, position and ``radius_nm``."""
     axes = geo.unit_vector(geo.HERE)
     turns = with_columns(_turns(segments, ports), **geo.grid_cell(CELLS_PER_DEGREE), **axes)
@@ -78,6 +85,7 @@ def find_waypoints(segments: DataFrame, ports: DataFrame, min_vessels: int) -> D
     by_vessel = _spread(turns, 1).groupBy("cell_x", "cell_y", "mmsi").agg(*named(**means))
     density = by_vessel.groupBy("cell_x", "cell_y").agg(*named(vessels="count(*)", **means))
     busy = with_columns(density.where(f"vessels >= {min_vessels}"), waypoint="concat_ws(':', 'turn', cell_x, cell_y)")
+    busy = _beyond_chance(materialize(busy, "turns"), marks)
     best = _spread(busy, 2).groupBy("cell_x", "cell_y").agg(
         *named(best="max(struct(vessels, waypoint, home, x, y, z))")
     )
@@ -153,13 +161,12 @@ def _centre_lines(marks: DataFrame) -> DataFrame:
     )
 
 
-def lane_network(fixes: DataFrame, ports: DataFrame) -> DataFrame:
+def lane_network(fixes: DataFrame, ports: DataFrame, min_vessels: int = MIN_VESSELS) -> DataFrame:
     """One row per directed lane: its two waypoints with their positions, centre line, length, width and traffic."""
     in_transit = fixes.where(f"sog >= {TRANSIT_KNOTS}").select(*FIX_KEY, *geo.HERE, "sog")
-    segments, fleet = materialize_measured(with_segment_number(in_transit), "segments", "approx_count_distinct(mmsi)")
-    min_vessels = max(MIN_VESSELS, int(VESSELS_PER_ROOT_OF_FLEET * math.sqrt(fleet)))
-    waypoints = materialize(find_waypoints(segments, ports, min_vessels), "waypoints")
+    segments = materialize(with_segment_number(in_transit), "segments")
     marks = materialize(resample(segments, STEP_SECONDS, carry=["segment_no", "sog"]).drop("fix_time"), "marks")
+    waypoints = materialize(find_waypoints(segments, marks, ports, min_vessels), "waypoints")
     on_lanes = materialize(_along_lanes(marks, _passages(marks, waypoints)), "lanes")
 
     passages = on_lanes.select(*_LANE, "mmsi", "since").distinct()
