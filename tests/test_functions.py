@@ -113,3 +113,20 @@ def test_destination_undoes_bearing_and_distance(spark):
 def test_filters_dont_repeat_a_costly_expression(spark):
     rows = evaluate_once(spark.range(9), digest="sha1(string(id))").where("digest > '1' AND digest < 'e'")
     assert physical_plan(rows).count("sha1(") == 1
+
+
+def test_exponents_shift_digits_exactly(spark):
+    wholes = {
+        "9.007199254740993e15": 9007199254740993,
+        "-9.223372036854775808E18": -(2**63),
+        "9.223372036854775808e18": None,
+        "7.9999999999999999999e0": 7,
+        " -.5e1 ": -5,
+        "12e-1": 1,
+        "0e99999999999": 0,
+        "1e-99999999999": 0,
+        "1e99999999999": None,
+    }
+    check(spark, text.whole_number, wholes)
+    fractions = {"7.0000000000000001e0": True, "70e-1": False, "7.25e2": False, "1e-400": True, "7": False, "7.": False}
+    check(spark, text.has_fraction, fractions)

@@ -2,6 +2,7 @@
 
 NUMBER_PATTERN = r"\A\s*+(?:[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|(?i:inf(?:inity)?))|(?i:nan))\s*+\z"
 DECIMAL_PATTERN = r"\A\s*+[+-]?+\d++(?:\.\d*+)?+\s*+\z"
+FINITE_PATTERN = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 INTEGER_PATTERN = r"\A[+-]?+\d++\z"
 DATE_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
@@ -15,15 +16,32 @@ def number(text: str) -> str:
     return f"IF({text} RLIKE r'{NUMBER_PATTERN}', try_cast({text} AS DOUBLE), NULL)"
 
 
+def _digits_and_point(text: str) -> tuple[str, str]:
+    """A finite number's digits, and how many places lie before its point once the exponent is applied."""
+    written = rf"length(regexp_extract({text}, r'\A[\s+-]*+(\d*+)', 1))"
+    exponent = rf"coalesce(try_cast(regexp_extract({text}, r'[eE]([+-]?+\d++)', 1) AS DOUBLE), 0)"
+    # Twenty more zeros overflow a bigint as surely as any larger number of them.
+    point = f"int(greatest(0, least({written} + {exponent}, length({text}) + 20)))"
+    return rf"regexp_replace({text}, r'[eE].*+|\D', '')", point
+
+
 def whole_number(text: str) -> str:
     """A number cut toward zero, so ``7.0`` and ``7.9`` are 7; null if it isn't finite or exceeds 64 bits.
 
-    Written-out digits never pass through a double, which would blur ids above 2**53.
+    The digits never pass through a double, which would blur ids above 2**53.
     """
-    written_out = f"try_cast(substring_index({text}, '.', 1) AS BIGINT)"
-    # The cast lets the double 2**63 pass as the largest bigint; adding one overflows for that value alone.
-    with_exponent = f"try_add(try_cast({number(text)} AS BIGINT), 1) - 1"
-    return f"IF({text} RLIKE r'{DECIMAL_PATTERN}', {written_out}, {with_exponent})"
+    digits, point = _digits_and_point(text)
+    shifted = rf"concat(IF({text} RLIKE r'\A\s*+-', '-0', '0'), rpad({digits}, {point}, '0'))"
+    return (
+        f"try_cast(CASE WHEN {text} RLIKE r'{DECIMAL_PATTERN}' THEN substring_index({text}, '.', 1) "
+        f"WHEN {text} RLIKE r'{FINITE_PATTERN}' THEN {shifted} END AS BIGINT)"
+    )
+
+
+def has_fraction(text: str) -> str:
+    """Whether :func:`whole_number` cuts anything off a finite number, however little."""
+    digits, point = _digits_and_point(text)
+    return f"(substring({digits}, {point} + 1) RLIKE '[1-9]')"
 
 
 def is_finite(value: str) -> str:

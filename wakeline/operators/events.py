@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wakeline.functions import evaluate_once, json_values, named, with_columns
 from wakeline.functions.clock import HOUR, exact_seconds_between
 from wakeline.functions.rules import IS_CLEAN
-from wakeline.functions.text import finite, is_finite, number, utc_time, utf8_text, whole_number
+from wakeline.functions.text import finite, has_fraction, is_finite, number, utc_time, utf8_text, whole_number
 from wakeline.operators.cleaning import numeric_readers
 from wakeline.schemas import EVENT_FIELDS, LINEAGE, MOTION, WIRE_EVENT_SCHEMA
 
@@ -123,7 +123,6 @@ def repair_rejected(rejected: DataFrame) -> DataFrame:
 
     Every dead letter gets a row; where it couldn't be ``repaired``, all six event fields are null.
     """
-    numeric = ("mmsi", *MOTION)
     shape = f"STRUCT<{', '.join(f'{field}: VARIANT' for field in EVENT_FIELDS)}>"
     rows = evaluate_once(rejected, sent=json_values.parse_object("raw_value", shape))
     rows = with_columns(rows, **{f"{field}_text": f"try_cast(sent.{field} AS STRING)" for field in EVENT_FIELDS})
@@ -131,11 +130,11 @@ def repair_rejected(rejected: DataFrame) -> DataFrame:
         rows,
         whole_id=whole_number("mmsi_text"),
         base_date_time=utc_time("base_date_time_text"),
-        **{field: number(f"{field}_text") for field in numeric},
+        **{field: number(f"{field}_text") for field in MOTION},
     )
     usable = [
         "sent IS NOT NULL",
-        r"(mmsi_text IS NULL OR mmsi = whole_id AND mmsi_text NOT RLIKE r'\.0*+[1-9]\d*+\s*+\z')",
+        f"(mmsi_text IS NULL OR whole_id IS NOT NULL AND NOT {has_fraction('mmsi_text')})",
         *(f"({f}_text IS NULL OR {is_finite(f)} OR {json_values.is_number(f'sent.{f}')})" for f in MOTION),
     ]
     rows = with_columns(rows, repaired=f"({' AND '.join(usable)}) IS TRUE", mmsi="whole_id")
