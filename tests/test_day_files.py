@@ -7,7 +7,7 @@ import pytest
 
 from tests.brute_force import file_day, file_lines, file_records, grouped
 from tests.odd_data import archive, table, write_tables
-from tests.support import assert_rows, records_of, run_sql, sql_records
+from tests.support import assert_rows, run_sql, sql_records
 from wakeline.jobs import landing
 from wakeline.plans import archive_sql, downloads, downloads_sql, events, events_sql, inputs_sql
 from wakeline.schemas import CSV_FIELDS, EVENT_FIELDS
@@ -133,10 +133,12 @@ def test_landing_respects_what_earlier_runs_left(spark, tmp_path):
     assert land(b"second", "overwrite") == ("replaced", b"second")
 
 
-def test_a_file_of_many_blocks_is_read_whole_or_not_at_all(spark):
+@pytest.mark.parametrize("held_bytes", [day_files.HELD_BYTES, 10])
+def test_a_file_of_many_blocks_is_read_whole_or_not_at_all(spark, monkeypatch, held_bytes):
+    monkeypatch.setattr(day_files, "HELD_BYTES", held_bytes)
     content = archive("mmsi,vessel_name", *(f"{i},{'丸' * (i % 200)}" for i in range(12_000)), end="\r\n")
     both = table(spark, "day_files", [(1, 1, "whole.csv.zst", content), (2, 1, "cut.csv.zst", content[:-1])])
     expected = [(1, str(i), "丸" * (i % 200) or None) for i in range(12_000)]
     assert_rows(day_files.read_records(both.drop("source_id"), ["mmsi", "vessel_name"]), expected)
     assert_rows(day_files.read_records(both.drop("source_id"), ["mmsi", "vessel_name"], 10_000), expected[:10_000])
-    assert [file["file_id"] for file in records_of(day_files.unreadable_files(both))] == [2]
+    assert_rows(day_files.open_files(both).where("fault IS NOT NULL").select("file_id"), [(2,)])

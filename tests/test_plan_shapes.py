@@ -6,12 +6,31 @@ import pytest
 
 from tests.support import physical_plan
 from wakeline.cli.queries import QUERIES
+from wakeline.sources import scratch
 
 
 def plan_of(spark, data_dir, name):
     return physical_plan(QUERIES[name](spark, data_dir))
 
 
+@pytest.fixture
+def executed(spark, odd_dir, monkeypatch):
+    """Run a query, and return the plans that ran for its scratch tables and its result. Reused shuffles show once."""
+    plans, store = [], scratch._store
+
+    def record(rows):
+        rows.collect()
+        plans.append(re.sub(r"ReusedExchange.*", "", physical_plan(rows).partition("== Initial Plan ==")[0]))
+        return rows
+
+    def run(name):
+        record(QUERIES[name](spark, odd_dir))
+        return "\n".join(plans)
+
+    monkeypatch.setattr(scratch, "_store", lambda rows, path: store(record(rows), path))
+    return run
+
+
 @pytest.mark.parametrize(
     "name", ["clean_positions", "encode_event_json", "route_valid", "route_rejected", "feed_normalize"]
 )
@@ -37,14 +56,37 @@ def test_row_by_row_work_needs_no_shuffle_no_python_and_one_parse(spark, odd_dir
         "zone_visits",
     ],
 )
-def test_tracks_are_read_once_and_windowed_by_block(spark, odd_dir, name):
-    plan = plan_of(spark, odd_dir, name)
+def test_tracks_are_read_once_and_windowed_by_block(executed, name):
+    plan = executed(name)
     assert len(re.findall(r"FileScan parquet \[line_id", plan)) == 1
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|Python|Arrow", plan)
     windows = re.findall(r"windowspecdefinition\((.*?) ASC", plan)
     assert windows and all("block#" in window for window in windows)
 
 
+def test_only_edge_rows_are_shuffled_to_mend_the_legs(executed):
+    plan = executed("track_legs")
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert re.search(r"Exchange hashpartitioning.*\n(.*Project.*\n)*.*Filter .* OR ", plan)
+
+
+def test_a_running_total_moves_one_row_per_block(executed):
+    numbering = executed("track_segments").rpartition("== Physical Plan ==")[2]
+    feeding = re.findall(r"Exchange hashpartitioning.*\n(.*)", numbering)
+    assert feeding and all("HashAggregate" in step for step in feeding)
+
+
+def test_decompressed_text_is_not_shuffled(executed):
+    assert "Exchange" not in executed("csv_zstd_scan")
+
+
+def test_a_day_is_chosen_without_moving_any_file(executed):
+    plan = executed("day_scan")
+    assert "Window" not in plan
+    assert all("Aggregate" in step for step in re.findall(r"Exchange hashpartitioning.*\n(.*)", plan))
+    assert plan.rindex("ArrowEvalPython") < plan.index("BroadcastHashJoin"), "only wanted files are opened"
+
+
 def test_scans_read_only_the_columns_and_days_that_are_needed(spark, odd_dir):
     assert "vessel_name" not in plan_of(spark, odd_dir, "track_legs")
     assert "GreaterThanOrEqual(file_date,2024-01-01)" in plan_of(spark, odd_dir, "cleaning_report")
@@ -52,10 +94,4 @@ def test_scans_read_only_the_columns_and_days_that_are_needed(spark, odd_dir):
 
 def test_first_and_last_rows_are_trimmed_before_any_shuffle(spark, odd_dir):
     assert "TakeOrderedAndProject" in plan_of(spark, odd_dir, "latest_events")
-    for name in ("head_rows", "day_scan"):
-        assert re.search("WindowGroupLimit .*Partial", plan_of(spark, odd_dir, name))
-
-
-def test_files_are_opened_only_after_they_are_known_to_be_wanted(spark, odd_dir):
-    plan = plan_of(spark, odd_dir, "day_scan")
-    assert plan.rindex("ArrowEvalPython") < plan.index("LeftSemi")
+    assert re.search("WindowGroupLimit .*Partial", plan_of(spark, odd_dir, "head_rows"))

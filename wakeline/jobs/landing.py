@@ -6,14 +6,15 @@ import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from wakeline.functions import named, with_columns
 from wakeline.jobs.clean import DEFAULT_YEARS, CleaningRun, in_years, write_clean
 from wakeline.jobs.day_load import IfExists
 from wakeline.schemas import TABLE_SCHEMAS
 from wakeline.sources import raw_zone
-from wakeline.sources.day_files import read_files, read_records, unreadable_files
+from wakeline.sources.day_files import open_files, read_files, split_records
 from wakeline.sources.scratch import materialize
 from wakeline.sources.tables import replace_table
 
@@ -110,13 +111,20 @@ def ingest_history(
     """Go from run configurations to the processed table.
 
     Files land in ``<root>/zones``. The clean records of the chosen years replace ``<root>/processed``, and files
-    that can't be read are listed in ``<root>/unreadable``.
+    that can't be read are listed in ``<root>/unreadable``. Each landed file is read once for both.
     """
+    spark = requests.sparkSession
     landing = land_files(requests, files, f"{root}/zones")
-    landed = raw_zone.read_zones(requests.sparkSession, f"{root}/zones").where(in_years("day", years))
+    landed = raw_zone.read_zones(spark, f"{root}/zones").where(in_years("day", years))
     # Spark starts a task for every 32 files, however small. Packing them by size spares most of those tasks.
     tasks = (landed.selectExpr("sum(size_bytes)").first()[0] or 0) // _TASK_BYTES
-    landed = landed.drop("size_bytes").coalesce(max(tasks, requests.sparkSession.sparkContext.defaultParallelism))
-    unreadable = replace_table(unreadable_files(landed), f"{root}/unreadable")
+    landed = landed.drop("size_bytes").coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+
+    # At most one entry per file, which is less than the listing that Spark holds to plan the scan.
+    skipped = Observation()
+    faults = named(faults="to_json(collect_list(IF(fault IS NULL, NULL, struct(source_id, day, fault))))")
+    cleaning = write_clean(split_records(open_files(landed).observe(skipped, *faults)), f"{root}/processed")
+    listed = F.from_json(F.lit(skipped.get["faults"]), "ARRAY<STRUCT<source_id: BIGINT, day: DATE, fault: STRING>>")
+    unreadable = replace_table(spark.range(1, numPartitions=1).select(F.inline(listed)), f"{root}/unreadable")
     logger.info("Unreadable day files, if any, are listed in %s/unreadable", root)
-    return HistoricalRun(landing, unreadable, write_clean(read_records(landed), f"{root}/processed"))
+    return HistoricalRun(landing, unreadable, cleaning)

@@ -26,6 +26,8 @@ def publish_reports(reports: DataFrame, topic: Topic) -> dict[str, int]:
     return counts.get
 
 
-def replay_day_files(files: DataFrame, topic: Topic, max_records: int | None = None) -> dict[str, int]:
-    """Publish the records of all readable compressed day files, or the first ``max_records`` of each."""
-    return publish_reports(read_records(files.where(IS_ARCHIVE), EVENT_FIELDS, max_records), topic)
+def replay_day_files(
+    files: DataFrame, topic: Topic, max_records: int | None = None, share: bool = False
+) -> dict[str, int]:
+    """Publish the records of all readable compressed day files, as :func:`read_records` gives them."""
+    return publish_reports(read_records(files.where(IS_ARCHIVE), EVENT_FIELDS, max_records, share), topic)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from wakeline.functions import named, with_columns
 from wakeline.functions.text import csv_fields
 from wakeline.schemas import CSV_FIELDS
-from wakeline.sources.day_files import BLOCK_LINES, text_blocks, with_fault
+from wakeline.sources.day_files import BLOCK_LINES, open_files, with_fault
 from wakeline.sources.raw_zone import archive_name, day_of_file, download_status
 
 MIB = 1 << 20
@@ -34,8 +34,8 @@ def audit_files(files: DataFrame, expected: DataFrame) -> DataFrame:
 def header_drift(files: DataFrame) -> DataFrame:
     """Per readable file: how its header differs from the expected one, and how many records don't fit the header."""
     expected = f"array({', '.join(map(repr, CSV_FIELDS))})"
-    blocks = with_columns(text_blocks(files.select("file_id", "file_name", "file_bytes")), lines=BLOCK_LINES)
-    findings = blocks.select(
+    blocks = open_files(files.select("file_id", "file_name", "file_bytes")).where("fault IS NULL")
+    findings = with_columns(blocks, lines=BLOCK_LINES).select(
         "file_id",
         *named(
             missing_fields=f"array_join(array_except({expected}, header), ',')",

@@ -10,15 +10,16 @@ Files are rows with ``file_name`` and ``file_bytes``; their other columns are pa
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wakeline.functions import named, with_columns
 from wakeline.functions.text import csv_fields
+from wakeline.operators.joins import Lookup
 from wakeline.schemas import CSV_FIELDS
 from wakeline.sources.raw_zone import ARCHIVE_SUFFIX, PLAIN_SUFFIX, day_of_file, requested_day
 from wakeline.sources.storage import Location, literal_path
@@ -28,6 +29,9 @@ logger = logging.getLogger(__name__)
 # Files are decompressed this much at a time, so a task's memory doesn't follow a file's full size.
 BLOCK_BYTES = 1 << 20
 
+# A file gives no line until all of it has been checked. Its text is held up to this size, and else decompressed again.
+HELD_BYTES = 128 << 20
+
 IS_ARCHIVE = f"endswith(file_name, '{ARCHIVE_SUFFIX}')"
 BLOCK_LINES = r"array_remove(split(lines, '\n'), '')"
 
@@ -46,23 +50,29 @@ def _text_blocks(name: str, content: pa.Buffer) -> Iterator[str]:
         yield unfinished.decode()
 
 
-def _fault(name: str, content: pa.Buffer) -> str | None:
-    """Why a file can't be read, after trying all of it; None if it can."""
+def _checked_blocks(name: str, content: pa.Buffer, held_bytes: int) -> tuple[str | None, Iterable[str]]:
+    """Try all of a file, and return either why it can't be read or, beside None, its blocks."""
     if not name.endswith((ARCHIVE_SUFFIX, PLAIN_SUFFIX)):
-        return "not a CSV file name"
+        return "not a CSV file name", ()
+    held, size = [], 0
     try:
-        first_characters = [block[0] for block in _text_blocks(name, content)]
+        for block in _text_blocks(name, content):
+            if size <= held_bytes:
+                held.append(block)
+            size += len(block)
     except UnicodeDecodeError:
-        return "not UTF-8"
+        return "not UTF-8", ()
     except OSError:
-        return "not complete Zstandard data"
-    return None if first_characters and first_characters[0] != "\n" else "no header"
+        return "not complete Zstandard data", ()
+    if not held or held[0].startswith("\n"):
+        return "no header", ()
+    return None, held if size <= held_bytes else _text_blocks(name, content)
 
 
-def _headed_blocks(name: str, content: pa.Buffer, max_records: int | None) -> Iterator[tuple[str, str]]:
+def _headed_blocks(blocks: Iterable[str], max_records: int | None) -> Iterator[tuple[str, str]]:
     """A readable file's header beside each block of its other lines."""
     header = None
-    for block in _text_blocks(name, content):
+    for block in blocks:
         if header is None:
             header, _, block = block.partition("\n")
         if max_records is not None:
@@ -88,43 +98,38 @@ def with_fault(files: DataFrame) -> DataFrame:
     """Add ``fault``: why the file can't be read, or null if it can."""
 
     def faults(names: pa.Array, contents: pa.Array) -> pa.Array:
-        found = [_fault(name, content.as_buffer()) for name, content in zip(names.to_pylist(), contents)]
-        return pa.array(found, pa.string())
+        opened = (_checked_blocks(name, content.as_buffer(), 0) for name, content in zip(names.to_pylist(), contents))
+        return pa.array([fault for fault, _ in opened], pa.string())
 
     # Otherwise a filter on the fault could be moved below a join and open files that nobody asked for.
     check = F.arrow_udf(faults, "string").asNondeterministic()
     return files.withColumn("fault", check(*_CONTENT))
 
 
-def unreadable_files(files: DataFrame) -> DataFrame:
-    """The files that give no records because they can't be read, each with its ``fault``."""
-    return with_fault(files).where("fault IS NOT NULL").drop("file_bytes")
-
-
-def text_blocks(files: DataFrame, max_records: int | None = None) -> DataFrame:
+def open_files(files: DataFrame, max_records: int | None = None) -> DataFrame:
     """Blocks of ``lines`` from each readable file, at least one per file, beside the field names in its ``header``.
 
-    One task has to decompress a whole file, but that is quick. The blocks are then dealt out again, so the parsing of
-    even a single large file is shared. Unreadable files are named in the executors' logs and left out.
+    An unreadable file gives one row with its ``fault`` instead, and is named in the executors' logs.
     """
     passed = [field for field in files.schema if field.name not in _CONTENT]
-    passed_names = [field.name for field in passed]
+    passed_names, added, held_bytes = [field.name for field in passed], ["fault", "header", "lines"], HELD_BYTES
 
-    def as_batch(source: pa.RecordBatch, blocks: list[tuple[int, str, str]]) -> pa.RecordBatch:
-        rows, headers, lines = zip(*blocks)
+    def as_batch(source: pa.RecordBatch, blocks: list[tuple[int, str | None, str, str]]) -> pa.RecordBatch:
+        rows, *texts = zip(*blocks)
         columns = [source[name].take(pa.array(rows)) for name in passed_names]
-        return pa.record_batch([*columns, pa.array(headers), pa.array(lines)], [*passed_names, "header", "lines"])
+        return pa.record_batch([*columns, *(pa.array(text, pa.string()) for text in texts)], [*passed_names, *added])
 
     def decompress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             blocks, size = [], 0
             for row, (name, content) in enumerate(zip(batch["file_name"].to_pylist(), batch["file_bytes"])):
-                if fault := _fault(name, content.as_buffer()):
+                fault, text = _checked_blocks(name, content.as_buffer(), held_bytes)
+                if fault:
                     keys = {key: batch[key][row].as_py() for key in passed_names}
                     logger.warning("Skipped unreadable file %s %s: %s", name, keys, fault)
-                    continue
-                for header, lines in _headed_blocks(name, content.as_buffer(), max_records):
-                    blocks.append((row, header, lines))
+                    blocks.append((row, fault, "", ""))
+                for header, lines in _headed_blocks(text, max_records):
+                    blocks.append((row, None, header, lines))
                     size += len(header) + len(lines)
                     if size >= BLOCK_BYTES:
                         yield as_batch(batch, blocks)
@@ -132,33 +137,45 @@ def text_blocks(files: DataFrame, max_records: int | None = None) -> DataFrame:
             if blocks:
                 yield as_batch(batch, blocks)
 
-    blocks = files.mapInArrow(decompress, StructType(passed).add("header", "string").add("lines", "string"))
-    return with_columns(blocks.hint("rebalance"), header=csv_fields("header"))
+    schema = StructType([*passed, *(StructField(name, StringType()) for name in added)])
+    return with_columns(files.mapInArrow(decompress, schema), header=csv_fields("header"))
 
 
-def read_records(files: DataFrame, fields: Sequence[str] = CSV_FIELDS, max_records: int | None = None) -> DataFrame:
-    """One row of text ``fields`` per record of each readable file, or per one of its first ``max_records``.
+def split_records(blocks: DataFrame, fields: Sequence[str] = CSV_FIELDS) -> DataFrame:
+    """One row of text ``fields`` per record in the blocks of :func:`open_files`.
 
     A field that is empty, or absent from the header or from a short line, is null.
     """
-    passed = [name for name in files.columns if name not in _CONTENT]
+    passed = blocks.drop("fault", "header", "lines").columns
     places = ", ".join(f"CAST(array_position(header, '{field}') AS INT) - 1" for field in fields)
     return (
-        text_blocks(files, max_records)
-        .select(*passed, "lines", *named(places=f"array({places})"))
+        blocks.select(*passed, "lines", *named(places=f"array({places})"))
         .select(*passed, "places", *named(line=f"explode({BLOCK_LINES})"))
         .select(*passed, "places", *named(record=csv_fields("line")))
         .select(*passed, *named(**{field: f"nullif(get(record, places[{i}]), '')" for i, field in enumerate(fields)}))
     )
 
 
+def read_records(
+    files: DataFrame, fields: Sequence[str] = CSV_FIELDS, max_records: int | None = None, share: bool = False
+) -> DataFrame:
+    """The records of each readable file, or its first ``max_records``.
+
+    A file is parsed by the task that decompresses it. For a few large files, ``share`` deals the text out to all.
+    """
+    blocks = open_files(files, max_records)
+    return split_records(blocks.hint("rebalance") if share else blocks, fields)
+
+
 def requested_files(files: DataFrame, requests: DataFrame) -> DataFrame:
     """One readable file, with its ``day``, for each source and day that run configurations ask for.
 
-    The compressed copy goes before the plain one, then the latest download. Files of other days aren't opened.
+    The compressed copy goes before the plain one, then the latest download. Files of other days aren't opened, and
+    the choice is made among ids, so it moves no file's bytes.
     """
-    wanted = requests.select("source_id", *named(day=requested_day())).distinct()
-    copies = with_columns(files, day=day_of_file("file_name")).join(wanted, ["source_id", "day"], "left_semi")
-    preference = f"row_number() OVER (PARTITION BY source_id, day ORDER BY {IS_ARCHIVE} DESC, file_id DESC)"
-    readable = with_fault(copies).where("fault IS NULL").drop("fault")
-    return with_columns(readable, preference=preference).where("preference = 1").drop("preference")
+    target = ["source_id", "day"]
+    wanted = Lookup.measured(requests.select("source_id", *named(day=requested_day())).distinct(), target)
+    dated = with_columns(files, day=day_of_file("file_name"))
+    readable = with_fault(wanted.join(dated, "inner")).where("fault IS NULL")
+    chosen = readable.groupBy(*target).agg(*named(file_id=f"max(struct({IS_ARCHIVE}, file_id)).file_id"))
+    return Lookup.measured(chosen, [*target, "file_id"]).join(dated, "inner")
