@@ -4,8 +4,8 @@ import shlex
 
 import pytest
 
-from tests.odd_data import HEADER, archive
-from tests.support import rows_of, settings
+from tests.odd_data import HEADER, archive, numbered, report, write_tables
+from tests.support import physical_plan, rows_of, settings
 from wakeline.cli import main
 from wakeline.cli.queries import QUERIES
 from wakeline.cli.streams import LIVE_JOBS
@@ -60,13 +60,37 @@ def test_from_a_download_to_analysis(run, read):
     run(f"fixes {raw} --output ~/fixes")
     run(f"merge-reports {raw} --table ~/merged")
     assert read("merged", "mmsi", "longitude") == read("fixes", "mmsi", "longitude") == [(7, 1.0), (7, 1.01)]
-    run(f"sketches {raw} --output ~/sketches")
-    assert read("sketches", "cell_x", "fixes") == [(1, 2)]
+    run("sketches --fixes ~/fixes --output ~/sketches")
+    run("estimate --sketches ~/sketches --output ~/estimates")
+    assert read("estimates", "cell_x", "fixes", "vessels_week") == [(1, 2, 1)]
+    assert run("superseded --table ~/merged") == ""
     run(f"import-archive {raw} --data ~/data")
     run("query track_legs --data ~/data --output ~/legs")
     assert read("legs", "seconds", "continuous") == [(600, True)]
 
 
+def test_from_csv_through_stored_fixes_to_port_calls_and_a_model(run, read, spark, tmp_path):
+    reports = numbered([report(7, second, 1, 1, sog=0, nav_status=5) for second in range(0, 7200, 600)])
+    (tmp_path / "raw/2025").mkdir(parents=True)
+    lines = [",".join(line.get(field, "") for field in HEADER.split(",")) for line in reports]
+    (tmp_path / "raw/2025/ais-2025-01-01.csv").write_text("\n".join([HEADER, *lines]))
+    harbour = [(1, "Harbour", 1.0, 1.0, 2.0)]
+    write_tables(tmp_path / "only_ports", ports=harbour)
+    write_tables(tmp_path / "all", ports=harbour, daily_reports=reports)
+
+    run("clean --input ~/raw --output ~/processed")
+    run("fixes --input ~/processed --format parquet --output ~/fixes")
+    run("query port_calls --data ~/only_ports --fixes ~/fixes --output ~/calls")
+    run("query port_calls --data ~/all --output ~/direct")
+    assert read("calls", "*") == read("direct", "*") != []
+    plan = physical_plan(QUERIES["port_calls"](spark, str(tmp_path / "only_ports"), str(tmp_path / "fixes")))
+    assert "RLIKE" not in plan
+
+    run("query fishing_activity_classifier --data ~/all --model-dir ~/model --output ~/trained")
+    run("score fishing --model-dir ~/model --fixes ~/fixes --output ~/scored")
+    assert read("scored", "base_date_time", "probability") == read("trained", "base_date_time", "probability")
+
+
 def test_from_a_download_through_the_topic_to_sql(run, read):
     assert run("load-day ~/day.csv.zst --table ~/days --date 2025-01-02") == "loaded\n"
     run("load-day ~/day.csv.zst --table ~/days --date 2025-01-02 --if-exists fail", status=1)

@@ -12,12 +12,12 @@ import pytest
 from tests.brute_force import distance_nm, grouped
 from tests.odd_data import numbered, report, sail, table
 from tests.support import assert_matches_sql, assert_rows, records_of, sql_records
-from wakeline.analytics.fixes import FIX_KEY, track_fixes
+from wakeline.analytics.fixes import FIX_KEY, detailed_fixes, track_fixes
 from wakeline.analytics.traffic import grouped_fixes
 from wakeline.functions import with_columns
-from wakeline.models import anomalies, behaviour, fishing, forecast, lanes, next_port, vessel_type
-from wakeline.plans import models, ports_sql
-from wakeline.plans.inputs import read_fixes, read_reports
+from wakeline.models import anomalies, arrival, behaviour, fishing, forecast, lanes, next_port, vessel_type
+from wakeline.plans import models, ports_sql, tracks_sql
+from wakeline.plans.inputs import read_fixes, read_ports, read_reports
 from wakeline.plans.inputs_sql import WITH_FIXES
 from wakeline.sources.storage import Location
 
@@ -132,11 +132,11 @@ def test_equal_vessels_share_a_cluster(spark, tmp_path, speeds):
 def test_held_out_labels_names_and_storage_order_change_no_prediction(spark, odd_dir, tmp_path, model, examples, field):
     reports = read_reports(spark, odd_dir)
     changed = with_columns(reports, vessel_name="'x'", **{field: f"IF(try_cast(mmsi AS BIGINT) % 5 = 0, '7', {field})"})
-    first = model(str(tmp_path / "a")).train_and_score(examples(reports))
-    second = model(str(tmp_path / "b")).train_and_score(examples(changed.repartition(3)))
+    first = model(str(tmp_path / "a")).train_and_score(examples(detailed_fixes(reports)))
+    second = model(str(tmp_path / "b")).train_and_score(examples(detailed_fixes(changed.repartition(3))))
     assert_rows(first.predictions.drop("label"), second.predictions.drop("label"))
     with pytest.raises(FileExistsError):
-        model(str(tmp_path / "a")).train(examples(reports))
+        model(str(tmp_path / "a")).train(examples(detailed_fixes(reports)))
 
 
 @pytest.mark.parametrize("status", ["0", None])
@@ -144,7 +144,7 @@ def test_without_a_fishing_label_nobody_is_fishing(spark, tmp_path, status):
     reports = table(
         spark, "daily_reports", numbered([report(1, 0, 0, 0, nav_status=status), report(5, 0, 0, 0, nav_status=7)])
     )
-    run = fishing.FishingModel(str(tmp_path)).train_and_score(fishing.fishing_examples(reports))
+    run = fishing.FishingModel(str(tmp_path)).train_and_score(fishing.fishing_examples(detailed_fixes(reports)))
     assert_rows(run.predictions.select("probability", "predicted"), [(0.0, False)] * 2)
 
 
@@ -170,6 +170,27 @@ def test_forecasts_aim_at_the_right_fix_and_use_nothing_after_their_own(spark, o
     assert_rows(rescored.where(f"NOT {later}").select(columns), predictions.where(f"NOT {later}").select(columns))
 
 
+def test_arrival_features_use_nothing_after_their_own_fix(spark, sample_dir):
+    fixes, ports = read_fixes(spark, sample_dir), read_ports(spark, sample_dir)
+    examples = arrival.arrival_examples(fixes, ports)
+    cut = examples.where("remaining_seconds > 3600").selectExpr("median(unix_seconds(base_date_time))").first()[0]
+    earlier = f"unix_seconds(base_date_time) <= {cut}"
+    changed = with_columns(fixes, sog=f"IF({earlier}, sog, 3)", cog=f"IF({earlier}, cog, 17)")
+    assert_rows(arrival.arrival_examples(changed, ports).where(earlier), examples.where(earlier))
+
+
+def test_a_next_port_guess_uses_neither_its_own_voyage_nor_later_ones(spark, tmp_path):
+    def examples(*calls):
+        voyages = [(mmsi, i, *route) for mmsi in (1, 5) for i, route in enumerate(zip(calls, calls[1:]))]
+        columns = ["mmsi", "departure", "from_port", "to_port"]
+        return next_port.departure_examples(spark.createDataFrame(voyages, columns))
+
+    model = next_port.NextPortModel(str(tmp_path))
+    model.train(examples(7, 8, 7, 8, 7))
+    usual, diverted = (model.score(examples(7, 8, 7, *rest)).where("departure <= 2") for rest in ((8, 7), (9, 7, 9)))
+    assert_rows(diverted.drop("to_port"), usual.drop("to_port"))
+
+
 def convoy(route, vessels, first_id=100):
     """Cargo ships that sail the same route an hour apart, each a little to the north of the last."""
     rng, lines = random.Random(8), []
@@ -184,7 +205,8 @@ def test_a_wrong_way_vessel_and_a_racer_are_the_most_unusual(spark, tmp_path):
         [(0, 0.01, 0.1), (1.2, 0.81, 0.1)], 1, first_id=2
     )
     lines.append(report(3, 0, 0.1, 0.1, sog=None))
-    scores = anomalies.anomaly_scores(grouped_fixes(table(spark, "daily_reports", numbered(lines))), str(tmp_path))
+    fixes = detailed_fixes(table(spark, "daily_reports", numbered(lines)))
+    scores = anomalies.anomaly_scores(grouped_fixes(fixes), str(tmp_path))
     by_vessel = {row["mmsi"]: row for row in records_of(scores)}
     assert by_vessel.pop(3)["score"] is None
     # In each of four areas 31 others vote, none of them alike. Of all 127 other votes, 123 are for the wrong-way
@@ -209,3 +231,29 @@ def test_a_dog_leg_across_longitude_180_becomes_two_lanes(spark):
     for lane in (out, up):
         assert (lane.passages, lane.vessels) == (10, 10)
         assert (lane.length_nm, lane.mean_sog) == pytest.approx((24, 12), rel=0.05)
+
+
+def test_vessels_in_another_ocean_change_no_lane(spark):
+    lines = convoy([(0, 10, 0), (2, 10.4, 0), (4, 10.4, 0.4)], 4)
+    lines += [report(1000 + i, 0, -100 + i / 100, 40) for i in range(3600)]
+    ports = table(spark, "ports", [(1, "A", 10.0, 0.0, 1.5), (2, "B", 10.4, 0.4, 1.5)])
+    network = lanes.lane_network(track_fixes(table(spark, "daily_reports", numbered(lines))), ports)
+    assert_rows(network.select("vessels"), [(4,), (4,)])
+
+
+def test_lanes_of_ordinary_traffic_are_direct_and_narrow(spark, sample_dir):
+    network = records_of(models.shipping_lane_network(spark, sample_dir))
+    assert network
+    for lane in network:
+        straight = distance_nm(lane["centre_line"][0], lane["centre_line"][-1])
+        assert straight * 0.999 <= lane["length_nm"] <= 2 * straight and 0 <= lane["width_nm"] < straight
+        assert lane["passages"] >= lane["vessels"] >= lanes.MIN_VESSELS and lane["mean_sog"] >= lanes.TRANSIT_KNOTS
+
+
+def test_every_ordinary_segment_gets_an_anomaly_score_and_few_stand_out(spark, sample_dir):
+    scored = models.track_anomaly_scores(spark, sample_dir)
+    segments = f"SELECT mmsi, segment_no FROM ({tracks_sql.TRACK_SEGMENTS})"
+    assert_matches_sql(scored.select("mmsi", "segment_no"), sample_dir, segments)
+    rows = records_of(scored.where("score IS NOT NULL"))
+    assert all(0 <= row["score"] <= row["peak_score"] + 1e-9 for row in rows)
+    assert statistics.mean(row["unusual_share"] for row in rows) < 0.2

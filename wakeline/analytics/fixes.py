@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from wakeline.functions import evaluate_once, geo, named, with_columns
 from wakeline.functions.clock import HOUR, seconds_between, utc_day
 from wakeline.functions.rules import IS_CLEAN, KNOWN_COG, KNOWN_HEADING, KNOWN_SOG
-from wakeline.functions.text import utc_time
+from wakeline.functions.text import utc_time, whole_number
 from wakeline.operators.cleaning import numeric_readers
 from wakeline.operators.sequences import SequenceSpec, overlapping_blocks
 from wakeline.schemas import MOTION
@@ -28,6 +28,13 @@ MAX_KNOTS = 60
 # Below this speed a vessel lies still.
 MOVING_KNOTS = 1
 
+# What a fix keeps of its report for the jobs that ask who a vessel is and what it is doing.
+DETAILS = {
+    "vessel_name": "vessel_name",
+    "vessel_type": whole_number("string(vessel_type)"),
+    "nav_status": whole_number("string(nav_status)"),
+}
+
 KNOTS = f"(distance_nm / (seconds / {HOUR}))"
 IS_CONTINUOUS = f"(seconds <= {MAX_LEG_SECONDS} AND {KNOTS} <= {MAX_KNOTS})"
 
@@ -57,6 +64,11 @@ def track_fixes(reports: DataFrame, **details: str) -> DataFrame:
     return first_lines(timed_reports(reports, **details))
 
 
+def detailed_fixes(reports: DataFrame) -> DataFrame:
+    """The fixes with all ``DETAILS``. Those that a job doesn't use are never read."""
+    return track_fixes(reports, **DETAILS)
+
+
 def leg(start: str = "", end: str = "next_") -> dict[str, str]:
     """``seconds`` and ``distance_nm`` between two fixes that one row holds under the given column prefixes."""
     return {

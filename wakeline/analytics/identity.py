@@ -57,9 +57,9 @@ def vessel_registry(reports: DataFrame) -> DataFrame:
     return without_dates(fold_records(as_records(track_fixes(reports, **PARTICULARS))))
 
 
-def named_fixes(reports: DataFrame) -> DataFrame:
-    """The fixes with their ``vessel_name``, in a form in which outer spaces and ASCII case don't count."""
-    return with_columns(track_fixes(reports, vessel_name="vessel_name"), vessel_name=comparable_name("vessel_name"))
+def named_fixes(fixes: DataFrame) -> DataFrame:
+    """Detailed fixes with their ``vessel_name`` in a form in which outer spaces and ASCII case don't count."""
+    return with_columns(fixes, vessel_name=comparable_name("vessel_name"))
 
 
 def name_history(fixes: DataFrame) -> DataFrame:

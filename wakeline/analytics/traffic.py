@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wakeline.analytics.fixes import MOVING_KNOTS, track_fixes, with_continuous_leg
+from wakeline.analytics.fixes import DETAILS, MOVING_KNOTS, with_continuous_leg
 from wakeline.functions import geo, named, with_columns
 from wakeline.functions.clock import HOUR, utc_day
 from wakeline.functions.rules import vessel_group
@@ -27,10 +27,9 @@ _PER_VESSEL = {"fixes": "count(*)", "speeds": "count(sog)", "speed_sum": "sum(so
 _MEAN_SOG = "try_divide(sum(speed_sum), sum(speeds))"
 
 
-def grouped_fixes(reports: DataFrame) -> DataFrame:
-    """The fixes, each with the ``vessel_group`` that its own report claims."""
-    fixes = track_fixes(reports, vessel_type=whole_number("vessel_type"))
-    return with_columns(fixes, vessel_group=vessel_group("vessel_type"))
+def grouped_fixes(fixes: DataFrame) -> DataFrame:
+    """Detailed fixes, each with the ``vessel_group`` that its own report claims in place of its details."""
+    return with_columns(fixes, vessel_group=vessel_group("vessel_type")).drop(*DETAILS)
 
 
 def density_grid(fixes: DataFrame, cells_per_degree: int = 10) -> DataFrame:

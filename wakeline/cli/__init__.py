@@ -6,7 +6,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from wakeline.cli import batch, queries, streams
+from wakeline.cli import batch, models, queries, streams
 from wakeline.cli.options import Command
 from wakeline.session import build_session
 
@@ -17,7 +17,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all subcommands."""
     parser = argparse.ArgumentParser(prog="wakeline", description="Vessel position reports (AIS) on Apache Spark.")
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for module in (batch, streams, queries):
+    for module in (batch, streams, queries, models):
         for command in vars(module).values():
             if isinstance(command, Command):
                 command.add_to(subcommands)

@@ -7,12 +7,12 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from wakeline.analytics.fixes import track_fixes
-from wakeline.analytics.traffic import vessel_sketches
+from wakeline.analytics.traffic import distinct_vessels, vessel_sketches
 from wakeline.cli.options import IF_EXISTS, OUTPUT, REPORTS, TOPIC, command, deliver, option, reports_of, topic_of
 from wakeline.jobs import day_load, landing
 from wakeline.jobs.clean import DEFAULT_YEARS, clean_archive, write_quarantine
 from wakeline.jobs.compaction import compact_valid_table
+from wakeline.jobs.fixes import read_stored_fixes, write_fixes
 from wakeline.jobs.merge import MergedPositions
 from wakeline.jobs.publish import publish_reports, replay_day_files
 from wakeline.jobs.registry import VesselRegistry
@@ -109,7 +109,7 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 @command(_FILES, *TOPIC, option("--max-records", "send only each file's first records", type=int, default=None))
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Publish compressed day files to the event topic, skipping those that can't be read."""
-    replay_day_files(read_files(spark, args.files), topic_of(args), args.max_records)
+    replay_day_files(read_files(spark, args.files), topic_of(args), args.max_records, share=True)
 
 
 @command(option("--table", "the valid table of an ingest job"), option("--output", "the compacted table to replace"))
@@ -118,16 +118,22 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     compact_valid_table(spark.read.parquet(args.table), args.output)
 
 
-@command(*REPORTS, OUTPUT)
+@command(*REPORTS, option("--output", "the table of fixes to replace"))
 def fixes(spark: SparkSession, args: Namespace) -> None:
     """Build the analysis table of one clean, timed position per vessel and second."""
-    deliver(track_fixes(reports_of(spark, args)), args)
+    write_fixes(reports_of(spark, args), args.output)
 
 
-@command(*REPORTS, OUTPUT)
+@command(option("--fixes", "the stored table of fixes"), OUTPUT)
 def sketches(spark: SparkSession, args: Namespace) -> None:
     """Summarise the vessels per cell and day in sketches that can be merged over any period."""
-    deliver(vessel_sketches(track_fixes(reports_of(spark, args))), args)
+    deliver(vessel_sketches(read_stored_fixes(spark, args.fixes)), args)
+
+
+@command(option("--sketches", "the stored table of sketches"), OUTPUT)
+def estimate(spark: SparkSession, args: Namespace) -> None:
+    """Estimate each cell's distinct vessels per day and week from stored sketches."""
+    deliver(distinct_vessels(spark.read.parquet(args.sketches)), args)
 
 
 @command(*REPORTS, option("--table", "the stored registry"), OUTPUT)

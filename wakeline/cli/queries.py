@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from wakeline.cli.options import OUTPUT, command, deliver, option
 from wakeline.operators.explore import DEFAULT_VIEW, latest_events, run_sql
 from wakeline.plans import archive, downloads, events, feed, live, models, ports, stored, tracks, traffic
-from wakeline.sources.versioned import read_any_table
+from wakeline.sources.versioned import open_table, read_any_table
 
 QUERIES = {
     name: function
@@ -32,14 +32,15 @@ def queries(spark: SparkSession, args: Namespace) -> None:
 @command(
     option("name", "the query; see 'queries'", choices=list(QUERIES), metavar="NAME"),
     option("--data", "the data folder"),
+    option("--fixes", "for a query over tracks: a stored table of fixes to start from", default=None),
     option("--model-dir", "for a query that trains a model: a new folder to keep the model in", default=None),
     OUTPUT,
 )
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a data folder."""
-    run, extra = QUERIES[args.name], {"model_dir": args.model_dir} if args.model_dir else {}
-    if extra.keys() - inspect.signature(run).parameters.keys():
-        raise SystemExit(f"{args.name} trains no model, so --model-dir doesn't apply")
+    run, extra = QUERIES[args.name], {name: value for name in ("fixes", "model_dir") if (value := getattr(args, name))}
+    if unknown := extra.keys() - inspect.signature(run).parameters.keys():
+        raise SystemExit(f"--{min(unknown).replace('_', '-')} doesn't apply to {args.name}")
     deliver(run(spark, args.data, **extra), args)
 
 
@@ -58,3 +59,11 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 def latest(spark: SparkSession, args: Namespace) -> None:
     """Show the most recently processed events of a valid table."""
     latest_events(read_any_table(spark, args.table), args.count).show(args.count, truncate=False)
+
+
+@command(_TABLE)
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the paths that an updated table no longer needs, for your storage tools to delete."""
+    if table := open_table(spark, args.table):
+        for path in table.superseded_paths():
+            print(path)

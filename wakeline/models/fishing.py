@@ -8,14 +8,13 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from wakeline.analytics.fixes import FIX_KEY, MOVING_KNOTS, track_fixes
+from wakeline.analytics.fixes import FIX_KEY, MOVING_KNOTS
 from wakeline.functions import with_columns
-from wakeline.functions.text import whole_number
 from wakeline.models.motion import mean_around, with_motion
 from wakeline.models.training import StoredModel, class_number, with_features
 
 # Navigational status codes: 7 is fishing; 0, 1 and 5 are under way, anchored and moored.
-IS_FISHING = "CASE WHEN status = 7 THEN true WHEN status IN (0, 1, 5) THEN false END"
+IS_FISHING = "CASE WHEN nav_status = 7 THEN true WHEN nav_status IN (0, 1, 5) THEN false END"
 
 # Fishing is slow and winding for a while, which tells it from slowing down for a port.
 _REACH_SECONDS = 1_800
@@ -34,10 +33,10 @@ _HITS = "count_if(tested AND label AND predicted)"
 _CLAIMED, _REAL = "count_if(tested AND predicted)", "count_if(tested AND label)"
 
 
-def fishing_examples(reports: DataFrame) -> DataFrame:
-    """One row per fix: its ``FEATURES``, and as ``label`` whether its status says fishing, if it says anything."""
-    fixes = with_motion(track_fixes(reports, status=whole_number("nav_status")), _REACH_SECONDS, _REACH_SECONDS)
-    return with_columns(fixes, label=IS_FISHING, **FEATURES).where("own").select(*FIX_KEY, "label", *FEATURES)
+def fishing_examples(fixes: DataFrame) -> DataFrame:
+    """Per detailed fix: its ``FEATURES``, and as ``label`` whether its status says fishing, if it says anything."""
+    moving = with_motion(fixes, _REACH_SECONDS, _REACH_SECONDS)
+    return with_columns(moving, label=IS_FISHING, **FEATURES).where("own").select(*FIX_KEY, "label", *FEATURES)
 
 
 class FishingModel(StoredModel):

@@ -8,11 +8,10 @@ from typing import Any
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import DataFrame
 
-from wakeline.analytics.fixes import MOVING_KNOTS, track_fixes
+from wakeline.analytics.fixes import MOVING_KNOTS
 from wakeline.functions import named, with_columns
 from wakeline.functions.clock import DAY
 from wakeline.functions.rules import VESSEL_GROUPS, vessel_group
-from wakeline.functions.text import whole_number
 from wakeline.models.motion import with_motion
 from wakeline.models.training import StoredModel, class_number, tested_mean, with_features
 
@@ -45,11 +44,11 @@ FEATURES = {
 }
 
 
-def vessel_examples(reports: DataFrame) -> DataFrame:
-    """One row per vessel with enough fixes: its ``FEATURES``, and as ``label`` the group of its latest known type."""
-    fixes = with_motion(track_fixes(reports, vessel_type=whole_number("vessel_type"))).where("own")
+def vessel_examples(fixes: DataFrame) -> DataFrame:
+    """Per vessel with enough detailed fixes: its ``FEATURES``, and as ``label`` the group of its latest known type."""
+    moving = with_motion(fixes).where("own")
     latest_type = "max_by(vessel_type, IF(vessel_type IS NULL, NULL, second))"
-    vessels = fixes.groupBy("mmsi").agg(*named(fixes="count(*)", code=latest_type, **FEATURES))
+    vessels = moving.groupBy("mmsi").agg(*named(fixes="count(*)", code=latest_type, **FEATURES))
     label = f"nullif(nullif({vessel_group('code')}, 'other'), 'unknown')"
     return vessels.where(f"fixes >= {MIN_FIXES}").select("mmsi", *named(label=label), *FEATURES)
 

@@ -3,5 +3,7 @@
 A query wires tables to the library's operators and jobs. One that writes tables or runs a stream does so in a new
 scratch folder and returns what was written; to keep the output, call the job itself with a path of your own.
 
+Queries over tracks also take ``fixes``, the path of a stored table of fixes, and then read no raw report.
+
 Beside each module, ``<module>_sql`` states the same results in plain DuckDB SQL, and the tests hold the two together.
 """

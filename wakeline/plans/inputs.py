@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.analytics.fixes import FIX_KEY, track_fixes
+from wakeline.analytics.fixes import DETAILS, FIX_KEY, detailed_fixes, track_fixes
+from wakeline.jobs.fixes import read_stored_fixes
 from wakeline.sources.scratch import materialize
 from wakeline.sources.tables import read_table
 
@@ -14,14 +15,20 @@ def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "daily_reports")
 
 
-def read_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fixes in the daily archive."""
-    return track_fixes(read_reports(spark, data_dir))
+def read_fixes(spark: SparkSession, data_dir: str, fixes: str | None = None) -> DataFrame:
+    """The stored table at ``fixes`` or, without one, the fixes in the daily archive."""
+    return read_stored_fixes(spark, fixes).drop(*DETAILS) if fixes else track_fixes(read_reports(spark, data_dir))
 
 
-def store_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The times and positions of the fixes as a scratch table, for queries that read them more than once."""
-    return materialize(read_fixes(spark, data_dir).select(*FIX_KEY, "longitude", "latitude"), "fixes")
+def read_detailed_fixes(spark: SparkSession, data_dir: str, fixes: str | None = None) -> DataFrame:
+    """Like :func:`read_fixes`, with each fix's vessel name, type and status."""
+    return read_stored_fixes(spark, fixes) if fixes else detailed_fixes(read_reports(spark, data_dir))
+
+
+def store_positions(spark: SparkSession, data_dir: str, fixes: str | None = None) -> DataFrame:
+    """The times and positions of the fixes as a stored table, for queries that read them more than once."""
+    positions = read_fixes(spark, data_dir, fixes).select(*FIX_KEY, "longitude", "latitude")
+    return positions if fixes else materialize(positions, "fixes")
 
 
 def read_ports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,6 +89,6 @@ def history_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.read()
 
 
-def history_stream_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_stream_reconcile(spark: SparkSession, data_dir: str, fixes: str | None = None) -> DataFrame:
     """Compare the archive with the topic day by day: what each missed and where they disagree."""
-    return merge.reconcile(read_fixes(spark, data_dir), read_table(spark, data_dir, "topic_messages"))
+    return merge.reconcile(read_fixes(spark, data_dir, fixes), read_table(spark, data_dir, "topic_messages"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.analytics.ports import passages, port_calls
 from wakeline.analytics.traffic import grouped_fixes
 from wakeline.models import anomalies, arrival, behaviour, fishing, forecast, lanes, next_port, vessel_type
-from wakeline.plans.inputs import read_fixes, read_ports, read_reports
+from wakeline.plans.inputs import read_detailed_fixes, read_fixes, read_ports
 from wakeline.sources.scratch import scratch_folder
 
 
@@ -15,47 +15,61 @@ def _folder(spark: SparkSession, model_dir: str | None) -> str:
     return model_dir or scratch_folder(spark, "model")
 
 
-def vessel_type_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def vessel_type_classifier(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, fixes: str | None = None
+) -> DataFrame:
     """Predict each vessel's group from how it moves."""
-    examples = vessel_type.vessel_examples(read_reports(spark, data_dir))
+    examples = vessel_type.vessel_examples(read_detailed_fixes(spark, data_dir, fixes))
     return vessel_type.VesselTypeModel(_folder(spark, model_dir)).train_and_score(examples).predictions
 
 
-def fishing_activity_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def fishing_activity_classifier(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, fixes: str | None = None
+) -> DataFrame:
     """Give each fix the chance that the vessel is fishing there."""
-    examples = fishing.fishing_examples(read_reports(spark, data_dir))
+    examples = fishing.fishing_examples(read_detailed_fixes(spark, data_dir, fixes))
     return fishing.FishingModel(_folder(spark, model_dir)).train_and_score(examples).predictions
 
 
-def position_forecast(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def position_forecast(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, fixes: str | None = None
+) -> DataFrame:
     """Predict from each fix where the vessel will be in half an hour."""
-    examples = forecast.forecast_examples(read_fixes(spark, data_dir))
+    examples = forecast.forecast_examples(read_fixes(spark, data_dir, fixes))
     return forecast.ForecastModel(_folder(spark, model_dir)).train_and_score(examples).predictions
 
 
-def arrival_time_estimate(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def arrival_time_estimate(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, fixes: str | None = None
+) -> DataFrame:
     """Predict at each fix of a voyage how long the vessel still needs to its destination."""
-    examples = arrival.arrival_examples(read_fixes(spark, data_dir), read_ports(spark, data_dir))
+    examples = arrival.arrival_examples(read_fixes(spark, data_dir, fixes), read_ports(spark, data_dir))
     return arrival.ArrivalModel(_folder(spark, model_dir)).train_and_score(examples).predictions
 
 
-def next_port_prediction(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def next_port_prediction(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, fixes: str | None = None
+) -> DataFrame:
     """Predict at each departure which port the vessel will call at next."""
-    calls = port_calls(read_fixes(spark, data_dir), read_ports(spark, data_dir))
+    calls = port_calls(read_fixes(spark, data_dir, fixes), read_ports(spark, data_dir))
     examples = next_port.departure_examples(passages(calls))
     return next_port.NextPortModel(_folder(spark, model_dir)).train_and_score(examples).predictions
 
 
-def vessel_behaviour_clusters(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def vessel_behaviour_clusters(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, fixes: str | None = None
+) -> DataFrame:
     """Group vessels into six kinds of speed behaviour."""
-    return behaviour.cluster_vessels(read_fixes(spark, data_dir), _folder(spark, model_dir))
+    return behaviour.cluster_vessels(read_fixes(spark, data_dir, fixes), _folder(spark, model_dir))
 
 
-def track_anomaly_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def track_anomaly_scores(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, fixes: str | None = None
+) -> DataFrame:
     """Score every track segment by how unusual its speeds and courses are for the area and vessel group."""
-    return anomalies.anomaly_scores(grouped_fixes(read_reports(spark, data_dir)), _folder(spark, model_dir))
+    return anomalies.anomaly_scores(grouped_fixes(read_detailed_fixes(spark, data_dir, fixes)), _folder(spark, model_dir))
 
 
-def shipping_lane_network(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipping_lane_network(spark: SparkSession, data_dir: str, fixes: str | None = None) -> DataFrame:
     """Extract the shipping lanes as directed centre lines between waypoints, with widths and traffic."""
-    return lanes.lane_network(read_fixes(spark, data_dir), read_ports(spark, data_dir))
+    return lanes.lane_network(read_fixes(spark, data_dir, fixes), read_ports(spark, data_dir))

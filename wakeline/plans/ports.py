@@ -10,42 +10,42 @@ from wakeline.operators.spatial import with_nearest_port
 from wakeline.plans.inputs import read_fixes, read_ports, store_positions
 
 
-def nearest_port(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_port(spark: SparkSession, data_dir: str, fixes: str | None = None) -> DataFrame:
     """Tag every fix with its nearest port, the distance to it and whether it lies in that port."""
-    tagged = with_nearest_port(store_positions(spark, data_dir), read_ports(spark, data_dir))
+    tagged = with_nearest_port(store_positions(spark, data_dir, fixes), read_ports(spark, data_dir))
     return tagged.select(*FIX_KEY, "port_id", "distance_nm", "in_port")
 
 
-def port_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+def port_calls(spark: SparkSession, data_dir: str, fixes: str | None = None) -> DataFrame:
     """Turn fixes into port calls with arrival, departure and time in port."""
-    return ports.port_calls(read_fixes(spark, data_dir), read_ports(spark, data_dir))
+    return ports.port_calls(read_fixes(spark, data_dir, fixes), read_ports(spark, data_dir))
 
 
-def port_voyages(spark: SparkSession, data_dir: str) -> DataFrame:
+def port_voyages(spark: SparkSession, data_dir: str, fixes: str | None = None) -> DataFrame:
     """Reconstruct each vessel's voyages from port to port, with duration and distance sailed."""
-    return ports.port_voyages(store_positions(spark, data_dir), read_ports(spark, data_dir))
+    return ports.port_voyages(store_positions(spark, data_dir, fixes), read_ports(spark, data_dir))
 
 
-def port_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def port_flows(spark: SparkSession, data_dir: str, fixes: str | None = None) -> DataFrame:
     """Build the origin-destination matrix, with typical passage times and each port's top destinations."""
-    return ports.port_flows(ports.passages(port_calls(spark, data_dir)))
+    return ports.port_flows(ports.passages(port_calls(spark, data_dir, fixes)))
 
 
-def port_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+def port_occupancy(spark: SparkSession, data_dir: str, fixes: str | None = None) -> DataFrame:
     """Measure each port's daily arrivals, departures, peak vessels present and vessel-hours."""
-    return ports.port_occupancy(port_calls(spark, data_dir))
+    return ports.port_occupancy(port_calls(spark, data_dir, fixes))
 
 
-def port_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def port_rank(spark: SparkSession, data_dir: str, fixes: str | None = None) -> DataFrame:
     """Rank ports by their importance in the voyage network."""
-    return ports.port_rank(ports.passages(port_calls(spark, data_dir)))
+    return ports.port_rank(ports.passages(port_calls(spark, data_dir, fixes)))
 
 
-def port_fastest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def port_fastest_routes(spark: SparkSession, data_dir: str, fixes: str | None = None) -> DataFrame:
     """Find the quickest connection between every two ports over the passages that vessels really sail."""
-    return ports.fastest_routes(ports.passages(port_calls(spark, data_dir)))
+    return ports.fastest_routes(ports.passages(port_calls(spark, data_dir, fixes)))
 
 
-def anchorage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def anchorage_clusters(spark: SparkSession, data_dir: str, fixes: str | None = None) -> DataFrame:
     """Discover anchorages by clustering the places where vessels stop outside ports."""
-    return ports.anchorage_clusters(tracks.vessel_stops(read_fixes(spark, data_dir)), read_ports(spark, data_dir))
+    return ports.anchorage_clusters(tracks.vessel_stops(read_fixes(spark, data_dir, fixes)), read_ports(spark, data_dir))

@@ -5,65 +5,67 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.analytics import identity, simplify, strands, tracks
-from wakeline.plans.inputs import read_fixes, read_ports, read_reports
-from wakeline.sources.scratch import materialize
+from wakeline.analytics.fixes import DETAILS
+from wakeline.jobs.fixes import write_fixes
+from wakeline.plans.inputs import read_detailed_fixes, read_fixes, read_ports, read_reports
+from wakeline.sources.scratch import scratch_folder
 
 
 def track_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the analysis table: one clean, timed position per vessel and second."""
-    return materialize(read_fixes(spark, data_dir), "fixes")
+    return write_fixes(read_reports(spark, data_dir), scratch_folder(spark, "fixes")).drop(*DETAILS)
 
 
-def track_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_legs(spark: SparkSession, data_dir: str, fixes: str | None = None) -> DataFrame:
     """Derive time, distance and implied speed between each vessel's consecutive fixes."""
-    return tracks.track_legs(read_fixes(spark, data_dir))
+    return tracks.track_legs(read_fixes(spark, data_dir, fixes))
 
 
-def vessel_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def vessel_daily_summary(spark: SparkSession, data_dir: str, fixes: str | None = None) -> DataFrame:
     """Summarise each vessel's day: reports, speeds, distance sailed and time under way."""
-    return tracks.daily_summary(read_fixes(spark, data_dir))
+    return tracks.daily_summary(read_fixes(spark, data_dir, fixes))
 
 
-def track_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_segments(spark: SparkSession, data_dir: str, fixes: str | None = None) -> DataFrame:
     """Cut each track into unbroken lines at silences and impossible jumps."""
-    return tracks.track_segments(read_fixes(spark, data_dir))
+    return tracks.track_segments(read_fixes(spark, data_dir, fixes))
 
 
-def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_gaps(spark: SparkSession, data_dir: str, fixes: str | None = None) -> DataFrame:
     """Find the vessels that went dark for over two hours, and whether they did so at sea."""
-    return tracks.reporting_gaps(read_fixes(spark, data_dir), read_ports(spark, data_dir))
+    return tracks.reporting_gaps(read_fixes(spark, data_dir, fixes), read_ports(spark, data_dir))
 
 
-def position_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def position_spikes(spark: SparkSession, data_dir: str, fixes: str | None = None) -> DataFrame:
     """Flag single fixes that jump impossibly far off their track."""
-    return tracks.position_spikes(read_fixes(spark, data_dir))
+    return tracks.position_spikes(read_fixes(spark, data_dir, fixes))
 
 
-def vessel_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+def vessel_stops(spark: SparkSession, data_dir: str, fixes: str | None = None) -> DataFrame:
     """Detect where and for how long each vessel lay still."""
-    return tracks.vessel_stops(read_fixes(spark, data_dir))
+    return tracks.vessel_stops(read_fixes(spark, data_dir, fixes))
 
 
-def track_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_resample(spark: SparkSession, data_dir: str, fixes: str | None = None) -> DataFrame:
     """Interpolate all tracks onto a common ten-minute clock."""
-    return tracks.resample(read_fixes(spark, data_dir))
+    return tracks.resample(read_fixes(spark, data_dir, fixes))
 
 
-def track_simplify(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_simplify(spark: SparkSession, data_dir: str, fixes: str | None = None) -> DataFrame:
     """Thin the track lines for maps and storage while keeping their shape."""
-    return simplify.simplify_tracks(read_fixes(spark, data_dir))
+    return simplify.simplify_tracks(read_fixes(spark, data_dir, fixes))
 
 
-def vessel_identity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def vessel_identity_history(spark: SparkSession, data_dir: str, fixes: str | None = None) -> DataFrame:
     """List the names that each vessel has used, with their periods."""
-    return identity.name_history(identity.named_fixes(read_reports(spark, data_dir)))
+    return identity.name_history(identity.named_fixes(read_detailed_fixes(spark, data_dir, fixes)))
 
 
-def shared_id_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_id_detection(spark: SparkSession, data_dir: str, fixes: str | None = None) -> DataFrame:
     """Find the ids and days on which several transponders report at once."""
-    return identity.shared_id_days(identity.named_fixes(read_reports(spark, data_dir)))
+    return identity.shared_id_days(identity.named_fixes(read_detailed_fixes(spark, data_dir, fixes)))
 
 
-def shared_id_track_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_id_track_split(spark: SparkSession, data_dir: str, fixes: str | None = None) -> DataFrame:
     """Separate each id's fixes into strands that one vessel could have sailed."""
-    return strands.split_strands(read_fixes(spark, data_dir))
+    return strands.split_strands(read_fixes(spark, data_dir, fixes))

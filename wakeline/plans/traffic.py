@@ -5,29 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.analytics import encounters, traffic, zones
-from wakeline.plans.inputs import read_fixes, read_ports, read_reports
+from wakeline.plans.inputs import read_detailed_fixes, read_fixes, read_ports, read_reports
 from wakeline.sources.scratch import materialize
 from wakeline.sources.tables import read_table
 
 
-def traffic_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_density_grid(spark: SparkSession, data_dir: str, fixes: str | None = None) -> DataFrame:
     """Map fixes, vessels, vessel-hours and mean speed per tenth-of-a-degree cell."""
-    return traffic.density_grid(read_fixes(spark, data_dir))
+    return traffic.density_grid(read_fixes(spark, data_dir, fixes))
 
 
-def fleet_traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_traffic_rollup(spark: SparkSession, data_dir: str, fixes: str | None = None) -> DataFrame:
     """Report traffic by day and vessel group, with subtotals and a grand total."""
-    return traffic.fleet_rollup(traffic.grouped_fixes(read_reports(spark, data_dir)))
+    return traffic.fleet_rollup(traffic.grouped_fixes(read_detailed_fixes(spark, data_dir, fixes)))
 
 
-def approx_distinct_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_vessels(spark: SparkSession, data_dir: str, fixes: str | None = None) -> DataFrame:
     """Store a sketch of the vessels per cell and day, and estimate daily and weekly counts from the stored sketches."""
-    return traffic.distinct_vessels(materialize(traffic.vessel_sketches(read_fixes(spark, data_dir)), "sketches"))
+    sketches = traffic.vessel_sketches(read_fixes(spark, data_dir, fixes))
+    return traffic.distinct_vessels(materialize(sketches, "sketches"))
 
 
-def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_speed_quantiles(spark: SparkSession, data_dir: str, fixes: str | None = None) -> DataFrame:
     """Estimate typical and high speeds of moving vessels per cell and vessel group."""
-    return traffic.speed_quantiles(traffic.grouped_fixes(read_reports(spark, data_dir)))
+    return traffic.speed_quantiles(traffic.grouped_fixes(read_detailed_fixes(spark, data_dir, fixes)))
 
 
 def approx_heavy_reporters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,26 +36,26 @@ def approx_heavy_reporters(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.heavy_reporters(read_reports(spark, data_dir))
 
 
-def zone_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_visits(spark: SparkSession, data_dir: str, fixes: str | None = None) -> DataFrame:
     """Find each vessel's visits to polygon zones, with entry, exit and dwell time."""
-    return zones.zone_visits(read_fixes(spark, data_dir), read_table(spark, data_dir, "sea_zones"))
+    return zones.zone_visits(read_fixes(spark, data_dir, fixes), read_table(spark, data_dir, "sea_zones"))
 
 
-def zone_speeding(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_speeding(spark: SparkSession, data_dir: str, fixes: str | None = None) -> DataFrame:
     """Report each vessel's compliance with the speed limits of zones."""
-    return zones.zone_speeding(read_fixes(spark, data_dir), read_table(spark, data_dir, "sea_zones"))
+    return zones.zone_speeding(read_fixes(spark, data_dir, fixes), read_table(spark, data_dir, "sea_zones"))
 
 
-def vessel_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+def vessel_encounters(spark: SparkSession, data_dir: str, fixes: str | None = None) -> DataFrame:
     """Find the pairs of vessels that stayed close together at sea for half an hour or more."""
-    return encounters.vessel_encounters(read_fixes(spark, data_dir), read_ports(spark, data_dir))
+    return encounters.vessel_encounters(read_fixes(spark, data_dir, fixes), read_ports(spark, data_dir))
 
 
-def encounter_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def encounter_groups(spark: SparkSession, data_dir: str, fixes: str | None = None) -> DataFrame:
     """Group vessels into networks linked by meetings at sea."""
-    return encounters.encounter_groups(vessel_encounters(spark, data_dir))
+    return encounters.encounter_groups(vessel_encounters(spark, data_dir, fixes))
 
 
-def collision_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def collision_risk(spark: SparkSession, data_dir: str, fixes: str | None = None) -> DataFrame:
     """Find the moments at which two moving vessels were on course to pass dangerously close."""
-    return encounters.collision_risk(read_fixes(spark, data_dir))
+    return encounters.collision_risk(read_fixes(spark, data_dir, fixes))
