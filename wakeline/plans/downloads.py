@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.jobs import landing
+from wakeline.jobs.day_audit import PublishedDays
 from wakeline.quality import files as quality
 from wakeline.schemas import EVENT_FIELDS
 from wakeline.sources import day_files
@@ -57,3 +58,10 @@ def historical_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, land, decompress and clean the requested files, and return the processed table."""
     root = scratch_folder(spark, "history")
     return landing.ingest_history(_requests(spark, data_dir), _files(spark, data_dir), root).cleaning.table
+
+
+def day_audit_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each sound day file in place of its day, refuse the others, and list what every delivery changed."""
+    days = PublishedDays(spark, scratch_folder(spark, "published"))
+    days.publish(_files(spark, data_dir))
+    return days.audit.read()
