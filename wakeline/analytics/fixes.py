@@ -65,8 +65,9 @@ def track_fixes(reports: DataFrame, **details: str) -> DataFrame:
 
 
 def detailed_fixes(reports: DataFrame) -> DataFrame:
-    """The fixes with all ``DETAILS``. Those that a job doesn't use are never read."""
-    return track_fixes(reports, **DETAILS)
+    """The fixes with all ``DETAILS``, null where reports lack the column. Those that a job doesn't use aren't read."""
+    absent = DETAILS.keys() - map(str.lower, reports.columns)
+    return track_fixes(with_columns(reports, **dict.fromkeys(absent, "string(NULL)")), **DETAILS)
 
 
 def leg(start: str = "", end: str = "next_") -> dict[str, str]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from wakeline.analytics.fixes import FIX_KEY, TRACK, with_continuous_leg
@@ -20,10 +22,14 @@ ANCHORAGE_CELLS_PER_DEGREE = 50
 ROUTE = ["from_port", "to_port"]
 
 
-def port_calls(fixes: DataFrame, ports: DataFrame) -> DataFrame:
-    """Each stay of half an hour or more in one port. One fix elsewhere ends a call; a silence doesn't."""
-    tagged = with_port(fixes.select(*FIX_KEY, *geo.HERE), ports)
-    calls = runs(tagged, TRACK, same=["port_id"], keep=f"port_id IS NOT NULL AND {RUN_SECONDS} >= {MIN_CALL_SECONDS}")
+def port_calls(fixes: DataFrame, ports: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Each stay of half an hour or more in one port. One fix elsewhere ends a call; a silence doesn't.
+
+    The columns in ``carry`` are those of the call's first fix.
+    """
+    tagged = with_port(fixes.select(*FIX_KEY, *geo.HERE, *carry), ports)
+    is_call = f"port_id IS NOT NULL AND {RUN_SECONDS} >= {MIN_CALL_SECONDS}"
+    calls = runs(tagged, TRACK, same=["port_id"], ends=carry, keep=is_call)
     return calls.select(
         "mmsi",
         "port_id",
@@ -33,6 +39,7 @@ def port_calls(fixes: DataFrame, ports: DataFrame) -> DataFrame:
             seconds=RUN_SECONDS,
             fixes="members",
             still_in_port="is_last",
+            **{name: f"first_{name}" for name in carry},
         ),
     )
 
