@@ -17,26 +17,34 @@ from wakeline.models.training import StoredModel, class_number, with_features
 IS_FISHING = "CASE WHEN nav_status = 7 THEN true WHEN nav_status IN (0, 1, 5) THEN false END"
 
 # Fishing is slow and winding for a while, which tells it from slowing down for a port.
-_REACH_SECONDS = 1_800
-FEATURES = {
-    "speed": "coalesce(sog, leg_knots)",
-    "made_good": "leg_knots",
-    "last_turn": "turn",
-    "nearby_speed": mean_around(
-        f"IF(sog >= {MOVING_KNOTS} AND leg_seconds > 0, sog, NULL)", _REACH_SECONDS, _REACH_SECONDS
-    ),
-    "nearby_turn": mean_around("turn", _REACH_SECONDS, _REACH_SECONDS),
-    "nearby_speed_change": mean_around("speed_change", _REACH_SECONDS, _REACH_SECONDS),
-}
+SPAN_SECONDS = 3_600
+
+
+def _features(ahead: int) -> dict[str, str]:
+    behind = SPAN_SECONDS - ahead
+    return {
+        "speed": "coalesce(sog, leg_knots)",
+        "made_good": "leg_knots",
+        "last_turn": "turn",
+        "nearby_speed": mean_around(f"IF(sog >= {MOVING_KNOTS} AND leg_seconds > 0, sog, NULL)", behind, ahead),
+        "nearby_turn": mean_around("turn", behind, ahead),
+        "nearby_speed_change": mean_around("speed_change", behind, ahead),
+    }
+
+
+FEATURES = tuple(_features(0))
 
 _HITS = "count_if(tested AND label AND predicted)"
 _CLAIMED, _REAL = "count_if(tested AND predicted)", "count_if(tested AND label)"
 
 
-def fishing_examples(fixes: DataFrame) -> DataFrame:
-    """Per detailed fix: its ``FEATURES``, and as ``label`` whether its status says fishing, if it says anything."""
-    moving = with_motion(fixes, _REACH_SECONDS, _REACH_SECONDS)
-    return with_columns(moving, label=IS_FISHING, **FEATURES).where("own").select(*FIX_KEY, "label", *FEATURES)
+def fishing_examples(fixes: DataFrame, ahead: int = SPAN_SECONDS // 2) -> DataFrame:
+    """Per detailed fix: its ``FEATURES``, and as ``label`` whether its status says fishing, if it says anything.
+
+    The features cover an hour that ends ``ahead`` seconds after the fix. A model for live events needs 0.
+    """
+    moving = with_motion(fixes, SPAN_SECONDS - ahead, ahead)
+    return with_columns(moving, label=IS_FISHING, **_features(ahead)).where("own").select(*FIX_KEY, "label", *FEATURES)
 
 
 class FishingModel(StoredModel):

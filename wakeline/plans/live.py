@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.analytics.identity import vessel_registry
 from wakeline.jobs import merge
-from wakeline.plans.inputs import read_fixes, read_reports
+from wakeline.plans.inputs import read_detailed_fixes, read_fixes, read_reports
 from wakeline.sources.scratch import scratch_folder
+from wakeline.sources.storage import Location
 from wakeline.sources.tables import read_table, stream_table, table_path
 from wakeline.sources.topics import FolderTopic
-from wakeline.streaming import geofence, live, matching, metrics, vessels
+from wakeline.streaming import fishing, geofence, live, matching, metrics, vessels
 from wakeline.streaming.runtime import read_appended
 
+logger = logging.getLogger(__name__)
+
 
 def _subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
     return FolderTopic(table_path(data_dir, "topic_messages")).subscribe(spark)
@@ -81,6 +86,22 @@ def stream_feed_topic_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.feed_matches(spark, root).read()
 
 
+def stream_fishing_alerts(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, fixes: str | None = None
+) -> DataFrame:
+    """Learn fishing from the archive, score every live event, and alert on fishing in protected zones."""
+    root = scratch_folder(spark, "fishing")
+    model_dir = model_dir or f"{root}/model"
+    labels = fishing.train_live_model(read_detailed_fixes(spark, data_dir, fixes), model_dir)
+    zones = read_table(spark, data_dir, "sea_zones")
+    fishing.start_fishing_alerts(_subscribe(spark, data_dir), model_dir, zones, root).wait()
+    scored = fishing.scored_events(spark, root).table.read()
+    quality = fishing.alert_quality(scored, labels)
+    Location(spark, f"{model_dir}/quality.json").write_json(quality)
+    logger.info("Live fishing scores on held-out vessels: %s", quality)
+    return scored
+
+
 def history_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topic, and then the day files that land after it, into one position per vessel and second."""
     positions = merge.MergedPositions(spark, scratch_folder(spark, "merged"))
