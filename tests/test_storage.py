@@ -28,9 +28,13 @@ def test_scratch_lies_in_the_shared_checkpoint_folder(spark, tmp_path, monkeypat
         assert folder.startswith(str(tmp_path)) and folder != scratch.scratch_folder(spark, "test")
 
 
-def test_local_scratch_leaves_the_session_as_it_is(spark):
-    scratch.scratch_folder(spark, "test")
-    assert spark.sparkContext.getCheckpointDir() is None
+def test_local_scratch_leaves_the_session_as_it_is(spark, monkeypatch):
+    before = spark.sparkContext.getCheckpointDir()
+    with monkeypatch.context() as patch:
+        patch.setattr(scratch, "CHECKPOINT_SETTING", "spark.wakeline.test.unset")
+        patch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+        assert Location(spark, scratch.scratch_folder(spark, "test")).exists()
+    assert spark.sparkContext.getCheckpointDir() == before
 
 
 def test_a_workspace_removes_its_tables(spark):

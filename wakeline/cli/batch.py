@@ -9,9 +9,10 @@ from pyspark.sql import SparkSession
 
 from wakeline.analytics.traffic import distinct_vessels, vessel_sketches
 from wakeline.cli.options import IF_EXISTS, OUTPUT, REPORTS, TOPIC, command, deliver, option, reports_of, topic_of
-from wakeline.jobs import day_load, landing
+from wakeline.jobs import day_load, landing, turnaround
 from wakeline.jobs.clean import DEFAULT_YEARS, clean_archive, write_quarantine
 from wakeline.jobs.compaction import compact_valid_table
+from wakeline.jobs.day_audit import PublishedDays
 from wakeline.jobs.fixes import read_stored_fixes, write_fixes
 from wakeline.jobs.merge import MergedPositions
 from wakeline.jobs.publish import publish_reports, replay_day_files
@@ -65,6 +66,17 @@ def history(spark: SparkSession, args: Namespace) -> None:
     run.unreadable.groupBy("fault").count().show(truncate=False)
 
 
+@command(
+    option("--data", "folder with the table day_files"),
+    option("--root", "folder for the processed table and the audit table"),
+)
+def publish_days(spark: SparkSession, args: Namespace) -> None:
+    """Replace days of the processed table by the new deliveries that pass their checks, and log every outcome."""
+    days = PublishedDays(spark, args.root)
+    days.publish(read_table(spark, args.data, "day_files"))
+    days.audit.read().groupBy("outcome").count().show()
+
+
 @command(
     _RAW_ROOT,
     option("--output", "the processed table to replace"),
@@ -124,6 +136,18 @@ def fixes(spark: SparkSession, args: Namespace) -> None:
     write_fixes(reports_of(spark, args), args.output)
 
 
+@command(
+    _RAW_ROOT,
+    option("--ports", "the Parquet table of ports"),
+    option("--root", "folder for the tables processed, fixes and report"),
+    option("--first-stage", "the first table to write anew", choices=turnaround.STAGES, default="processed"),
+    _YEARS,
+)
+def port_turnaround(spark: SparkSession, args: Namespace) -> None:
+    """Go from CSV day files to a report of waiting and turnaround times per port and vessel group."""
+    turnaround.report_turnaround(args.input, spark.read.parquet(args.ports), args.root, args.years, args.first_stage)
+
+
 @command(option("--fixes", "the stored table of fixes"), OUTPUT)
 def sketches(spark: SparkSession, args: Namespace) -> None:
     """Summarise the vessels per cell and day in sketches that can be merged over any period."""

@@ -14,8 +14,9 @@ from wakeline.schemas import CSV_SCHEMA, TABLE_SCHEMAS
 from wakeline.sources.tables import stream_parquet
 from wakeline.streaming.feed import start_feed_publisher
 from wakeline.streaming.files import start_file_cleaning
+from wakeline.streaming.fishing import start_fishing_alerts
 from wakeline.streaming.geofence import start_geofence
-from wakeline.streaming.ingest import pin_start, start_ingest, start_repair
+from wakeline.streaming.ingest import start_capture, start_ingest, start_repair, subscribe
 from wakeline.streaming.live import start_enrichment, start_live_events, start_untimely_events
 from wakeline.streaming.matching import start_matching
 from wakeline.streaming.metrics import start_reject_rate, start_window_traffic
@@ -35,13 +36,19 @@ _FRAMES = option("--frames", "Parquet folder to which the feed's receiver adds r
 
 
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
-    return topic_of(args, args.batch_size).subscribe(spark, pin_start(spark, args.root, args.start))
+    return subscribe(spark, topic_of(args, args.batch_size), args.root, args.start)
 
 
 def _frames(spark: SparkSession, args: Namespace) -> DataFrame:
     return stream_parquet(spark, args.frames, TABLE_SCHEMAS["feed_frames"], args.batch_size)
 
 
+@command(*_SUBSCRIBER)
+def capture(spark: SparkSession, args: Namespace) -> None:
+    """Store the messages of a topic as they are, from its latest offsets or from given ones."""
+    start_capture(spark, topic_of(args, args.batch_size), args.root, args.start, args.every).wait()
+
+
 @command(
     *_SUBSCRIBER,
     option("--policy", "which messages to reject", choices=[p.value for p in RejectPolicy], default="strict"),
@@ -102,3 +109,14 @@ def geofence(spark: SparkSession, args: Namespace) -> None:
 def match(spark: SparkSession, args: Namespace) -> None:
     """Match the live feed against the event topic."""
     start_matching(_frames(spark, args), _messages(spark, args), args.root, args.every).wait()
+
+
+@command(
+    option("--model-dir", "the folder in which 'query stream_fishing_alerts --model-dir' stored the model"),
+    option("--zones", "Parquet table with zone_id, zone_kind and ring"),
+    *_SUBSCRIBER,
+)
+def fishing_alerts(spark: SparkSession, args: Namespace) -> None:
+    """Score live events with a stored model, and alert on fishing in protected zones."""
+    zones = spark.read.parquet(args.zones)
+    start_fishing_alerts(_messages(spark, args), args.model_dir, zones, args.root, args.every).wait()

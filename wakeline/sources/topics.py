@@ -9,7 +9,7 @@ import json
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timezone
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +55,10 @@ class KafkaTopic:
         """The options of Spark's Kafka sink."""
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
 
+    def end(self, spark: SparkSession) -> Start:
+        """The start that skips all messages so far. It is an instant, so it trusts the clocks that stamp them."""
+        return datetime.now(timezone.utc)
+
     def subscribe(self, spark: SparkSession, start: Start = "earliest") -> DataFrame:
         """The topic's messages as a stream."""
         records = spark.readStream.format("kafka").options(**self.source_options(start)).load()
@@ -73,14 +77,23 @@ class FolderTopic:
     name: str = DEFAULT_TOPIC
     files_per_batch: int | None = None
 
+    def end(self, spark: SparkSession) -> Start:
+        """The start that skips all messages so far: the next offset of each partition."""
+        partitions = self.read(spark).where(F.col("topic") == self.name).groupBy("partition")
+        return dict(partitions.agg(F.max("offset") + 1).collect())
+
     def subscribe(self, spark: SparkSession, start: Start = "earliest") -> DataFrame:
-        """The topic's messages as a stream. Partitions that ``start`` doesn't name are read from their beginning."""
+        """The folder's messages as a stream.
+
+        Offsets belong to one topic, so with them only that is read, and partitions without one are read whole.
+        """
         messages = stream_parquet(spark, self.path, TABLE_SCHEMAS["topic_messages"], self.files_per_batch)
         if isinstance(start, datetime):
             messages = messages.where(F.col("broker_time") >= F.lit(start))
         elif isinstance(start, Mapping):
-            for partition, offset in start.items():
-                messages = messages.where(f"partition != {int(partition)} OR offset >= {int(offset)}")
+            firsts = ", ".join(f"{int(partition)}, {int(offset)}L" for partition, offset in start.items())
+            skipped = f"offset < try_element_at(map({firsts}), partition)" if start else "false"
+            messages = messages.where(F.col("topic") == self.name).where(f"({skipped}) IS NOT TRUE")
         elif start != "earliest":
             raise ValueError(f"Unknown start position: {start!r}")
         return messages.select(*MESSAGE_COLUMNS)

@@ -2,28 +2,44 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wakeline.functions import named
+from wakeline.functions.text import utf8_text
 from wakeline.operators.events import RejectPolicy, repair_rejected, route_rejected, route_valid
+from wakeline.schemas import LINEAGE
 from wakeline.sources.storage import Location
 from wakeline.sources.topics import Start, Topic
 from wakeline.streaming.runtime import StreamJob, follow_appended, read_appended
 
 
-def pin_start(spark: SparkSession, root: str, start: Start | Literal["latest"]) -> Start:
-    """Turn ``latest`` into the instant at which the job under ``root`` first started.
+def subscribe(spark: SparkSession, topic: Topic, root: str, start: Start | Literal["latest"]) -> DataFrame:
+    """The topic's messages for the job under ``root``. Only the ``start`` of its first run counts.
 
-    Left to themselves, a job's queries would each ask the broker for its latest offsets and get different answers.
+    It is stored with ``latest`` resolved. Left to themselves, a job's queries would each ask for the latest offsets
+    and get different answers.
     """
-    if start != "latest":
-        return start
     first_start = Location(spark, f"{root}/first_start.json")
     if not first_start.exists():
-        first_start.write_json(datetime.now(timezone.utc).isoformat())
-    return datetime.fromisoformat(first_start.read_json())
+        start = topic.end(spark) if start == "latest" else start
+        first_start.write_json(start.isoformat() if isinstance(start, datetime) else start)
+    stored = first_start.read_json()
+    if isinstance(stored, dict):
+        return topic.subscribe(spark, {int(partition): offset for partition, offset in stored.items()})
+    return topic.subscribe(spark, stored if stored == "earliest" else datetime.fromisoformat(stored))
+
+
+def start_capture(
+    spark: SparkSession, topic: Topic, root: str, start: Start | Literal["latest"] = "latest", every: str | None = None
+) -> StreamJob:
+    """Append every message of the topic from ``start`` on to a table, unparsed, with its payload as ``raw_value``."""
+    messages = subscribe(spark, topic, root, start).where(F.col("topic") == topic.name)
+    received = messages.select(*LINEAGE, "broker_time", *named(raw_value=utf8_text("payload")))
+    return StreamJob(every).append(received, root)
 
 
 def start_ingest(
@@ -38,7 +54,7 @@ def start_ingest(
 
     ``start`` applies to the first run only; later runs continue from each table's checkpoint.
     """
-    messages = topic.subscribe(spark, pin_start(spark, root, start))
+    messages = subscribe(spark, topic, root, start)
     valid, rejected = route_valid(messages, policy), route_rejected(messages, policy)
     return StreamJob(every).append(valid, f"{root}/valid").append(rejected, f"{root}/rejected")
 
