@@ -66,6 +66,7 @@ def test_every_id_gets_one_place(spark, monkeypatch, file, by_word):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 20)
     rng, vocabulary = random.Random(2), Vocabulary.load(file, 0, by_word)
     letters = ["Σ", "e", "\u0301", "'s", "1", "İ", " ", "\n", "\u00a0", "\u2028", "\x1c", "😀", "<|endoftext|>"]
+    letters += [".", ",", "!", "'", "É", "ß", "ж", "ʹ", "ǅ"]
     texts = [*ODD_TEXTS, prose(rng, 2000), *("".join(rng.choices(letters, k=rng.randint(1, 90))) for _ in range(200))]
     rows = [*enumerate(texts), (None, "no id"), (3, "another text"), *[(500, "a repeated row")] * 100]
     placed = pack_documents(with_clashes(documents(spark, rows), "length", "piece", "ids"), vocabulary, 64)

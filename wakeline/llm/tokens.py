@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -12,20 +13,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from wakeline.llm.batches import offsets_of, split_words, text_slices
 
 REMEMBERED_WORDS = 800_000
 
-_SPACING_PROBE = " One  two,\tthree\n4 é.\r\n"
+_PROBE = " One  two,\tthree?!\n4 é. ΟΔΟΣ it's Straße;\r\n"
+
+# The Latin, Greek and Cyrillic letters, and the marks that often follow a word.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+_CLOSING_MARKS = ".,;:!?"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer of the ``tokenizers`` library, the id that ends a document, and the type that ids are stored as.
 
-    ``by_word`` promises that the tokenizer drops white space and never looks across it. Each distinct word is then
-    encoded only once, which gives the same ids several times faster.
+    ``by_word`` promises that the tokenizer drops white space, and looks neither across it nor from letters to the
+    punctuation after them. Each distinct word is then encoded only once, which gives the same ids several times faster.
     """
 
     definition: str
@@ -39,41 +45,74 @@ class Vocabulary:
         tokenizer = Tokenizer.from_file(str(Path(folder or os.environ["TOKENIZER_DIR"], file_name)))
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        whole, *parts = _encode_texts(tokenizer, [_SPACING_PROBE, *_SPACING_PROBE.split()], "<u4")
-        if by_word and whole != b"".join(parts):
-            raise ValueError(f"{file_name} encodes white space, so it can't be applied word by word")
         fits_two_bytes = max(end_id, *tokenizer.get_vocab().values()) < 1 << 16
-        return cls(tokenizer.to_str(), end_id, "<u2" if fits_two_bytes else "<u4", by_word)
-
-
-def _encode_texts(tokenizer: Tokenizer, texts: list[str], id_type: str) -> list[bytes]:
-    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    return [np.array(encoding.ids, id_type).tobytes() for encoding in encodings]
-
-
-def _cut(data: bytes, offsets: np.ndarray) -> list[bytes]:
-    bounds = offsets.tolist()
-    return [data[start:end] for start, end in zip(bounds, bounds[1:])]
-
-
-def _encode_words(tokenizer: Tokenizer, words: list[str], id_type: str) -> list[bytes]:
-    encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-    ids = np.array(encoding.ids, id_type)
-    counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-    return _cut(ids.tobytes(), offsets_of(counts) * ids.itemsize)
-
-
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, id_type: str, known: dict[str, bytes]) -> list[bytes]:
-    words = split_words(texts)
-    distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()
-    if new := [word for word in distinct if word not in known]:
-        known.update(zip(new, _encode_words(tokenizer, new, id_type)))
-    in_order = pa.array([known[word] for word in distinct], pa.large_binary()).take(words.codes)
-    # Frequent words turn up early, so the latest arrivals are the ones to forget.
-    while len(known) > REMEMBERED_WORDS:
-        known.popitem()
-    word_offsets = offsets_of(pc.binary_length(in_order).to_numpy())
-    return _cut(bytes(in_order.buffers()[2] or b""), word_offsets[words.offsets])
+        vocabulary = cls(tokenizer.to_str(), end_id, "<u2" if fits_two_bytes else "<u4", by_word)
+        encoder, probe = _Encoder(vocabulary), pa.array([_PROBE])
+        if by_word and encoder.by_word(probe) != encoder.whole(probe):
+            raise ValueError(f"{file_name} joins words to white space or punctuation, so it can't be applied by word")
+        return vocabulary
+
+
+class _Encoder:
+    """Turns texts into the bytes of their ids. It is sent to workers empty, and learns words as it meets them."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._definition, self._id_type = vocabulary.definition, np.dtype(vocabulary.id_type)
+        self._known: dict[str, bytes] = {}
+        self._capacity = REMEMBERED_WORDS
+
+    def whole(self, texts: pa.Array) -> list[bytes]:
+        """Encode each text as it is."""
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return [np.array(encoding.ids, self._id_type).tobytes() for encoding in encodings]
+
+    def by_word(self, texts: pa.Array) -> list[bytes]:
+        """Encode the distinct words of the texts, and lay their ids end to end."""
+        words, recall = split_words(texts), self._known.get
+        distinct = [recall(word) or self._learn(word) for word in words.distinct.to_numpy(zero_copy_only=False)]
+        in_order = pa.array(distinct, pa.large_binary()).take(words.codes)
+        # Frequent words turn up early, so the latest arrivals are the ones to forget.
+        while len(self._known) > self._capacity:
+            self._known.popitem()
+        ids = bytes(in_order.buffers()[2] or b"")
+        bounds = offsets_of(pc.binary_length(in_order).to_numpy())[words.offsets].tolist()
+        return [ids[start:end] for start, end in zip(bounds, bounds[1:])]
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_str(self._definition)
+
+    @cached_property
+    def _model(self) -> Model:
+        return self._tokenizer.model
+
+    @cached_property
+    def _spellings(self) -> dict[int, str]:
+        """How the steps before the model spell each letter inside a word, for the letters that they don't split at."""
+        normalizer, splitter, spellings = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer, {}
+        for letter in _LETTERS if splitter else ():
+            word = normalizer.normalize_str(f"a{letter}a") if normalizer else f"a{letter}a"
+            (piece, _), *others = splitter.pre_tokenize_str(word)
+            if not others and piece[0] == piece[-1] == "a":
+                spellings[ord(letter)] = piece[1:-1]
+        return spellings
+
+    @cached_property
+    def _spelled_letters(self) -> frozenset[str]:
+        return frozenset(map(chr, self._spellings))
+
+    def _learn(self, word: str) -> bytes:
+        """A word of known letters goes straight to the model, since the steps before it take most of the time."""
+        stem = word.rstrip(_CLOSING_MARKS)
+        if not stem or not self._spelled_letters.issuperset(stem):
+            ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, self._id_type).tobytes()
+        elif marks := word[len(stem) :]:
+            ids = (self._known.get(stem) or self._learn(stem)) + (self._known.get(marks) or self._learn(marks))
+        else:
+            tokens = self._model.tokenize(word.translate(self._spellings))
+            ids = np.array([token.id for token in tokens], self._id_type).tobytes()
+        self._known[word] = ids
+        return ids
 
 
 def tokenize(docs: DataFrame, vocabulary: Vocabulary, piece_length: int) -> DataFrame:
@@ -84,19 +123,14 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary, piece_length: int) -> Data
     even if its id is null or repeated.
     """
     # A worker keeps a broadcast value between tasks, and with it the words it has already encoded.
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary.definition, {}))
-    id_type, by_word = vocabulary.id_type, vocabulary.by_word
-    end = np.array([vocabulary.end_id], id_type).tobytes()
+    shared, by_word = docs.sparkSession.sparkContext.broadcast(_Encoder(vocabulary)), vocabulary.by_word
+    end = np.array([vocabulary.end_id], vocabulary.id_type).tobytes()
     piece_bytes = piece_length * len(end)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        definition, known = shared.value
-        tokenizer = Tokenizer.from_str(definition)
+        encode = shared.value.by_word if by_word else shared.value.whole
         for batch in text_slices(batches):
-            if by_word:
-                encoded = _encode_by_word(tokenizer, batch["text"], id_type, known)
-            else:
-                encoded = _encode_texts(tokenizer, batch["text"].to_pylist(), id_type)
+            encoded = encode(batch["text"])
             cut = (
                 (row, at // piece_bytes, ids[at : at + piece_bytes])
                 for row, ids in enumerate(body + end for body in encoded)
