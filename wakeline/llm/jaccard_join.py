@@ -30,7 +30,7 @@ from wakeline.llm.shingles import as_lists, shingle_sets
 from wakeline.llm.text import digest
 from wakeline.operators.components import connected_components, merge_roots
 from wakeline.operators.groups import map_groups
-from wakeline.sources.scratch import Workspace, materialize
+from wakeline.sources.scratch import Workspace, materialize, materialize_measured
 
 # On average a block holds at most this many sets and this many shingles.
 BLOCK_SETS = 128
@@ -239,11 +239,19 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One unchanged row of each class of :func:`near_duplicate_classes`: one with the lowest id."""
-    firsts = _classified(docs, similarity).where("doc_id <=> first.doc_id AND digest = first.digest")
+    """One unchanged row of each class of :func:`near_duplicate_classes`: one with the lowest id.
+
+    Only the keys of rows that go are joined to the documents, so while those are few enough no text is shuffled.
+    """
+    keys = _classified(docs, similarity).groupBy(*named(key="struct(doc_id, digest)"))
+    keys = keys.agg(*named(rows="count(*)", stays="max(doc_id <=> first.doc_id AND digest = first.digest)"))
+    surplus, count = materialize_measured(keys.where("NOT stays OR rows > 1").drop("rows"), "surplus")
     rows = carry(docs, key=f"named_struct('doc_id', doc_id, 'digest', {digest('text')})")
-    kept = rows.join(firsts.selectExpr("struct(doc_id, digest) AS key"), "key", "left_semi")
-    return restore(kept.dropDuplicates(["key"]))
+    kept = rows.join(broadcast_if_small(surplus, 128 * count), "key", "left_anti")
+    if not (repeated := surplus.where("stays")).isEmpty():
+        once = rows.join(broadcast_if_small(repeated, 128 * count), "key", "left_semi").dropDuplicates(["key"])
+        kept = kept.unionByName(once)
+    return restore(kept)
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
