@@ -77,6 +77,11 @@ def test_a_corpus_with_odd_rows(spark):
     assert_rows(mixed.select("doc_id", "text"), copies)
 
 
+def test_an_edge_among_repeated_rows_takes_only_some_of_them(spark):
+    docs = documents(spark, [(1, "w " * 8)] * 20)
+    assert mixing.mixed_documents(docs, planned(docs)).count() == 30
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_nothing_to_mix(spark, rows):
     docs = documents(spark, rows)

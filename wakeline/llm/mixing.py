@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from wakeline.functions import evaluate_once, named, with_columns
 from wakeline.llm.frames import broadcast_if_small, carry, restore
 from wakeline.llm.ordering import ranked, total_before_by_draw
-from wakeline.llm.text import indexes, let, word_count
+from wakeline.llm.text import has_word, indexes, let, word_count
 from wakeline.sources.scratch import materialize, materialize_measured
 
+# Structs are equal even where their fields are null, so this joins the null source like any other.
+_SOURCE_KEY = "named_struct('source', source)"
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -83,13 +86,18 @@ class MixPlan:
 
     Shards are equal bands of the quotients' reciprocals. Each source therefore has a whole quota of blocks in each
     shard, and the first shards together are always a Sainte-Laguë apportionment themselves.
+
+    ``measured`` holds each document's id, source and size. ``size`` is the expression that it was measured by, and
+    ``has_tokens`` a cheaper one for whether that is above 0.
     """
 
     sources: DataFrame
     size_bytes: int
     shards: int
     recipe: Recipe
+    measured: DataFrame
     size: str
+    has_tokens: str
 
     def first_block(self, shard: str) -> str:
         """How many of a source's ``blocks`` lie in the shards before this one."""
@@ -105,22 +113,28 @@ class MixPlan:
         quota = f"{self.first_block('shard + 1')} - {self.first_block('shard')}"
         return shards.select("source", "shard", *named(quota=quota))
 
+    def selection(self) -> DataFrame:
+        """:func:`select_blocks` for the measured documents, without reading their texts again."""
+        return _select(self.measured, self, "size")
 
-def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe, size: str = word_count("text")) -> MixPlan:
+
+def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe, size: str | None = None) -> MixPlan:
     """Measure the sources and apportion the mix among them.
 
     ``weights`` has one ``weight`` per ``source``; a source without a positive one gets nothing. Null is a source like
-    any other. ``size`` gives a document's tokens; null and negative sizes count as 0.
+    any other. ``size`` gives a document's tokens, by default its words; null and negative sizes count as 0.
     """
-    size = f"greatest(bigint({size}), 0L)"
-    sizes = docs.groupBy(*named(key="named_struct('source', source)")).agg(*named(source_size=f"sum({size})"))
-    weighted = sizes.join(weights.selectExpr("named_struct('source', source) AS key", "weight"), "key", "left")
+    has_tokens = has_word("text") if size is None else f"bigint({size}) > 0"
+    size = word_count("text") if size is None else f"greatest(bigint({size}), 0L)"
+    measured = materialize(docs.select("doc_id", "source", *named(size=size)), "sizes")
+    sizes = measured.groupBy(*named(key=_SOURCE_KEY)).agg(*named(source_size="sum(size)"))
+    weighted = sizes.join(weights.select(*named(key=_SOURCE_KEY), "weight"), "key", "left")
     sources = weighted.selectExpr("key.source", "source_size", "greatest(nanvl(double(weight), 0D), 0D) AS weight")
     sources = source_targets(materialize(sources, "sources"), recipe)
     blocks = round(sources.selectExpr("coalesce(sum(target), 0D)").first()[0] / recipe.block_tokens)
     row_bytes = "96 + 2 * coalesce(octet_length(string(source)), 0)"
     sources, size_bytes = materialize_measured(apportion(sources, blocks), "apportioned", f"sum({row_bytes})")
-    return MixPlan(sources, size_bytes, max(1, -(-blocks // recipe.shard_blocks)), recipe, size)
+    return MixPlan(sources, size_bytes, max(1, -(-blocks // recipe.shard_blocks)), recipe, measured, size, has_tokens)
 
 
 def _spans(plan: MixPlan) -> str:
@@ -135,13 +149,21 @@ def _spans(plan: MixPlan) -> str:
     return f"flatten(transform(sequence(0, {plan.recipe.max_epochs - 1}), epoch -> {spans}))"
 
 
-def _selected(docs: DataFrame, plan: MixPlan) -> DataFrame:
-    draw = f"xxhash64({plan.recipe.seed}, doc_id)"
-    rows = carry(docs, key="named_struct('source', source)", size=plan.size, draw=draw)
-    rows = total_before_by_draw(rows, "key", "draw", "size", "position", ties=["size"])
-    sources = plan.sources.selectExpr("named_struct('source', source) AS key", "source_size", "target", "blocks")
-    rows = evaluate_once(rows.join(broadcast_if_small(sources, plan.size_bytes), "key"), spans=_spans(plan))
-    return with_columns(rows, taken="aggregate(spans, 0L, (total, span) -> total + span.length)")
+def _drawn(docs: DataFrame, plan: MixPlan, **more: str) -> DataFrame:
+    return carry(docs, key=_SOURCE_KEY, draw=f"xxhash64({plan.recipe.seed}, doc_id)", **more)
+
+
+def _laid_out(docs: DataFrame, plan: MixPlan, size: str) -> DataFrame:
+    """Each document with its ``position`` among the tokens of its source, and with what is planned for the source."""
+    rows = total_before_by_draw(_drawn(docs, plan, size=size), "key", "draw", "size", "position", ties=["size"])
+    sources = plan.sources.select(*named(key=_SOURCE_KEY), "source_size", "target", "blocks")
+    return rows.join(broadcast_if_small(sources, plan.size_bytes), "key")
+
+
+def _select(docs: DataFrame, plan: MixPlan, size: str) -> DataFrame:
+    rows = evaluate_once(_laid_out(docs, plan, size), spans=_spans(plan))
+    rows = with_columns(rows, taken="aggregate(spans, 0L, (total, span) -> total + span.length)")
+    return restore(rows, "size", "source_size", "target", "taken", "spans")
 
 
 def select_blocks(docs: DataFrame, plan: MixPlan) -> DataFrame:
@@ -154,13 +176,26 @@ def select_blocks(docs: DataFrame, plan: MixPlan) -> DataFrame:
     run of tokens taken) and ``taken``, their total. Nothing is taken of a null or empty text. Rows with the same or a
     null id are documents of their own and lie side by side, the smaller first. No rows give no rows.
     """
-    return restore(_selected(docs, plan), "size", "source_size", "target", "taken", "spans")
+    return _select(docs, plan, plan.size)
 
 
 def mixed_documents(docs: DataFrame, plan: MixPlan) -> DataFrame:
     """The mix as whole, unchanged rows, each as often as :func:`select_blocks` takes it.
 
-    A source's last block ends inside at most one document, which counts if at least half of it is taken.
+    A source's last block ends inside at most one document, which counts if at least half of it is taken. Those drawn
+    before it are taken once more than those after it. That one edge per source is all that the documents need to
+    know, so their texts aren't shuffled.
     """
-    copies = "int((2 * taken + size) DIV greatest(2 * size, 1))"
-    return restore(_selected(docs, plan).selectExpr("carried", f"explode({indexes(copies)})"))
+    tokens = f"least(blocks * {plan.recipe.block_tokens}, source_size * {plan.recipe.max_epochs})"
+    laid_out = _laid_out(plan.measured, plan, "size").where("source_size > 0")
+    laid_out = with_columns(laid_out, epochs=f"{tokens} DIV source_size", rest=f"{tokens} % source_size")
+    sources = laid_out.groupBy("key", "epochs", "rest")
+    edge = "max(IF(position <= rest, struct(draw, -position AS negated_start), NULL))"
+    edges = broadcast_if_small(materialize(sources.agg(*named(edge=edge)), "edges"), plan.size_bytes)
+
+    rows = _drawn(docs, plan, has_tokens=plan.has_tokens).where("has_tokens").join(edges, "key")
+    clear = rows.where("draw != edge.draw").selectExpr("carried", "epochs + int(draw < edge.draw) AS copies")
+    on_edge = _drawn(restore(rows.where("draw = edge.draw")), plan, size=plan.size).join(edges, "key")
+    end = "sum(size) OVER (PARTITION BY key ORDER BY size ROWS UNBOUNDED PRECEDING) - edge.negated_start"
+    cut = on_edge.selectExpr("carried", f"epochs + int(2 * ({end}) - size <= 2 * rest) AS copies")
+    return restore(clear.union(cut).selectExpr("carried", f"explode({indexes('int(copies)')})"))

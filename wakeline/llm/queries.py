@@ -19,9 +19,7 @@ from wakeline.llm.personal_data import find_personal_data
 from wakeline.llm.quality_classifier import classify_quality
 from wakeline.llm.quality_rules import MEASURES, assess_quality
 from wakeline.llm.settings import MIX_RECIPE, SOURCE_WEIGHTS, URL_RULES, training_vocabulary
-from wakeline.llm.text import word_count
 from wakeline.llm.url_filter import judge_urls
-from wakeline.sources.scratch import materialize
 
 REPORTED_KINDS = ("email", "ip", "card", "phone")
 
@@ -54,9 +52,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes of each document, and for which shards."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    sized = materialize(docs.select("doc_id", "source", *named(size=word_count("text"))), "sizes")
-    plan = mixing.plan_mix(sized, mixing.rotating_weights(sized, SOURCE_WEIGHTS), MIX_RECIPE, size="size")
-    return mixing.select_blocks(sized, plan).select("doc_id", "size", "source_size", "target", "taken", "source", "spans")
+    plan = mixing.plan_mix(docs, mixing.rotating_weights(docs, SOURCE_WEIGHTS), MIX_RECIPE)
+    return plan.selection().select("doc_id", "size", "source_size", "target", "taken", "source", "spans")
 
 
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
