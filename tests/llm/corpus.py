@@ -37,7 +37,7 @@ def prose(rng: random.Random, lines: int = 8) -> str:
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """A documents table from an id, a text and optionally a source per row."""
-    full = [(key, text, "en", source[0] if source else "web", text and len(text) or None) for key, text, *source in rows]
+    full = [(key, text, "en", [*source, "web"][0], len(text) if text else None) for key, text, *source in rows]
     return spark.createDataFrame(full, DOCUMENT_SCHEMA)
 
 

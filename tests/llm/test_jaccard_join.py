@@ -57,7 +57,9 @@ def tangled_texts():
 @settings(database=None, deadline=None)
 @given(SETS, SETS, st.integers(1, 100))
 def test_the_tree_finds_exactly_the_similar_sets(stored, probes, percent):
-    sides = (OrderedSets([np.array(sorted(s)) for s in side], np.array(list(map(len, side)))) for side in (stored, probes))
+    sides = (
+        OrderedSets([np.array(sorted(s)) for s in side], np.array(list(map(len, side)))) for side in (stored, probes)
+    )
     found = {(a, b) for a, partners in similar_sets(*sides, percent) for b in partners}
     pairs = ((a, x, b, y) for a, x in enumerate(stored) for b, y in enumerate(probes))
     assert found == {(a, b) for a, x, b, y in pairs if 100 * len(x & y) >= percent * len(x | y)}

@@ -4,7 +4,16 @@ import random
 
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, by_id, documents, prose, sentence, with_clashes, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_clashes_survive,
+    by_id,
+    documents,
+    prose,
+    sentence,
+    with_clashes,
+    words_of,
+)
 from tests.support import assert_rows, records_of
 from wakeline.llm import frames
 from wakeline.llm.line_dedup import line_chunks, remove_repeated_chunks

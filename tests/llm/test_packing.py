@@ -92,7 +92,8 @@ def test_a_tokenizer_that_keeps_spaces_is_not_applied_by_word():
 def test_a_corpus_packs_tightly(spark, sample_dir):
     rows = read_corpus_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
     found = records_of(queries.packed_pieces(spark, sample_dir))
-    expected = [(*piece, zlib.crc32(np.array(ids, "<u4"))) for *piece, ids in pieces_of(rows, training_vocabulary(), 2048)]
+    pieces = pieces_of(rows, training_vocabulary(), 2048)
+    expected = [(*piece, zlib.crc32(np.array(ids, "<u4"))) for *piece, ids in pieces]
     assert_rows([tuple(piece.values())[:5] for piece in found], expected)
     fills = gapless_fills(found)
     assert max(fills) <= 2048 and sum(fills) > 0.99 * 2048 * len(fills)

@@ -51,7 +51,9 @@ def test_held_out_labels_change_no_score(spark):
     assert all(again[key]["score"] == pytest.approx(row["score"]) for key, row in scored.items())
 
 
-@pytest.mark.parametrize("labels", [[], [(0, 1)], [(0, 0), (0, 1), (1, None), (None, 1), (99, 0), (6, 1), (7, 0), (8, 0)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(0, 1)], [(0, 0), (0, 1), (1, None), (None, 1), (99, 0), (6, 1), (7, 0), (8, 0)]]
+)
 def test_odd_rows_and_labels(spark, labels):
     rng = random.Random(3)
     rows = [*enumerate([*ODD_TEXTS, prose(rng, 20_000), shouted(prose(rng)), "$$$"]), (None, "x", None), (8, "$$$")]

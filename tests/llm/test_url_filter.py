@@ -18,7 +18,9 @@ RESULT = ["page_id", "host", "path", "rule", "verdict"]
 def verdict_of(url, rules):
     match = re.search("://([^/?#]*)([^?#]*)", url or "")
     host, path = (match[1].encode().lower().decode(), match[2]) if match else ("", "")
-    fitting = [(len(h + p), len(h), h + p, v) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+    fitting = [
+        (len(h + p), len(h), h + p, v) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)
+    ]
     return host, path, *max(fitting, default=(0, 0, None, "allow"))[2:]
 
 
@@ -36,11 +38,13 @@ def test_verdicts_are_exact_even_with_a_full_filter(spark, monkeypatch, filter_b
     monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", filter_bytes)
     rng = random.Random(1)
     rules = [*URL_RULES, ("block", "a.org", ""), ("allow", "org", "/e"), ("allow", "net", "/es/")]
-    labels, tails = ["www", "Example", "example", "COM", "com", "net", "org", "a", "É", ""], ["/", "/en/", "/es/", "e", "?", "#"]
+    labels = ["www", "Example", "example", "COM", "com", "net", "org", "a", "É", ""]
+    tails = ["/", "/en/", "/es/", "e", "?", "#"]
 
     def url():
         host = ".".join(rng.choices(labels, k=rng.randint(1, 4)))
-        return rng.choice(["http://", "://", "x?://", "", "a://b://"]) + host + "".join(rng.choices(tails, k=rng.randint(0, 3)))
+        scheme = rng.choice(["http://", "://", "x?://", "", "a://b://"])
+        return scheme + host + "".join(rng.choices(tails, k=rng.randint(0, 3)))
 
     pages = [*enumerate([None, "", "http://a.com:80/", "h://" + "a." * 50_000 + "com/", *(url() for _ in range(3000))])]
     pages += [*pages[:200], (None, "http://example.com/en/\n"), (None, None)]

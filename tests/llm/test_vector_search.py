@@ -20,7 +20,9 @@ def searched(spark, rows, k):
 def best_of(rows, k):
     vectors = {key: [math.floor(1024 * x) for x in vector] for key, vector in rows}
     for query in (key for key in vectors if key % 5 == 0):
-        scores = sorted((-sum(a * b for a, b in zip(vectors[query], v)), key) for key, v in vectors.items() if key != query)
+        scores = sorted(
+            (-sum(a * b for a, b in zip(vectors[query], v)), key) for key, v in vectors.items() if key != query
+        )
         yield from ((query, rank, key, -negated) for rank, (negated, key) in enumerate(scores[:k], 1))
 
 

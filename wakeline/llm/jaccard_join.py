@@ -90,7 +90,9 @@ def _screen(samples: DataFrame, similarity: Similarity) -> DataFrame:
     holders = owned.selectExpr("owner", "explode(shingles) AS shingle").groupBy("shingle")
     private = holders.agg(*named(owner="min(owner)", last="max(owner)")).where("owner = last")
     private = private.groupBy("owner").agg(*named(private="count(*)"))
-    texts = owned.groupBy("owner", "digest", "n_shingles").agg(*named(doc_id="min(doc_id)", sampled="max(size(shingles))"))
+    texts = owned.groupBy("owner", "digest", "n_shingles").agg(
+        *named(doc_id="min(doc_id)", sampled="max(size(shingles))")
+    )
     least_shared = _share(_share("n_shingles", similarity.percent), similarity.margin)
     passed = texts.join(private, "owner", "left").where(f"sampled - coalesce(private, 0) >= {least_shared}")
     return passed.select("digest", "doc_id")

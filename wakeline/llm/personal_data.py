@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from wakeline.functions import evaluate_once
 from wakeline.llm.frames import carry, restore
-from wakeline.llm.text import any_phrase, indexes, let, quoted, running_sums
+from wakeline.llm.text import any_phrase, let, quoted, running_sums
 
 MIN_SCORE = 0.5
 CONTEXT_CHARS = 40

@@ -38,7 +38,8 @@ def canonical_url(url: str) -> str:
     """
     host = rf"regexp_replace(substring_index({url_host(url)}, '@', -1), r'^www\.|\.?(?::80|:443)?\z', '')"
     parameters = f"split(regexp_extract({url}, {_PARTS}, 3), '&')"
-    query = f"concat_ws('&', sort_array(filter({parameters}, p -> p != '' AND NOT p RLIKE {quoted(TRACKING_PARAMETER)})))"
+    meaningful = f"filter({parameters}, p -> p != '' AND NOT p RLIKE {quoted(TRACKING_PARAMETER)})"
+    query = f"concat_ws('&', sort_array({meaningful}))"
     spelled = f"concat_ws('?', concat(site, trim(TRAILING '/' FROM {url_path(url)})), IF(query = '', NULL, query))"
     return let("site", host, f"IF(site = '', NULL, {let('query', query, spelled)})")
 
@@ -46,7 +47,9 @@ def canonical_url(url: str) -> str:
 def _entries(rules: DataFrame, blocked: DataFrame) -> DataFrame:
     """Rules and blocked URLs as one table with a ``verdict`` per ``key``, which for a URL has no path."""
     known = "IF(verdict IN ('allow', 'block'), verdict, raise_error('A rule must say allow or block')) AS verdict"
-    complete = rules.where("host != ''").selectExpr(f"{ascii_lower('host')} AS host", "coalesce(path, '') AS path", known)
+    complete = rules.where("host != ''").selectExpr(
+        f"{ascii_lower('host')} AS host", "coalesce(path, '') AS path", known
+    )
     listed = blocked.selectExpr(f"{canonical_url('url')} AS host", "string(NULL) AS path", "'block' AS verdict")
     entries = complete.unionByName(listed.where("host IS NOT NULL"))
     return entries.groupBy(*named(key="struct(host, path)")).agg(*named(verdict="max(verdict)"))
@@ -90,7 +93,8 @@ def judge_urls(
 
     hits = rows.selectExpr(*page, "posexplode(keys) AS (position, key)")
     hits = hits.join(broadcast_if_small(entries.hint("shuffle_hash"), size_bytes), "key", "left")
-    fitting = "struct(length(key.host) + length(key.path), length(key.host), concat(key.host, key.path) AS rule, verdict)"
+    rule = "concat(key.host, key.path)"
+    fitting = f"struct(length({rule}), length(key.host), {rule} AS rule, verdict)"
     confirmed = hits.groupBy(page).agg(
         *named(
             copies="count_if(position = 0)",

@@ -138,7 +138,10 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     }
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        places = {own: f"int(pmod(xxhash64(vec_id), {blocks[own]}))", other: f"explode(sequence(0, {blocks[other] - 1}))"}
+        places = {
+            own: f"int(pmod(xxhash64(vec_id), {blocks[own]}))",
+            other: f"explode(sequence(0, {blocks[other] - 1}))",
+        }
         cells = blocks[own] * blocks[other]
         return rows.select("vec_id", "vector", *named(**places)).repartition(min(4 * cells, 64 * cores), *blocks)
 
