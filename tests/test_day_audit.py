@@ -19,7 +19,8 @@ HEADER = ",".join(NUMERIC_FIELDS)
 def audit_of(files, folder):
     lines = [{"line_id": file["file_id"], **record} for file in files for record in file_records(file)]
     clean = {file["file_id"]: Counter() for file in files}
-    for file_id, _, *fields in run_sql(write_tables(folder, daily_reports=lines), archive_sql.CLEAN_POSITIONS).fetchall():
+    typed = run_sql(write_tables(folder, daily_reports=lines), archive_sql.CLEAN_POSITIONS)
+    for file_id, _, *fields in typed.fetchall():
         clean[file_id][repr([field + 0.0 if isinstance(field, float) else field for field in fields])] += 1
     stored = {}
     for file in filter(lambda file: file_day(file["file_name"]), files):

@@ -8,7 +8,6 @@ from wakeline.analytics.fixes import DETAILS, MOVING_KNOTS, with_continuous_leg
 from wakeline.functions import geo, named, with_columns
 from wakeline.functions.clock import HOUR, utc_day
 from wakeline.functions.rules import vessel_group
-from wakeline.functions.text import whole_number
 from wakeline.operators.cleaning import numeric_readers
 from wakeline.sources.scratch import materialize_measured
 

@@ -67,7 +67,8 @@ def track_anomaly_scores(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, fixes: str | None = None
 ) -> DataFrame:
     """Score every track segment by how unusual its speeds and courses are for the area and vessel group."""
-    return anomalies.anomaly_scores(grouped_fixes(read_detailed_fixes(spark, data_dir, fixes)), _folder(spark, model_dir))
+    grouped = grouped_fixes(read_detailed_fixes(spark, data_dir, fixes))
+    return anomalies.anomaly_scores(grouped, _folder(spark, model_dir))
 
 
 def shipping_lane_network(spark: SparkSession, data_dir: str, fixes: str | None = None) -> DataFrame:

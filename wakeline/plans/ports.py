@@ -48,4 +48,5 @@ def port_fastest_routes(spark: SparkSession, data_dir: str, fixes: str | None =
 
 def anchorage_clusters(spark: SparkSession, data_dir: str, fixes: str | None = None) -> DataFrame:
     """Discover anchorages by clustering the places where vessels stop outside ports."""
-    return ports.anchorage_clusters(tracks.vessel_stops(read_fixes(spark, data_dir, fixes)), read_ports(spark, data_dir))
+    stops = tracks.vessel_stops(read_fixes(spark, data_dir, fixes))
+    return ports.anchorage_clusters(stops, read_ports(spark, data_dir))
