@@ -199,6 +199,13 @@ def convoy(route, vessels, first_id=100):
     return lines
 
 
+def test_the_forecast_learns_corrections_of_any_size(spark, tmp_path):
+    # These vessels make 12 knots but report 2.
+    lines = [report(mmsi, t, t / 18_000, mmsi / 10, sog=2.0) for mmsi in (1, 2, 5) for t in range(0, 7200, 600)]
+    examples = forecast.forecast_examples(track_fixes(table(spark, "daily_reports", numbered(lines))))
+    assert forecast.ForecastModel(str(tmp_path)).train_and_score(examples).quality["mean_error_nm"] < 0.1
+
+
 def test_a_wrong_way_vessel_and_a_racer_are_the_most_unusual(spark, tmp_path):
     lines = convoy([(0, 0.01, 0.1), (4, 0.81, 0.1)], 30)
     lines += convoy([(0, 0.81, 0.1), (4, 0.01, 0.1)], 1, first_id=1) + convoy(
