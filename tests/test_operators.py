@@ -190,7 +190,7 @@ def test_close_pairs(spark, monkeypatch, crowd, cube_nm):
     assert_rows(found, [(*pair, distance) for pair, distance in distances.items() if distance <= 0.25])
 
 
-@pytest.mark.parametrize("widest", [400.0, INF])
+@pytest.mark.parametrize("widest", [float(spatial.WIDE_PORT_NM), 400.0, INF])
 def test_nearest_port_anywhere_on_the_globe(spark, widest):
     rng = random.Random(5)
     ports = [
@@ -216,3 +216,32 @@ def test_without_a_usable_port_no_position_has_one(spark):
         spatial.with_nearest_port(*arguments).select("port_id", "distance_nm", "in_port"), [(None, None, False)]
     )
     assert_rows(spatial.with_port(*arguments).select("port_id"), [(None,)])
+
+
+def ring_of(corners):
+    return [{"longitude": float(x), "latitude": float(y)} for x, y in corners]
+
+
+@pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_LIMIT_BYTES, -1])
+def test_zones_of_every_size_hold_the_same_points_as_their_rings(spark, monkeypatch, broadcast_limit):
+    def holds(corners, longitude, latitude):
+        spanning = [(a, b) for a, b in pairwise([*corners, corners[0]]) if (a[1] > latitude) != (b[1] > latitude)]
+        return sum(longitude < (x2 - x1) * (latitude - y1) / (y2 - y1) + x1 for (x1, y1), (x2, y2) in spanning) % 2
+
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    rng = random.Random(6)
+    reaches = (1, 7, 9, 30, 90)
+    rings = [[(rng.uniform(-r, r), rng.uniform(-r, r)) for _ in range(7)] for r in reaches]
+    rings += [[(-8, -8), (8, -8), (8, 8), (-8, 8)], [(-180, -90), (180, -90), (180, 90), (-180, 90)]]
+    points = [(rng.uniform(-r, r), rng.uniform(-r, r)) for r in reaches for _ in range(100)]
+    points += [(-180, -90), (180, 90), (0, 0), (-8, -8), (8, 8), (45, 0.25)]
+    zones = table(spark, "sea_zones", [{"zone_id": i, "ring": ring_of(ring)} for i, ring in enumerate(rings)])
+    located = spatial.ZoneIndex(zones).with_zones(positions(spark, ring_of(points)))
+    expected = [(i, zone) for i, point in enumerate(points) for zone, ring in enumerate(rings) if holds(ring, *point)]
+    assert {zone for _, zone in expected} == set(range(len(rings)))
+    assert_rows(located.selectExpr("id", "explode(zones)"), expected)
+
+
+def test_a_worldwide_zone_has_a_small_index(spark):
+    world = {"zone_id": 1, "ring": ring_of([(-180, -90), (180, -90), (180, 90), (-180, 90)])}
+    assert spatial.ZoneIndex(table(spark, "sea_zones", [world])).size_bytes < 2 << 20

@@ -28,12 +28,18 @@ CROWD_ROWS = 1_000
 _PORT = "struct(port_id, longitude, latitude, nanvl(radius_nm, NULL) AS radius_nm)"
 _PORT_BYTES = 56
 
+# Cubes that are sized for a port with a larger radius than this would each hold too many of the others.
+WIDE_PORT_NM = 100
+
 # The nearest-port index has cells of a quarter degree. It is refined through squares of this many cells a side.
 _PORT_CELLS_PER_DEGREE = 4
 _REFINEMENT = (120, 8, 1)
 
 # Zone cells are wide and flat, because a position is tested against all edges that cross its cell's latitudes.
-_ZONE_CELL_WIDTH, _ZONE_CELL_HEIGHT = 2, 1 / 32
+# Small zones lie on a fine grid and large ones on a coarse grid, so no edge is listed in over a few thousand cells.
+_ZONE_CELL = ["_coarse", *_CELL]
+_ZONE_CELL_WIDTH, _ZONE_CELL_HEIGHT = "IF(_coarse, 45D, 2D)", "IF(_coarse, 1D / 4, 1D / 32)"
+LARGE_ZONE_DEGREES = 16
 
 
 def _in_own_cube(rows: DataFrame, side: float) -> DataFrame:
@@ -98,14 +104,18 @@ def with_port(positions: DataFrame, ports: DataFrame) -> DataFrame:
     """Add ``port_id``: the nearest port if the position lies within that port's radius, else null.
 
     A port further off than the largest radius can neither hold the position nor be nearer than one that does, so
-    positions on the open sea find no candidate at all.
+    positions on the open sea find no candidate at all. If a radius exceeds ``WIDE_PORT_NM``, that rules out too few
+    ports, and the same result comes from the index of :func:`with_nearest_port`.
     """
     ports = usable_ports(ports)
     count, largest_radius = ports.selectExpr("count(*)", "greatest(max(nanvl(radius_nm, NULL)), 0)").first()
-    reach = geo.chord(largest_radius + _SLACK_NM)
-    cubes = _in_nearby_cubes(ports, 2 * reach, reach).groupBy(*_CUBE).agg(*named(_ports=f"collect_list({_PORT})"))
-    index = Lookup(cubes, _CUBE, size_bytes=8 * count * 2 * _PORT_BYTES)
-    tagged = _with_nearest_candidate(index.join(_in_own_cube(positions, 2 * reach)))
+    if largest_radius > WIDE_PORT_NM:
+        tagged = _with_nearest_anywhere(materialize(positions, "positions"), ports)
+    else:
+        reach = geo.chord(largest_radius + _SLACK_NM)
+        cubes = _in_nearby_cubes(ports, 2 * reach, reach).groupBy(*_CUBE).agg(*named(_ports=f"collect_list({_PORT})"))
+        index = Lookup(cubes, _CUBE, size_bytes=8 * count * 2 * _PORT_BYTES)
+        tagged = _with_nearest_candidate(index.join(_in_own_cube(positions, 2 * reach)))
     port_id = "CASE WHEN _nearest.distance_nm <= _nearest.radius_nm THEN _nearest.port_id END"
     return tagged.select(*positions.columns, *named(port_id=port_id))
 
@@ -136,11 +146,8 @@ def _nearest_port_index(ports: DataFrame, occupied: DataFrame) -> Lookup:
     return Lookup.measured(index, _CELL, extra_bytes=f"{_PORT_BYTES} * size(_ports)")
 
 
-def with_nearest_port(positions: DataFrame, ports: DataFrame) -> DataFrame:
-    """Add the nearest port however far it is: ``port_id``, ``distance_nm``, and ``in_port`` if within its radius.
-
-    The positions are read twice, first for the cells that they occupy, so they should be a stored table.
-    """
+def _with_nearest_anywhere(positions: DataFrame, ports: DataFrame) -> DataFrame:
+    """Add ``_nearest`` from an index of the cells that the positions occupy."""
     scale = _PORT_CELLS_PER_DEGREE
     placed = with_columns(
         positions,
@@ -148,17 +155,25 @@ def with_nearest_port(positions: DataFrame, ports: DataFrame) -> DataFrame:
         _row=f"least(int((latitude + 90) * {scale}), {180 * scale - 1})",
     )
     index = _nearest_port_index(ports, materialize(placed.select(*_CELL).distinct(), "cells"))
-    tagged = _with_nearest_candidate(index.join(placed))
+    return _with_nearest_candidate(index.join(placed))
+
+
+def with_nearest_port(positions: DataFrame, ports: DataFrame) -> DataFrame:
+    """Add the nearest port however far it is: ``port_id``, ``distance_nm``, and ``in_port`` if within its radius.
+
+    The positions are read twice, first for the cells that they occupy, so they should be a stored table.
+    """
+    tagged = _with_nearest_anywhere(positions, ports)
     in_port = named(in_port="(_nearest.distance_nm <= _nearest.radius_nm) IS TRUE")
     return tagged.select(*positions.columns, "_nearest.port_id", "_nearest.distance_nm", *in_port)
 
 
 def _zone_column(longitude: str) -> str:
-    return f"CAST(floor(greatest(least({longitude}, 180), -180) / {_ZONE_CELL_WIDTH}D) AS INT)"
+    return f"CAST(floor(greatest(least({longitude}, 180), -180) / {_ZONE_CELL_WIDTH}) AS INT)"
 
 
 def _zone_row(latitude: str) -> str:
-    return f"CAST(floor(greatest(least({latitude}, 90), -90) / {_ZONE_CELL_HEIGHT}D) AS INT)"
+    return f"CAST(floor(greatest(least({latitude}, 90), -90) / {_ZONE_CELL_HEIGHT}) AS INT)"
 
 
 class ZoneIndex:
@@ -177,21 +192,28 @@ class ZoneIndex:
         rows = f"sequence({_zone_row('least(edge.y1, edge.y2)')}, {_zone_row('greatest(edge.y1, edge.y2)')})"
         east = "greatest(edge.x1, edge.x2)"
         columns = f"sequence({_zone_column('west')}, {_zone_column(east)})"
+        extents = ", ".join(f"array_max(ring.{axis}) - array_min(ring.{axis})" for axis in geo.HERE)
+        is_large = f"greatest({extents}) > {LARGE_ZONE_DEGREES}"
         cells = (
             zones.where(f"size(ring) >= 3 AND forall(ring, corner -> {sound})")
-            .select("zone_id", "ring", *named(label=label, west="array_min(ring.longitude)"))
-            .selectExpr("zone_id", "label", "west", f"explode(transform(ring, (corner, i) -> {edge})) AS edge")
+            .select("zone_id", "ring", *named(label=label, west="array_min(ring.longitude)", _coarse=is_large))
+            .selectExpr("* EXCEPT (ring)", f"explode(transform(ring, (corner, i) -> {edge})) AS edge")
             .where("edge.y1 != edge.y2")
             .selectExpr("*", f"explode({rows}) AS _row")
             .selectExpr("*", f"explode({columns}) AS _column")
-            .repartition(*_CELL)
-            .groupBy(*_CELL, "zone_id")
+            .repartition(*_ZONE_CELL)
+            .groupBy(*_ZONE_CELL, "zone_id")
             .agg(*named(label="first(label)", west="min(west)", east=f"max({east})", edges="collect_list(edge)"))
-            .groupBy(*_CELL)
+            .groupBy(*_ZONE_CELL)
             .agg(*named(_zones="collect_list(struct(label, west, east, edges))"))
         )
         zone_bytes = "64 + octet_length(string(zone.label)) + 48 * size(zone.edges)"
-        self._cells = Lookup.measured(cells, _CELL, f"aggregate(_zones, 0L, (total, zone) -> total + {zone_bytes})")
+        self._cells = Lookup.measured(cells, _ZONE_CELL, f"aggregate(_zones, 0L, (sum, zone) -> sum + {zone_bytes})")
+
+    @property
+    def size_bytes(self) -> int:
+        """The memory that the index takes."""
+        return self._cells.size_bytes
 
     def with_zones(self, positions: DataFrame) -> DataFrame:
         """Add ``zones``: the labels of all zones that hold the position, an empty list if none does."""
@@ -199,6 +221,10 @@ class ZoneIndex:
                      AND longitude < (edge.x2 - edge.x1) * (latitude - edge.y1) / (edge.y2 - edge.y1) + edge.x1"""
         holding = f"""filter(_zones, zone -> longitude >= zone.west AND longitude <= zone.east
                                              AND size(filter(zone.edges, edge -> {crosses})) % 2 = 1)"""
-        placed = with_columns(positions, _column=_zone_column("longitude"), _row=_zone_row("latitude"))
-        located = evaluate_once(self._cells.join(placed), zones=f"coalesce({holding}.label, array())")
-        return located.select(*positions.columns, "zones")
+        cell = {"_column": _zone_column("longitude"), "_row": _zone_row("latitude")}
+        located = positions
+        for found, coarse in (("_small", "false"), ("_large", "true")):
+            placed = with_columns(with_columns(located, _coarse=coarse), **cell)
+            located = evaluate_once(self._cells.join(placed), **{found: f"coalesce({holding}.label, array())"})
+            located = located.drop("_zones")
+        return located.select(*positions.columns, *named(zones="concat(_small, _large)"))
