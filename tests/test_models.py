@@ -51,6 +51,14 @@ def test_fishing_is_recognised(spark, large_dir):
     assert 2 * hits / (2 * hits + outcomes[True, False] + outcomes[False, True]) >= 0.75
 
 
+def test_fishing_is_learned_from_a_bounded_sample_and_scored_everywhere(spark, large_dir, tmp_path):
+    examples = fishing.fishing_examples(detailed_fixes(read_reports(spark, large_dir)))
+    run = fishing.FishingModel(str(tmp_path), max_examples=10_000).train_and_score(examples)
+    assert Location(spark, f"{tmp_path}/model.json").read_json()["examples"] == pytest.approx(10_000, rel=0.05)
+    assert run.predictions.count() == read_fixes(spark, large_dir).count() > 50_000
+    assert run.quality["f1"] >= 0.75
+
+
 def test_the_forecast_beats_dead_reckoning(spark, large_dir):
     _, tested = split(models.position_forecast(spark, large_dir).where("held_out"), "target_time")
     held_out = sql_records(large_dir, f"{WITH_FIXES} FROM fixes WHERE mmsi % 5 = 0")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from wakeline.analytics.fixes import FIX_KEY, MOVING_KNOTS
 from wakeline.functions import with_columns
 from wakeline.models.motion import mean_around, with_motion
-from wakeline.models.training import StoredModel, class_number, with_features
+from wakeline.models.training import SEED, StoredModel, class_number, with_features
 
 # Navigational status codes: 7 is fishing; 0, 1 and 5 are under way, anchored and moored.
 IS_FISHING = "CASE WHEN nav_status = 7 THEN true WHEN nav_status IN (0, 1, 5) THEN false END"
@@ -19,6 +19,8 @@ IS_FISHING = "CASE WHEN nav_status = 7 THEN true WHEN nav_status IN (0, 1, 5) TH
 # Fishing is slow and winding for a while, which tells it from slowing down for a port.
 SPAN_SECONDS = 3_600
 
+MAX_EXAMPLES = 5_000_000
+
 
 def _features(ahead: int) -> dict[str, str]:
     behind = SPAN_SECONDS - ahead
@@ -48,7 +50,11 @@ def fishing_examples(fixes: DataFrame, ahead: int = SPAN_SECONDS // 2) -> DataFr
 
 
 class FishingModel(StoredModel):
-    """A random forest over :func:`fishing_examples` that gives the ``probability`` of fishing at each fix."""
+    """A random forest over :func:`fishing_examples` that gives the ``probability`` of fishing at each fix.
+
+    Of more than ``max_examples`` labelled fixes, it learns from about that many, drawn by a hash of vessel and time.
+    All fixes are scored, and all held-out ones are tested.
+    """
 
     keys = FIX_KEY
     output = (*FIX_KEY, "label", "held_out", "probability", "predicted")
@@ -59,10 +65,17 @@ class FishingModel(StoredModel):
         "f1": f"try_divide(2 * {_HITS}, {_CLAIMED} + {_REAL})",
     }
 
+    def __init__(self, path: str, max_examples: int = MAX_EXAMPLES) -> None:
+        super().__init__(path)
+        self.max_examples = max_examples
+
     def _fit(self, training: DataFrame, count: int) -> dict[str, Any]:
+        if count > self.max_examples:
+            training = training.where(f"pmod(xxhash64({SEED}, {', '.join(self.keys)}), {count}) < {self.max_examples}")
+            count = training.count()
         forest = RandomForestClassifier(numTrees=12, maxDepth=7, maxBins=64, featureSubsetStrategy="4")
         self._fit_forest(forest, with_features(training, list(FEATURES)), class_number("label", 2), count)
-        return {"features": list(FEATURES)}
+        return {"features": list(FEATURES), "examples": count}
 
     def _predict(self, examples: DataFrame, learned: dict[str, Any] | None) -> DataFrame:
         if learned is None:
