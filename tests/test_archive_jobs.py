@@ -51,6 +51,17 @@ def test_cleaning_binds_columns_by_name_and_reads_each_day_once(spark, raw, tmp_
     assert_rows(clean_positions(run.table), run.table)
 
 
+def test_cleaning_by_day_gives_the_same_rows_and_replaces_all_days(spark, raw, tmp_path):
+    output = tmp_path / "by day"
+    run = clean_archive(spark, str(raw), str(output), by_day=True)
+    flat = clean_archive(spark, str(raw), str(tmp_path / "flat"))
+    assert_rows(run.table, flat.table)
+    assert run.counts == flat.counts
+    assert sorted(day.name for day in output.glob("file_date=*")) == ["file_date=2024-01-01", "file_date=2025-01-01"]
+    clean_archive(spark, str(raw), str(output), [2025], by_day=True)
+    assert_rows(spark.read.parquet(str(output)).select("mmsi", "file_date"), [(3, date(2025, 1, 1))])
+
+
 def test_years_without_files_are_an_error_only_if_there_are_no_others(spark, raw):
     assert read_archive(spark, str(raw), [2023, 2030]).count() == 1
     with pytest.raises(FileNotFoundError):

@@ -83,10 +83,11 @@ def publish_days(spark: SparkSession, args: Namespace) -> None:
     _YEARS,
     option("--infer-types", "also type the columns that cleaning leaves as text", action="store_true"),
     option("--multiline", "allow line breaks within quoted values", action="store_true"),
+    option("--by-day", "partition the table by file_date", action="store_true"),
 )
 def clean(spark: SparkSession, args: Namespace) -> None:
     """Turn CSV day files into one typed, range-checked Parquet table."""
-    clean_archive(spark, args.input, args.output, args.years, args.multiline, args.infer_types)
+    clean_archive(spark, args.input, args.output, args.years, args.multiline, args.infer_types, args.by_day)
 
 
 @command(*REPORTS, option("--output", "the quarantine table to replace"))

@@ -35,11 +35,15 @@ def in_years(day: str, years: Iterable[int]) -> str:
     return " OR ".join(ranges) or "false"
 
 
-def write_clean(reports: DataFrame, output: str) -> CleaningRun:
-    """Replace the processed table by the clean reports. Rows are counted while they are written, in one scan."""
+def write_clean(reports: DataFrame, output: str, by_day: bool = False) -> CleaningRun:
+    """Replace the processed table by the clean reports. Rows are counted while they are written, in one scan.
+
+    ``by_day`` partitions the table by ``file_date``. Tasks that read day files hold few days, so nothing is shuffled.
+    """
     logger.info("Input schema: %s", reports.schema.simpleString())
     counts = Observation()
-    table = replace_table(cast_numeric(reports).observe(counts, *cleaning_counts()).where(IS_CLEAN), output)
+    clean = cast_numeric(reports).observe(counts, *cleaning_counts()).where(IS_CLEAN)
+    table = replace_table(clean, output, "file_date" if by_day else None)
     logger.info("Wrote %s: %s", output, counts.get)
     return CleaningRun(table, reports.schema, counts.get)
 
@@ -51,17 +55,19 @@ def clean_archive(
     years: Iterable[int] = DEFAULT_YEARS,
     multiline: bool = False,
     infer_types: bool = False,
+    by_day: bool = False,
 ) -> CleaningRun:
     """Clean the CSV day files of the chosen year folders into one Parquet table.
 
     Rows keep their ``line_id`` and ``file_date``, so track analysis can start from the table. Columns that cleaning
-    doesn't type stay text, unless ``infer_types`` is set.
+    doesn't type stay text, unless ``infer_types`` is set. With ``by_day`` each day gets a folder of its own, and a job
+    that reads some days opens no file of the others.
     """
     reports = read_archive(spark, raw_root, years, multiline, numbered=True)
     if infer_types:
         texts = [name for name, kind in reports.dtypes if kind == "string" and name.lower() not in NUMERIC_FIELDS]
         reports = with_inferred_types(reports, texts)
-    return write_clean(reports, output)
+    return write_clean(reports, output, by_day)
 
 
 def write_quarantine(reports: DataFrame, output: str) -> DataFrame:
