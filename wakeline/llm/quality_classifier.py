@@ -7,17 +7,16 @@ confident documents and scoring cover the whole corpus on the cluster. Only the
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wakeline.functions import evaluate_once, named, with_columns
 from wakeline.llm.quality_views import VIEWS, describe
+from wakeline.llm.selection import draw, take_highest
 from wakeline.sources.scratch import materialize
 
 # Labelled documents fall into five folds by a hash of their id.
@@ -26,6 +25,9 @@ _HELD_OUT_FOLD = 0
 _CALIBRATION_FOLD = 1
 _NEWTON_STEPS = 50
 
+# Log-odds that differ by less than about one part in this many count as equally sure.
+_SURENESS_STEPS = 256
+
 
 @dataclass(frozen=True)
 class CoTraining:
@@ -107,7 +109,9 @@ def _fit_view(view: str, training: pa.Table, calibration: pa.Table, penalty: flo
     return Linear(tuple(slope * weight for weight in raw.weights), slope * raw.bias + bias)
 
 
-def _pseudo_labels(unlabelled: DataFrame, model: QualityModel, count: int, confidence: float) -> pa.Table:
+def _pseudo_labels(
+    unlabelled: DataFrame, model: QualityModel, count: int, confidence: float, seed: int = 0
+) -> pa.Table:
     """The ``count`` documents that each ``teacher`` view is surest of, in the proportions of the classes.
 
     A document on which the views are sure of opposite labels teaches nothing, as one of them must be wrong.
@@ -117,14 +121,18 @@ def _pseudo_labels(unlabelled: DataFrame, model: QualityModel, count: int, confi
     odds = evaluate_once(unlabelled, **{f"{view}_odds": model.views[view].expression(view) for view in VIEWS})
     both = ", ".join(f"{view}_odds" for view in VIEWS)
     undisputed = odds.where(f"greatest({both}) < {high}D OR least({both}) > {low}D")
-    choices = []
-    for view in VIEWS:
-        good = undisputed.where(f"{view}_odds >= {high}D").orderBy(F.desc(f"{view}_odds"), "doc_id")
-        bad = undisputed.where(f"{view}_odds <= {low}D").orderBy(f"{view}_odds", "doc_id")
-        for label, surest, share in ((1, good, good_share), (0, bad, 1 - good_share)):
-            lesson = named(label=str(label), teacher=f"'{view}'")
-            choices.append(surest.limit(round(count * share)).select("doc_id", *VIEWS, *lesson))
-    return reduce(DataFrame.unionByName, choices).toArrow()
+    opinions = ", ".join(f"struct({n} AS n, '{view}' AS teacher, {view}_odds AS odds)" for n, view in enumerate(VIEWS))
+    proposals = undisputed.selectExpr("doc_id", *VIEWS, f"inline(array({opinions}))")
+    lessons = with_columns(
+        proposals.where(f"odds >= {high}D OR odds <= {low}D"),
+        label=f"int(odds >= {high}D)",
+        choice=f"2 * n + int(odds >= {high}D)",
+        level=f"floor({_SURENESS_STEPS} * log1p(abs(odds)))",
+        draw=draw(seed, "doc_id", "odds"),
+    )
+    per_label = round(count * (1 - good_share)), round(count * good_share)
+    chosen = take_highest(lessons, dict(enumerate(per_label * len(VIEWS))))
+    return chosen.select(["doc_id", *VIEWS, "label", "teacher"])
 
 
 def _with_labels(features: DataFrame, labels: DataFrame, seed: int) -> DataFrame:
@@ -143,10 +151,8 @@ def co_train(features: DataFrame, settings: CoTraining = CoTraining()) -> Qualit
     """
     examples = ["doc_id", *VIEWS, "label"]
     usable = features.where(f"fold != {_HELD_OUT_FOLD}").select(*examples, "fold")
-    drawn = with_columns(usable, draw=f"xxhash64({settings.seed}, doc_id)")
-    # Finding the last draw first keeps the features of rows that aren't drawn out of the sort.
-    last = drawn.select("draw").orderBy("draw").limit(settings.max_labelled).selectExpr("max(draw)").first()[0]
-    sample = drawn.where(f"draw <= {last or 0}").orderBy("draw").limit(settings.max_labelled).toArrow()
+    drawn = with_columns(usable, choice="0", level="0", draw=draw(settings.seed, "doc_id", *VIEWS))
+    sample = take_highest(drawn, {0: settings.max_labelled})
     good = pc.sum(sample["label"], min_count=0).as_py()
     prior = float(np.log((good + 1) / (sample.num_rows - good + 1)))
 
@@ -167,7 +173,8 @@ def co_train(features: DataFrame, settings: CoTraining = CoTraining()) -> Qualit
 
     model, unlabelled = fitted(None), features.where("label IS NULL")
     for done in range(settings.rounds):
-        model = fitted(_pseudo_labels(unlabelled, model, (done + 1) * settings.per_round, settings.confidence))
+        count = (done + 1) * settings.per_round
+        model = fitted(_pseudo_labels(unlabelled, model, count, settings.confidence, settings.seed))
     return model
 
 
