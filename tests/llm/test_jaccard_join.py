@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, documents, sentence, with_clashes, words_of
 from tests.support import assert_rows, records_of
-from wakeline.llm import jaccard_join
+from wakeline.llm import frames, jaccard_join
 from wakeline.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_classes, similar_pairs
 from wakeline.llm.prefix_tree import OrderedSets, similar_sets
 
@@ -72,6 +72,13 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, similarity, block_
     assert_rows(near_duplicate_classes(documents(spark, enumerate(texts)), similarity), classes_of(texts, similarity))
 
 
+def test_classes_are_the_same_when_nothing_fits_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 8)
+    texts = tangled_texts()
+    assert_rows(near_duplicate_classes(documents(spark, enumerate(texts))), classes_of(texts, Similarity()))
+
+
 def test_no_pair_is_lost(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 16)
     texts = tangled_texts()

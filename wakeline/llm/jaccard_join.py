@@ -168,6 +168,11 @@ def _in_blocks(members: DataFrame, workspace: Workspace) -> DataFrame:
     return workspace.store(dealt, "blocks")
 
 
+def _with_sets(places: DataFrame, ordered: DataFrame) -> DataFrame:
+    """Add each node's set to its places in blocks. While those are few enough, the far larger sets stay put."""
+    return ordered.join(broadcast_if_small(places, 128 * places.count()), "node")
+
+
 def _links(ordered: DataFrame, percent: int, spanning: bool, workspace: Workspace) -> DataFrame:
     """All links ``a < b`` between nodes, or if ``spanning`` just enough of them to connect the same nodes.
 
@@ -181,7 +186,7 @@ def _links(ordered: DataFrame, percent: int, spanning: bool, workspace: Workspac
     dealt, to_pivots = _in_blocks(members, workspace), None
     crowds = dealt.where("open_blocks > 1")
     if spanning and not crowds.isEmpty():
-        crowds = with_columns(crowds, block="IF(node = pivot, open_blocks, block)").join(ordered, "node")
+        crowds = _with_sets(with_columns(crowds, block="IF(node = pivot, open_blocks, block)"), ordered)
         cells = "transform(IF(node = pivot, sequence(0, open_blocks - 1), array(block)), b -> struct(b, open_blocks))"
         to_pivots = workspace.store(_join_cells(crowds, cells, percent, spanning=False).distinct(), "pivots")
         ends = with_columns(dealt, a="least(node, pivot)", b="greatest(node, pivot)")
@@ -191,7 +196,7 @@ def _links(ordered: DataFrame, percent: int, spanning: bool, workspace: Workspac
 
     partners = "sequence(0, open_blocks - 1 + IF(settled, 0, settled_blocks))"
     cells = f"transform({partners}, other -> struct(least(block, other), greatest(block, other)))"
-    links = _join_cells(dealt.join(ordered, "node"), cells, percent, spanning)
+    links = _join_cells(_with_sets(dealt, ordered), cells, percent, spanning)
     return links if to_pivots is None else links.unionByName(to_pivots)
 
 
