@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
+from types import ModuleType
 
 from wakeline.cli import batch, models, queries, streams
 from wakeline.cli.options import Command
@@ -13,27 +14,33 @@ from wakeline.session import build_session
 logger = logging.getLogger(__name__)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all subcommands."""
-    parser = argparse.ArgumentParser(prog="wakeline", description="Vessel position reports (AIS) on Apache Spark.")
+def parser_for(program: str, description: str, *modules: ModuleType) -> argparse.ArgumentParser:
+    """The parser for all subcommands that some modules declare."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for module in (batch, streams, queries, models):
+    for module in modules:
         for command in vars(module).values():
             if isinstance(command, Command):
                 command.add_to(subcommands)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one subcommand and return the exit status."""
-    args = build_parser().parse_args(argv)
+def dispatch(parser: argparse.ArgumentParser, argv: Sequence[str] | None) -> int:
+    """Run the subcommand that the arguments name, in a Spark session, and return the exit status."""
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("wakeline").setLevel(logging.INFO)
     try:
-        return args.run(build_session(f"wakeline {args.command}"), args) or 0
+        return args.run(build_session(f"{parser.prog} {args.command}"), args) or 0
     except (FileExistsError, FileNotFoundError) as error:
         logger.error("%s", error)
         return 1
     except KeyboardInterrupt:
         logger.info("Interrupted")
         return 130
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one subcommand and return the exit status."""
+    description = "Vessel position reports (AIS) on Apache Spark."
+    return dispatch(parser_for("wakeline", description, batch, streams, queries, models), argv)
