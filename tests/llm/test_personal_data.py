@@ -8,7 +8,7 @@ from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, by_id, documents
 from tests.support import physical_plan, records_of
 from wakeline.llm import queries
 from wakeline.llm.frames import read_corpus_table
-from wakeline.llm.personal_data import find_personal_data
+from wakeline.llm.personal_data import find_personal_data, redact_personal_data
 
 
 def digits_of(text):
@@ -92,6 +92,37 @@ def test_odd_rows(spark):
     assert find_personal_data(docs.limit(0)).count() == 0
 
 
+def spliced(text, spans):
+    pieces, done = [], 0
+    for span in spans:
+        if span["start"] >= done:
+            pieces += [text[done : span["start"]], f"[{span['kind'].upper()}]"]
+        done = max(done, span["end"])
+    return "".join([*pieces, text[done:]]) if spans else text
+
+
+def test_redaction_removes_the_spans_and_nothing_else(spark):
+    rng = random.Random(2)
+    pieces = [*" +@é😀\n\ufeff", "a@b.c", "1.2.3.4", "4111 1111 1111 1111", "+44 20 7946 0958", " ssn 123-45-6789 "]
+    texts = [*ODD_TEXTS, "é a@b.example " * 40_000]
+    texts += ["".join(rng.choices(pieces, k=rng.randint(1, 30))) for _ in range(500)]
+    redacted = redact_personal_data(documents(spark, enumerate(texts)))
+    assert not re.search("Exchange|Python", physical_plan(redacted))
+    found = by_id(redacted)
+    for key, spans in enumerate(spans_in(spark, texts)):
+        assert (found[key]["text"], found[key]["redacted_spans"]) == (spliced(texts[key], spans), len(spans))
+
+
+def test_redaction_of_overlaps_and_odd_rows(spark):
+    rows = [(None, "x@10.0.0.1.example+44 20 7946 0958\ufeff!", None), (1, None), (1, None)]
+    docs = with_clashes(documents(spark, rows), "spans", "wide", "ends", "redacted_spans")
+    found = records_of(redact_personal_data(docs))
+    expected = [("[EMAIL][PHONE]\ufeff!", 3, "spans"), (None, 0, "spans"), (None, 0, "spans")]
+    assert [(row["text"], row["redacted_spans"], row["spans"]) for row in found] == expected
+    assert_clashes_survive(found)
+    assert redact_personal_data(docs.limit(0)).count() == 0
+
+
 def test_report(spark, sample_dir):
     report = queries.personal_data_report(spark, sample_dir)
     assert not re.search("Exchange|Python", physical_plan(report))

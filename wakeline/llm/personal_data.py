@@ -165,6 +165,13 @@ def _spans_of(recognizer: Recognizer, precedence: int) -> str:
     return f"IF({recognizer.cue}, {let('matches', f'regexp_extract_all(text, {pattern}, 0)', spans)}, {none})"
 
 
+def _with_spans(docs: DataFrame, recognizers: Sequence[Recognizer], min_score: float) -> DataFrame:
+    rows = evaluate_once(carry(docs, text="coalesce(text, '')"), has_digit="text RLIKE '[0-9]'")
+    found = f"sort_array(concat({', '.join(_spans_of(each, n) for n, each in enumerate(recognizers))}))"
+    public = "named_struct('kind', s.kind, 'start', s.start, 'end', s.end, 'score', s.score)"
+    return evaluate_once(rows, spans=f"transform(filter({found}, s -> s.score >= {min_score}D), s -> {public})")
+
+
 def find_personal_data(
     docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
 ) -> DataFrame:
@@ -174,8 +181,32 @@ def find_personal_data(
     are, and those of different kinds may overlap. A match that fails its validator is dropped, and no part of it is
     tried again. Each row is scanned whole and on its own, without a shuffle; null and empty texts have no spans.
     """
-    rows = evaluate_once(carry(docs, text="coalesce(text, '')"), has_digit="text RLIKE '[0-9]'")
-    found = f"sort_array(concat({', '.join(_spans_of(each, n) for n, each in enumerate(recognizers))}))"
-    public = "named_struct('kind', s.kind, 'start', s.start, 'end', s.end, 'score', s.score)"
-    spans = f"transform(filter({found}, s -> s.score >= {min_score}D), s -> {public})"
-    return restore(evaluate_once(rows, spans=spans), "spans")
+    return restore(_with_spans(docs, recognizers, min_score), "spans")
+
+
+def _redacted() -> str:
+    """The ``text`` with a label in place of each run of overlapping ``spans``.
+
+    With starts and ends each in their own order, span ``i`` opens a run exactly if ``i`` spans have ended before it.
+    """
+
+    def between(start: str, end: str) -> str:
+        # The decoder drops one leading byte order mark, which must not be a character of the text.
+        return f"decode(concat(X'0000FEFF', {_wide_slice(start, end)}), 'UTF-32')"
+
+    opening = f"concat({between('ends[i]', 'span.start')}, '[', upper(span.kind), ']')"
+    runs = f"transform(spans, (span, i) -> IF(ends[i] <= span.start, {opening}, ''))"
+    spliced = f"concat_ws('', {runs}, {between('element_at(ends, -1)', 'int(length(wide) / 4)')})"
+    return let("ends", "array_prepend(sort_array(spans.end), 0)", let("wide", "encode(text, 'UTF-32')", spliced))
+
+
+def redact_personal_data(
+    docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
+) -> DataFrame:
+    """Replace the spans of :func:`find_personal_data` in each ``text`` by labels such as ``[EMAIL]``.
+
+    Spans that overlap share the label of the first. Adds ``redacted_spans``, the number of spans taken out. A text
+    without any is unchanged, be it null, empty or of any length. Each row is treated on its own, without a shuffle.
+    """
+    rows = _with_spans(docs, recognizers, min_score)
+    return restore(rows, text=f"IF(size(spans) = 0, carried.text, {_redacted()})", redacted_spans="size(spans)")
