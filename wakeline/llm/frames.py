@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions import named
+from wakeline.functions import named, with_columns
 from wakeline.sources.storage import literal_path
 from wakeline.sources.tables import table_path
 
@@ -30,6 +30,11 @@ def restore(rows: DataFrame, /, *results: str, **computed: str) -> DataFrame:
     return rows.select(*(columns | added).values())
 
 
+def recounted(docs: DataFrame) -> DataFrame:
+    """Bring ``n_chars`` up to date after texts have changed, if the documents have that column."""
+    return with_columns(docs, n_chars="bigint(length(text))") if "n_chars" in docs.columns else docs
+
+
 def broadcast_if_small(table: DataFrame, size_bytes: int) -> DataFrame:
     """Mark a table of a measured size for broadcast if it fits. Otherwise a join with it shuffles both sides."""
     return F.broadcast(table) if size_bytes <= BROADCAST_LIMIT_BYTES else table
