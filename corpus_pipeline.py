@@ -9,9 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.functions import with_columns
 from wakeline.llm import mixing
-from wakeline.llm.frames import carry, read_corpus_table, restore
+from wakeline.llm.frames import carry, read_corpus_table, recounted, restore
 from wakeline.llm.jaccard_join import drop_near_duplicates
 from wakeline.llm.line_dedup import remove_repeated_chunks
 from wakeline.llm.packing import pack_documents
@@ -21,20 +20,16 @@ from wakeline.llm.text import has_word
 from wakeline.sources.scratch import materialize
 
 
-def _recounted(docs: DataFrame) -> DataFrame:
-    return with_columns(docs, n_chars="bigint(length(text))") if "n_chars" in docs.columns else docs
-
-
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the rules reject, and the failing lines of the others."""
-    return _recounted(keep_quality(docs))
+    return recounted(keep_quality(docs))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove later copies of chunks of lines, and the documents that this leaves without a word."""
     rows = carry(docs, doc_id="doc_id", text="text").withColumnRenamed("carried", "original")
     remaining = remove_repeated_chunks(rows).where(f"removed_chunks = 0 OR {has_word('text')}")
-    return _recounted(restore(remaining.withColumnRenamed("original", "carried"), "text"))
+    return recounted(restore(remaining.withColumnRenamed("original", "carried"), "text"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
