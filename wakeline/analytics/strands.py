@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wakeline.analytics.fixes import MAX_KNOTS, MAX_LEG_SECONDS
-from wakeline.functions import geo, named
+from wakeline.functions import geo, named, with_columns
 from wakeline.functions.clock import HOUR
 from wakeline.functions.geo import EARTH_RADIUS_NM
 from wakeline.operators.components import connected_components, merge_roots
@@ -88,14 +88,11 @@ def split_strands(fixes: DataFrame) -> DataFrame:
 
     own = local.where("own")
     pieces = own.groupBy("mmsi", "local_start").count().join(tied, ["mmsi", "local_start"], "left")
-    strands = pieces.select(
-        "mmsi",
-        "local_start",
-        *named(
-            strand_start="timestamp_seconds(coalesce(start, local_start))",
-            strand_fixes="sum(count) OVER (PARTITION BY mmsi, coalesce(start, local_start))",
-        ),
-    )
+    named_pieces = with_columns(pieces, strand_start="timestamp_seconds(coalesce(start, local_start))")
+    pieces = materialize(named_pieces.drop("start"), "pieces")
+    sizes = pieces.groupBy("mmsi", "strand_start").agg(*named(strand_fixes="sum(count)"))
+    # Both sides are stored tables, so adaptive execution splits the partition of a very long strand.
+    strands = pieces.join(materialize(sizes, "sizes"), ["mmsi", "strand_start"])
     return own.join(strands, ["mmsi", "local_start"]).select(
         "mmsi", *named(base_date_time="timestamp_seconds(second)"), "strand_start", "strand_fixes"
     )

@@ -112,14 +112,26 @@ def _passages(marks: DataFrame, waypoints: DataFrame) -> DataFrame:
     return hops
 
 
-def _along_lanes(marks: DataFrame, passages: DataFrame) -> DataFrame:
-    """The marks of the direct passages, by ``section`` of the straight line and distance to ``starboard_nm`` of it."""
+def _during(marks: DataFrame, passages: DataFrame) -> DataFrame:
+    """Each mark beside the passages that it belongs to. They meet day by day, however long a passage lasts."""
     days = with_columns(marks, block=period_number("mark_time", DAY))
     sailed = days.join(by_day(passages, "since", "until"), ["mmsi", "segment_no", "block"])
+    return sailed.where("mark_time >= since AND mark_time <= until")
+
+
+def _direct(marks: DataFrame, passages: DataFrame) -> DataFrame:
+    """The passages that are no excursion, each with its straight distance as ``chord_nm``."""
+    passage = ["mmsi", "segment_no", "since", "until"]
+    passages = materialize(with_columns(passages, chord_nm=geo.distance_nm(_FROM, _TO)), "passages")
+    speeds = _during(marks, passages.select(passage)).groupBy(passage).agg(*named(knots="avg(sog)"))
+    sailed_nm = f"knots * {seconds_between('since', 'until')} / {HOUR}"
+    return passages.join(speeds, passage).where(f"{sailed_nm} < {MAX_DETOUR} * chord_nm")
+
+
+def _along_lanes(marks: DataFrame, passages: DataFrame) -> DataFrame:
+    """The marks of the direct passages, by ``section`` of the straight line and distance to ``starboard_nm`` of it."""
     polar = with_columns(
-        sailed.where("mark_time >= since AND mark_time <= until"),
-        sailed_nm=f"avg(sog) OVER (PARTITION BY mmsi, since) * {seconds_between('since', 'until')} / {HOUR}",
-        chord_nm=geo.distance_nm(_FROM, _TO),
+        _during(marks, _direct(marks, passages)),
         out_nm=geo.distance_nm(_FROM, geo.HERE),
         swerve=f"radians({geo.bearing(_FROM, geo.HERE)} - {geo.bearing(_FROM, _TO)})",
     )
@@ -127,8 +139,7 @@ def _along_lanes(marks: DataFrame, passages: DataFrame) -> DataFrame:
         section=f"greatest(0, least(floor(try_divide({SECTIONS} * out_nm * cos(swerve), chord_nm)), {SECTIONS - 1}))",
         starboard_nm="out_nm * sin(swerve)",
     )
-    direct = polar.where(f"sailed_nm < {MAX_DETOUR} * chord_nm")
-    return direct.select("mmsi", "since", "sog", *_LANE, *_FROM, *_TO, "chord_nm", *offsets)
+    return polar.select("mmsi", "since", "sog", *_LANE, *_FROM, *_TO, "chord_nm", *offsets)
 
 
 def _centre_lines(marks: DataFrame) -> DataFrame:
