@@ -242,6 +242,14 @@ def test_zones_of_every_size_hold_the_same_points_as_their_rings(spark, monkeypa
     assert_rows(located.selectExpr("id", "explode(zones)"), expected)
 
 
+@pytest.mark.parametrize("sides", [(), (1,), (80,), (1, 80)])
+def test_only_the_grids_that_hold_a_zone_are_probed(spark, sides):
+    squares = [{"zone_id": side, "ring": ring_of([(0, 0), (side, 0), (side, side), (0, side)])} for side in sides]
+    located = spatial.ZoneIndex(table(spark, "sea_zones", squares)).with_zones(positions(spark, ring_of([(0.5, 0.5)])))
+    assert physical_plan(located).count("BroadcastHashJoin") == max(len(sides), 1)
+    assert located.first().zones == list(sides)
+
+
 def test_a_worldwide_zone_has_a_small_index(spark):
     world = {"zone_id": 1, "ring": ring_of([(-180, -90), (180, -90), (180, 90), (-180, 90)])}
     assert spatial.ZoneIndex(table(spark, "sea_zones", [world])).size_bytes < 2 << 20

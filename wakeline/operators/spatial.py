@@ -209,6 +209,7 @@ class ZoneIndex:
         )
         zone_bytes = "64 + octet_length(string(zone.label)) + 48 * size(zone.edges)"
         self._cells = Lookup.measured(cells, _ZONE_CELL, f"aggregate(_zones, 0L, (sum, zone) -> sum + {zone_bytes})")
+        self._used_grids = sorted(coarse for (coarse,) in self._cells.table.select("_coarse").distinct().collect())
 
     @property
     def size_bytes(self) -> int:
@@ -222,9 +223,10 @@ class ZoneIndex:
         holding = f"""filter(_zones, zone -> longitude >= zone.west AND longitude <= zone.east
                                              AND size(filter(zone.edges, edge -> {crosses})) % 2 = 1)"""
         cell = {"_column": _zone_column("longitude"), "_row": _zone_row("latitude")}
+        grids = {"_large" if coarse else "_small": coarse for coarse in self._used_grids or [False]}
         located = positions
-        for found, coarse in (("_small", "false"), ("_large", "true")):
-            placed = with_columns(with_columns(located, _coarse=coarse), **cell)
+        for found, coarse in grids.items():
+            placed = with_columns(with_columns(located, _coarse=str(coarse)), **cell)
             located = evaluate_once(self._cells.join(placed), **{found: f"coalesce({holding}.label, array())"})
             located = located.drop("_zones")
-        return located.select(*positions.columns, *named(zones="concat(_small, _large)"))
+        return located.select(*positions.columns, *named(zones=f"concat({', '.join(grids)})"))
