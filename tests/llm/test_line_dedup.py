@@ -1,4 +1,4 @@
-"""Content-defined chunks, and their removal against a dictionary of all chunks."""
+"""Content-defined chunks, and the removal of chunks and passages against a plain search for earlier copies."""
 
 import random
 
@@ -24,6 +24,21 @@ def chunks_of(docs, **settings):
     return {key: chunked[key]["chunks"] for key in sorted(chunked)}
 
 
+def lines_of_repeated_passages(texts):
+    """Per text, the lines in runs of over 50 words that also stand wholly before them, trying up to 16 lines a run."""
+    firsts, found = {}, []
+    for key, text in enumerate(texts):
+        lines = (text or "").split("\n")
+        counts = [len(words_of(line)) for line in lines]
+        found.append(set())
+        for head in range(len(lines)):
+            for stop in range(head + 1, min(head + 16, len(lines)) + 1):
+                is_passage = counts[head] and counts[stop - 1] and sum(counts[head:stop]) > 50
+                if is_passage and firsts.setdefault(tuple(lines[head:stop]), (key, stop)) <= (key, head):
+                    found[key].update(range(head, stop))
+    return found
+
+
 @pytest.mark.parametrize("settings", [{}, {"window": 3, "min_lines": 4}])
 def test_chunks_cover_the_text_and_resist_shifts(spark, settings):
     rng = random.Random(1)
@@ -42,19 +57,44 @@ def test_exactly_the_later_copies_go(spark, monkeypatch, broadcast_limit):
     texts = [*ODD_TEXTS, *("\n".join([prose(rng, 2), *rng.choices(passages, k=3)]) for _ in range(60))]
     texts += [texts[-1], texts[-1].upper(), "\n".join(passages * 300)]
     docs = documents(spark, enumerate(texts))
-    seen, expected = set(), []
+    seen, expected, in_passages = set(), [], lines_of_repeated_passages(texts)
     for key, chunks in chunks_of(docs).items():
-        kept, removed = [], []
+        kept, losses, head = [], [], 0
         for chunk in map(tuple, chunks):
-            multi_line = sum(bool(words_of(line)) for line in chunk) >= 2
-            (removed if multi_line and chunk in seen else kept).append(chunk)
+            repeated = sum(bool(words_of(line)) for line in chunk) >= 2 and chunk in seen
+            left = [] if repeated else [line for i, line in enumerate(chunk, head) if i not in in_passages[key]]
+            kept += left
+            losses.append(len(chunk) - len(left))
+            head += len(chunk)
             seen.add(chunk)
-        text = "\n".join(line for chunk in kept for line in chunk) if removed else texts[key]
-        expected.append((key, text, len(removed), sum(map(len, removed))))
+        expected.append((key, "\n".join(kept) if any(losses) else texts[key], sum(map(bool, losses)), sum(losses)))
     assert sum(row[2] > 0 for row in expected) > 40
     assert_rows(remove_repeated_chunks(docs.select("doc_id", "text")), expected)
 
 
+def test_a_passage_goes_whole_from_every_later_host(spark):
+    rng = random.Random(4)
+    shapes = [[50 // count + 1] * count for count in range(1, 9)]
+    shapes += [[2, 3, 60, 3, 2], [1, 50], [50, 1], [25, *[0] * 80, 26], [1] * 51]
+    texts, expected = [], []
+    for shape in shapes:
+        passage = [sentence(rng, words) if words else "" for words in shape]
+        for host in range(16):
+            before, after = ([sentence(rng) for _ in range(count)] for count in divmod(15 - host, 4))
+            texts.append("\n".join(before + passage + after))
+            expected.append("\n".join(before + after) if host else texts[-1])
+    result = remove_repeated_chunks(documents(spark, enumerate(texts)))
+    assert_rows(result.select("doc_id", "text"), list(enumerate(expected)))
+
+
+def test_a_text_that_repeats_itself_keeps_one_whole_passage(spark):
+    rng = random.Random(5)
+    half, short, long = (sentence(rng, words) for words in (30, 50, 51))
+    texts = [f"{half}\n{half}\n{half}", f"{short}\nBetween.\n{short}", f"{long}\nBetween.\n{long}"]
+    result = remove_repeated_chunks(documents(spark, enumerate(texts)))
+    assert_rows(result.select("doc_id", "text"), list(enumerate([*texts[:2], f"{long}\nBetween."])))
+
+
 def test_a_single_shared_line_stays(spark):
     rng = random.Random(3)
     docs = documents(spark, [(key, f"{prose(rng, 3)}\nSee you.\n{prose(rng, 3)}") for key in range(20)])

@@ -1,16 +1,18 @@
-"""Remove runs of lines that repeat anywhere in a corpus, found by content-defined chunking."""
+"""Remove runs of lines that repeat anywhere in a corpus: content-defined chunks, and all long passages."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wakeline.functions import evaluate_once, named, with_columns
 from wakeline.llm.frames import broadcast_if_small, carry, restore
-from wakeline.llm.text import has_word, indexes, let, lines
+from wakeline.llm.text import indexes, let, lines, running_sums, words
 from wakeline.sources.scratch import Workspace, materialize_measured
 
 WINDOW_LINES = 2
 MIN_CHUNK_LINES = 2
+MIN_PASSAGE_WORDS = 51
 
 # Structs are equal even where their fields are null, so this also joins rows without an id.
 _DOCUMENT = "named_struct('id', doc_id, 'content', xxhash64(text))"
@@ -27,63 +29,120 @@ def _rolling_hashes(line_array: str, window: int) -> str:
     return let("hashes", f"transform({line_array}, line -> xxhash64(line))", f"transform(hashes, (own, i) -> {rolled})")
 
 
-def line_chunks(text: str, window: int = WINDOW_LINES, min_lines: int = MIN_CHUNK_LINES) -> str:
-    """A text's lines, grouped into chunks of at least ``min_lines`` and of about twice that on average.
+def _span(head: str, tail: str) -> str:
+    """The lines numbered from ``head`` up to and including ``tail``."""
+    return f"named_struct('head', {head}, 'tail', {tail})"
 
-    A chunk ends where the rolling hash is lower than at all lines less than ``min_lines`` away. A boundary thus
-    depends on a few lines around it and on no earlier boundary, so an edit moves only the boundaries next to it.
-    """
+
+def _within(array: str, span: str) -> str:
+    return f"slice({array}, {span}.head + 1, {span}.tail - {span}.head + 1)"
+
+
+def _chunk_spans(line_array: str, window: int, min_lines: int) -> str:
     if window < 1 or min_lines < 2:
         raise ValueError("The window needs at least one line, and a chunk at least two")
     lowest = " AND ".join(f"rolled[i] < least(rolled[i - {d}], rolled[i + {d}])" for d in range(1, min_lines))
     is_boundary = f"IF(i BETWEEN {min_lines - 1} AND size(rolled) - {min_lines + 1}, {lowest}, false)"
     ends = f"concat(array(-1), filter({indexes('size(rolled)')}, i -> {is_boundary}), array(size(rolled) - 1))"
-    chunks = f"transform({indexes('size(ends) - 1')}, c -> slice(all_lines, ends[c] + 2, ends[c + 1] - ends[c]))"
-    return let("all_lines", lines(text), let("rolled", _rolling_hashes("all_lines", window), let("ends", ends, chunks)))
+    spans = f"transform({indexes('size(ends) - 1')}, c -> {_span('ends[c] + 1', 'ends[c + 1]')})"
+    return let("rolled", _rolling_hashes(line_array, window), let("ends", ends, spans))
 
 
-def _multi_line_chunks(docs: DataFrame, chunks: str) -> DataFrame:
-    found = docs.selectExpr(f"{_DOCUMENT} AS document", "text")
-    found = found.selectExpr("document", f"posexplode({chunks}) AS (position, chunk)")
-    found = found.where(f"size(filter(chunk, line -> {has_word('line')})) >= 2")
-    return found.selectExpr("document", "position", r"binary(concat_ws('\n', chunk)) AS bytes")
+def line_chunks(text: str, window: int = WINDOW_LINES, min_lines: int = MIN_CHUNK_LINES) -> str:
+    """A text's lines, grouped into chunks of at least ``min_lines`` and of about twice that on average.
+
+    A chunk ends where the rolling hash is lower than at all lines less than ``min_lines`` away. A boundary thus
+    depends on a few lines around it and on no earlier boundary, so an edit moves only the boundaries next to it.
+    """
+    spans = _chunk_spans("all_lines", window, min_lines)
+    return let("all_lines", lines(text), f"transform({spans}, span -> {_within('all_lines', 'span')})")
 
 
-def _later_copies(chunks: DataFrame, workspace: Workspace) -> DataFrame:
-    """The ``document`` and ``position`` of each chunk whose bytes also occur earlier in the corpus.
+def _passage_spans(counts: str) -> str:
+    """Given each line's number of words, the shortest passage that starts at each line and that ends at each line.
 
-    Only hashes are counted over all chunks. Both aggregates combine before their shuffle, so a chunk that is
+    Every passage is covered by those of these spans that lie inside it, and the lines around it have no say in which
+    they are. Comparing at most two spans per line therefore finds all repeated passages, each in its full length.
+    """
+    line_of_word = f"flatten(transform({counts}, (n, i) -> array_repeat(i, n)))"
+    tail = f"IF(n > 0, get(line_of_word, totals[i] - n + {MIN_PASSAGE_WORDS - 1}), NULL)"
+    head = f"IF(n > 0, get(line_of_word, totals[i] - {MIN_PASSAGE_WORDS}), NULL)"
+    starting = f"transform({counts}, (n, i) -> {_span('i', tail)})"
+    ending = f"transform({counts}, (n, i) -> {_span(head, 'i')})"
+    others = f"filter({ending}, span -> starting[span.head].tail != span.tail)"
+    spans = let("starting", starting, f"concat(filter(starting, span -> span.tail IS NOT NULL), {others})")
+    return let("totals", running_sums(counts), let("line_of_word", line_of_word, spans))
+
+
+def _hashed_spans(texts: DataFrame, window: int, min_lines: int) -> DataFrame:
+    """The ``document``, ``span`` and ``hash`` of the shortest passages and of the chunks of several non-blank lines."""
+    multi_line = f"size(array_remove({_within('counts', 'span')}, 0)) >= 2"
+    chunks = f"filter({_chunk_spans('all_lines', window, min_lines)}, span -> {multi_line})"
+    hashed = f"named_struct('span', span, 'hash', xxhash64({_within('line_hashes', 'span')}))"
+    spans = f"transform(concat({chunks}, {_passage_spans('counts')}), span -> {hashed})"
+    spans = let("line_hashes", "transform(all_lines, line -> xxhash64(line))", spans)
+    spans = let("counts", f"transform(all_lines, line -> size({words('line')}))", spans)
+    return texts.selectExpr("document", f"inline({let('all_lines', lines('text'), spans)})")
+
+
+def _first_copies(texts: DataFrame, suspects: DataFrame, workspace: Workspace) -> DataFrame:
+    """Of the suspects with the same bytes, the ``first`` in the corpus."""
+    wanted = suspects.groupBy("document").agg(*named(spans="collect_set(span)"))
+    wanted, size_bytes = workspace.store_measured(wanted, "wanted", "sum(96 + 32 * size(spans))")
+    found = with_columns(texts.join(broadcast_if_small(wanted, size_bytes), "document"), all_lines=lines("text"))
+    found = found.selectExpr("document", "all_lines", "explode(spans) AS span")
+    found = with_columns(found, bytes=rf"binary(concat_ws('\n', {_within('all_lines', 'span')}))")
+    return found.groupBy("bytes").agg(*named(first="min(struct(document, span))")).select("first")
+
+
+def _later_copies(texts: DataFrame, hashed: DataFrame, workspace: Workspace) -> DataFrame:
+    """The ``document`` and ``span`` of each hashed span whose bytes also occur wholly before it in the corpus.
+
+    Only hashes are counted over all spans. Both aggregates combine before their shuffle, so a span that is
     everywhere costs one row per task.
     """
-    hashed = with_columns(chunks, hash="xxhash64(bytes)")
+    hashed = workspace.store(hashed, "hashed")
     repeated = hashed.groupBy("hash").count().where("count > 1").select("hash")
     repeated, count = workspace.store_measured(repeated, "repeated")
-    suspects = workspace.store(hashed.join(broadcast_if_small(repeated, 32 * count), "hash", "left_semi"), "suspects")
-    firsts = suspects.groupBy("hash", "bytes").agg(*named(first="min(struct(document, position))")).select("first.*")
-    return suspects.select("document", "position").join(firsts, ["document", "position"], "left_anti")
+    suspects = hashed.join(broadcast_if_small(repeated, 32 * count), "hash", "left_semi")
+    suspects = suspects.selectExpr("document", "struct(span.head, span.tail, hash) AS span")
+    suspects = workspace.store(suspects, "suspects")
+    same = "document = first.document AND span.hash = first.span.hash"
+    overlaps_first = F.expr(f"{same} AND span.head >= first.span.head AND span.head <= first.span.tail")
+    return suspects.join(_first_copies(texts, suspects, workspace), overlaps_first, "left_anti")
 
 
 def remove_repeated_chunks(docs: DataFrame, window: int = WINDOW_LINES, min_lines: int = MIN_CHUNK_LINES) -> DataFrame:
-    """Remove all but the first copy of every chunk of :func:`line_chunks` that has two or more non-blank lines.
+    """Remove the later copies of all passages, and of the chunks of :func:`line_chunks` with several non-blank lines.
 
-    Chunks are copies only if their bytes are equal. The first is the earliest in the document with the lowest
+    A passage is any run of one or more whole lines that has ``MIN_PASSAGE_WORDS`` words or more and no blank line at
+    either end. Copies have equal bytes and don't overlap. The first is the earliest in the document with the lowest
     ``doc_id``; null is lowest, and a hash of the text breaks ties. Every row stays, with the remaining lines as its
-    ``text`` and with ``removed_chunks`` and ``removed_lines`` added. A text that loses nothing is unchanged, be it
-    null, empty or of any length. Rows equal in id and text count as one document and get the same result.
+    ``text`` and with ``removed_chunks`` (those that lost any line) and ``removed_lines`` added. A text that loses
+    nothing is unchanged, be it null, empty or of any length. Rows equal in id and text count as one document and get
+    the same result.
     """
     chunks = line_chunks("text", window, min_lines)
+    texts = docs.selectExpr(f"{_DOCUMENT} AS document", "text")
     with Workspace(docs.sparkSession, "line-dedup") as workspace:
-        copies = _later_copies(_multi_line_chunks(docs, chunks), workspace)
-        removals = copies.groupBy("document").agg(*named(removed="collect_list(position)"))
+        copies = _later_copies(texts, _hashed_spans(texts, window, min_lines), workspace)
+        removals = copies.selectExpr("document", "explode(sequence(span.head, span.tail)) AS line")
+        removals = removals.groupBy("document").agg(*named(removed="collect_set(line)"))
         removals, size_bytes = materialize_measured(removals, "removals", "sum(96 + 4 * size(removed))")
 
     rows = carry(docs, document=_DOCUMENT).join(broadcast_if_small(removals, size_bytes), "document", "left")
     rows = with_columns(rows, text="carried.text")
-    remaining = f"flatten(transform(array_except({indexes('size(chunks)')}, removed), k -> chunks[k]))"
-    rows = evaluate_once(rows, remaining=f"IF(removed IS NULL, NULL, {let('chunks', chunks, remaining)})")
+    remaining = f"transform(array_except({indexes('size(all_lines)')}, removed), i -> all_lines[i])"
+    chunk_of_line = f"flatten(transform({chunks}, (chunk, k) -> array_repeat(k, size(chunk))))"
+    touched = let("chunk_of_line", chunk_of_line, "array_distinct(transform(removed, i -> chunk_of_line[i]))")
+    rows = evaluate_once(
+        rows,
+        remaining=rf"IF(removed IS NULL, NULL, concat_ws('\n', {let('all_lines', lines('text'), remaining)}))",
+        removed_chunks=f"IF(removed IS NULL, 0, size({touched}))",
+    )
     return restore(
         rows,
-        text=r"IF(removed IS NULL, text, concat_ws('\n', remaining))",
-        removed_chunks="IF(removed IS NULL, 0, size(removed))",
-        removed_lines=f"IF(removed IS NULL, 0, size({lines('text')}) - size(remaining))",
+        text="coalesce(remaining, text)",
+        removed_chunks="removed_chunks",
+        removed_lines="IF(removed IS NULL, 0, size(removed))",
     )
