@@ -13,6 +13,7 @@ from tests.support import assert_rows, records_of
 from wakeline.llm import frames, jaccard_join
 from wakeline.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_classes, similar_pairs
 from wakeline.llm.prefix_tree import OrderedSets, similar_sets
+from wakeline.operators import components
 
 SETS = st.lists(st.frozensets(st.integers(0, 9), min_size=1), min_size=1, max_size=20)
 
@@ -79,6 +80,13 @@ def test_classes_are_the_same_when_nothing_fits_a_broadcast(spark, monkeypatch):
     assert_rows(near_duplicate_classes(documents(spark, enumerate(texts))), classes_of(texts, Similarity()))
 
 
+def test_the_links_are_never_gathered_in_one_group(spark, monkeypatch):
+    monkeypatch.setattr(components, "map_groups", lambda *_: pytest.fail("All links went to one group"))
+    chain = sentence(random.Random(3), 200).split()
+    texts = [" ".join(chain[start : start + 60]) for start in range(0, 140, 4)]
+    assert_rows(near_duplicate_classes(documents(spark, enumerate(texts))), classes_of(texts, Similarity()))
+
+
 def test_no_pair_is_lost(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 16)
     texts = tangled_texts()

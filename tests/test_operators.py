@@ -133,6 +133,16 @@ def test_connected_components(spark, monkeypatch, task_edges):
     assert_rows(components.connected_components(edges, "a", "b", scope="s"), expected)
 
 
+def test_contracted_components_join_what_no_batch_sees_whole(spark):
+    rng = random.Random(4)
+    edges = [*pairwise(rng.sample(range(-40, 40), 80)), (500, 500), *[(100, leaf) for leaf in range(101, 120)] * 2]
+    rng.shuffle(edges)
+    found = brute_force.components({node for edge in edges for node in edge}, edges)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
+        labels = components.contracted_components(spark.createDataFrame(edges, ["a", "b"]), "a", "b")
+    assert_rows(labels, [(0, node, min(component)) for component in found for node in component])
+
+
 LINKS = {(1, 2): 1.0, (2, 3): 1.5, (1, 3): 2.5, (3, 4): 1.0, (1, 4): 9.0, (4, 1): 2.0, (4, 5): 3.0, (6, 5): 1.0}
 
 

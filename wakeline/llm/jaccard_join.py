@@ -28,7 +28,7 @@ from wakeline.llm.frames import broadcast_if_small, carry, restore
 from wakeline.llm.prefix_tree import OrderedSets, similar_sets
 from wakeline.llm.shingles import as_lists, shingle_sets
 from wakeline.llm.text import digest
-from wakeline.operators.components import connected_components, merge_roots
+from wakeline.operators.components import contracted_components, merge_roots
 from wakeline.operators.groups import map_groups
 from wakeline.sources.scratch import Workspace, materialize, materialize_measured
 
@@ -223,7 +223,7 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per row: ``doc_id``, ``digest``, ``n_shingles``, and the id and digest of its class's ``first`` row."""
     with Workspace(docs.sparkSession, "jaccard") as workspace:
         rows, nodes, links = _join(docs, similarity, True, workspace)
-        components = connected_components(links, "a", "b").join(nodes, "node").select("digest", "component")
+        components = contracted_components(links, "a", "b").join(nodes, "node").select("digest", "component")
         rows = with_columns(rows, own="struct(doc_id IS NULL AS anonymous, doc_id, digest)")
         texts = rows.where("n_shingles > 0").groupBy("digest").agg(*named(copy="min(own)"))
         texts = workspace.store(texts.join(components, "digest", "left"), "texts")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,6 +47,23 @@ def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
     return edges.selectExpr("scope", sees).groupBy("scope", "node").agg(*named(parent=parent))
 
 
+def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of each batch of edges, the node of lowest rank that this batch alone connects it to."""
+    for edges in batches:
+        ends = np.concatenate([np.column_stack([edges["scope"], edges[f"{end}_rank"], edges[end]]) for end in "ab"])
+        nodes, index = np.unique(ends, axis=0, return_inverse=True)
+        roots = merge_roots(np.arange(len(nodes)), *index.reshape(2, -1))
+        scope, rank, node = nodes.T
+        yield pa.record_batch({"scope": scope, "node": node, "rank": rank[roots], "leader": node[roots]})
+
+
+def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Like :func:`_choose_parents`, but a node also sees all that the edges of one batch connect it to."""
+    ranked = edges.select("*", *named(a_rank=f"xxhash64({seed}, a)", b_rank=f"xxhash64({seed}, b)"))
+    leaders = ranked.mapInArrow(_local_leaders, "scope BIGINT, node BIGINT, rank BIGINT, leader BIGINT")
+    return leaders.groupBy("scope", "node").agg(*named(parent="min_by(leader, rank)"))
+
+
 def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
     """The graph in which nodes with the same parent have become one."""
     for end, other in ("ab", "ba"):
@@ -53,6 +72,17 @@ def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("scope", "least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
+def _expand(labels: DataFrame, steps: list[DataFrame]) -> DataFrame:
+    """Hand the labels of a contracted graph back through its steps, and name each component by its lowest node."""
+    # Both sides of these joins are stored tables, so adaptive execution splits the partitions of a giant component.
+    for parents in reversed(steps):
+        inherited = parents.join(labels.withColumnRenamed("node", "parent"), ["scope", "parent"], "left")
+        labels = inherited.selectExpr("scope", "node", "coalesce(component, parent) AS component")
+        labels = materialize(labels, "labels")
+    lowest = materialize(labels.groupBy("scope", "component").agg(*named(lowest="min(node)")), "lowest")
+    return labels.join(lowest, ["scope", "component"]).selectExpr("scope", "node", "lowest AS component")
+
+
 def connected_components(edges: DataFrame, a: str, b: str, scope: str = "0") -> DataFrame:
     """Each ``node`` on an edge, with the lowest node connected to it as its ``component``.
 
@@ -68,12 +98,17 @@ def connected_components(edges: DataFrame, a: str, b: str, scope: str = "0") ->
         graph, size = materialize_measured(_contract(graph, steps[-1]), "edges")
 
     labels = map_groups(graph, ["scope"], [], _label_in_memory, "scope BIGINT, node BIGINT, component BIGINT")
-    if not steps:
-        return labels
-    # Both sides of these joins are stored tables, so adaptive execution splits the partitions of a giant component.
-    for parents in reversed(steps):
-        inherited = parents.join(labels.withColumnRenamed("node", "parent"), ["scope", "parent"], "left")
-        labels = inherited.selectExpr("scope", "node", "coalesce(component, parent) AS component")
-        labels = materialize(labels, "labels")
-    lowest = materialize(labels.groupBy("scope", "component").agg(*named(lowest="min(node)")), "lowest")
-    return labels.join(lowest, ["scope", "component"]).selectExpr("scope", "node", "lowest AS component")
+    return _expand(labels, steps) if steps else labels
+
+
+def contracted_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """Like :func:`connected_components` for a single graph, without ever gathering its edges in one group.
+
+    The graph is contracted until no edge is left. Union-find only shortens that, on each batch where it lies.
+    """
+    graph, size = materialize_measured(edges.select(*named(scope="0L", a=f"bigint({a})", b=f"bigint({b})")), "edges")
+    steps = []
+    while size or not steps:
+        steps.append(materialize(_choose_leaders(graph, len(steps)), "parents"))
+        graph, size = materialize_measured(_contract(graph, steps[-1]), "edges")
+    return _expand(steps[-1].withColumnRenamed("parent", "component"), steps[:-1])
