@@ -5,7 +5,11 @@ import re
 import pytest
 
 from tests.support import physical_plan
+from wakeline.analytics.turnaround import port_turnaround
 from wakeline.cli.queries import QUERIES
+from wakeline.jobs.fixes import write_fixes
+from wakeline.operators import joins, spatial
+from wakeline.plans.inputs import read_ports, read_reports
 from wakeline.sources import scratch
 
 
@@ -23,14 +27,21 @@ def executed(spark, odd_dir, monkeypatch):
         plans.append(re.sub(r"ReusedExchange.*", "", physical_plan(rows).partition("== Initial Plan ==")[0]))
         return rows
 
-    def run(name):
-        record(QUERIES[name](spark, odd_dir))
+    def run(query):
+        record((query if callable(query) else QUERIES[query])(spark, odd_dir))
         return "\n".join(plans)
 
     monkeypatch.setattr(scratch, "_store", lambda rows, path: store(record(rows), path))
     return run
 
 
+@pytest.fixture(scope="module")
+def turnaround(spark, odd_dir, tmp_path_factory):
+    """The turnaround report as a query over stored fixes."""
+    fixes = write_fixes(read_reports(spark, odd_dir), str(tmp_path_factory.mktemp("fixes")))
+    return lambda spark, data_dir: port_turnaround(fixes, read_ports(spark, data_dir))
+
+
 @pytest.mark.parametrize(
     "name", ["clean_positions", "encode_event_json", "route_valid", "route_rejected", "feed_normalize"]
 )
@@ -76,6 +87,16 @@ def test_a_running_total_moves_one_row_per_block(executed):
     assert feeding and all("HashAggregate" in step for step in feeding)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_LIMIT_BYTES, 0])
+@pytest.mark.parametrize("wide_nm", [spatial.WIDE_PORT_NM, 0])
+def test_calls_and_stops_share_one_scan_and_one_shuffle(executed, turnaround, monkeypatch, wide_nm, broadcast_bytes):
+    monkeypatch.setattr(spatial, "WIDE_PORT_NM", wide_nm)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_bytes)
+    plan = executed(turnaround)
+    assert len(re.findall(r"FileScan parquet \[mmsi\S*,day#", plan)) == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(mmsi#\w+, block#", plan)) == 3, "one of fixes, two of seams"
+
+
 def test_decompressed_text_is_not_shuffled(executed):
     assert "Exchange" not in executed("csv_zstd_scan")
 

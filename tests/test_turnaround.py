@@ -2,8 +2,10 @@
 
 import statistics
 
+import pytest
+
 from tests.brute_force import distance_nm, grouped
-from tests.odd_data import at, table
+from tests.odd_data import NAN, at, aware, table
 from tests.support import assert_rows, sql_records
 from wakeline.analytics.turnaround import port_turnaround
 from wakeline.functions.rules import VESSEL_GROUPS
@@ -11,6 +13,20 @@ from wakeline.jobs.turnaround import report_turnaround
 from wakeline.plans import inputs_sql, ports_sql, tracks_sql
 from wakeline.plans.inputs import read_detailed_fixes, read_ports
 
+FIXES = "mmsi BIGINT, base_date_time TIMESTAMP, longitude DOUBLE, latitude DOUBLE, sog DOUBLE, vessel_type BIGINT"
+
+# A made-up port on the equator, and the longitudes of its quay and of the roads outside it.
+HARBOUR, QUAY, ROADS = (1, "Harbour", 1.0, 0.0, 1.0), 1.0, 1.1
+
+
+def visit(mmsi, speeds, vessel_type=70, start=-1800):
+    """A fix every ten minutes: in the roads at the given speeds, half an hour at the quay without any, and away."""
+    track = [*((ROADS, sog, 30) for sog in speeds), (QUAY, None, vessel_type), *[(QUAY, None, 30)] * 3]
+    return [
+        (mmsi, aware(start + 600 * step), longitude, 0.0, sog, code)
+        for step, (longitude, sog, code) in enumerate([*track, (ROADS, 9.0, 30)])
+    ]
+
 
 def calls_of(data_dir):
     ports = sql_records(data_dir, "FROM ports WHERE abs(longitude) <= 180 AND abs(latitude) <= 90 ORDER BY port_id")
@@ -41,6 +57,25 @@ def test_report(spark, data_dir):
     assert_rows(port_turnaround(read_detailed_fixes(spark, data_dir), read_ports(spark, data_dir)), expected)
 
 
+@pytest.mark.parametrize("sog, wait", [(0.99, 2400), (None, 2400), (1.0, 0), (NAN, 0)])
+def test_a_wait_over_midnight_is_broken_by_motion_but_not_by_a_missing_speed(spark, sog, wait):
+    fixes = spark.createDataFrame(visit(7, [0.0, 0.5, sog, 0.5, 0.0]), FIXES)
+    expected = [(1, "cargo", 1, 1, int(wait > 0), wait, wait + 1800.0)]
+    assert_rows(port_turnaround(fixes, table(spark, "ports", [HARBOUR])), expected)
+
+
+def test_missing_ids_and_types_and_repeated_rows(spark):
+    fixes = spark.createDataFrame([*visit(None, [0.0] * 4), *visit(7, [0.0] * 5, vessel_type=None) * 2], FIXES)
+    ports = table(spark, "ports", [HARBOUR, HARBOUR, (2, None, None, None, None)])
+    expected = [(1, "cargo", 1, 0, 1, 1800, 3600.0), (1, "unknown", 1, 1, 1, 2400, 4200.0)]
+    assert_rows(port_turnaround(fixes, ports), expected)
+
+
+@pytest.mark.parametrize("fixes, ports", [([], [HARBOUR]), (visit(7, [0.0] * 4), [])])
+def test_no_fixes_or_no_ports_give_an_empty_report(spark, fixes, ports):
+    assert_rows(port_turnaround(spark.createDataFrame(fixes, FIXES), table(spark, "ports", ports)), [])
+
+
 def test_the_job_can_start_from_a_stored_table(spark, tmp_path):
     # An hour at anchor, two in port, and away.
     track = [(1.1, 0)] * 3 + [(1.05, 9)] + [(1, 0)] * 5 + [(1.1, 9)]

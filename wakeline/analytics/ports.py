@@ -22,12 +22,13 @@ ANCHORAGE_CELLS_PER_DEGREE = 50
 ROUTE = ["from_port", "to_port"]
 
 
-def port_calls(fixes: DataFrame, ports: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def port_calls(fixes: DataFrame, ports: DataFrame | None, carry: Sequence[str] = ()) -> DataFrame:
     """Each stay of half an hour or more in one port. One fix elsewhere ends a call; a silence doesn't.
 
-    The columns in ``carry`` are those of the call's first fix.
+    The columns in ``carry`` are those of the call's first fix. ``ports`` is None for fixes that already have their
+    ``port_id`` from :func:`with_port`.
     """
-    tagged = with_port(fixes.select(*FIX_KEY, *geo.HERE, *carry), ports)
+    tagged = fixes if ports is None else with_port(fixes.select(*FIX_KEY, *geo.HERE, *carry), ports)
     is_call = f"port_id IS NOT NULL AND {RUN_SECONDS} >= {MIN_CALL_SECONDS}"
     calls = runs(tagged, TRACK, same=["port_id"], ends=carry, keep=is_call)
     return calls.select(

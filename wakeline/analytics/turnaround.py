@@ -4,23 +4,41 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from wakeline.analytics.fixes import FIX_KEY, MOVING_KNOTS, TRACK
 from wakeline.analytics.ports import port_calls
 from wakeline.analytics.tracks import vessel_stops
-from wakeline.functions import named, with_columns
+from wakeline.functions import geo, named, with_columns
 from wakeline.functions.rules import vessel_group
 from wakeline.operators import quantiles
-from wakeline.operators.sequences import SO_FAR
-from wakeline.operators.spatial import with_nearest_port
+from wakeline.operators.sequences import SO_FAR, shared_blocks
+from wakeline.operators.spatial import with_nearest_port, with_port
 from wakeline.sources.scratch import materialize
 
 _GROUP = ["port_id", "vessel_group"]
 
 
+def _calls_and_stops(fixes: DataFrame, ports: DataFrame) -> DataFrame:
+    """The port calls and the stops, told apart by ``is_call``, from one scan and one shuffle of the fixes."""
+    # Both read the whole shuffle, so it holds only what decides a call or a stop: the type of a vessel in port,
+    # whether a vessel lies still, and where if it does.
+    still = f"sog < {MOVING_KNOTS}"
+    needed = named(
+        vessel_type="IF(port_id IS NULL, NULL, vessel_type)",
+        sog=f"CASE WHEN {still} THEN 0 WHEN sog IS NOT NULL THEN {MOVING_KNOTS} END",
+        **{axis: f"IF({still}, {axis}, NULL)" for axis in geo.HERE},
+    )
+    tagged = with_port(fixes.select(*FIX_KEY, *geo.HERE, "sog", "vessel_type"), ports)
+    days = shared_blocks(tagged.select(*FIX_KEY, "port_id", *needed), TRACK)
+    calls = with_columns(port_calls(days, ports=None, carry=["vessel_type"]), at="arrival", is_call="true")
+    stops = with_columns(vessel_stops(days), at="end_time", is_call="false")
+    return calls.unionByName(stops, allowMissingColumns=True).drop("arrival", "end_time", "fixes")
+
+
 def calls_with_waits(fixes: DataFrame, ports: DataFrame) -> DataFrame:
     """Each port call with its ``wait``: the stops since the last call that are nearest to this port but outside it."""
-    calls = port_calls(fixes, ports, carry=["vessel_type"]).selectExpr("*", "arrival AS at", "true AS is_call")
-    stops = with_nearest_port(materialize(vessel_stops(fixes), "stops"), ports).where("NOT in_port")
-    stops = stops.selectExpr("mmsi", "port_id", "start_time", "seconds", "end_time AS at", "false AS is_call")
+    stays = materialize(_calls_and_stops(fixes, ports), "stays")
+    calls = stays.where("is_call")
+    stops = with_nearest_port(stays.where("NOT is_call").drop("port_id"), ports).where("NOT in_port")
 
     # Calls and stops last half an hour, so even a placeholder id brings at most 96 a day to this window.
     so_far = f"OVER (PARTITION BY mmsi ORDER BY at, is_call DESC {SO_FAR})"
@@ -42,7 +60,7 @@ def calls_with_waits(fixes: DataFrame, ports: DataFrame) -> DataFrame:
 def port_turnaround(fixes: DataFrame, ports: DataFrame) -> DataFrame:
     """Per port and vessel group: calls, vessels, waits, and the median turnaround of the calls that have ended.
 
-    The detailed fixes are read twice, so they should be a stored table.
+    The detailed fixes are read once.
     """
     calls = materialize(calls_with_waits(fixes, ports), "calls")
     traffic = named(

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from wakeline.functions import named, with_columns
+from wakeline.functions import evaluate_once, named, with_columns
 from wakeline.functions.clock import DAY
 from wakeline.sources.scratch import materialize
 
@@ -54,6 +54,16 @@ def _at_seams(rows: DataFrame, keep: str) -> DataFrame:
     return with_columns(rows.where(f"_opens OR _closes OR ({keep})"), block="IF(_opens OR _closes, NULL, block)")
 
 
+def shared_blocks(rows: DataFrame, sequence: SequenceSpec) -> DataFrame:
+    """Add ``block`` and partition by key and block, so that the operators of one query share a scan and a shuffle.
+
+    Spark reuses a shuffle only for readers that want the same rows and columns from it, so their filters are kept
+    above it. They all fetch every column: pass only what one of them needs.
+    """
+    dealt = _in_blocks(rows, sequence).repartition(*sequence.keys, "block")
+    return evaluate_once(dealt, **{name: name for name in dealt.drop(*sequence.keys, "block").columns})
+
+
 def overlapping_blocks(rows: DataFrame, sequence: SequenceSpec, behind: int = 0, ahead: int = 0) -> DataFrame:
     """Add ``block``, and lend each block the rows within ``behind`` before and ``ahead`` after it.
 
