@@ -97,6 +97,13 @@ def test_calls_and_stops_share_one_scan_and_one_shuffle(executed, turnaround, mo
     assert len(re.findall(r"Exchange hashpartitioning\(mmsi#\w+, block#", plan)) == 3, "one of fixes, two of seams"
 
 
+def test_counts_and_medians_of_turnarounds_take_one_pass_over_the_calls(executed, turnaround):
+    plan = executed(turnaround)
+    assert not re.search(r"(FileScan|Join) .*vessel_group#", plan)
+    report = plan.rpartition("== Physical Plan ==")[2]
+    assert report.count("Exchange hashpartitioning(mmsi#") == 1
+
+
 def test_decompressed_text_is_not_shuffled(executed):
     assert "Exchange" not in executed("csv_zstd_scan")
 

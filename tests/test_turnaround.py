@@ -71,6 +71,19 @@ def test_missing_ids_and_types_and_repeated_rows(spark):
     assert_rows(port_turnaround(fixes, ports), expected)
 
 
+def test_a_returning_vessel_counts_once_per_group_and_an_open_call_has_no_turnaround(spark):
+    ended = [*visit(7, [0.0] * 4), *visit(7, [0.0] * 5, 80, start=10_000), *visit(7, [], start=20_000)]
+    still_in_port = [*visit(7, [0.0] * 6, start=30_000)[:-1], *visit(8, [0.0] * 4, 60)[:-1]]
+    never_called = visit(9, [0.0] * 4)[:4]
+    fixes = spark.createDataFrame([*ended, *still_in_port, *never_called], FIXES)
+    expected = [
+        (1, "cargo", 3, 1, 2, 4800, 2700.0),
+        (1, "tanker", 1, 1, 1, 2400, 4200.0),
+        (1, "passenger", 1, 1, 1, 1800, None),
+    ]
+    assert_rows(port_turnaround(fixes, table(spark, "ports", [HARBOUR])), expected)
+
+
 @pytest.mark.parametrize("fixes, ports", [([], [HARBOUR]), (visit(7, [0.0] * 4), [])])
 def test_no_fixes_or_no_ports_give_an_empty_report(spark, fixes, ports):
     assert_rows(port_turnaround(spark.createDataFrame(fixes, FIXES), table(spark, "ports", ports)), [])

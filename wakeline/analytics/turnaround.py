@@ -41,20 +41,20 @@ def calls_with_waits(fixes: DataFrame, ports: DataFrame) -> DataFrame:
     stops = with_nearest_port(stays.where("NOT is_call").drop("port_id"), ports).where("NOT in_port")
 
     # Calls and stops last half an hour, so even a placeholder id brings at most 96 a day to this window.
-    so_far = f"OVER (PARTITION BY mmsi ORDER BY at, is_call DESC {SO_FAR})"
+    in_order = "PARTITION BY mmsi ORDER BY at, is_call DESC"
+    next_port = f"lead(IF(is_call, port_id, NULL)) IGNORE NULLS OVER ({in_order})"
+    last_departure = f"max(departure) OVER ({in_order} {SO_FAR})"
     timeline = with_columns(
         calls.unionByName(stops, allowMissingColumns=True),
-        call_no=f"count_if(is_call) {so_far} - int(is_call)",
-        is_wait=f"NOT is_call AND (start_time <= max(departure) {so_far}) IS NOT TRUE",
+        is_wait=f"NOT is_call AND port_id = {next_port} AND (start_time <= {last_departure}) IS NOT TRUE",
     )
-    visits = timeline.where("is_call OR is_wait").groupBy("mmsi", "call_no", "port_id")
-    totals = named(
-        vessel_group=vessel_group("max(vessel_type)"),
-        still_in_port="max(still_in_port)",
-        wait="sum(IF(is_wait, seconds, 0))",
-        turnaround="sum(seconds)",
+    timeline = with_columns(timeline, waited=f"sum(IF(is_wait, seconds, 0)) OVER ({in_order} {SO_FAR})")
+    visits = with_columns(
+        timeline.where("is_call"),
+        vessel_group=vessel_group("vessel_type"),
+        wait=f"waited - lag(waited, 1, 0) OVER ({in_order})",
     )
-    return visits.agg(*totals).where("still_in_port IS NOT NULL").drop("call_no")
+    return visits.select("mmsi", *_GROUP, "still_in_port", "wait", *named(turnaround="wait + seconds"))
 
 
 def port_turnaround(fixes: DataFrame, ports: DataFrame) -> DataFrame:
@@ -62,10 +62,17 @@ def port_turnaround(fixes: DataFrame, ports: DataFrame) -> DataFrame:
 
     The detailed fixes are read once.
     """
-    calls = materialize(calls_with_waits(fixes, ports), "calls")
-    traffic = named(
-        calls="count(*)", vessels="count(DISTINCT mmsi)", waited_calls="count_if(wait > 0)", wait_seconds="sum(wait)"
-    )
-    durations = quantiles.histogram(calls.where("NOT still_in_port"), _GROUP, "turnaround")
-    medians = durations.groupBy(*_GROUP).agg(*named(median_turnaround=quantiles.median("turnaround")))
-    return calls.groupBy(*_GROUP).agg(*traffic).join(medians, _GROUP, "left")
+    # A vessel counts at one of its calls in each group, so all figures add up and can travel with the histogram.
+    # The calls are already partitioned by vessel, so numbering them takes no shuffle.
+    place = f"row_number() OVER (PARTITION BY mmsi, {', '.join(_GROUP)} ORDER BY turnaround, still_in_port)"
+    calls = with_columns(calls_with_waits(fixes, ports), place=place)
+    traffic = {
+        "calls": "count(*)",
+        "vessels": "count(IF(place = 1, mmsi, NULL))",
+        "waited_calls": "count_if(wait > 0)",
+        "wait_seconds": "sum(wait)",
+    }
+    durations = quantiles.histogram(calls, [*_GROUP, "still_in_port"], "turnaround", **traffic)
+    totals = {name: f"sum({name})" for name in traffic}
+    median = quantiles.median("IF(still_in_port, NULL, turnaround)")
+    return durations.groupBy(*_GROUP).agg(*named(**totals, median_turnaround=median))

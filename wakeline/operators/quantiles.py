@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from wakeline.functions import named, with_columns
 
 
-def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def histogram(rows: DataFrame, keys: Sequence[str], value: str, **totals: str) -> DataFrame:
     """One row per group and distinct non-null ``value``, for the aggregates below to read.
 
     ``frequency`` counts the value's rows, ``cumulative`` those up to it and ``total`` those of the group. Rows are
     counted before the shuffle, so a group is only as large as the range of its values, however many rows it has.
+    ``totals`` are further aggregates over each value's rows.
     """
-    counts = rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).agg(*named(frequency="count(*)"))
+    counts = rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).agg(*named(frequency="count(*)", **totals))
     window = f"PARTITION BY {', '.join(keys)} ORDER BY {value} ROWS BETWEEN UNBOUNDED PRECEDING"
     return with_columns(
         counts,
