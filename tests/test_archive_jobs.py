@@ -14,7 +14,7 @@ from wakeline.jobs.day_load import DayExistsError, load_day, load_days
 from wakeline.operators.cleaning import clean_positions
 from wakeline.operators.explore import REPLAY_ROWS, head_rows
 from wakeline.quality.reports import infer_schema
-from wakeline.sources.csv_archive import read_archive
+from wakeline.sources.csv_archive import CSV_OPTIONS, read_archive
 from wakeline.sources.tables import read_table, replace_table
 from wakeline.streaming.files import read_cleaned, start_file_cleaning
 
@@ -109,6 +109,37 @@ def test_headers_are_read_to_their_real_end(spark, tmp_path, suffix):
     assert_rows(read_archive(spark, str(tmp_path)).select("mmsi", "sog"), ["12", "34", "56"])
 
 
+def test_plain_headers_are_not_read_again_by_a_job(spark, raw):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "opening")
+    try:
+        lines = read_archive(spark, str(raw))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert lines.count() == 5
+    assert lines.dtypes == [(name, "string") for name in SHORT_HEADER.split(",")]
+    assert not context.statusTracker().getJobIdsForGroup("opening")
+
+
+# Made-up headers: plain, quoted, with padded or unusual names, and behind a byte order mark or blank lines.
+@pytest.mark.parametrize("header", ["A,select,1", "a", '"a,b",c', "a, b,c", "é,b.c,d", "\ufeffa,b,c", "\n  \na,b,c\r"])
+@pytest.mark.parametrize("multiline", [False, True])
+def test_any_header_gives_the_columns_and_rows_that_spark_finds_itself(spark, tmp_path, header, multiline):
+    put(tmp_path, "2024-01-01", header, "1,2,3", "1,2,3", ",,", "", '"",4', "5,6,7,8")
+    put(tmp_path, "2024-01-02", header)
+    expected = spark.read.options(**CSV_OPTIONS, multiLine=multiline).csv(str(tmp_path / "2024"))
+    lines = read_archive(spark, str(tmp_path), multiline=multiline)
+    assert lines.schema == expected.schema
+    assert_rows(lines, expected)
+
+
+@pytest.mark.parametrize("header", ["a,,c", "a,A,c"])
+def test_a_header_with_a_blank_or_repeated_name_fails_the_read(spark, tmp_path, header):
+    put(tmp_path, "2024-01-01", header, "1,2,3")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_archive(spark, str(tmp_path)).collect()
+
+
 def test_the_file_stream_takes_one_copy_of_each_day_like_the_batch_job(spark, tmp_path):
     def run():
         start_file_cleaning(spark, str(raw), str(tmp_path / "job"), SHORT_SCHEMA, files_per_batch=1).wait()

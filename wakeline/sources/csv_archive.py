Name CSV columns from the header that was already read

Symptom: csv_infer_schema, like every user of read_archive, read each file's header to group the files, and Spark then ran a job per group to read it again.
Evidence: On 2,000,000 reports a one-row text scan ran ahead of the CSV scan; the other 4,000,000 rows read are one pass to lay out the files and one to type them.
Fix: Hand Spark the header's own names, all as text; unusual headers and multiline files are still left to its parser, and each file's header must still match.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 508 -> 380 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 3.23 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 2636 -> 1916 s, shuffle 0.00 -> 0.00 GB, spill 11.05 -> 11.05 GB, read 19.51 -> 19.51 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 544 -> 390 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 3.23 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable
 from functools import reduce
@@ -55,6 +56,22 @@ def _files_by_header(folders: Iterable[Location]) -> dict[tuple[bytes, bool], li
     return groups
 
 
+def _plain_names(header: bytes) -> list[str]:
+    """The names in a header line, or none if any is quoted, blank, repeated or otherwise needs a CSV parser."""
+    names = header.decode().split(",") if re.fullmatch(rb"\w+(,\w+)*", header) else []
+    return names if len(set(map(str.lower, names))) == len(names) else []
+
+
+def _read_as_text(spark: SparkSession, paths: list[str], header: bytes, multiline: bool) -> DataFrame:
+    """Files that start with the same ``header`` line, as a table of text columns."""
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=multiline)
+    # Given the names, Spark neither lists the files a second time nor runs a job to read the header again.
+    # Its multiline parser takes even a line of spaces for the header, so that one finds its own.
+    if not multiline and (names := _plain_names(header)):
+        reader = reader.schema(", ".join(f"`{name}` STRING" for name in names))
+    return reader.csv(paths)
+
+
 def with_line_numbers(lines: DataFrame) -> DataFrame:
     """Put ``line_id`` and ``file_date`` first, from each line's place in its file unless the file has them."""
     if {"line_id", "file_date"} <= set(lines.columns):
@@ -86,7 +103,7 @@ def read_archive(
     groups = _files_by_header(root / year for year in sorted(set(map(str, years))))
     if not groups:
         raise FileNotFoundError(f"No CSV day files for the chosen years under {raw_root}")
-    tables = [spark.read.options(**CSV_OPTIONS, multiLine=multiline).csv(paths) for paths in groups.values()]
+    tables = [_read_as_text(spark, paths, header, multiline) for (header, _), paths in groups.items()]
     tables = map(with_line_numbers, tables) if numbered else tables
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
