@@ -187,6 +187,25 @@ def test_type_inference_takes_the_narrowest_type_that_fits_every_value(spark):
     assert_rows(infer_schema(rows, list(columns)), expected)
 
 
+# Made-up values, among them broken numbers and times.
+@pytest.mark.parametrize(
+    "data_type, texts",
+    [
+        ("int", ["0", "-7", "+2147483647", "0000000000001"]),
+        ("bigint", ["-2147483649", str(2**63 - 1)]),
+        ("double", ["1.", ".5", "1e3", " 7", "7\n", "NaN", "nan", "Infinity", "iNF", "-inf", "\tNaN "]),
+        ("timestamp", ["2024-02-29 23:59:59", "0001-01-01 00:00:00"]),
+        ("string", ["A", "e5", "NA", "Infinite", "İnf", "７", "丸", " ", ".", "1.2.3", "1d", "+NaN"]),
+        ("string", [":", "1:2", "N:", "2025-01-01", "2025-02-29 00:00:00", "2025-01-01 00:00:00.5"]),
+    ],
+)
+def test_a_value_decides_its_type_whatever_blanks_and_copies_come_with_it(spark, data_type, texts):
+    names = [f"column_{place}" for place in range(len(texts))]
+    lines = [texts, texts, [None] * len(texts), [""] * len(texts)]
+    rows = spark.createDataFrame(lines, ", ".join(f"{name} STRING" for name in names))
+    assert_rows(infer_schema(rows, names), [(place, name, data_type, 2) for place, name in enumerate(names, 1)])
+
+
 def test_cleaning_can_type_the_other_columns_too(spark, tmp_path):
     put(tmp_path / "raw", "2024-01-01", "mmsi,longitude,latitude,base_date_time,cargo", "1,2,3,2024-01-01 00:10:03,70")
     run = clean_archive(spark, str(tmp_path / "raw"), str(tmp_path / "processed"), infer_types=True)

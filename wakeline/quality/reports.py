Skip type patterns that a value cannot match

Symptom: csv_infer_schema decoded and matched the same value up to three times, as an integer, as a number and as a time.
Evidence: On 2,000,000 reports the stage that scans and types the CSV files took 34 and 35 JVM CPU s in two runs, about two thirds of the query.
Fix: Let a value's first letter, a colon or a point rule out the patterns that cannot match; every value still counts and gets the same type.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 508 -> 380 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 3.23 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 2636 -> 1916 s, shuffle 0.00 -> 0.00 GB, spill 11.05 -> 11.05 GB, read 19.51 -> 19.51 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 544 -> 390 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 3.23 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -23,14 +23,18 @@ _NARROWEST_FIRST = {"int": _INT, "bigint": _BIGINT, "double": _DOUBLE, "timestam
 
 
 def _fitting_types(text: str) -> str:
-    return f"""CASE WHEN {text} RLIKE r'{INTEGER_PATTERN}' THEN
+    # Patterns are costly, so those that can't match are skipped: the only numbers that start with a letter are NaN and
+    # Infinity, only a time has a colon, and no integer has a point.
+    return f"""CASE WHEN {text} IS NULL OR {text} = '' THEN NULL
+                    WHEN {text} >= 'A' AND left({text}, 1) NOT IN ('I', 'i', 'N', 'n') THEN 0
+                    WHEN contains({text}, ':') THEN IF({utc_time(text)} IS NULL, 0, {_TIMESTAMP})
+                    WHEN NOT contains({text}, '.') AND {text} RLIKE r'{INTEGER_PATTERN}' THEN
                         CASE WHEN octet_length({text}) < 10 OR try_cast({text} AS INT) IS NOT NULL
                              THEN {_INT | _BIGINT | _DOUBLE}
                              WHEN try_cast({text} AS BIGINT) IS NOT NULL THEN {_BIGINT | _DOUBLE}
                              ELSE {_DOUBLE} END
                     WHEN {text} RLIKE r'{NUMBER_PATTERN}' THEN {_DOUBLE}
-                    WHEN {utc_time(text)} IS NOT NULL THEN {_TIMESTAMP}
-                    WHEN {text} != '' THEN 0 END"""
+                    ELSE 0 END"""
 
 
 def infer_schema(reports: DataFrame, fields: Sequence[str] = CSV_FIELDS) -> DataFrame:
